@@ -58,10 +58,12 @@ class KeySet:
         """The rows of ``table`` that have none of the keys."""
         return join_on(table, self._keys(), self._names, "left_anti")
 
-    def missing_from(self, table: DataFrame) -> DataFrame:
-        """The increment's own rows whose key ``table`` does not hold."""
-        known = self.matching(table.select(*self._names)).distinct()
-        return join_on(self._rows, F.broadcast(known) if self._is_small else known, self._names, "left_anti")
+    def known_in(self, table: DataFrame) -> DataFrame:
+        """Distinct keys of ``table``, among them all that it shares with the increment, to anti-join with."""
+        stored = table.select(*self._names)
+        if self._is_small:
+            return F.broadcast(self.matching(stored).distinct())
+        return stored.where(self._in_range).distinct()
 
     def _keys(self) -> DataFrame:
         keys = self._rows.select(*self._names)

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     MapType,
@@ -26,6 +27,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 DATE = DateType()
 TIME = TimestampNTZType()
 BYTES = BinaryType()

@@ -1,11 +1,16 @@
-"""The Spark session that the command line and the tests use."""
+"""Start a Spark session, and keep it busy with independent jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these settings; they only affect speed.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,3 +31,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side in the caller's job group, and wait for all of them."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.operators.frames import align_columns, empty_frame
-from feedloom.operators.joins import KeySet
+from feedloom.operators.joins import KeySet, join_on
 from feedloom.schemas import DATE, struct
 from feedloom.sinks.journal import Journal
 
@@ -50,6 +50,10 @@ class ParquetTable:
         number, content = self._journal.last()
         return Version(number, **content)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been written yet, so that there is nothing to compare new rows with."""
+        return not self.version().paths
+
     def start_from(self, paths: Sequence[str]) -> ParquetTable:
         """Create the table as a copy of existing Parquet data, whose files it shares but never changes."""
         if self.by_day:
@@ -61,6 +65,15 @@ class ParquetTable:
         """The current rows. Later changes to the table do not show in the result."""
         return self._scan(self.version().paths, self.schema)
 
+    def appended_since(self, earlier: Version) -> DataFrame:
+        """The rows added after an earlier version of a table that has only been appended to."""
+        old_paths = set(earlier.paths)
+        return self._scan([path for path in self.version().paths if path not in old_paths], self.schema)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch has gone into the table, so that applying it again would count it twice."""
+        return batch_id <= self.version().batch_id
+
     def greatest(self, column: str) -> str | None:
         """A column's greatest value as text, which keeps times clear of Python's time zone and range."""
         return self.read().agg(F.max(column).cast("string")).first()[0]
@@ -76,7 +89,9 @@ class ParquetTable:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the cached or stored ``rows`` whose keys are not in the table yet."""
-        self.append(KeySet(rows, keys).missing_from(self.read()) if self.version().paths else rows)
+        if not self.is_empty():
+            rows = join_on(rows, KeySet(rows, keys).known_in(self.read()), keys, "left_anti")
+        self.append(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.

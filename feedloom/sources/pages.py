@@ -65,3 +65,21 @@ def explode_records(decoded: DataFrame, *keep: str, keep_empty: bool = False) ->
     records = decoded.selectExpr(*keep, "posexplode_outer(records) AS (pos, record)")
     flat = records.select("*", "record.*").drop("record")
     return flat if keep_empty else flat.where("pos IS NOT NULL")
+
+
+def announced_and_received(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Per pull: its replies, the total that its first readable reply announced, and the records received.
+
+    A pull is complete if it holds at least as many distinct ids as were announced. Counting records would
+    not do, since a response that arrives during a pull shifts the pages and makes another one come twice.
+    """
+    decoded = decode_pages(pages, feed, ["id"])
+    records = explode_records(decoded, "pull_id", "fetch_id", "total", "fault", keep_empty=True)
+    counts = records.groupBy("pull_id").agg(
+        F.expr("count_if(coalesce(pos, 0) = 0) AS n_replies"),
+        F.count("fault").alias("n_unreadable"),
+        F.expr("min_by(total, if(fault IS NULL, fetch_id, NULL)) AS announced"),
+        F.count("pos").alias("n_records"),
+        F.count_distinct("id").alias("n_ids"),
+    )
+    return counts.withColumn("is_complete", F.expr("(n_ids >= announced) IS TRUE"))
