@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import format_cursor
 from feedloom.loading.cursors import filter_since
 from feedloom.loading.mappings import RecordMapping, Target
 from feedloom.operators.checks import reject_reason
@@ -61,6 +62,13 @@ class Load:
         _, last_run = self._runs.last()
         return last_run["cursor"] if last_run.get("open") else self.mapping.cursor(self.target)
 
+    def feed_time(self) -> str | None:
+        """The time from which the next run needs the feed's responses, spelled for a request; None for all."""
+        if self.lookback_seconds is None:
+            return None
+        start = self.mapping.feed_time(F.lit(self.cursor())) - F.lit(self.lookback_seconds).cast("interval second")
+        return self.target.spark.range(1).select(format_cursor(start)).first()[0]
+
     def append_new(self, arrivals: DataFrame) -> DataFrame:
         """Append the first copy of each response that the target lacks, and return the appended rows."""
         with self._run(arrivals) as records:

@@ -28,7 +28,7 @@ from feedloom.functions.records import (
     ticket_variable,
 )
 from feedloom.functions.text import as_integer, split_ticket_once, split_ticket_tokens
-from feedloom.functions.times import DESK_SHIFT_HOURS, desk_time, load_date, source_time
+from feedloom.functions.times import DESK_SHIFT_HOURS, desk_time, epoch_to_timestamp, load_date, shift_hours, source_time
 from feedloom.loading.cursors import filter_since, last_line_time
 from feedloom.operators.checks import Check, split_rejects, width_checks
 from feedloom.schemas import ANSWER_STORE, KEYED, NESTED, RATING_STORE, REPORT_CELLS, REPORT_LOG, Feed, Layout
@@ -57,6 +57,10 @@ class RecordMapping(ABC):
     def checks(self) -> list[Check]:
         """What such a row must pass to be loaded."""
 
+    @abstractmethod
+    def feed_time(self, cursor: Column) -> Column:
+        """The time on the feed's own clock that a cursor's text stands for."""
+
     def rows(self, mapped: DataFrame) -> DataFrame:
         """The output rows of mapped records."""
         return mapped.select(*self.layout.schema.names)
@@ -117,6 +121,9 @@ class RatingMapping(RecordMapping):
             *width_checks(self.layout.widths),
         ]
 
+    def feed_time(self, cursor: Column) -> Column:
+        return shift_hours(cursor.cast("timestamp_ntz"), -self.shift_hours)
+
 
 @dataclass(frozen=True)
 class AnswerMapping(RecordMapping):
@@ -167,6 +174,9 @@ class AnswerMapping(RecordMapping):
             ),
         ]
 
+    def feed_time(self, cursor: Column) -> Column:
+        return epoch_to_timestamp(cursor.cast("bigint"))
+
     def rows(self, mapped: DataFrame) -> DataFrame:
         entries = mapped.selectExpr("*", "inline_outer(entries)")
         return super().rows(entries.selectExpr("*", "explode_outer(options) AS option_name"))
@@ -215,6 +225,9 @@ class ReportMapping(RecordMapping):
         time_checks = [Check("date_submitted", "bad_time", "submitted_at IS NULL")] if self.needs_time else []
         return [Check("id", "missing", "id IS NULL"), *time_checks]
 
+    def feed_time(self, cursor: Column) -> Column:
+        return cursor.cast("timestamp_ntz")
+
     def rows(self, mapped: DataFrame) -> DataFrame:
         return mapped.select(*REPORT_CELLS.names)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.operators.frames import empty_frame
 from feedloom.schemas import TABLES
 from feedloom.sinks.table import ParquetTable
-from feedloom.workspace import new_folder
+from feedloom.workspace import hadoop_path, new_folder
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -17,6 +17,14 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def landing_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The location of a table to which files are added, created empty if nothing has landed yet."""
+    location = table_location(data_dir, name)
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+    return location
+
+
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> Sequence[str]:
     """The current Parquet paths of a table, be it plain Parquet or a target that the loads maintain."""
     location = table_location(data_dir, name)

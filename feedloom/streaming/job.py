@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.loading.mappings import Target
 from feedloom.schemas import TABLES
-from feedloom.sources.tables import table_location
-from feedloom.workspace import hadoop_path
+from feedloom.sources.tables import landing_folder
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
@@ -44,9 +43,7 @@ class StreamJob:
 
 def landed_stream(spark: SparkSession, landing_dir: str, name: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a table's folder, as a stream with the table's declared schema."""
-    location = table_location(landing_dir, name)
-    file_system, path = hadoop_path(spark, location)
-    file_system.mkdirs(path)
+    location = landing_folder(spark, landing_dir, name)
     options = {"maxBytesPerTrigger": max_bytes, "recursiveFileLookup": True}
     return spark.readStream.schema(TABLES[name]).options(**options).parquet(location)
 

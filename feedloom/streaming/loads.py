@@ -28,21 +28,22 @@ def keep_loaded(arrivals: DataFrame, load: Load) -> StreamJob:
 
 def stream_response_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the rating table loaded as keyed pages land, and return the rows that were added."""
-    return _replay_load(spark, data_dir, "keyed_pages", RatingMapping())
+    return replay_load(spark, data_dir, "keyed_pages", RatingMapping())
 
 
 def stream_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the long table loaded as nested pages land, and return the rows that were added."""
-    return _replay_load(spark, data_dir, "nested_pages", AnswerMapping())
+    return replay_load(spark, data_dir, "nested_pages", AnswerMapping())
 
 
 def stream_negative_feedback(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Add each delivered bad rating once to a copy of the running report, and return the added lines."""
-    lines = _replay_load(spark, data_dir, "keyed_responses", ReportMapping(run_date, needs_time=False))
+    lines = replay_load(spark, data_dir, "keyed_responses", ReportMapping(run_date, needs_time=False))
     return lines.select(*REPORT_CELLS.names)
 
 
-def _replay_load(spark: SparkSession, data_dir: str, table: str, mapping: RecordMapping) -> DataFrame:
+def replay_load(spark: SparkSession, data_dir: str, table: str, mapping: RecordMapping) -> DataFrame:
+    """Play a table of pages or deliveries into a copy of the mapping's target, and return the added rows."""
     load = load_into_copy(spark, data_dir, mapping)
     at_start = load.target.version()
     replay = Replay(spark, data_dir)
