@@ -37,6 +37,12 @@ def document_field(name: str, kind: DataType) -> Column:
     return F.expr(_typed(f"try_variant_get({DOCUMENT}, '$[0].{name}', '{_skeleton(kind)}')", kind))
 
 
+def document_string(name: str) -> Column:
+    """A top-level field that is a JSON string; null for anything else, numbers too."""
+    value = f"try_variant_get({DOCUMENT}, '$[0].{name}')"
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS STRING), NULL)")
+
+
 def document_list_length(name: str) -> Column:
     """The length of a top-level list, without decoding its elements; null if the field is not a list."""
     return F.expr(f"array_size(try_variant_get({DOCUMENT}, '$[0].{name}', 'array<boolean>'))")

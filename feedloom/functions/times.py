@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 DESK_UTC_OFFSET_HOURS = 3
 DESK_SHIFT_HOURS = 8
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # The first and last second of the years 1 to 9999, as epoch seconds.
 _FIRST_EPOCH_SECOND = -62_135_596_800
 _LAST_EPOCH_SECOND = 253_402_300_799
@@ -57,7 +58,7 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock time; null outside the years 1 to 9999."""
     seconds = _column(seconds)
     in_range = F.when(seconds.between(_FIRST_EPOCH_SECOND, _LAST_EPOCH_SECOND), seconds)
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + in_range.cast("interval second")
+    return F.expr(_EPOCH) + in_range.cast("interval second")
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
@@ -65,9 +66,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("bigint")
 
 
-def epoch_seconds(time: Column | str) -> Column:
-    """Whole seconds since the start of 1970 on the same clock."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+def latest_first(time: Column | str) -> Column:
+    """A value that sorts times from the latest to the earliest, for use inside a struct or an ascending order."""
+    return F.expr(_EPOCH) - _column(time)
 
 
 def day_of(time: Column | str) -> Column:

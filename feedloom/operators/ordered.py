@@ -16,12 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-_CUTS_PER_PARTITION = 4
-_MAX_CUTS = 8192
+_CUTS_PER_PARTITION = 32
+_MAX_CUTS = 16_384
 _HELPER_COLUMNS = ("_key", "_place", "_block", "_may_span")
 
 
@@ -137,6 +137,11 @@ def as_of_join(
     return matched.where("_offer IS NULL").drop("_offer")
 
 
+def count_cuts(spark: SparkSession) -> int:
+    """How many cut points are drawn: enough for blocks of random sizes to even out over the shuffle's tasks."""
+    return min(_CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
+
+
 def _within_block() -> WindowSpec:
     return Window.partitionBy("_key", "_block").orderBy("_place")
 
@@ -151,8 +156,7 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     key = F.struct(*keys) if keys else F.lit(0)
     placed = rows.select("*", key.alias("_key"), F.struct(key.alias("key"), *parts).alias("_place"))
 
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_cuts = min(_CUTS_PER_PARTITION * n_partitions, _MAX_CUTS)
+    n_cuts = count_cuts(rows.sparkSession)
     drawn = placed.select("_place").orderBy(F.rand(seed=0)).limit(n_cuts)
     as_json = drawn.select(F.to_json(F.collect_list("_place"))).first()[0]
     cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(placed.schema["_place"].dataType)))

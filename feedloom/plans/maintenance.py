@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.records import RATING_QUESTION, answer_to
-from feedloom.functions.times import epoch_to_timestamp
+from feedloom.functions.times import epoch_to_timestamp, latest_first
 from feedloom.operators.joins import join_on
 from feedloom.operators.ordered import collapse_runs, descending, number_rows
 from feedloom.operators.picking import earliest_copies
@@ -20,10 +20,8 @@ from feedloom.workspace import checkpoint, new_folder
 def compact_ratings(table: ParquetTable) -> DataFrame:
     """Keep each response's newest row, ties going to the smallest texts, and return them with ``n_copies``."""
     others = [name for name in RATING_STORE.schema.names if name != "id"]
-    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - mscw_dttm")
-    newest = table.read().groupBy("id").agg(
-        F.min(F.struct(F.isnull("mscw_dttm"), age, *others)).alias("kept"), F.count("*").alias("n_copies")
-    )
+    preference = F.struct(F.isnull("mscw_dttm"), latest_first("mscw_dttm"), *others)
+    newest = table.read().groupBy("id").agg(F.min(preference).alias("kept"), F.count("*").alias("n_copies"))
     return table.replace(newest.select("id", *[f"kept.{name}" for name in others], "n_copies"))
 
 

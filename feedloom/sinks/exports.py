@@ -13,6 +13,7 @@ _CSV = {
     "header": False,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
@@ -25,12 +26,13 @@ _MAX_FILES = 100_000
 def write_ordered_csv(rows: DataFrame, order: Sequence[str], cells: Sequence[str], folder: str) -> None:
     """Write headerless CSV files that hold the rows in ``order`` when they are read by name.
 
-    Null and empty text both become an empty cell.
+    Null and empty text both become an empty cell. Every cell is quoted, so that no reader takes the start of a
+    file for a byte order mark or the start of a line for a comment.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     file_limit = [_MAX_FILES] if n_partitions > _MAX_FILES else []
     ordered = rows.repartitionByRange(*file_limit, *order).sortWithinPartitions(*order)
-    ordered.select(*cells).write.options(**_CSV, emptyValue="", maxRecordsPerFile=0).csv(folder)
+    ordered.select(*cells).write.options(**_CSV, quoteAll=True, emptyValue="", maxRecordsPerFile=0).csv(folder)
 
 
 def read_ordered_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.documents import document_field, with_document
+from feedloom.functions.documents import document_string, with_document
 from feedloom.operators.joins import join_on
-from feedloom.schemas import TEXT
 
 # Failures can carry bytes too, and a file of zero bytes is a success.
 IS_SUCCESS = "status_code <=> 200 AND content IS NOT NULL"
@@ -19,7 +18,7 @@ IS_SUCCESS = "status_code <=> 200 AND content IS NOT NULL"
 
 def offered_links(link_replies: DataFrame) -> DataFrame:
     """The link replies that name an ``href``, whatever their status."""
-    links = with_document(link_replies).select("lookup_id", "path", document_field("href", TEXT).alias("href"))
+    links = with_document(link_replies).select("lookup_id", "path", document_string("href").alias("href"))
     return links.where("href <> ''")
 
 

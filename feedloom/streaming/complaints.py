@@ -15,7 +15,7 @@ from feedloom.functions.records import (
     ticket_variable,
 )
 from feedloom.functions.text import split_ticket_once
-from feedloom.functions.times import DESK_UTC_OFFSET_HOURS, desk_time, epoch_to_timestamp, shift_hours
+from feedloom.functions.times import DESK_UTC_OFFSET_HOURS, desk_time, epoch_to_timestamp, latest_first, shift_hours
 from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.operators.ordered import lowest, running, total
@@ -135,8 +135,11 @@ def _sweep_points(events: DataFrame, hours: int) -> DataFrame:
 
 
 def _count_followups(points: DataFrame) -> DataFrame:
-    """Sweep each ticket from its latest point to its earliest, and read the tallies off at the complaints."""
-    backwards = [F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - at"), F.expr("-step")]
+    """Sweep each ticket from its latest point to its earliest, and read the tallies off at the complaints.
+
+    Both ends of a stretch count, so at equal times complaints come after beginnings and starts, before ends.
+    """
+    backwards = [latest_first("at"), F.expr("-step"), F.isnull("followup_id")]
     next_start = lowest(F.expr("if(followup_id IS NULL, NULL, at)"))
     swept = running(points, ["ticket_id"], backwards, n_followups=total("step"), next_start=next_start)
     return swept.where("step = 0 AND followup_id IS NULL").selectExpr(
