@@ -1,70 +1,109 @@
 """Strict decoding of JSON bodies against a declared schema.
 
-``from_json`` is both too lenient and too brittle for landed replies: it ignores text after the closing brace
-and turns objects into strings, yet one odd element empties a whole list. Here a body is parsed once into a
-variant, and each value of the wrong type reads as null without harming its neighbours.
+``from_json`` is fast, but both too lenient and too brittle for landed replies: it turns objects and booleans
+into text, and one odd element empties a whole list. Its result is therefore taken only where it shows no sign
+of either. Any other body is parsed again into a variant and read value by value, which is exact but takes
+about three times as long.
+
+Both parsers stop after the first value and ignore what follows it. A body is therefore parsed as the first
+element of a list whose second and last element must be a known mark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType, VariantType
 
+from feedloom.schemas import LONG, TEXT, struct
+
 DOCUMENT = "_document"
-_END_MARK = "end of body"
+_END_MARK = '{"_end_of_body":1}'
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
 
 
-def with_document(replies: DataFrame) -> DataFrame:
-    """Add ``DOCUMENT``: the parsed ``body`` if that is exactly one well-formed JSON value, else null.
+def with_document(replies: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``DOCUMENT``: the ``body`` as ``schema`` if it is exactly one well-formed JSON value, else null.
 
-    Spark's parser stops after the first value, so the body is parsed as the first element of a list whose
-    second and last element must be a known mark. Emitting the result from a generator keeps Catalyst from
-    repeating the parse in every filter that uses it. A repeated key is legal JSON, which Spark accepts
-    only under a session setting; its last value counts.
+    A field that is missing or of the wrong type reads as null, except that a number in a text field reads as
+    its digits. A repeated key is legal JSON, which Spark accepts only under a session setting. The result
+    comes out of a generator, which keeps Catalyst from parsing again in every filter that uses it.
     """
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]'))"""
-    whole = f"try_variant_get(d, '$[1]', 'string') = '{_END_MARK}' AND try_variant_get(d, '$[2]') IS NULL"
-    return replies.selectExpr("*", f"explode_outer(filter(array({parsed}), d -> {whole})) AS {DOCUMENT}")
+    marked = struct(schema, _end_of_body=LONG)
+    return replies.selectExpr("*", f"explode(array(coalesce({_quickly(marked)}, {_carefully(marked)}))) AS {DOCUMENT}")
 
 
-def document_field(name: str, kind: DataType) -> Column:
-    """A top-level field of the document as ``kind``.
+def json_literal(value: Column) -> Column:
+    """The JSON text of a variant. A text column is taken to hold JSON text already."""
+    return F.when(F.typeof(value) == "variant", F.to_json(value.cast("variant"))).otherwise(value.cast("string"))
 
-    A number in a text field reads as its digits. A field declared as a variant reads as its JSON text.
-    """
-    return F.expr(_typed(f"try_variant_get({DOCUMENT}, '$[0].{name}', '{_skeleton(kind)}')", kind))
 
+def _quickly(schema: StructType) -> str:
+    """SQL for the document as ``from_json`` reads it, or null if that reading may be wrong."""
+    body = "body"
+    for name in _map_fields(schema):
+        # Services send an empty object as an empty list so often that it must not cost the fast reading.
+        body = f"""replace({body}, '"{name}":[]', '"{name}":null')"""
+    wrapper = struct(bodies=ArrayType(schema), unfit=TEXT).simpleString()
+    options = ", ".join(f"'{key}', '{value}'" for key, value in _STANDARD_JSON.items())
+    parsed = f"""from_json(concat('{{"bodies":[', {body}, ',{_END_MARK}]}}'), '{wrapper}', map({options}))"""
+    is_whole = "parsed.unfit IS NULL AND size(parsed.bodies) = 2 AND get(parsed.bodies, 1)._end_of_body = 1"
+    is_plain = f"({_has_doubtful_text('get(parsed.bodies, 0)', schema)}) IS NOT TRUE"
+    return f"get(get(filter(array({parsed}), parsed -> if({is_whole}, {is_plain}, false)), 0).bodies, 0)"
 
-def document_string(name: str) -> Column:
-    """A top-level field that is a JSON string; null for anything else, numbers too."""
-    value = f"try_variant_get({DOCUMENT}, '$[0].{name}')"
-    return F.expr(f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS STRING), NULL)")
+
+def _map_fields(kind: DataType) -> Iterator[str]:
+    match kind:
+        case ArrayType():
+            yield from _map_fields(kind.elementType)
+        case StructType():
+            for field in kind:
+                yield from [field.name] if isinstance(field.dataType, MapType) else _map_fields(field.dataType)
+
+
+def _has_doubtful_text(value: str, kind: DataType) -> str:
+    """SQL that tells whether some text inside a value may have been sent as a container or a boolean."""
+    match kind:
+        case StructType():
+            return " OR ".join(_has_doubtful_text(f"{value}.{field.name}", field.dataType) for field in kind)
+        case ArrayType():
+            return f"exists({value}, element -> {_has_doubtful_text('element', kind.elementType)})"
+        case MapType():
+            return _has_doubtful_text(f"map_values({value})", ArrayType(kind.valueType))
+        case StringType():
+            return f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} = 'true' OR {value} = 'false'"
+    return "false"
 
 
-def document_list_length(name: str) -> Column:
-    """The length of a top-level list, without decoding its elements; null if the field is not a list."""
-    return F.expr(f"array_size(try_variant_get({DOCUMENT}, '$[0].{name}', 'array<boolean>'))")
+def _carefully(schema: StructType) -> str:
+    """SQL for the document as read from a variant, or null if the body is not one JSON value."""
+    parsed = f"try_parse_json(concat('[', body, ',{_END_MARK}]'))"
+    is_whole = "try_variant_get(parsed, '$[1]._end_of_body', 'int') = 1 AND try_variant_get(parsed, '$[2]') IS NULL"
+    whole = f"filter(array({parsed}), parsed -> {is_whole})"
+    outlined = f"transform({whole}, parsed -> try_variant_get(parsed, '$[0]', '{_outline(schema)}'))"
+    return f"get({_typed(outlined, ArrayType(schema))}, 0)"
 
 
-def _skeleton(kind: DataType) -> str:
+def _outline(kind: DataType) -> str:
     """The type with a variant in place of every scalar, so that a cast settles only the containers."""
     match kind:
         case StructType():
-            return f"struct<{', '.join(f'`{field.name}`: {_skeleton(field.dataType)}' for field in kind)}>"
+            return f"struct<{', '.join(f'{field.name}: {_outline(field.dataType)}' for field in kind)}>"
         case ArrayType():
-            return f"array<{_skeleton(kind.elementType)}>"
+            return f"array<{_outline(kind.elementType)}>"
         case MapType():
-            return f"map<string, {_skeleton(kind.valueType)}>"
+            return f"map<string, {_outline(kind.valueType)}>"
     return "variant"
 
 
 def _typed(value: str, kind: DataType) -> str:
-    """SQL that turns a value of the skeleton type into ``kind``."""
+    """SQL that turns an outlined value into ``kind``."""
     match kind:
         case StructType():
-            members = (f"'{field.name}', {_typed(f'{value}.`{field.name}`', field.dataType)}" for field in kind)
+            members = (f"'{field.name}', {_typed(f'{value}.{field.name}', field.dataType)}" for field in kind)
             return f"named_struct({', '.join(members)})"
         case ArrayType():
             return f"transform({value}, element -> {_typed('element', kind.elementType)})"
@@ -73,9 +112,8 @@ def _typed(value: str, kind: DataType) -> str:
         case LongType():
             return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
         case StringType():
-            sent_as = f"substring_index(schema_of_variant({value}), '(', 1)"
-            is_text = f"{sent_as} IN ('STRING', 'BIGINT', 'DECIMAL', 'DOUBLE')"
+            is_text = f"schema_of_variant({value}) RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)'"
             return f"if({is_text}, try_cast({value} AS STRING), NULL)"
         case VariantType():
-            return f"nullif(to_json({value}), 'null')"
+            return value
     raise TypeError(f"JSON fields cannot be declared as {kind.simpleString()}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.documents import json_literal
+
 # The rating form: the status of a finished form, its question numbers, and the answer that means "bad".
 COMPLETE = "Complete"
 RATING_QUESTION = "22"
@@ -58,7 +60,7 @@ def entry_options(entry: Column) -> Column:
 
 def is_selected(option: Column) -> Column:
     """Whether an option was ticked. Literals in quotes and other numbers do not count."""
-    return option["answer_value"].isin(*SELECTED_LITERALS)
+    return json_literal(option["answer_value"]).isin(*SELECTED_LITERALS)
 
 
 def selected_names(entry: Column) -> Column:

@@ -22,9 +22,6 @@ _N_STARTS = 6
 _MAX_PASSES = 30
 _MIN_GAIN = 0.001
 
-_DISTANCE = "size(choices) + centre.norm - 2 * aggregate(choices, 0D, (sum, c) -> sum + coalesce(centre.shares[c], 0))"
-_NEAREST = f"array_min(transform(centres, centre -> struct({_DISTANCE} AS distance, centre.segment)))"
-
 
 def respondent_segments(
     spark: SparkSession,
@@ -39,12 +36,15 @@ def respondent_segments(
     """
     respondents = checkpoint(respondent_choices(spark, data_dir))
     patterns = checkpoint(respondents.groupBy("survey_id", "choices").agg(F.count("*").alias("weight")))
-    profiles = _starting_profiles(patterns, n_segments, seed_patterns)
+    profiles = checkpoint(_starting_profiles(patterns, n_segments, seed_patterns))
+    measured = _with_distances(patterns, profiles, n_segments)
     for _ in range(_MAX_PASSES):
-        centres = checkpoint(_centres(profiles).groupBy("survey_id").agg(F.collect_list("centre").alias("centres")))
-        profiles = checkpoint(_average(_assign(patterns, centres)))
-        before, after = profiles.selectExpr("sum(cost)", "sum(n_respondents * share * (1 - share))").first()
-        if not after or before - after <= _MIN_GAIN * before:
+        nearest = "INT(array_position(distances, array_min(distances)) - 1) AS segment"
+        assigned = checkpoint(measured.selectExpr(*patterns.columns, nearest))
+        profiles = checkpoint(_average(assigned))
+        measured = checkpoint(_with_distances(assigned, profiles, n_segments))
+        cost, least = measured.selectExpr("sum(weight * distances[segment])", "sum(weight * array_min(distances))").first()
+        if not cost or cost - least <= _MIN_GAIN * cost:
             break
 
     profiles.selectExpr(
@@ -55,34 +55,38 @@ def respondent_segments(
         "split(choice, ':', 2)[1] AS option_name",
         "share",
     ).write.parquet(profiles_dir or new_folder(spark, "segment-profiles"))
-    return join_on(_assign(respondents, centres), _centres(profiles), ["survey_id", "segment"]).selectExpr(
-        "survey_id", "id", "size(choices) AS n_choices", "segment", f"greatest({_DISTANCE}, 0) AS distance"
+    return join_on(respondents, measured, ["survey_id", "choices"]).selectExpr(
+        "survey_id", "id", "size(choices) AS n_choices", "segment", "greatest(distances[segment], 0) AS distance"
     )
 
 
-def _centres(profiles: DataFrame) -> DataFrame:
-    """One ``centre`` per survey and segment: its shares by choice, and their sum of squares."""
-    shares = "map_from_entries(collect_list((choice, share))) AS shares"
-    return profiles.groupBy("survey_id", "segment").agg(
-        F.expr(f"struct(segment, sum(share * share) AS norm, {shares}) AS centre")
-    )
-
+def _with_distances(patterns: DataFrame, profiles: DataFrame, n_segments: int) -> DataFrame:
+    """Add the squared ``distances`` to each segment's centre, null for a segment that the survey does not use.
 
-def _assign(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add the ``segment`` of the nearest centre and the ``distance`` to it."""
-    return join_on(vectors, centres, ["survey_id"]).selectExpr(*vectors.columns, f"inline(array({_NEAREST}))")
+    A pattern meets only the shares of its own choices, so the work does not depend on the survey's length.
+    """
+    segments = range(n_segments)
+    shares = profiles.groupBy("survey_id", "choice").agg(
+        *[F.expr(f"sum(share) FILTER (WHERE segment = {n}) AS share_{n}") for n in segments]
+    )
+    norms = profiles.groupBy("survey_id").agg(
+        *[F.expr(f"sum(share * share) FILTER (WHERE segment = {n}) AS norm_{n}") for n in segments]
+    )
+    overlaps = (
+        join_on(patterns.withColumn("choice", F.explode("choices")), shares, ["survey_id", "choice"], "left")
+        .groupBy(*patterns.columns)
+        .agg(*[F.expr(f"coalesce(sum(share_{n}), 0) AS overlap_{n}") for n in segments])
+    )
+    distances = ", ".join(f"size(choices) + norm_{n} - 2 * overlap_{n}" for n in segments)
+    return join_on(overlaps, norms, ["survey_id"]).selectExpr(*patterns.columns, f"array({distances}) AS distances")
 
 
 def _average(assigned: DataFrame) -> DataFrame:
-    """Each segment's size and share of each choice. ``cost`` sums to the distances before averaging."""
+    """Each segment's size, and the share of its respondents who made each choice."""
     return (
         assigned.selectExpr("*", "posexplode(choices) AS (pos, choice)")
         .groupBy("survey_id", "segment", "choice")
-        .agg(
-            F.sum("weight").alias("n_chosen"),
-            F.expr("sum(if(pos = 0, weight, 0)) AS n_first"),
-            F.expr("sum(if(pos = 0, weight * distance, 0)) AS cost"),
-        )
+        .agg(F.sum("weight").alias("n_chosen"), F.expr("sum(if(pos = 0, weight, 0)) AS n_first"))
         .withColumn("n_respondents", F.sum("n_first").over(Window.partitionBy("survey_id", "segment")))
         .withColumn("share", F.expr("n_chosen / n_respondents"))
     )

@@ -16,13 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-_CUTS_PER_PARTITION = 32
-_MAX_CUTS = 16_384
-_HELPER_COLUMNS = ("_key", "_place", "_block", "_may_span")
+from feedloom.operators.joins import join_on
+
+_BLOCKS_PER_PARTITION = 16
+_MAX_BLOCKS = 16_384
 
 
 @dataclass(frozen=True)
@@ -54,28 +55,22 @@ def descending(number: Column | str) -> list[Column]:
     return [F.isnull(number), F.bitwise_not(number)]
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **outputs: Running
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **outputs: Running) -> DataFrame:
     """Add each output, aggregated over the rows of the same key up to and including the current one."""
+    block = [*keys, "_block"]
+    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
     blocks = _in_blocks(rows, keys, order)
-    earlier_blocks = _across_blocks().rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.where("_may_span")
-        .groupBy("_key", "_block")
-        .agg(*[output.aggregate(output.value).alias(name) for name, output in outputs.items()])
-        .select(
-            "_key",
-            "_block",
-            *[out.aggregate(name).over(earlier_blocks).alias(f"_before_{name}") for name, out in outputs.items()],
-        )
+        .groupBy(*block)
+        .agg(*[out.aggregate(out.value).alias(name) for name, out in outputs.items()])
+        .select(*block, *[out.aggregate(name).over(earlier_blocks).alias(f"_{name}") for name, out in outputs.items()])
     )
-    so_far = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        blocks.withColumns({name: out.aggregate(out.value).over(so_far) for name, out in outputs.items()})
-        .join(F.broadcast(carried), ["_key", "_block"], "left")
-        .withColumns({name: out.combine(F.col(f"_before_{name}"), F.col(name)) for name, out in outputs.items()})
-        .drop(*_HELPER_COLUMNS, *[f"_before_{name}" for name in outputs])
+    scanned = blocks.withColumns({name: out.aggregate(out.value).over(so_far) for name, out in outputs.items()})
+    return join_on(scanned, F.broadcast(carried), block, "left").select(
+        *rows.columns, *[out.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, out in outputs.items()]
     )
 
 
@@ -96,28 +91,32 @@ def collapse_runs(
     The result holds the keys, ``run`` (the run's number within its key, from 1), the values and the
     ``aggregates`` over the run's rows. Rows that tie in ``order`` must have equal values.
     """
-    so_far = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = [*keys, "_block"]
+    within_block = Window.partitionBy(*block).orderBy(*order)
+    so_far = within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    across_blocks = Window.partitionBy(*keys).orderBy("_block")
+
+    value = F.struct(*values)
     blocks = (
         _in_blocks(rows, keys, order)
-        .withColumn("_value", F.struct(*values))
-        .withColumn("_changed", F.lag("_value").over(_within_block()) != F.col("_value"))
+        .withColumn("_changed", F.lag(value).over(within_block) != value)
         .withColumn("_changes", F.count_if("_changed").over(so_far))
     )
-    opens_run = ~F.col("first_value").eqNullSafe(F.lag("last_value").over(_across_blocks()))
-    runs_so_far = F.sum(F.col("changes") + F.col("opens_run").cast("long")).over(_across_blocks())
+    opens_run = ~F.col("first_value").eqNullSafe(F.lag("last_value").over(across_blocks))
+    runs_so_far = F.sum(F.expr("changes + INT(opens_run)")).over(across_blocks)
     first_runs = (
         blocks.where("_may_span")
-        .groupBy("_key", "_block")
+        .groupBy(*block)
         .agg(
-            F.min_by("_value", "_place").alias("first_value"),
-            F.max_by("_value", "_place").alias("last_value"),
+            F.min_by(value, "_changes").alias("first_value"),
+            F.max_by(value, "_changes").alias("last_value"),
             F.max("_changes").alias("changes"),
         )
         .withColumn("opens_run", opens_run)
-        .select("_key", "_block", (runs_so_far - F.col("changes")).alias("_first_run"))
+        .select(*block, (runs_so_far - F.col("changes")).alias("_first_run"))
     )
     return (
-        blocks.join(F.broadcast(first_runs), ["_key", "_block"], "left")
+        join_on(blocks, F.broadcast(first_runs), block, "left")
         .groupBy(*keys, F.expr("coalesce(_first_run, 1) + _changes AS run"), *values)
         .agg(*aggregates)
     )
@@ -139,34 +138,26 @@ def as_of_join(
 
 def count_cuts(spark: SparkSession) -> int:
     """How many cut points are drawn: enough for blocks of random sizes to even out over the shuffle's tasks."""
-    return min(_CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
-
-
-def _within_block() -> WindowSpec:
-    return Window.partitionBy("_key", "_block").orderBy("_place")
-
-
-def _across_blocks() -> WindowSpec:
-    return Window.partitionBy("_key").orderBy("_block")
+    return min(_BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS) - 1
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's key, its place in the overall order, its block, and whether the key may span blocks."""
-    parts = [(F.col(part) if isinstance(part, str) else part).alias(f"by_{n}") for n, part in enumerate(order)]
-    key = F.struct(*keys) if keys else F.lit(0)
-    placed = rows.select("*", key.alias("_key"), F.struct(key.alias("key"), *parts).alias("_place"))
-
-    n_cuts = count_cuts(rows.sparkSession)
-    drawn = placed.select("_place").orderBy(F.rand(seed=0)).limit(n_cuts)
-    as_json = drawn.select(F.to_json(F.collect_list("_place"))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(placed.schema["_place"].dataType)))
-
-    def advance(n_passed: Column, step: Column) -> Column:
-        further = n_passed + step
-        return F.when(F.try_element_at(cuts, further) <= F.col("_place"), further).otherwise(n_passed)
-
-    halving_steps = F.lit([1 << power for power in reversed(range(n_cuts.bit_length()))])
-    below, above = (F.get(cuts["key"], F.col("_block") - back) for back in (1, 0))
-    return placed.withColumn("_block", F.aggregate(halving_steps, F.lit(0), advance)).withColumn(
-        "_may_span", F.col("_key").isin(below, above)
-    )
+    """Add each row's ``_block``, and whether its key ``_may_span`` several.
+
+    A row finds its block by binary search, written as one projection per level of the search tree so that it
+    compiles to plain comparisons. Rows of one key can only part ways at a cut point that has this key.
+    """
+    parts = rows.select(*keys, *order).toDF(*[f"part_{n}" for n in range(len(keys) + len(order))])
+    drawn = parts.orderBy(F.rand(seed=0)).limit(count_cuts(rows.sparkSession))
+    cuts = drawn.selectExpr("transform(sort_array(collect_list(struct(*))), cut -> to_json(cut))").first()[0]
+
+    is_beyond = F.expr("INT((_cut <= _place) IS TRUE)")
+    same_key = " AND ".join(["_cut IS NOT NULL", *[f"_cut.part_{n} <=> {key}" for n, key in enumerate(keys)]])
+    descent = {"_block": F.col("_block") * 2 + is_beyond, "_may_span": F.expr(f"_may_span OR ({same_key})")}
+    place = F.struct(*keys, *order).cast(parts.schema.toNullable())
+    searching = rows.withColumns({"_place": place, "_block": F.lit(0), "_may_span": F.lit(False)})
+    for stride in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        level = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), ArrayType(parts.schema))
+        searching = searching.withColumn("_cut", F.get(level, "_block")).withColumns(descent)
+    # A filter pushed through these projections would double in size at each, and a generator stops that.
+    return searching.selectExpr(*rows.columns, "inline(array(struct(_block, _may_span)))")

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from feedloom.functions.documents import document_string, with_document
+from feedloom.functions.documents import DOCUMENT, with_document
 from feedloom.operators.joins import join_on
+from feedloom.schemas import struct
 
 # Failures can carry bytes too, and a file of zero bytes is a success.
 IS_SUCCESS = "status_code <=> 200 AND content IS NOT NULL"
@@ -18,7 +20,8 @@ IS_SUCCESS = "status_code <=> 200 AND content IS NOT NULL"
 
 def offered_links(link_replies: DataFrame) -> DataFrame:
     """The link replies that name an ``href``, whatever their status."""
-    links = with_document(link_replies).select("lookup_id", "path", document_string("href").alias("href"))
+    replies = with_document(link_replies, struct(href=VariantType())).select("lookup_id", "path", f"{DOCUMENT}.href")
+    links = replies.where("schema_of_variant(href) = 'STRING'").withColumn("href", F.col("href").cast("string"))
     return links.where("href <> ''")
 
 

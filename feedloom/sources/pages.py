@@ -12,18 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from feedloom.functions.documents import DOCUMENT, document_field, document_list_length, with_document
-from feedloom.schemas import LONG, Feed
+from feedloom.functions.documents import DOCUMENT, with_document
+from feedloom.schemas import LONG, Feed, struct
 from feedloom.sources.tables import read_table
 
-_FAULT = f"""
-    CASE
-        WHEN body IS NULL OR body = '' THEN 'no_body'
-        WHEN {DOCUMENT} IS NULL THEN 'not_json'
-        WHEN n_records IS NULL THEN 'no_records'
-    END
-"""
-
 
 def read_pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's landed pages, in enough partitions to keep every core parsing."""
@@ -47,13 +39,22 @@ def decode_pages(pages: DataFrame, feed: Feed, fields: Sequence[str] | None = No
     why a page is unreadable and is null for a readable one.
     """
     record = feed.record if fields is None else StructType([feed.record[name] for name in fields])
-    decoded = with_document(pages).select(
-        "*",
-        document_field(feed.total_field, LONG).alias("total"),
-        document_list_length(feed.list_field).alias("n_records"),
-        document_field(feed.list_field, ArrayType(record)).alias("records"),
+    envelope = struct(**{feed.total_field: LONG, feed.list_field: ArrayType(record)})
+    records = f"{DOCUMENT}.{feed.list_field}"
+    fault = f"""
+        CASE
+            WHEN body IS NULL OR body = '' THEN 'no_body'
+            WHEN {DOCUMENT} IS NULL THEN 'not_json'
+            WHEN {records} IS NULL THEN 'no_records'
+        END
+    """
+    return with_document(pages, envelope).selectExpr(
+        *pages.columns,
+        f"{DOCUMENT}.{feed.total_field} AS total",
+        f"array_size({records}) AS n_records",
+        f"{records} AS records",
+        f"{fault} AS fault",
     )
-    return decoded.withColumn("fault", F.expr(_FAULT)).drop(DOCUMENT)
 
 
 def explode_records(decoded: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
@@ -61,10 +62,8 @@ def explode_records(decoded: DataFrame, *keep: str, keep_empty: bool = False) ->
 
     With ``keep_empty``, a page without records gives one row with a null ``pos``.
     """
-    # An inner generator would make Catalyst infer a size filter, and so decode every list three times.
-    records = decoded.selectExpr(*keep, "posexplode_outer(records) AS (pos, record)")
-    flat = records.select("*", "record.*").drop("record")
-    return flat if keep_empty else flat.where("pos IS NOT NULL")
+    generator = "posexplode_outer" if keep_empty else "posexplode"
+    return decoded.selectExpr(*keep, f"{generator}(records) AS (pos, record)").select("*", "record.*").drop("record")
 
 
 def announced_and_received(pages: DataFrame, feed: Feed) -> DataFrame:

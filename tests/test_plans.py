@@ -68,7 +68,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, how):
 
 
 def test_an_ordered_scan_spreads_a_hot_key_over_many_blocks(spark):
-    blocks = ordered._in_blocks(skewed(spark), ["key"], ["id"]).groupBy("_key", "_block", "_may_span").count()
+    blocks = ordered._in_blocks(skewed(spark), ["key"], ["id"]).groupBy("key", "_block", "_may_span").count()
     largest, n_summaries = blocks.selectExpr("max(count)", "count_if(_may_span)").first()
     assert largest < 60_000 / 8 and n_summaries <= 2 * ordered.count_cuts(spark)
 
