@@ -90,9 +90,12 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def _tidy(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a Parquet target without repeated rows and outdated versions."""
+    """Rewrite a Parquet target without repeated rows and outdated versions, and list the folders left over."""
     layout, rewrite = _REWRITES[options.table]
-    print(f"{options.table}: {rewrite(Targets(spark, options.targets).table(layout)).count()} rows kept")
+    table = Targets(spark, options.targets).table(layout)
+    print(f"{options.table}: {rewrite(table).count()} rows kept")
+    for folder in table.unused_folders():
+        print(f"no longer needed: {folder}")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

@@ -10,6 +10,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.loading.files import FILE_FAILURES, ingest_files
 from feedloom.loading.load import Load
@@ -28,8 +29,9 @@ from feedloom.schemas import (
 )
 from feedloom.session import run_together
 from feedloom.sinks.database import DatabaseTable
+from feedloom.sinks.journal import Journal
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.pages import read_pages
+from feedloom.sources.pages import spread_pages
 from feedloom.sources.tables import read_table, table_location, table_paths
 
 _log = logging.getLogger(__name__)
@@ -87,9 +89,23 @@ class Run:
     strict: bool = False
 
     def load_pages(self, mapping: RecordMapping) -> None:
-        """Append what is new in the landed pages of a mapping's feed."""
-        pages = read_pages(self.targets.spark, self.data_dir, mapping.feed)
-        self.targets.load(mapping, self.lookback_seconds, self.strict).append_new(pages)
+        """Append what is new in the landed pages of a mapping's feed.
+
+        Pages that an earlier run with the same settings has finished are not parsed again, so the cost of a
+        run follows what has landed since and not the whole history.
+        """
+        spark = self.targets.spark
+        load = self.targets.load(mapping, self.lookback_seconds, self.strict)
+        progress = Journal(spark, f"{load.folder}/pages")
+        settings = {"input": self.data_dir, "lookback_seconds": self.lookback_seconds}
+        pages = read_table(spark, self.data_dir, mapping.feed.pages_table)
+        _, finished = progress.last()
+        if finished.get("settings") == settings and not load.target.is_empty():
+            pages = pages.where(F.col("fetch_id") > finished["fetch_id"])
+        last_fetch = pages.agg(F.max("fetch_id")).first()[0]
+        if last_fetch is not None:
+            load.append_new(spread_pages(pages))
+            progress.add({"settings": settings, "fetch_id": last_fetch})
 
     def load_files(self) -> None:
         """Store the requested files."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from feedloom.operators.checks import reject_reason
 from feedloom.operators.joins import KeySet
 from feedloom.operators.picking import first_per_key, last_per_key
 from feedloom.schemas import INT, LONG, TEXT, struct
+from feedloom.session import in_background
 from feedloom.sinks.journal import Journal
 from feedloom.sinks.table import ParquetTable
 from feedloom.sources.pages import decode_pages, explode_records
-from feedloom.workspace import cached, checkpoint
+from feedloom.workspace import checkpoint, staged
 
 REJECTS = struct(arrival_id=LONG, pos=INT, reason=TEXT, record=TEXT)
 QUARANTINE = struct(feed=TEXT, fetch_id=LONG, pull_id=LONG, status_code=INT, reason=TEXT, body=TEXT)
@@ -86,7 +88,7 @@ class Load:
         after it leaves its bound open, so the next run of any kind still picks them up.
         """
         time = self.mapping.time_column
-        with self._run(arrivals) as records, cached(self._unseen(records)) as unseen:
+        with self._run(arrivals) as records, staged(self.target.spark, self._unseen(records)) as unseen:
             cuts = F.percentile_approx(time, [n / n_slices for n in range(n_slices)]).cast("array<string>")
             starts = (unseen.agg(cuts).first()[0] or [])[1:]
             remaining = unseen
@@ -111,24 +113,31 @@ class Load:
 
     @contextmanager
     def _run(self, arrivals: DataFrame) -> Iterator[DataFrame]:
-        """Decode and check the arrivals once, set aside what is unusable, and offer the rest for loading."""
-        with self._open_cursor() as cursor, cached(self._judge(arrivals)) as judged:
-            self._set_aside(judged)
+        """Decode and check the arrivals once, set aside what is unusable, and offer the rest for loading.
+
+        The cursor is recorded before the target is touched, and released only if the run gets to its end.
+        """
+        spark = self.target.spark
+        with (
+            in_background(spark, self._record_cursor) as cursor,
+            staged(spark, self._judge(arrivals)) as judged,
+            in_background(spark, partial(self._quarantine_pages, judged)),
+            in_background(spark, partial(self._reject_records, judged)) as rejecting,
+        ):
+            if self.strict:
+                rejecting.result()
             accepted = judged.where("reason IS NULL").drop("unreadable_page", "record", "reason")
-            lookback = self.lookback_seconds or 0
-            yield filter_since(accepted, self.mapping.time_column, cursor, lookback_seconds=lookback)
+            time, lookback = self.mapping.time_column, self.lookback_seconds or 0
+            yield filter_since(accepted, time, cursor.result(), lookback_seconds=lookback)
+        if self.lookback_seconds is not None:
+            self._runs.add({"cursor": cursor.result(), "open": False})
 
-    @contextmanager
-    def _open_cursor(self) -> Iterator[str | None]:
-        """Record the cursor before anything is written, and release it only if the run gets to its end."""
+    def _record_cursor(self) -> str | None:
         if self.lookback_seconds is None:
-            yield None
-            return
-        n_entries, _ = self._runs.last()
+            return None
         cursor = self.cursor()
-        self._runs.add({"cursor": cursor, "open": True}, after=n_entries)
-        yield cursor
-        self._runs.add({"cursor": cursor, "open": False}, after=n_entries + 1)
+        self._runs.add({"cursor": cursor, "open": True})
+        return cursor
 
     def _judge(self, arrivals: DataFrame) -> DataFrame:
         """One mapped row per wanted record and per unreadable page, with a ``reason`` if it is unusable."""
@@ -138,25 +147,27 @@ class Load:
             records = explode_records(decode_pages(arrivals, feed), *origin, keep_empty=True)
             records = records.where(F.isnotnull("unreadable_page") | (F.isnotnull("pos") & wanted))
         else:
-            origin = ["delivery_id AS arrival_id", "INT(NULL) AS pos", "STRING(NULL) AS unreadable_page"]
-            records = arrivals.where(wanted).selectExpr("*", *origin)
-        as_sent = F.struct(*feed.record.names).alias("record")
+            origin = ["delivery_id AS arrival_id", "INT(NULL) AS pos"]
+            records = arrivals.where(wanted).selectExpr(*origin, *feed.record.names)
+        carried = [name for name in records.columns if name not in feed.record.names]
         return (
-            self.mapping.apply(records, *_ARRIVAL, "unreadable_page", as_sent)
+            self.mapping.apply(records, *carried, F.struct(*feed.record.names).alias("record"))
             .withColumn("reason", reject_reason(self.mapping.checks()))
             .withColumn("record", F.expr("if(reason IS NULL, NULL, to_json(record))"))
         )
 
-    def _set_aside(self, judged: DataFrame) -> None:
-        n_unreadable, n_unusable = judged.selectExpr("count(unreadable_page)", "count(reason)").first()
-        n_rejected = n_unusable - n_unreadable
-        if n_unreadable:
-            pages = judged.where("unreadable_page IS NOT NULL").select("unreadable_page.*")
+    def _quarantine_pages(self, judged: DataFrame) -> None:
+        if "unreadable_page" in judged.columns:
+            pages = judged.select("unreadable_page.*").where("reason IS NOT NULL")
             self.quarantine.append_missing(pages.withColumn("feed", F.lit(self.mapping.feed.name)), ["fetch_id"])
-        if n_rejected:
-            self.rejects.append_missing(judged.where("reason IS NOT NULL AND unreadable_page IS NULL"), _ARRIVAL)
-            if self.strict:
-                raise RejectedRecordsError(f"{n_rejected} records do not fit; see {self.rejects.location}.")
+
+    def _reject_records(self, judged: DataFrame) -> None:
+        rejected = judged.where("reason IS NOT NULL")
+        if "unreadable_page" in judged.columns:
+            rejected = rejected.where("pos IS NOT NULL")
+        self.rejects.append_missing(rejected, _ARRIVAL)
+        if self.strict and (n_rejected := rejected.count()):
+            raise RejectedRecordsError(f"{n_rejected} records do not fit; see {self.rejects.location}.")
 
     def _unseen(self, records: DataFrame) -> DataFrame:
         """The first copy of each response that the target lacks. One shuffle by id serves both steps."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,7 +18,7 @@ from feedloom.sources.files import IS_SUCCESS, path_links
 from feedloom.sources.live import FileService, NumberedService, OffsetService
 from feedloom.sources.pages import announced_and_received
 from feedloom.sources.tables import landing_folder
-from feedloom.workspace import staged
+from feedloom.workspace import hadoop_path, staged
 
 PULLS = struct(
     source=TEXT, survey_id=LONG, date_from=TEXT, n_replies=LONG, n_expected=LONG, n_received=LONG, published=BOOLEAN
@@ -81,11 +82,16 @@ class Landing:
 
     def _next_ids(self, table: str, *columns: str) -> Sequence[int]:
         folders = [landing_folder(self.spark, folder, table) for folder in (self.folder, self._held_folder)]
-        landed = self.spark.read.schema(TABLES[table]).parquet(*folders)
+        landed = self.spark.read.schema(TABLES[table]).parquet(*folders, recursiveFileLookup=True)
         return landed.selectExpr(*[f"coalesce(max({column}), 0) + 1" for column in columns]).first()
 
     def _land(self, replies: DataFrame, table: str, folder: str) -> None:
-        align_columns(replies, TABLES[table]).write.mode("append").parquet(landing_folder(self.spark, folder, table))
+        """Write under a name that readers skip and then rename, so that none of them sees half a pull."""
+        location, name = landing_folder(self.spark, folder, table), f"pull-{uuid.uuid4().hex}"
+        align_columns(replies, TABLES[table]).write.parquet(f"{location}/_{name}")
+        file_system, hidden = hadoop_path(self.spark, f"{location}/_{name}")
+        if not file_system.rename(hidden, hadoop_path(self.spark, f"{location}/{name}")[1]):
+            raise OSError(f"Could not publish {location}/{name}.")
 
 
 def feed_starts(targets: Targets, lookback_seconds: int = 0) -> dict[str, str | None]:

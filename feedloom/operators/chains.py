@@ -25,8 +25,8 @@ _WALK = """
 def follow_chains(hops: DataFrame, key: str, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """The ``start`` of every hop that each key takes when it sets out from position 0.
 
-    ``hops`` has one row per key and non-negative ``start``, with an ``end`` beyond it, and should be cached
-    or stored. No task walks a whole chain. Positions are cut into blocks, and each block is walked from every
+    ``hops`` has one row per key and non-negative ``start``, with an ``end`` beyond it, and should be
+    stored. No task walks a whole chain. Positions are cut into blocks, and each block is walked from every
     point at which a hop enters it. Those walks are the hops of a far shorter chain, which is followed the
     same way with longer blocks, so a billion positions take three levels.
     """

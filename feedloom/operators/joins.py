@@ -29,7 +29,7 @@ class KeySet:
 
     Keys within ``MAX_BROADCAST_BYTES`` are broadcast, and the table is scanned without being shuffled; more
     keys take a shuffled join. The range of the first key goes to the table's scan as a filter, which skips
-    old files as long as ids grow over time. ``rows`` is read several times, so it should be cached or stored.
+    old files as long as ids grow over time. ``rows`` is read several times, so it should be stored.
     """
 
     def __init__(self, rows: DataFrame, names: Sequence[str]) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and files are large values, so a batch of the default 4096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Every batch of a stream runs the same plans, whose compiled code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,8 +36,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action in the caller's job group beside a block, which ends only when the action has."""
+    with ThreadPoolExecutor(1) as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(action))
+        yield outcome
+    outcome.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side in the caller's job group, and wait for all of them."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+    """Run independent Spark actions side by side and return their results."""
+    with ExitStack() as running:
+        outcomes = [running.enter_context(in_background(spark, action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,27 +25,25 @@ class Journal:
 
     def last(self) -> tuple[int, dict[str, Any]]:
         """The number of entries and the content of the last, which is empty if there is none."""
-        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/*.json")
-        n_entries = len(file_system.globStatus(pattern) or ())
+        n_entries = self._count()
         if n_entries == 0:
             return 0, {}
-        stream = file_system.open(hadoop_path(self._spark, self._entry(n_entries))[1])
-        try:
+        file_system, entry = hadoop_path(self._spark, self._entry(n_entries))
+        with closing(file_system.open(entry)) as stream:
             return n_entries, json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
-    def add(self, content: dict[str, Any], after: int) -> None:
-        """Add the entry that follows number ``after``, unless another writer already has."""
-        file_system, entry = hadoop_path(self._spark, self._entry(after + 1))
+    def add(self, content: dict[str, Any], after: int | None = None) -> None:
+        """Add an entry. With ``after``, fail if another writer has already added one after that number."""
+        file_system, entry = hadoop_path(self._spark, self._entry((self._count() if after is None else after) + 1))
         _, draft = hadoop_path(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
+        with closing(file_system.create(draft, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
         if file_system.exists(entry) or not file_system.rename(draft, entry):
             raise ConcurrentWriteError(f"{self._folder} was changed by another writer; run the job again.")
 
+    def _count(self) -> int:
+        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/*.json")
+        return len(file_system.globStatus(pattern) or ())
+
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"

@@ -21,6 +21,7 @@ from feedloom.operators.frames import align_columns, empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.schemas import DATE, struct
 from feedloom.sinks.journal import Journal
+from feedloom.workspace import hadoop_path
 
 
 @dataclass(frozen=True)
@@ -83,15 +84,18 @@ class ParquetTable:
         version = self.version()
         folder = self._write(align_columns(rows, self.schema))
         added = self._scan([folder], self.schema).select(*self.schema.names)
-        if not added.isEmpty():
+        if added.select().head(1):
             self._publish(version, [*version.paths, folder], batch_id)
         return added
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of the cached or stored ``rows`` whose keys are not in the table yet."""
+        """Add those of the stored ``rows`` whose keys are not in the table yet.
+
+        Such rows are usually a few from each of many partitions, and are rebalanced to avoid tiny files.
+        """
         if not self.is_empty():
             rows = join_on(rows, KeySet(rows, keys).known_in(self.read()), keys, "left_anti")
-        self.append(rows)
+        self.append(align_columns(rows, self.schema).hint("rebalance"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
@@ -127,6 +131,13 @@ class ParquetTable:
             rows = rows.unionByName(bystanders.select(*self.schema.names))
         self._publish(version, [*untouched, self._write(rows)], batch_id)
 
+    def unused_folders(self) -> list[str]:
+        """The folders left by earlier versions and stopped writes, which can go once no job is running."""
+        file_system, pattern = hadoop_path(self.spark, f"{self.location}/data/write=*")
+        in_use = {part for path in self.version().paths for part in path.split("/")}
+        folders = [status.getPath() for status in file_system.globStatus(pattern) or ()]
+        return [folder.toString() for folder in folders if folder.getName() not in in_use]
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.location}/_versions")

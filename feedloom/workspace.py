@@ -41,21 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Write ``rows`` to a folder of their own and read them through ``spark`` for the length of a block.
 
-    Unlike cached rows they are never computed twice, which matters for remote calls and streaming state.
+    Unlike cached rows they survive the loss of an executor and are never computed twice, which matters for
+    remote calls and streaming state. The folder is removed when the block ends.
     """
     folder = new_folder(spark, "staged")
     try:

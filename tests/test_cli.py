@@ -49,6 +49,20 @@ def test_a_failing_job_is_recorded_and_does_not_stop_the_others(spark, tmp_path,
     assert capsys.readouterr().out == "response_facts_load: 1 rows added\n"
 
 
+def test_a_load_parses_only_new_pages_unless_it_looks_further_back(spark, tmp_path):
+    (tmp_path / "keyed_pages.parquet").mkdir()
+    command = ["load", "--input", tmp_path, "--targets", tmp_path, "--jobs", "response_facts_load"]
+    for number, records in [(1, [form(1)]), (2, [form(2), form(3, "2024-10-01 11:59:00")])]:
+        page = arrow_table("keyed_pages", [keyed_page(number, records)])
+        pq.write_table(page, tmp_path / f"keyed_pages.parquet/{number}.parquet")
+        assert run(*command) == 0
+    runs = set((tmp_path / "loads/rating_store/runs").iterdir())
+    assert run(*command) == 0 and set((tmp_path / "loads/rating_store/runs").iterdir()) == runs
+    assert rows_of(read_table(spark, str(tmp_path), "rating_store"), "id") == [(1,), (2,)]
+    assert run(*command, "--lookback", 60) == 0
+    assert rows_of(read_table(spark, str(tmp_path), "rating_store"), "id") == [(1,), (2,), (3,)]
+
+
 def test_queries_read_the_targets_that_other_commands_maintain(spark, tmp_path):
     stored = [{"id": 1, "survey": "old"}, {"id": 2, "survey": GOOD}, {"id": 2, "survey": GOOD}]
     data_dir = write_tables(tmp_path / "in", rating_store=stored, keyed_responses=deliveries(form(1)))

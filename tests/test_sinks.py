@@ -50,8 +50,11 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
         with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
             change(failing)
         assert rows_of(table.read()) == [(1, "kept")]
-    table.replace(notes(spark, (2, "new")))
+    (old_file,) = table.read().inputFiles()
+    (new_file,) = table.replace(notes(spark, (2, "new"))).inputFiles()
     assert rows_of(table.read()) == [(2, "new")]
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert Path(old_file).parent.name in unused and Path(new_file).parent.name not in unused
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
