@@ -76,8 +76,10 @@ def _load(spark: SparkSession, options: Namespace) -> int:
     run = Run(options.input, _targets(spark, options), options.run_date, options.lookback, options.strict)
     outcomes = run_jobs(run, options.jobs)
     for outcome in outcomes:
-        result = f"failed: {outcome.error}" if outcome.error else f"{outcome.rows_after - outcome.rows_before} rows added"
-        print(f"{outcome.job}: {result}")
+        if outcome.error:
+            print(f"{outcome.job}: failed: {outcome.error}")
+        else:
+            print(f"{outcome.job}: {outcome.rows_after - outcome.rows_before} rows added")
     return int(any(outcome.error for outcome in outcomes))
 
 

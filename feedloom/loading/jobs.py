@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.loading.files import FILE_FAILURES, ingest_files
 from feedloom.loading.load import Load
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, RecordMapping, ReportMapping, Target
+from feedloom.operators.frames import spread
 from feedloom.schemas import (
     ANSWER_STORE,
     DATE,
@@ -31,7 +32,6 @@ from feedloom.session import run_together
 from feedloom.sinks.database import DatabaseTable
 from feedloom.sinks.journal import Journal
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.pages import spread_pages
 from feedloom.sources.tables import read_table, table_location, table_paths
 
 _log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ class Targets:
         """The target with a given layout."""
         if self.database_url and layout in (RATING_STORE, ANSWER_STORE):
             return DatabaseTable(self.spark, self.database_url, layout.name, layout, self.credentials)
-        return ParquetTable(self.spark, table_location(self.folder, layout.name), layout.schema)
+        return ParquetTable(self.spark, table_location(self.folder, layout.name), layout.schema, layout.by_day)
 
     def load(self, mapping: RecordMapping, lookback_seconds: int | None = 0, strict: bool = False) -> Load:
         """The load that fills a mapping's target."""
@@ -104,7 +104,7 @@ class Run:
             pages = pages.where(F.col("fetch_id") > finished["fetch_id"])
         last_fetch = pages.agg(F.max("fetch_id")).first()[0]
         if last_fetch is not None:
-            load.append_new(spread_pages(pages))
+            load.append_new(spread(pages, "fetch_id"))
             progress.add({"settings": settings, "fetch_id": last_fetch})
 
     def load_files(self) -> None:

@@ -28,7 +28,14 @@ from feedloom.functions.records import (
     ticket_variable,
 )
 from feedloom.functions.text import as_integer, split_ticket_once, split_ticket_tokens
-from feedloom.functions.times import DESK_SHIFT_HOURS, desk_time, epoch_to_timestamp, load_date, shift_hours, source_time
+from feedloom.functions.times import (
+    DESK_SHIFT_HOURS,
+    desk_time,
+    epoch_to_timestamp,
+    load_date,
+    shift_hours,
+    source_time,
+)
 from feedloom.loading.cursors import filter_since, last_line_time
 from feedloom.operators.checks import Check, split_rejects, width_checks
 from feedloom.schemas import ANSWER_STORE, KEYED, NESTED, RATING_STORE, REPORT_CELLS, REPORT_LOG, Feed, Layout

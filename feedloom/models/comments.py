@@ -46,7 +46,8 @@ def train_classifier(examples: DataFrame, model_dir: str) -> bool:
 def classify(comments: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``predicted`` label for each ``comment``, and its probability as ``confidence``."""
     scored = PipelineModel.load(model_dir).transform(_with_words(comments))
-    return scored.select(*comments.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("probability"))
+    return scored.select(*comments.columns, "predicted", confidence.alias("confidence"))
 
 
 def _with_words(comments: DataFrame) -> DataFrame:

@@ -29,9 +29,8 @@ def adjusted_agent_scores(
 
     The system is solved directly for up to ``max_direct_countries`` countries, and by iteration beyond that.
     """
-    counts = checkpoint(
-        distinct_ratings(spark, data_dir, "agent_name", "country").groupBy("agent_name", "country").agg(*rating_counts())
-    )
+    ratings = distinct_ratings(spark, data_dir, "agent_name", "country")
+    counts = checkpoint(ratings.groupBy("agent_name", "country").agg(*rating_counts()))
     mean, n_countries = counts.selectExpr("coalesce(sum(n_bad) / sum(n_ratings), 0)", "count(DISTINCT country)").first()
     cells = counts.withColumn("excess", F.col("n_bad") - F.col("n_ratings") * mean)
     solve = _solve_directly if 0 < n_countries <= max_direct_countries else _solve_iteratively
@@ -98,9 +97,8 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     while error > _TOLERANCE**2 * initial_error:
         directed = join_on(cells, state.select("country", "direction"), ["country"])
         responses = net_of_agents(directed.selectExpr("*", "n_ratings * direction AS amount"), "response")
-        state = checkpoint(
-            join_on(state, responses, ["country"]).withColumn("response", F.col("response") + F.col("direction") * penalty)
-        )
+        penalised = F.col("response") + F.col("direction") * penalty
+        state = checkpoint(join_on(state, responses, ["country"]).withColumn("response", penalised))
         step = error / state.selectExpr("sum(direction * response)").first()[0]
         state = state.withColumns(
             {
@@ -109,7 +107,8 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
             }
         ).drop("response")
         previous_error, error = error, remaining_error(state)
-        state = state.withColumn("direction", F.expr("residual / scale") + F.col("direction") * (error / previous_error))
+        carried_on = F.col("direction") * (error / previous_error)
+        state = state.withColumn("direction", F.expr("residual / scale") + carried_on)
     return state.select("country", "effect")
 
 

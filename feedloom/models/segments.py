@@ -43,7 +43,8 @@ def respondent_segments(
         assigned = checkpoint(measured.selectExpr(*patterns.columns, nearest))
         profiles = checkpoint(_average(assigned))
         measured = checkpoint(_with_distances(assigned, profiles, n_segments))
-        cost, least = measured.selectExpr("sum(weight * distances[segment])", "sum(weight * array_min(distances))").first()
+        totals = measured.selectExpr("sum(weight * distances[segment])", "sum(weight * array_min(distances))")
+        cost, least = totals.first()
         if not cost or cost - least <= _MIN_GAIN * cost:
             break
 
@@ -106,7 +107,8 @@ def _starting_profiles(patterns: DataFrame, n_segments: int, n_patterns: int) ->
         return pd.DataFrame({"survey_id": survey["survey_id"].iloc[0], **found})
 
     common = top_per_key(patterns, ["survey_id"], [F.desc("weight"), F.xxhash64("choices")], n_patterns, "place")
-    return common.groupBy("survey_id").applyInPandas(cluster, "survey_id bigint, segment int, choice string, share double")
+    profile = "survey_id bigint, segment int, choice string, share double"
+    return common.groupBy("survey_id").applyInPandas(cluster, profile)
 
 
 def _best_centres(vectors: np.ndarray, weights: np.ndarray, n_segments: int) -> np.ndarray:

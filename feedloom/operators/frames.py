@@ -1,4 +1,4 @@
-"""Change the columns of a table without touching its rows."""
+"""Rearrange tables without changing what they hold."""
 
 from __future__ import annotations
 
@@ -32,6 +32,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return align_columns(spark.range(0).limit(0), schema)
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Shuffle stored rows by a key, but only if they lie in far fewer partitions than there are cores.
+
+    Spark sizes partitions by compressed bytes, which understates costly work such as parsing JSON.
+    """
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(n_cores, key) if stored.rdd.getNumPartitions() * 2 <= n_cores else stored
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Repeats stay, and a column that a table lacks is null in its rows."""
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)

@@ -86,7 +86,8 @@ def lookback_coverage(spark: SparkSession, data_dir: str, lookbacks: Sequence[in
         .groupBy("survey_id")
         .agg(F.count("*").alias("n_responses"), F.array(*outcomes).alias("outcomes"))
         .selectExpr("*", "inline(outcomes)")
-        .selectExpr("survey_id", "lookback_seconds", "n_responses", "n_missed", "n_missed / n_responses AS missed_share")
+        .select("survey_id", "lookback_seconds", "n_responses", "n_missed")
+        .withColumn("missed_share", F.expr("n_missed / n_responses"))
     )
 
 

@@ -74,17 +74,13 @@ def _cross_cells(chosen: DataFrame, single_choice_only: bool) -> DataFrame:
     are joined. ``n_first_a``, ``n_first_b`` and ``n_first_both`` count only respondents' first options on
     that side, so they sum to margins in which a respondent with several options counts once.
     """
-    same_question = "filter(chosen, other -> other.question_id = own.question_id)"
-    marked = """
-        transform(chosen, (own, n) -> struct(
-            own.question_id, own.option_name, NOT get(chosen, n - 1).question_id <=> own.question_id AS is_first
-        ))
-    """
+    is_first, is_last = (f"NOT get(chosen, n {step}).question_id <=> own.question_id" for step in ("- 1", "+ 1"))
+    marked = f"transform(chosen, (own, n) -> struct(own.question_id, own.option_name, {is_first} AS is_first))"
     answers = chosen.groupBy("survey_id", "id").agg(
         F.expr("sort_array(collect_set(struct(question_id, option_name))) AS chosen")
     )
     if single_choice_only:
-        answers = answers.withColumn("chosen", F.expr(f"filter(chosen, own -> size({same_question}) = 1)"))
+        answers = answers.withColumn("chosen", F.expr(f"filter(chosen, (own, n) -> {is_first} AND {is_last})"))
     return (
         answers.groupBy("survey_id", "chosen")
         .agg(F.count("*").alias("weight"))

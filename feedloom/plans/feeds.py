@@ -16,9 +16,9 @@ from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import join_on
 from feedloom.schemas import FEEDS, KEYED, NESTED
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.numbered import PAGE_SIZE, plan_pages, scan_numbered, summarise_requests
+from feedloom.sources.numbered import PAGE_SIZE, plan_pages, scan_numbered
 from feedloom.sources.offsets import scan_offsets
-from feedloom.sources.pages import announced_and_received, decode_pages, read_pages
+from feedloom.sources.pages import announced_and_received, decode_pages, first_replies, read_pages
 from feedloom.workspace import checkpoint, new_folder
 
 _JSON_TYPES = {
@@ -34,7 +34,8 @@ _JSON_TYPES = {
 
 def page_plan(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """List the pages that each pull of the keyed feed needs, and mark those that have landed."""
-    return plan_pages(summarise_requests(read_pages(spark, data_dir, KEYED)), page_size)
+    decoded = decode_pages(read_pages(spark, data_dir, KEYED), KEYED, ["id"])
+    return plan_pages(checkpoint(first_replies(decoded, KEYED)), page_size)
 
 
 def paged_json_scan(

@@ -28,7 +28,6 @@ from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import join_on
 from feedloom.schemas import ANSWER_STORE, KEYED, NESTED, RATING_STORE, REPORT_LOG
 from feedloom.sinks.database import DatabaseTable, embedded_database
-from feedloom.sinks.table import ParquetTable
 from feedloom.sources.pages import read_pages
 from feedloom.sources.tables import read_table
 from feedloom.workspace import checkpoint, new_folder
@@ -73,9 +72,7 @@ def response_facts_first_load(spark: SparkSession, data_dir: str, strict: bool =
 
     With ``strict``, a single record that does not fit fails the load before anything is published.
     """
-    folder = new_folder(spark, "first-load")
-    target = ParquetTable(spark, f"{folder}/rating_store", RATING_STORE.schema, by_day="mscw_dttm")
-    load = Load(RatingMapping(), target, folder, strict=strict)
+    load = Targets(spark, new_folder(spark, "targets")).load(RatingMapping(), strict=strict)
     return load.append_new(read_table(spark, data_dir, "keyed_responses"))
 
 

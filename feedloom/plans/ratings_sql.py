@@ -78,7 +78,8 @@ BAD_RATING_STREAKS = f"""
 
 AGENT_REVIEW_SAMPLE = f"""
     SELECT *,
-           CAST(row_number() OVER (PARTITION BY agent_name, is_bad ORDER BY sha256('review:' || id)) AS INTEGER) AS draw,
+           CAST(row_number() OVER (PARTITION BY agent_name, is_bad ORDER BY sha256('review:' || id)) AS INTEGER)
+               AS draw,
            count(*) OVER (PARTITION BY agent_name, is_bad) AS stratum_size,
            stratum_size / least(stratum_size, 5) AS weight
     FROM (SELECT DISTINCT agent_name, is_bad, id FROM {shared.RATINGS} WHERE agent_name IS NOT NULL)

@@ -25,7 +25,9 @@ FORMAT_CURSOR = f"""
     SELECT survey_id, strftime(newest, '%Y-%m-%d %H:%M:%S') AS in_body, strftime(newest, '%Y-%m-%d+%H:%M:%S') AS in_url
     FROM (SELECT survey_id, {shared.utc_time("max(start_date)")} AS newest FROM answer_store GROUP BY survey_id)
 """
-DATE_TIME_PARTS = "SELECT id, CAST(mscw_dttm AS DATE) AS day, strftime(mscw_dttm, '%H:%M:%S') AS clock FROM rating_store"
+DATE_TIME_PARTS = """
+    SELECT id, CAST(mscw_dttm AS DATE) AS day, strftime(mscw_dttm, '%H:%M:%S') AS clock FROM rating_store
+"""
 EPOCH_TO_TIMESTAMP = f"""
     SELECT delivery_id, {shared.utc_time("start_date")} AS started_at, {shared.utc_time("finish_date")} AS finished_at
     FROM nested_responses
@@ -97,7 +99,9 @@ FLATTEN_RECORDS = f"""
     FROM {shared.entries("nested_responses")}
 """
 _ENTRY_COLUMNS = "question_pos, id AS answer_id, question_id, question_name, answer_text"
-EXPLODE_ANSWERS = f"SELECT arrival AS fetch_id, pos, {_ENTRY_COLUMNS} FROM {shared.entries(shared.PAGED_QUESTIONNAIRES)}"
+EXPLODE_ANSWERS = f"""
+    SELECT arrival AS fetch_id, pos, {_ENTRY_COLUMNS} FROM {shared.entries(shared.PAGED_QUESTIONNAIRES)}
+"""
 FILTER_HAS_OPTIONS = f"""
     SELECT delivery_id, {_ENTRY_COLUMNS} FROM {shared.entries("nested_responses")} WHERE options IS NOT NULL
 """

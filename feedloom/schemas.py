@@ -56,11 +56,12 @@ class Feed:
 
 @dataclass(frozen=True)
 class Layout:
-    """A target's columns, and the greatest number of characters that its bounded texts may hold."""
+    """A target's columns, the characters that its bounded texts may hold, and the time that groups its files."""
 
     name: str
     schema: StructType
     widths: Mapping[str, int] = field(default_factory=dict)
+    by_day: str | None = None
 
 
 _KEYED_RECORD = struct(
@@ -122,6 +123,7 @@ RATING_STORE = Layout(
         mscw_dttm=TIME,
     ),
     {"status": 100, "country": 100, "city": 100, "survey": 100, "ticket_id": 100, "agent_name": 100},
+    by_day="mscw_dttm",
 )
 ANSWER_STORE = Layout(
     "answer_store",

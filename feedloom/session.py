@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only affect speed.
+# No result depends on these settings; they only affect speed and space.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Pages and files are large values, so a batch of the default 4096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Every batch of a stream runs the same plans, whose compiled code overflows the default cache.

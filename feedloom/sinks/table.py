@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,20 @@ from feedloom.sinks.journal import Journal
 from feedloom.workspace import hadoop_path
 
 
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of all Parquet files at or below some paths, of which there may be none."""
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Version:
-    """The table's content at one moment, and the last stream batch that went into it."""
+    """The table's content at one moment, its layout, and the last stream batch that went into it."""
 
     number: int
     paths: Sequence[str] = ()
+    by_day: str | None = None
     batch_id: int = -1
 
 
@@ -37,8 +46,7 @@ class Version:
 class ParquetTable:
     """A table at ``location``, created by its first write.
 
-    With ``by_day``, files are laid out by the date of that column, and reads have an extra column ``day``
-    whose filters skip whole folders.
+    With ``by_day``, a new table lays out its files by the date of that column. An existing one keeps its layout.
     """
 
     spark: SparkSession
@@ -49,7 +57,7 @@ class ParquetTable:
     def version(self) -> Version:
         """The current version; number 0 if the table does not exist yet."""
         number, content = self._journal.last()
-        return Version(number, **content)
+        return Version(number, **content) if number else Version(0, by_day=self.by_day)
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet, so that there is nothing to compare new rows with."""
@@ -57,19 +65,27 @@ class ParquetTable:
 
     def start_from(self, paths: Sequence[str]) -> ParquetTable:
         """Create the table as a copy of existing Parquet data, whose files it shares but never changes."""
-        if self.by_day:
-            raise ValueError("A table laid out by day cannot share files; append the rows instead.")
         self._publish(Version(0), paths, None)
         return self
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not show in the result."""
-        return self._scan(self.version().paths, self.schema)
+        return self._scan(self.version().paths)
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows of some days of a table that is laid out by day, without opening the other days' files."""
+        version = self.version()
+        if not version.by_day:
+            raise ValueError(f"{self.location} is not laid out by day.")
+        if not version.paths:
+            return self.read()
+        reader = self.spark.read.schema(struct(self.schema, day=DATE)).option("basePath", f"{self.location}/data")
+        return reader.parquet(*version.paths).where(F.col("day").between(first, last)).select(*self.schema.names)
 
     def appended_since(self, earlier: Version) -> DataFrame:
         """The rows added after an earlier version of a table that has only been appended to."""
         old_paths = set(earlier.paths)
-        return self._scan([path for path in self.version().paths if path not in old_paths], self.schema)
+        return self._scan([path for path in self.version().paths if path not in old_paths])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has gone into the table, so that applying it again would count it twice."""
@@ -82,8 +98,8 @@ class ParquetTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows and return them as read back."""
         version = self.version()
-        folder = self._write(align_columns(rows, self.schema))
-        added = self._scan([folder], self.schema).select(*self.schema.names)
+        folder = self._write(align_columns(rows, self.schema), version)
+        added = self._scan([folder])
         if added.select().head(1):
             self._publish(version, [*version.paths, folder], batch_id)
         return added
@@ -105,9 +121,9 @@ class ParquetTable:
         version = self.version()
         extras = StructType([field for field in rows.schema if field.name not in self.schema.names])
         written = struct(self.schema, extras)
-        folder = self._write(align_columns(rows, written))
+        folder = self._write(align_columns(rows, written), version)
         self._publish(version, [folder], None)
-        return self._scan([folder], written).select(*written.names)
+        return scan_parquet(self.spark, [folder], written)
 
     def merge(self, rows: DataFrame, replaced: KeySet, batch_id: int | None = None) -> None:
         """Remove the rows that have one of the ``replaced`` keys and add ``rows``.
@@ -121,15 +137,14 @@ class ParquetTable:
         rows = align_columns(rows, self.schema)
         untouched = []
         if version.paths:
-            stored = self._scan(version.paths, self.schema)
+            stored = self._scan(version.paths)
             hits = replaced.matching(stored.withColumn("_file", F.col("_metadata.file_path")))
             hit_paths = {urlsplit(row["_file"]).path for row in hits.select("_file").distinct().collect()}
             touched = []
             for file in stored.inputFiles():
                 (touched if urlsplit(file).path in hit_paths else untouched).append(unquote(file))
-            bystanders = replaced.not_matching(self._scan(touched, self.schema))
-            rows = rows.unionByName(bystanders.select(*self.schema.names))
-        self._publish(version, [*untouched, self._write(rows)], batch_id)
+            rows = rows.unionByName(replaced.not_matching(self._scan(touched)))
+        self._publish(version, [*untouched, self._write(rows, version)], batch_id)
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes, which can go once no job is running."""
@@ -142,19 +157,14 @@ class ParquetTable:
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.location}/_versions")
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if self.by_day:
-            schema = struct(schema, day=DATE)
-        if not paths:
-            return empty_frame(self.spark, schema)
-        options = {"basePath": f"{self.location}/data"} if self.by_day else {"recursiveFileLookup": True}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).drop("write")
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return scan_parquet(self.spark, paths, self.schema)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, base: Version) -> str:
         folder = f"{self.location}/data/write={uuid.uuid4()}"
-        if self.by_day:
+        if base.by_day:
             # Rebalancing gives a quiet day one file and spreads a very busy day over several tasks.
-            days = rows.withColumn("day", F.col(self.by_day).cast("date")).hint("rebalance", "day")
+            days = rows.withColumn("day", F.col(base.by_day).cast("date")).hint("rebalance", "day")
             days.write.partitionBy("day").parquet(folder)
         else:
             rows.write.parquet(folder)
@@ -162,4 +172,4 @@ class ParquetTable:
 
     def _publish(self, base: Version, paths: Sequence[str], batch_id: int | None) -> None:
         last_batch = base.batch_id if batch_id is None else batch_id
-        self._journal.add({"paths": list(paths), "batch_id": last_batch}, after=base.number)
+        self._journal.add({"paths": list(paths), "by_day": base.by_day, "batch_id": last_batch}, after=base.number)

@@ -16,7 +16,7 @@ from feedloom.functions.records import COMPLETE, is_complete
 from feedloom.functions.times import source_time
 from feedloom.operators.joins import join_on
 from feedloom.schemas import KEYED
-from feedloom.sources.pages import decode_pages, explode_records
+from feedloom.sources.pages import explode_records, first_replies, store_decoded
 from feedloom.workspace import checkpoint
 
 # The most records that the service puts into one page.
@@ -32,20 +32,11 @@ class NumberedScan:
     unanswered: DataFrame
 
 
-def summarise_requests(pages: DataFrame) -> DataFrame:
-    """One row per request made: the ``fetch_id`` and ``total`` of its reply, null if none was readable."""
-    readable_fetch = F.expr("if(fault IS NULL, fetch_id, NULL)")
-    return checkpoint(
-        decode_pages(pages, KEYED, ["id"])
-        .groupBy("pull_id", "page")
-        .agg(F.min(readable_fetch).alias("fetch_id"), F.min_by("total", readable_fetch).alias("total"))
-    )
-
-
 def plan_pages(requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The pages that each probed pull needs, their ``expected_records``, and whether they have ``landed``.
 
-    Pages are listed chunk by chunk, so that one very long pull is listed by many tasks.
+    ``requests`` are the pulls' first replies. Pages are listed chunk by chunk, so that one very long pull is
+    listed by many tasks.
     """
     chunks = (
         _page_counts(requests, page_size)
@@ -70,15 +61,14 @@ def scan_numbered(
 ) -> NumberedScan:
     """Read the planned pages of every pull, keeping records with ``status`` from the time ``since`` on.
 
-    The replies that count are chosen from their envelopes first, so that no bodies are grouped by pull.
+    The replies that count are chosen from their envelopes, so that no records are grouped by pull.
     """
-    requests = summarise_requests(pages)
-    chosen = join_on(requests.drop("total"), _page_counts(requests, page_size), ["pull_id"]).where(
-        "page BETWEEN 1 AND n_pages"
-    )
-    replies = decode_pages(pages.join(chosen.select("fetch_id"), "fetch_id", "left_semi"), KEYED)
+    decoded = store_decoded(pages, KEYED)
+    requests = checkpoint(first_replies(decoded, KEYED))
+    chosen = join_on(requests, _page_counts(requests, page_size), ["pull_id"]).where("page BETWEEN 1 AND n_pages")
     submitted = source_time("date_submitted")
     in_time = submitted.isNotNull() if since is None else submitted >= F.lit(since).cast("timestamp_ntz")
+    replies = decoded.join(chosen.select("fetch_id").dropna(), "fetch_id", "left_semi")
     records = explode_records(replies, "pull_id", "page").where(is_complete(status) & in_time)
 
     probes = requests.groupBy("pull_id").agg(F.expr("bool_or(page = 0 AND fetch_id IS NOT NULL) AS landed"))

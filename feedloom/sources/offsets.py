@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.chains import follow_chains
 from feedloom.operators.joins import join_on
 from feedloom.schemas import NESTED
-from feedloom.sources.pages import decode_pages, explode_records
+from feedloom.sources.pages import explode_records, first_replies, store_decoded
 from feedloom.workspace import checkpoint
 
 
@@ -29,15 +29,10 @@ def scan_offsets(pages: DataFrame, fields: Sequence[str] | None = None) -> Offse
     Of several tries of one request, the first readable reply counts. A pull that meets a request without
     a reply fails with ``missing_page``; one that meets an empty reply, and so could never advance, fails with
     ``empty_page``. A failed pull gives no records, because loading its newest ones would move the target's
-    cursor past the rest. The route is worked out on page lengths alone; bodies are never grouped by pull.
+    cursor past the rest. The route is worked out on page lengths alone; records are never grouped by pull.
     """
-    first_readable = "min_by(struct(fetch_id, total, n_records), if(fault IS NULL, fetch_id, NULL)) AS reply"
-    requests = checkpoint(
-        decode_pages(pages, NESTED, ["id"])
-        .groupBy("pull_id", "page_offset")
-        .agg(F.expr(first_readable))
-        .select("pull_id", "page_offset", "reply.*")
-    )
+    decoded = store_decoded(pages, NESTED, fields)
+    requests = checkpoint(first_replies(decoded, NESTED))
     pulls = requests.groupBy("pull_id").agg(
         F.expr("max(coalesce(total, 0)) FILTER (WHERE page_offset = 0 AND fetch_id IS NOT NULL) AS announced")
     )
@@ -57,5 +52,5 @@ def scan_offsets(pages: DataFrame, fields: Sequence[str] | None = None) -> Offse
         .selectExpr("pull_id", "page_offset", "if(fetch_id IS NULL, 'missing_page', 'empty_page') AS error")
     )
     chosen = join_on(taken, stops.where("is_complete"), ["pull_id"], "left_semi").select("fetch_id")
-    replies = decode_pages(pages.join(chosen, "fetch_id", "left_semi"), NESTED, fields)
+    replies = decoded.join(chosen, "fetch_id", "left_semi")
     return OffsetScan(explode_records(replies, "pull_id", "page_offset"), failures)

@@ -13,22 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from feedloom.functions.documents import DOCUMENT, with_document
+from feedloom.operators.frames import spread
 from feedloom.schemas import LONG, Feed, struct
+from feedloom.sinks.exports import export_parquet
 from feedloom.sources.tables import read_table
+from feedloom.workspace import new_folder
 
 
 def read_pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's landed pages, in enough partitions to keep every core parsing."""
-    return spread_pages(read_table(spark, data_dir, feed.pages_table))
-
-
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Shuffle a scan of pages only if it has far fewer partitions than there are cores.
-
-    JSON compresses more than tenfold, so the size on disk understates the work of parsing it.
-    """
-    n_cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(n_cores, "fetch_id") if pages.rdd.getNumPartitions() * 2 <= n_cores else pages
+    return spread(read_table(spark, data_dir, feed.pages_table), "fetch_id")
 
 
 def decode_pages(pages: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -> DataFrame:
@@ -57,6 +51,18 @@ def decode_pages(pages: DataFrame, feed: Feed, fields: Sequence[str] | None = No
     )
 
 
+def store_decoded(pages: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -> DataFrame:
+    """Decode pages once into the shared folder, where their envelopes can be read without their records."""
+    decoded = decode_pages(pages, feed, fields).drop("body")
+    return export_parquet(decoded, new_folder(pages.sparkSession, "decoded-pages"))
+
+
+def first_replies(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """One row per request made, with ``fetch_id``, ``total`` and ``n_records`` of its first readable reply, if any."""
+    reply = F.expr("min_by(struct(fetch_id, total, n_records), if(fault IS NULL, fetch_id, NULL)) AS reply")
+    return decoded.groupBy("pull_id", feed.request_column).agg(reply).select("pull_id", feed.request_column, "reply.*")
+
+
 def explode_records(decoded: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """One row per record of decoded pages: the ``keep`` columns, ``pos`` and the record's fields.
 

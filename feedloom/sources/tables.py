@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators.frames import empty_frame
 from feedloom.schemas import TABLES
-from feedloom.sinks.table import ParquetTable
+from feedloom.sinks.table import ParquetTable, scan_parquet
 from feedloom.workspace import hadoop_path, new_folder
 
 
@@ -34,10 +33,7 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> Sequence[str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    paths = table_paths(spark, data_dir, name)
-    if not paths:
-        return empty_frame(spark, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(*paths, recursiveFileLookup=True)
+    return scan_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
 
 
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:

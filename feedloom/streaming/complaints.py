@@ -25,7 +25,7 @@ from feedloom.schemas import LONG, TEXT, TIME, struct
 from feedloom.sinks.table import ParquetTable
 from feedloom.streaming.job import StreamJob, first_sightings
 from feedloom.streaming.replay import Replay
-from feedloom.workspace import staged
+from feedloom.workspace import checkpoint, staged
 
 OPEN_COMPLAINTS = struct(ticket_id=TEXT, id=TEXT, agent_name=TEXT, reason=TEXT, rated_at=TIME)
 BURSTS = struct(agent_name=TEXT, started_at=TIME, ended_at=TIME, n_complaints=LONG)
@@ -67,7 +67,7 @@ def keep_open_complaints(deliveries: DataFrame, folder: str) -> StreamJob:
 def keep_complaint_bursts(deliveries: DataFrame, folder: str, pause_hours: int = 6) -> StreamJob:
     """Keep each agent's bad ratings grouped into bursts, which a pause of more than ``pause_hours`` ends.
 
-    New complaints are merged with their agents' stored bursts, so a late one can join two of them.
+    New complaints are merged with the stored bursts within their reach, so a late one can join two of them.
     """
     spark = deliveries.sparkSession
     table = ParquetTable(spark, f"{folder}/bursts", BURSTS)
@@ -77,11 +77,12 @@ def keep_complaint_bursts(deliveries: DataFrame, folder: str, pause_hours: int =
         with staged(spark, batch) as new:
             if table.has_batch(batch_id):
                 return
-            agents = KeySet(new, ["agent_name"])
-            stored = agents.matching(table.read()).withColumnRenamed("n_complaints", "n_events")
-            spans = stored.unionByName(as_spans(new, ["agent_name"], "rated_at"))
-            bursts = merge_spans(spans, ["agent_name"], pause_hours)
-            table.merge(bursts.withColumnRenamed("n_events", "n_complaints"), agents, batch_id)
+            reach = new.groupBy("agent_name").agg(shift_hours(F.min("rated_at"), -pause_hours).alias("low"))
+            stored = KeySet(new, ["agent_name"]).matching(table.read()).withColumnRenamed("n_complaints", "n_events")
+            nearby = join_on(stored, reach, ["agent_name"]).where("ended_at >= low").drop("low")
+            spans = checkpoint(nearby.unionByName(as_spans(new, ["agent_name"], "rated_at")))
+        bursts = merge_spans(spans, ["agent_name"], pause_hours).withColumnRenamed("n_events", "n_complaints")
+        table.merge(bursts, KeySet(spans, ["agent_name", "started_at"]), batch_id)
 
     return StreamJob(first_sightings(complaints.select("id", "agent_name", "rated_at")), apply, table, folder)
 
@@ -111,11 +112,8 @@ def keep_complaint_followups(ratings: DataFrame, questionnaires: DataFrame, fold
         nearby = join_on(KeySet(batch, ["ticket_id"]).matching(events.read()), reach, ["ticket_id"]).where(
             f"at BETWEEN low AND if(followup_id IS NULL, high, high + INTERVAL {hours:d} HOURS)"
         )
-        with (
-            staged(spark, _sweep_points(nearby.drop("low", "high"), hours)) as points,
-            staged(spark, _count_followups(points)) as counted,
-        ):
-            table.merge(counted, KeySet(counted, ["ticket_id", "id", "rated_at"]))
+        counted = checkpoint(_count_followups(checkpoint(_sweep_points(nearby.drop("low", "high"), hours))))
+        table.merge(counted, KeySet(counted, ["ticket_id", "id", "rated_at"]))
 
     return StreamJob(arriving, apply, table, folder)
 

@@ -31,7 +31,8 @@ def keep_files(downloads: DataFrame, link_replies: DataFrame, folder: str) -> St
     def apply(batch: DataFrame, batch_id: int) -> None:
         if status.has_batch(batch_id):
             return
-        with staged(spark, summarise_downloads(links, batch).select(*FILE_STATUS.names)) as arrived:
+        used_links = KeySet(batch, ["href"]).matching(links)
+        with staged(spark, summarise_downloads(used_links, batch).select(*FILE_STATUS.names)) as arrived:
             store_newer_files(arrived, batch, files)
             paths = KeySet(arrived, ["path"])
             combined = paths.matching(status.read()).unionByName(arrived).groupBy("path").agg(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.loading.load import Load
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, RecordMapping, ReportMapping
+from feedloom.operators.frames import spread
 from feedloom.plans.loads import RUN_DATE, load_into_copy
 from feedloom.schemas import REPORT_CELLS
-from feedloom.sources.pages import spread_pages
 from feedloom.streaming.job import StreamJob
 from feedloom.streaming.replay import Replay
 
@@ -21,7 +21,7 @@ def keep_loaded(arrivals: DataFrame, load: Load) -> StreamJob:
     unbounded = replace(load, lookback_seconds=None)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        unbounded.append_new(spread_pages(batch) if "body" in batch.columns else batch)
+        unbounded.append_new(spread(batch, "fetch_id") if "body" in batch.columns else batch)
 
     return StreamJob(arrivals, apply, load.target, load.folder)
 

@@ -20,6 +20,7 @@ _BROKEN_BODIES = (
     None, "", " ", "[]", "null", "7", "<html>Busy</html>", '{"data":[{"id":"1', '{"data":{},"answers":"[]"}',
     '{"data":[],"answers":[]} trailing', "{'data':[]}", '{"data":[],"answers":[]}]', '[{"data":[]}]',
 )
+_PARAM_NAMES = ("utm.term", "Метка", "a`b {c}", "", "answer_id", "x,y;z=1")
 _TEXTS = (
     "долго ждал ответа", "Slow reply, SLOW!", " stock phrase ", "Stock Phrase", "", " ", "\t", None, "NULL", "#1",
     'a "quoted", cell\\', "line\nbreak\r\nand\rreturn", "ёж 😀 ﬀ", "～", "😀",
@@ -42,7 +43,7 @@ class Awkward:
             rating_store=self._with_repeats(self._several(self._rating, 900)),
             answer_store=self._with_repeats([row for rows in self._several(self._answers, 200) for row in rows]),
             report_log=[self._line(number) for number in self._random.sample(range(1000), 120)],
-            file_manifest=self._several(lambda: {"path": self._or(self._path(), None), "requested_at": self._time()}, 40),
+            file_manifest=self._several(self._request, 40),
             link_replies=self._numbered("lookup_id", "replied_at", self._several(self._link, 40)),
             download_replies=self._numbered("download_id", "replied_at", self._several(self._download, 70)),
         )
@@ -97,7 +98,8 @@ class Awkward:
     def _form(self) -> dict:
         response = self._id()
         variable = "_".join(part for part in (self._ticket(), self._agent()) if part is not None)
-        answers = {"22": self._verdict(), "28": self._pick("Wait", "Tone", "", None), "30": self._pick(*_TEXTS), "": "x"}
+        rating, reason = self._verdict(), self._pick("Wait", "Tone", "", None)
+        answers = {"22": rating, "28": reason, "30": self._pick(*_TEXTS), "": "x"}
         return {
             "id": self._or(str(response), f" +{response} ", f"00{response}", f"{response}.0", "\t7", "٧", "", "9" * 19),
             "status": self._or("Complete", "Partial", "complete", None, "s" * 101),
@@ -132,7 +134,7 @@ class Awkward:
             {"name": self._or("ticket", "TICKET", " ticket", None), "value": self._ticket()},
             {"name": self._or("ownerid", "OwnerId"), "value": self._or(self._pick("1", "2", " 3"), None, "", "1.5")},
             self._or(None, {"name": "Ticket", "value": self._ticket()}),
-            {"name": self._pick("utm.term", "Метка", "a`b {c}", "", "answer_id", "x,y;z=1"), "value": self._pick(*_TEXTS)},
+            {"name": self._pick(*_PARAM_NAMES), "value": self._pick(*_TEXTS)},
         ]
         self._random.shuffle(params)
         return {
@@ -232,6 +234,9 @@ class Awkward:
     def _path(self) -> str:
         return self._pick("a/b/c.zip", "a/b/", "/a//x", "", "A/b/c.zip", "отчёты/a+b 100%.xlsx", "😀/x", *"pqrstuvw")
 
+    def _request(self) -> dict:
+        return {"path": self._or(self._path(), None), "requested_at": self._time()}
+
     def _href(self) -> str:
         return f"https://files.invalid/{self._pick(*range(30))}"
 

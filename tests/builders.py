@@ -55,7 +55,7 @@ def entry(question: int | None, text: str | None = None, name: str = "Why", **op
     return {"question_id": question, "question_name": name, "question_answer": {"answer": answer}}
 
 
-def questionnaire(response: int | None, start: int | None, *entries: dict, params: Sequence[tuple] = (), **fields) -> dict:
+def questionnaire(response: int | None, start: int | None, *entries: dict, params: Sequence = (), **fields) -> dict:
     """A nested record."""
     return {
         "id": response,

@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 
 from feedloom.session import build_session
 
+# Thousands of tiny jobs never repay the optimising compiler or a large young generation.
+_SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=384m -XX:+UseParallelGC -Xmn384m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _SHORT_RUN_OPTIONS,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)

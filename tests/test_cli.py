@@ -32,7 +32,10 @@ def test_list_names_every_query_with_its_purpose(capsys):
 
 
 def test_a_failing_job_is_recorded_and_does_not_stop_the_others(spark, tmp_path, capsys):
-    pages = {"keyed_pages": [keyed_page(1, [form(1), form("preview")])], "nested_pages": [nested_page(1, [questionnaire(1, 0)])]}
+    pages = {
+        "keyed_pages": [keyed_page(1, [form(1), form("preview")])],
+        "nested_pages": [nested_page(1, [questionnaire(1, 0)])],
+    }
     data_dir, out = write_tables(tmp_path / "in", **pages), str(tmp_path / "out")
 
     assert run("load", "--input", data_dir, "--targets", out, "--run-date", "2024-02-29", "--strict") == 1

@@ -57,7 +57,8 @@ def open_services():
         if n_asked[echo] == 1:
             return Reply(503, echo.encode())
         content = answer(request)
-        return Reply(404 if content is None else 200, content if isinstance(content, bytes) else json.dumps(content).encode())
+        body = content if isinstance(content, bytes) else json.dumps(content).encode()
+        return Reply(404 if content is None else 200, body)
 
     return send
 
@@ -91,10 +92,11 @@ def test_pulled_replies_can_be_loaded_and_the_next_pull_starts_at_the_cursor(spa
     assert [outcome.rows_after for outcome in run_jobs(Run(landing.folder, targets, RUN_DATE))] == [23, 23, 40, 1]
     assert rows_of(targets.table(FILE_STORE).read(), "content") == [("link to a&b ё".encode(),)]
 
-    assert rows_of(pull_everything(landing, targets, [KEYED]), "date_from", "n_received") == [("2024-01-23 00:00:00", 1)]
+    next_pull = pull_everything(landing, targets, [KEYED])
+    assert rows_of(next_pull, "date_from", "n_received") == [("2024-01-23 00:00:00", 1)]
     landed = rows_of(read_table(spark, landing.folder, "keyed_pages"), "fetch_id", "pull_id", "page", "status_code")
     assert len({row[0] for row in landed}) == len(landed)
-    tries = [(pull, page, status) for pull, n_pages in ((1, 6), (2, 2)) for page in range(n_pages) for status in (503, 200)]
+    tries = [(pull, page, status) for pull, n in ((1, 6), (2, 2)) for page in range(n) for status in (503, 200)]
     assert [row[1:] for row in landed] == tries
     for table in ("keyed_pages", "link_replies"):
         bodies = "".join(body for (body,) in rows_of(read_table(spark, landing.folder, table), "body"))
@@ -149,8 +151,9 @@ def fetch(monkeypatch, outcomes, **limits):
 
 
 def test_retries_are_bounded_and_back_off(monkeypatch):
-    outcomes = [TimeoutError(), Reply(200, b"not ready"), Reply(429, retry_after=30), Reply(429, retry_after=1e9), Reply(500)]
-    assert fetch(monkeypatch, outcomes * 2, max_attempts=5, connections=1) == ([None, 200, 429, 429, 500], [1, 2, 30, 120])
+    outcomes = [TimeoutError(), Reply(200, b"not ready"), Reply(429, retry_after=30), Reply(429, retry_after=1e9)]
+    statuses, waits = fetch(monkeypatch, [*outcomes, Reply(500)] * 2, max_attempts=5, connections=1)
+    assert (statuses, waits) == ([None, 200, 429, 429, 500], [1, 2, 30, 120])
 
 
 def test_a_refusal_is_not_repeated(monkeypatch):

@@ -100,7 +100,8 @@ def test_ratings_are_loaded_from_the_cursors_own_second_on(spark, any_targets):
 def test_questionnaires_are_unnested_once_however_often_they_come(spark, any_targets):
     load = any_targets.load(AnswerMapping())
     load.append_new(frame(spark, "nested_pages", [nested_page(1, QUESTIONNAIRES), nested_page(2, QUESTIONNAIRES)]))
-    assert rows_of(load.target.read(), "id", "ownerid_value", "ticket_value", "question_id", "answer_text", "option_name") == [
+    shown = ["id", "ownerid_value", "ticket_value", "question_id", "answer_text", "option_name"]
+    assert rows_of(load.target.read(), *shown) == [
         (11, 42, "T9", 1, None, "Price"),
         (11, 42, "T9", 1, None, "Speed"),
         (11, 42, "T9", 2, "Спасибо", None),
@@ -210,7 +211,7 @@ def test_a_merge_replaces_whole_responses_and_survives_a_stop(spark, targets, mo
         assert merged == [(89, "A"), (89, "B"), (90, "B"), (100, "A"), (100, "B"), (500, "B")]
 
 
-@pytest.mark.parametrize("mapping", [RatingMapping(), AnswerMapping(), ReportMapping(RUN_DATE)], ids=lambda m: m.layout.name)
+@pytest.mark.parametrize("mapping", [RatingMapping(), AnswerMapping(), ReportMapping()], ids=lambda m: m.layout.name)
 def test_a_second_run_appends_nothing_and_stored_rows_stay(spark, data_root, mapping):
     data_dir = str(data_root / "sf0.001")
     load, pages = load_into_copy(spark, data_dir, mapping), read_pages(spark, data_dir, mapping.feed)

@@ -83,7 +83,8 @@ def test_the_forecast_continues_a_weekly_rhythm_and_ignores_later_rows(spark, tm
     days = [datetime(2024, 9, 1) + timedelta(days=ahead) for ahead in range(-70, 5)]
     volume = {day: 40 if day.month == 9 else day.weekday() + 1 for day in days}
     stored = [{"id": n, "country": "Aland", "mscw_dttm": day} for day in days for n in range(volume[day])]
-    for day, forecast in rows_of(rating_volume_forecast(spark, write_tables(tmp_path, rating_store=stored)), "day", "forecast"):
+    forecasts = rating_volume_forecast(spark, write_tables(tmp_path, rating_store=stored))
+    for day, forecast in rows_of(forecasts, "day", "forecast"):
         assert forecast == pytest.approx(day.weekday() + 1)
 
 
@@ -100,7 +101,8 @@ def test_segments_are_tight_and_their_distances_exact(request, spark, tmp_path,
         assert list(members["n_choices"]) == list(vectors.sum(axis=1))
         assert members["segment"].groupby(vectors.apply(tuple, axis=1)).nunique().max() == 1
         segments = vectors.groupby(members["segment"])
-        np.testing.assert_allclose(members["distance"], ((vectors - segments.transform("mean")) ** 2).sum(axis=1), atol=1e-9)
+        distances = ((vectors - segments.transform("mean")) ** 2).sum(axis=1)
+        np.testing.assert_allclose(members["distance"], distances, atol=1e-9)
         means, sizes = segments.mean(), segments.size()
         for row in profiles[profiles["survey_id"] == survey].itertuples():
             assert row.n_respondents == sizes[row.segment]
@@ -140,15 +142,17 @@ def test_exactly_the_comments_outside_the_training_data_are_scored(spark, data_d
 @pytest.mark.parametrize("examples", [[], [(GOOD, "!!!")], [(BAD, "slow rude"), (GOOD, "quick kind")]])
 def test_only_the_comment_decides_a_score(spark, tmp_path, examples):
     old = [form(n, "2024-01-01 00:00:00", rating, answers={"30": text}) for n, (rating, text) in enumerate(examples)]
-    new = [form(f"new {rating}", "2024-12-01 00:00:00", rating, answers={"30": "Slow, unseen"}) for rating in (BAD, GOOD, None)]
-    scores = rows_of(bad_rating_from_comment(spark, write_tables(tmp_path, keyed_responses=deliveries(*old, *new))), "p_bad")
+    comment = {"30": "Slow, unseen"}
+    new = [form(f"new {rating}", "2024-12-01 00:00:00", rating, answers=comment) for rating in (BAD, GOOD, None)]
+    data_dir = write_tables(tmp_path, keyed_responses=deliveries(*old, *new))
+    scores = rows_of(bad_rating_from_comment(spark, data_dir), "p_bad")
     assert len(scores) == 3 and len(set(scores)) == 1 and 0 <= scores[0][0] <= 1
     assert (scores[0][0] > 0.5) == (len(examples) == 2)
 
 
 def test_a_saved_model_codes_further_comments(spark, tmp_path):
     lines = [
-        {"id": reason, "q28": reason, "q30": comment, "load_date": date(2024, 1, 1), "batch_id": 1, "page": 1, "pos": pos}
+        {"id": reason, "q28": reason, "q30": comment, "load_date": date(2024, 1, 1), "pos": pos}
         for pos, (reason, comment) in enumerate([("Wait", "slow queue"), ("Tone", "rude reply")])
     ]
     data_dir, model_dir = write_tables(tmp_path / "in", report_log=lines), str(tmp_path / "model")

@@ -69,7 +69,7 @@ def test_as_of_join(spark, pairs):
     rows = sequence(spark, pairs)
     joined = as_of_join(rows.where("n < 30"), rows.where("n >= 30"), ["key"], "value", ["n"], "match")
     for key, _, time, match in joined.collect():
-        offers = [(t, n) for n, (k, t) in enumerate(pairs) if n >= 30 and k == key and None not in (t, time) and t <= time]
+        offers = [(t, n) for n, (k, t) in enumerate(pairs[30:], 30) if k == key and None not in (t, time) and t <= time]
         assert (match and tuple(match)) == max(offers, default=None)
     assert joined.count() == 30
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from feedloom.plans.feeds import page_quarantine, paged_json_scan
 from feedloom.loading.load import QUARANTINE
+from feedloom.plans.feeds import page_quarantine, paged_json_scan
 from feedloom.schemas import KEYED, NESTED
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.numbered import plan_pages, scan_numbered, summarise_requests
+from feedloom.sources.numbered import plan_pages, scan_numbered
 from feedloom.sources.offsets import scan_offsets
-from feedloom.sources.pages import decode_pages, explode_records
+from feedloom.sources.pages import decode_pages, explode_records, first_replies
 from tests.builders import form, frame, keyed_page, nested_page, questionnaire, write_tables
 from tests.compare import rows_of
 
@@ -61,17 +61,20 @@ def test_only_integers_fill_integer_fields(spark):
 
 
 def test_quarantine_keeps_bodies_unchanged_and_once(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", keyed_pages=[keyed_page(1, "<p>Busy</p>")], nested_pages=[nested_page(1, "")])
+    pages = {"keyed_pages": [keyed_page(1, "<p>Busy</p>")], "nested_pages": [nested_page(1, "")]}
+    data_dir = write_tables(tmp_path / "in", **pages)
     for _ in range(2):
         page_quarantine(spark, data_dir, str(tmp_path / "quarantine"))
     stored = ParquetTable(spark, str(tmp_path / "quarantine"), QUARANTINE).read()
-    assert rows_of(stored, "feed", "reason", "body") == [("keyed", "not_json", "<p>Busy</p>"), ("nested", "no_body", "")]
+    expected = [("keyed", "not_json", "<p>Busy</p>"), ("nested", "no_body", "")]
+    assert rows_of(stored, "feed", "reason", "body") == expected
 
 
 def test_pages_are_planned_from_the_total(spark):
     totals = [0, 500, 501, 1200, 125_000_001]
     probes = frame(spark, "keyed_pages", [keyed_page(total, [], total, pull_id=total, page=0) for total in totals])
-    plan = plan_pages(summarise_requests(probes)).groupBy("pull_id").agg({"page": "max", "expected_records": "sum"})
+    planned = plan_pages(first_replies(decode_pages(probes, KEYED), KEYED))
+    plan = planned.groupBy("pull_id").agg({"page": "max", "expected_records": "sum"})
     assert rows_of(plan, "pull_id", "max(page)", "sum(expected_records)") == [
         (500, 1, 500),
         (501, 2, 501),

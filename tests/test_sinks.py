@@ -79,12 +79,14 @@ def test_a_copy_never_changes_its_original(spark, table, tmp_path):
 
 def test_a_table_laid_out_by_day_skips_other_days(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), struct(id=LONG, at=TIME), by_day="at")
-    table.append(spark.createDataFrame([(1, datetime(2024, 1, 1, 23)), (2, datetime(2024, 1, 2)), (3, None)], table.schema))
+    stored = [(1, datetime(2024, 1, 1, 23)), (2, datetime(2024, 1, 2)), (3, None)]
+    table.append(spark.createDataFrame(stored, table.schema))
     moved = spark.createDataFrame([(1, datetime(2024, 1, 2, 1))], table.schema)
     table.merge(moved, KeySet(moved, ["id"]))
-    assert rows_of(table.read(), "id", "day") == [(1, date(2024, 1, 2)), (2, date(2024, 1, 2)), (3, None)]
-    plan = table.read().where("day = '2024-01-02'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
+    assert rows_of(table.read(), "id") == [(1,), (2,), (3,)]
+    one_day = ParquetTable(spark, table.location, table.schema).read_days(date(2024, 1, 2), date(2024, 1, 2))
+    assert rows_of(one_day, "id") == [(1,), (2,)]
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -156,9 +158,15 @@ def test_csv_keeps_order_and_text(spark, tmp_path_factory, lines):
 
 def test_more_parameter_names_than_columns_give_further_tables(spark, tmp_path):
     first = questionnaire(1, 0, params=[("a.b", "1"), ("A.B", "ignored"), ("Метка", ""), ("x `y`", "3")])
-    data_dir = write_tables(tmp_path / "in", nested_responses=deliveries(first, questionnaire(2, 0, params=[("a.b", "4")])))
+    second = questionnaire(2, 0, params=[("a.b", "4")])
+    data_dir = write_tables(tmp_path / "in", nested_responses=deliveries(first, second))
     cells = params_pivot(spark, data_dir, str(tmp_path / "wide"), max_columns=2)
-    assert rows_of(cells) == [(1, "a.b_value", "1"), (1, "x `y`_value", "3"), (1, "метка_value", ""), (2, "a.b_value", "4")]
+    assert rows_of(cells) == [
+        (1, "a.b_value", "1"),
+        (1, "x `y`_value", "3"),
+        (1, "метка_value", ""),
+        (2, "a.b_value", "4"),
+    ]
     assert rows_of(spark.read.parquet(str(tmp_path / "wide/0000"))) == [(1, "1", "3"), (2, "4", None)]
 
 
