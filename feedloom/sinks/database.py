@@ -9,24 +9,47 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import align_columns, empty_frame
-from feedloom.schemas import DATE, INT, LONG, TEXT, TIME, Layout
+from feedloom.schemas import TEXT, TIME, Layout
 from feedloom.workspace import checkpoint
 
-_SQL_TYPES = {LONG: "BIGINT", INT: "INTEGER", DATE: "DATE", TIME: "TIMESTAMP"}
-# Widths count code points, and a database that counts UTF-16 units needs two of them for an emoji.
-_UNITS_PER_CHARACTER = 2
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a database spells the few things in which databases differ. The defaults are standard SQL."""
+
+    integer: str = "BIGINT"
+    # Widths count code points, and a database that counts UTF-16 units needs two of them for an emoji.
+    text: str = "VARCHAR({units})"
+    parse_time: str = "CAST({0} AS TIMESTAMP)"
+    print_time: str = "CAST({0} AS VARCHAR(40))"
+
+
+DIALECTS = {
+    "oracle": Dialect(
+        integer="NUMBER(19)",
+        text="VARCHAR2({characters} CHAR)",
+        parse_time="TO_TIMESTAMP({0}, 'YYYY-MM-DD HH24:MI:SS.FF')",
+        print_time="TO_CHAR(CAST({0} AS TIMESTAMP), 'YYYY-MM-DD HH24:MI:SS.FF6')",
+    ),
+    # Derby's casts pass through Java's time zone, which moves the hour of a time that this zone skips.
+    "derby": Dialect(
+        parse_time="TIMESTAMP({0})",
+        print_time="SUBSTR(CHAR({0}), 1, 11) || TRIM(CHAR(HOUR({0}))) || SUBSTR(CHAR({0}), 14)",
+    ),
+}
+_TIME_TEXT_WIDTH = 30
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """The table ``name`` at a JDBC ``url``, created with the layout's types by its first append.
 
-    Empty text is stored as null, since some databases cannot tell the two apart. At most ``connections``
-    tasks talk to the database at once.
+    Empty text is stored as null, since some databases cannot tell the two apart. Times travel as text,
+    because JDBC would shift them by Java's time zone. At most ``connections`` tasks talk to the database at once.
     """
 
     spark: SparkSession
@@ -48,9 +71,19 @@ class DatabaseTable:
         """Whether nothing has been written yet, so that there is nothing to compare new rows with."""
         return not self.exists()
 
-    def query(self, statement: str) -> DataFrame:
-        """The result of a statement that the database itself runs."""
-        return self._reader().option("query", statement).load()
+    def query(self, statement: str, **partitioning: object) -> DataFrame:
+        """The result of a statement that the database itself runs. All of its columns need names."""
+
+        def read(select: str, **options: object) -> DataFrame:
+            source = {"dbtable": f"({select}) result_rows", "preferTimestampNTZ": True, "fetchsize": 10_000}
+            return self.spark.read.format("jdbc").options(url=self.url, **self.credentials, **source, **options).load()
+
+        schema = read(statement).schema
+        columns = []
+        for column in schema:
+            name = f'"{column.name}"'
+            columns.append(f"{self._dialect.print_time.format(name)} AS {name}" if column.dataType == TIME else name)
+        return align_columns(read(f"SELECT {', '.join(columns)} FROM ({statement}) asked", **partitioning), schema)
 
     def greatest(self, column: str) -> str | None:
         """A column's greatest value as text. The database works it out, so no rows are transferred."""
@@ -65,7 +98,7 @@ class DatabaseTable:
             return empty_frame(self.spark, self.layout.schema)
         low, high = self.query(f"SELECT MIN(id) AS low, MAX(id) AS high FROM {self.name}").first()
         ranges = {"partitionColumn": "id", "lowerBound": int(low or 0), "upperBound": int(high or 0)}
-        rows = self._reader().options(dbtable=self.name, numPartitions=self.connections, **ranges).load()
+        rows = self.query(f"SELECT * FROM {self.name}", numPartitions=self.connections, **ranges)
         return align_columns(rows, self.layout.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -74,44 +107,44 @@ class DatabaseTable:
         Spark commits each task's inserts separately, and repeats a task whose executor was lost. The rows
         therefore go to a staging table under fixed keys, and one statement copies each key's row once.
         """
-        schema = self.layout.schema
+        schema, dialect = self.layout.schema, self._dialect
         keyed = checkpoint(align_columns(rows, schema).withColumn("row_key", F.monotonically_increasing_id()))
-        texts = [column.name for column in schema if column.dataType == TEXT]
-        names = ", ".join(schema.names)
-        values = ", ".join(
-            f"CASE WHEN LENGTH({name}) > 0 THEN {name} END" if name in texts else name for name in schema.names
-        )
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        as_text = [column.name for column in schema if column.dataType in (TEXT, TIME)]
+        # Spark binds a null text as a CLOB, which some databases refuse for a VARCHAR column.
+        outgoing = keyed.withColumns({name: F.expr(f"coalesce(STRING({name}), '')") for name in as_text})
+
+        def restored(name: str) -> str:
+            value = dialect.parse_time.format(name) if schema[name].dataType == TIME else name
+            return f"CASE WHEN LENGTH({name}) > 0 THEN {value} END" if name in as_text else value
+
+        names, staging = ", ".join(schema.names), f"{self.name}_{uuid.uuid4().hex[:12]}"
         if not self.exists():
-            self._execute(f"CREATE TABLE {self.name} ({self._column_definitions()})")
-        self._execute(f"CREATE TABLE {staging} ({self._column_definitions()}, row_key {self._sql_type('id')})")
+            self._execute(f"CREATE TABLE {self.name} ({self._definitions('TIMESTAMP')})")
+        staged_columns = self._definitions(self._text_type(_TIME_TEXT_WIDTH))
+        self._execute(f"CREATE TABLE {staging} ({staged_columns}, row_key {dialect.integer})")
         try:
-            # Spark binds a null text as a CLOB, which some databases refuse for a VARCHAR column.
-            keyed.fillna("", texts).write.format("jdbc").options(
-                url=self.url, dbtable=staging, numPartitions=self.connections, batchsize=10_000, **self.credentials
-            ).mode("append").save()
+            options = {"url": self.url, "dbtable": staging, "numPartitions": self.connections, "batchsize": 10_000}
+            outgoing.write.format("jdbc").options(**options, **self.credentials).mode("append").save()
             self._execute(
-                f"INSERT INTO {self.name} ({names}) "
-                f"SELECT {values} FROM (SELECT DISTINCT row_key, {names} FROM {staging}) staged"
+                f"INSERT INTO {self.name} ({names}) SELECT {', '.join(map(restored, schema.names))} "
+                f"FROM (SELECT DISTINCT row_key, {names} FROM {staging}) staged"
             )
         finally:
             self._execute(f"DROP TABLE {staging}")
         return keyed.drop("row_key")
 
-    def _column_definitions(self) -> str:
-        return ", ".join(f"{name} {self._sql_type(name)}" for name in self.layout.schema.names)
+    @property
+    def _dialect(self) -> Dialect:
+        return DIALECTS.get(self.url.split(":")[1], Dialect())
 
-    def _sql_type(self, name: str) -> str:
-        kind = self.layout.schema[name].dataType
-        is_oracle = self.url.startswith("jdbc:oracle:")
-        if kind == TEXT:
-            width = self.layout.widths[name]
-            return f"VARCHAR2({width} CHAR)" if is_oracle else f"VARCHAR({width * _UNITS_PER_CHARACTER})"
-        return "NUMBER(19)" if is_oracle and kind == LONG else _SQL_TYPES[kind]
+    def _text_type(self, width: int) -> str:
+        return self._dialect.text.format(characters=width, units=2 * width)
 
-    def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 10_000, **self.credentials}
-        return self.spark.read.format("jdbc").options(**options)
+    def _definitions(self, time_type: str) -> str:
+        """The columns in SQL. Every text needs a width, and whatever is neither text nor time is an integer."""
+        types = {name: self._text_type(width) for name, width in self.layout.widths.items()}
+        types |= {column.name: time_type for column in self.layout.schema if column.dataType == TIME}
+        return ", ".join(f"{name} {types.get(name, self._dialect.integer)}" for name in self.layout.schema.names)
 
     def _connection(self) -> closing[JavaObject]:
         properties = self.spark._jvm.java.util.Properties()

@@ -83,7 +83,14 @@ def open_https() -> Transport:
     def send(request: Request, timeout: float) -> Reply:
         method = "GET" if request.json is None else "POST"
         response = session.request(
-            method, request.url, params=request.params, headers=request.headers, json=request.json, timeout=timeout
+            method,
+            request.url,
+            params=request.params,
+            headers=request.headers,
+            json=request.json,
+            timeout=timeout,
+            # A redirect would carry secret headers along to whichever host it names.
+            allow_redirects=not request.secrets,
         )
         pause = response.headers.get("Retry-After", "")
         return Reply(response.status_code, response.content, float(pause) if pause.isdecimal() else 0.0)

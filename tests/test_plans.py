@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from feedloom import workspace
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.operators import ordered
+from feedloom.operators.frames import empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.plans.choices import option_shares
 from feedloom.plans.ratings import worst_agents
+from feedloom.schemas import LONG, struct
 from feedloom.sources.pages import decode_pages, explode_records
 from feedloom.sources.tables import read_table
 from tests.compare import session_settings
@@ -52,6 +54,10 @@ def test_a_small_increment_meets_its_target_without_shuffling_it(spark, sample):
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan
 
 
+def test_a_table_that_does_not_exist_yet_costs_no_join(spark):
+    assert "Join" not in executed_plan(KeySet(spark.range(5), ["id"]).matching(empty_frame(spark, struct(id=LONG))))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, how):
     small_limits = {

@@ -103,6 +103,16 @@ def database(spark):
         yield DatabaseTable(spark, url, "ratings", RATING_STORE)
 
 
+@pytest.fixture
+def java_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("java_in_new_york")
 def test_a_database_keeps_values_at_their_limits(spark, database):
     stored = [
         {"id": -(2**63), "city": "😀" * 100, "survey": " ", "mscw_dttm": datetime(2024, 3, 10, 2, 30, 0, 1)},
@@ -117,6 +127,7 @@ def test_a_database_keeps_values_at_their_limits(spark, database):
             tuple(stored[0].values()),
             *[(2**63 - 1, " Niš ", None, None)] * 2,
         ]
+    assert rows_of(database.query("SELECT MAX(HOUR(mscw_dttm)) AS stored_hour FROM ratings")) == [(2,)]
     assert database.query("SELECT * FROM ratings").columns == [name.upper() for name in RATING_STORE.schema.names]
 
 
