@@ -22,12 +22,14 @@ from feedloom.workspace import checkpoint, new_folder
 # Together these bound the model, which every scoring task holds, at 64 MiB.
 VOCABULARY_SIZE = 1 << 16
 MAX_LABELS = 128
+_SMOOTHING = 0.3
 
 
 def train_classifier(examples: DataFrame, model_dir: str) -> bool:
     """Save a naive Bayes model that tells a ``label`` from a ``comment``; false if there are no examples.
 
-    Labels are meant to come from a list. Should there be more than ``MAX_LABELS``, the most frequent are learned.
+    A word counts once per comment, or else a few very long comments would outweigh all others. Labels are meant
+    to come from a list; should there be more than ``MAX_LABELS``, the most frequent are learned.
     """
     by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
     labels = [row.label for row in by_frequency.take(MAX_LABELS)]
@@ -35,8 +37,8 @@ def train_classifier(examples: DataFrame, model_dir: str) -> bool:
         return False
     numbered = examples.withColumn("_class", F.array_position(F.lit(labels), F.col("label")) - 1).where("_class >= 0")
     stages = [
-        CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(featuresCol="_counts", labelCol="_class"),
+        CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE, binary=True),
+        NaiveBayes(featuresCol="_counts", labelCol="_class", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     Pipeline(stages=stages).fit(_with_words(numbered)).save(model_dir)

@@ -29,7 +29,7 @@ def align_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that lets Catalyst drop the joins and unions it takes part in."""
-    return align_columns(spark.range(0).limit(0), schema)
+    return align_columns(spark.range(1).where("false"), schema)
 
 
 def spread(stored: DataFrame, key: str) -> DataFrame:
@@ -41,6 +41,11 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored.repartition(n_cores, key) if stored.rdd.getNumPartitions() * 2 <= n_cores else stored
 
 
+def with_lane(rows: DataFrame, n_lanes: int = 256) -> DataFrame:
+    """Add a ``lane`` that is the same within a partition, to merge the partitions' summaries in two steps."""
+    return rows.withColumn("lane", F.spark_partition_id() % n_lanes)
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Repeats stay, and a column that a table lacks is null in its rows."""
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)

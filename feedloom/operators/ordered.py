@@ -8,7 +8,7 @@ points give the same result.
 Only a key that holds a cut point can span blocks, so there are at most two summaries per cut point however
 large the input is. That bound is what allows them to be broadcast.
 
-``order`` is ascending with nulls first. The input is read three times, so checkpoint it if it is expensive.
+``order`` is ascending with nulls first. The input is read several times, so checkpoint it if it is expensive.
 """
 
 from __future__ import annotations
@@ -141,6 +141,14 @@ def count_cuts(spark: SparkSession) -> int:
     return min(_BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS) - 1
 
 
+def _draw_cuts(parts: DataFrame) -> list[str]:
+    """At most ``count_cuts`` random rows in order, as JSON. They are thinned out before any task gathers them."""
+    n_cuts = count_cuts(parts.sparkSession)
+    thinned = parts.sample(min(2 * n_cuts / max(parts.count(), 1), 1.0), seed=0)
+    drawn = thinned.orderBy(F.rand(seed=1 << 40)).limit(n_cuts)
+    return drawn.selectExpr("transform(sort_array(collect_list(struct(*))), cut -> to_json(cut))").first()[0]
+
+
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``_block``, and whether its key ``_may_span`` several.
 
@@ -148,8 +156,7 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     compiles to plain comparisons. Rows of one key can only part ways at a cut point that has this key.
     """
     parts = rows.select(*keys, *order).toDF(*[f"part_{n}" for n in range(len(keys) + len(order))])
-    drawn = parts.orderBy(F.rand(seed=0)).limit(count_cuts(rows.sparkSession))
-    cuts = drawn.selectExpr("transform(sort_array(collect_list(struct(*))), cut -> to_json(cut))").first()[0]
+    cuts = _draw_cuts(parts)
 
     is_beyond = F.expr("INT((_cut <= _place) IS TRUE)")
     same_key = " AND ".join(["_cut IS NOT NULL", *[f"_cut.part_{n} <=> {key}" for n, key in enumerate(keys)]])

@@ -10,6 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import with_lane
+
+_SHORT_LIST = 10
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``order`` columns."""
@@ -37,10 +41,17 @@ def top_per_key(
     """Each key's first ``limit`` rows in ``order``, numbered from 1 in the column ``place``.
 
     Spark applies the limit before the shuffle as long as it does not exceed
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default. Long lists are merged in two steps,
+    because one from every task would still add up to a great many rows.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= limit)
+
+    def cut(candidates: DataFrame, *group: str) -> DataFrame:
+        numbered = candidates.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return numbered.where(F.col(place) <= limit)
+
+    if limit > _SHORT_LIST:
+        rows = cut(with_lane(rows), *keys, "lane").drop("lane")
+    return cut(rows, *keys)
 
 
 def _pick(

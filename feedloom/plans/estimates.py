@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import month_of
+from feedloom.operators.frames import with_lane
 from feedloom.plans.fieldwork import filling_seconds
 from feedloom.plans.ratings import filled_ratings
 from feedloom.sinks.exports import export_parquet
@@ -68,8 +69,14 @@ def approx_frequent_answers(spark: SparkSession, data_dir: str, min_share: float
         .selectExpr("id", "question_id", "lower(trim(answer_text)) AS phrase")
         .distinct()
     )
+    # Sketches are combined in two steps, so that no task has to merge those of all the others.
+    sketch = F.expr(f"approx_top_k_accumulate(phrase, {_TRACKED_PHRASES}) AS sketch")
+    sketches = with_lane(occurrences).groupBy("lane").agg(sketch, F.count("*").alias("n"))
+    combined = f"approx_top_k_combine(sketch, {_TRACKED_PHRASES})"
     return (
-        occurrences.selectExpr(f"approx_top_k(phrase, {int(1 / cut)}, {_TRACKED_PHRASES}) AS top", "count(*) AS n")
+        # Spark cannot combine no sketches at all, and grouping by a constant spares it that.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_estimate({combined}, {int(1 / cut)}) AS top"), F.sum("n").alias("n"))
         .selectExpr("n", "inline(top) AS (phrase, approx_count)")
         .where(F.col("approx_count") >= F.col("n") * cut)
         .drop("n")

@@ -126,25 +126,13 @@ class ParquetTable:
         return scan_parquet(self.spark, [folder], written)
 
     def merge(self, rows: DataFrame, replaced: KeySet, batch_id: int | None = None) -> None:
-        """Remove the rows that have one of the ``replaced`` keys and add ``rows``.
-
-        Only files that hold such a key are written again. Their names are the one thing collected, and they
-        are a part of the file listing that Spark keeps for any scan.
-        """
+        """Remove the rows that have one of the ``replaced`` keys and add ``rows``, rewriting only their files."""
         if replaced.is_empty:
             return
         version = self.version()
-        rows = align_columns(rows, self.schema)
-        untouched = []
-        if version.paths:
-            stored = self._scan(version.paths)
-            hits = replaced.matching(stored.withColumn("_file", F.col("_metadata.file_path")))
-            hit_paths = {urlsplit(row["_file"]).path for row in hits.select("_file").distinct().collect()}
-            touched = []
-            for file in stored.inputFiles():
-                (touched if urlsplit(file).path in hit_paths else untouched).append(unquote(file))
-            rows = rows.unionByName(replaced.not_matching(self._scan(touched)))
-        self._publish(version, [*untouched, self._write(rows, version)], batch_id)
+        touched, untouched = self._split_paths(version.paths, replaced)
+        rewritten = align_columns(rows, self.schema).unionByName(replaced.not_matching(self._scan(touched)))
+        self._publish(version, [*untouched, self._write(rewritten, version)], batch_id)
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes, which can go once no job is running."""
@@ -160,6 +148,24 @@ class ParquetTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return scan_parquet(self.spark, paths, self.schema)
 
+    def _split_paths(self, paths: Sequence[str], keys: KeySet) -> tuple[list[str], list[str]]:
+        """The files that hold one of the keys, and all other paths, as whole folders where possible.
+
+        Only file names are collected, and they are a part of the listing that Spark keeps for any scan.
+        """
+        if not paths:
+            return [], []
+        hits = keys.matching(self._scan(paths).withColumn("_file", F.col("_metadata.file_path")))
+        hit_files = {urlsplit(file).path for (file,) in hits.select("_file").distinct().collect()}
+        hit_names = {name for file in hit_files for name in file.split("/")}
+        touched, untouched, opened = [], [], []
+        for path in paths:
+            name = path.rpartition("/")[2]
+            (untouched if name.startswith("write=") and name not in hit_names else opened).append(path)
+        for file in self._scan(opened).inputFiles():
+            (touched if urlsplit(file).path in hit_files else untouched).append(unquote(file))
+        return touched, untouched
+
     def _write(self, rows: DataFrame, base: Version) -> str:
         folder = f"{self.location}/data/write={uuid.uuid4()}"
         if base.by_day:
