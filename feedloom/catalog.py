@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable
+import typing
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from feedloom import models, plans, streaming
 
+_READERS = {str: str, int: int, float: float, bool: json.loads, date: date.fromisoformat}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions that the query modules list in their ``QUERIES``."""
@@ -25,3 +30,17 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def purpose(query: Callable[..., DataFrame]) -> str:
     """The first line of a query's documentation."""
     return inspect.getdoc(query).splitlines()[0]
+
+
+def read_settings(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into keyword arguments of the types that the query declares."""
+    declared = typing.get_type_hints(query)
+    settings = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        kind = (typing.get_args(declared.get(name)) or [declared.get(name)])[0]
+        if name == "data_dir" or kind not in _READERS:
+            raise ValueError(f"{query.__name__} has no setting {name!r}.")
+        is_list = typing.get_origin(declared[name]) is Sequence
+        settings[name] = [_READERS[kind](part) for part in text.split(",")] if is_list else _READERS[kind](text)
+    return settings

@@ -7,15 +7,16 @@ import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from feedloom.catalog import all_queries, purpose
+from feedloom.catalog import all_queries, purpose, read_settings
 from feedloom.loading.jobs import JOBS, Run, Targets, run_jobs
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.loading.pulls import Landing, pull_everything
-from feedloom.plans.maintenance import compact_ratings, repair_answers
+from feedloom.plans.maintenance import compact_ratings, import_report, repair_answers
 from feedloom.schemas import ANSWER_STORE, RATING_STORE, REPORT_LOG
 from feedloom.session import build_session
 from feedloom.sources.http import Client, Endpoint
@@ -73,7 +74,8 @@ def _pull(spark: SparkSession, options: Namespace) -> int:
 
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Add what is new in the input folder to the targets."""
-    run = Run(options.input, _targets(spark, options), options.run_date, options.lookback, options.strict)
+    targets = _targets(spark, options)
+    run = Run(options.input, targets, options.run_date, options.lookback, options.strict, options.slices)
     outcomes = run_jobs(run, options.jobs)
     for outcome in outcomes:
         if outcome.error:
@@ -100,6 +102,12 @@ def _tidy(spark: SparkSession, options: Namespace) -> None:
         print(f"no longer needed: {folder}")
 
 
+def _import_report(spark: SparkSession, options: Namespace) -> None:
+    """Take over the lines of a report that has so far been kept in a spreadsheet."""
+    lines = import_report(Targets(spark, options.targets).table(REPORT_LOG), options.csv)
+    print(f"report_log: {lines.count()} lines added")
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as files land in the input folder."""
     folder = f"{options.targets}/streams/{options.table}"
@@ -110,14 +118,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         keep, sources = _VIEW_STREAMS[options.table]
         job = keep(*[landed_stream(spark, options.input, source) for source in sources], folder)
     else:
-        links = read_table(spark, options.input, "link_replies")
+        links = partial(read_table, spark, options.input, "link_replies")
         job = keep_files(landed_stream(spark, options.input, "download_replies"), links, folder)
     job.start(options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one query, and write its result as Parquet or show its first rows."""
-    result = all_queries()[options.name](spark, options.input)
+    query = all_queries()[options.name]
+    result = query(spark, options.input, **read_settings(query, options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -157,6 +166,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS), help="the jobs to run; all by default")
     load.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="the date for report lines")
     load.add_argument("--strict", action="store_true", help="fail a job instead of setting unfit records aside")
+    load.add_argument("--slices", type=int, default=1, metavar="N", help="publish a backlog in N parts, newest first")
 
     merge = add("merge", _merge, loads)
     merge.add_argument("table", choices=_MERGES)
@@ -165,6 +175,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--lookback", type=int, default=default, metavar="SECONDS", help="reach behind the cursor")
 
     add("tidy", _tidy, writes).add_argument("table", choices=_REWRITES)
+    add("import-report", _import_report, writes).add_argument("csv", help="a CSV file or folder, without headers")
 
     stream = add("stream", _stream, loads)
     stream.add_argument("table", choices=[*_LOAD_STREAMS, *_VIEW_STREAMS, "files"])
@@ -173,4 +184,5 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, reads)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="a name that 'list' shows")
     query.add_argument("--output", metavar="DIR", help="a new folder for the result")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="keyword arguments of the query")
     return parser

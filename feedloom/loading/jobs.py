@@ -63,7 +63,7 @@ class Targets:
         """Let Parquet targets that do not exist yet begin as copies of the tables in ``data_dir``."""
         for layout in layouts:
             table = self.table(layout)
-            if isinstance(table, ParquetTable) and table.version().number == 0:
+            if isinstance(table, ParquetTable) and table.is_empty():
                 table.start_from(table_paths(self.spark, data_dir, layout.name))
         return self
 
@@ -87,8 +87,9 @@ class Run:
     run_date: date
     lookback_seconds: int = 0
     strict: bool = False
+    n_slices: int = 1
 
-    def load_pages(self, mapping: RecordMapping) -> None:
+    def load_pages(self, mapping: RecordMapping, n_slices: int = 1) -> None:
         """Append what is new in the landed pages of a mapping's feed.
 
         Pages that an earlier run with the same settings has finished are not parsed again, so the cost of a
@@ -103,9 +104,14 @@ class Run:
         if finished.get("settings") == settings and not load.target.is_empty():
             pages = pages.where(F.col("fetch_id") > finished["fetch_id"])
         last_fetch = pages.agg(F.max("fetch_id")).first()[0]
-        if last_fetch is not None:
+        if last_fetch is None:
+            return
+        if n_slices == 1:
             load.append_new(spread(pages, "fetch_id"))
-            progress.add({"settings": settings, "fetch_id": last_fetch})
+        else:
+            for number, _ in enumerate(load.append_in_slices(pages, n_slices), 1):
+                _log.info("Published slice %d of %d to %s", number, n_slices, mapping.layout.name)
+        progress.add({"settings": settings, "fetch_id": last_fetch})
 
     def load_files(self) -> None:
         """Store the requested files."""
@@ -128,8 +134,8 @@ class Outcome:
 
 JOBS: Mapping[str, tuple[Layout, Callable[[Run], None]]] = {
     "negative_feedback_report": (REPORT_LOG, lambda run: run.load_pages(ReportMapping(run.run_date))),
-    "response_facts_load": (RATING_STORE, lambda run: run.load_pages(RatingMapping())),
-    "answers_long_load": (ANSWER_STORE, lambda run: run.load_pages(AnswerMapping())),
+    "response_facts_load": (RATING_STORE, lambda run: run.load_pages(RatingMapping(), run.n_slices)),
+    "answers_long_load": (ANSWER_STORE, lambda run: run.load_pages(AnswerMapping(), run.n_slices)),
     "bulk_file_ingest": (FILE_STORE, Run.load_files),
 }
 

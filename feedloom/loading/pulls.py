@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from feedloom.loading.jobs import Targets
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.operators.frames import align_columns
 from feedloom.schemas import BOOLEAN, FEEDS, LONG, TABLES, TEXT, struct
+from feedloom.session import run_together
 from feedloom.sources.files import IS_SUCCESS, path_links
 from feedloom.sources.live import FileService, NumberedService, OffsetService
 from feedloom.sources.pages import announced_and_received
@@ -40,7 +42,7 @@ class Pull:
 
 @dataclass(frozen=True)
 class Landing:
-    """A data folder to which replies are added. One pull at a time may write to it."""
+    """A data folder to which replies are added. One pull at a time may write to each of its tables."""
 
     spark: SparkSession
     folder: str
@@ -109,11 +111,20 @@ def pull_everything(
     files: tuple[FileService, DataFrame] | None = None,
     lookback_seconds: int = 0,
 ) -> DataFrame:
-    """Pull each feed from where its targets stand, and the files of a manifest. Return one row per pull."""
+    """Pull each feed from where its targets stand, and the files of a manifest. Return one row per pull.
+
+    The services are asked side by side. The surveys of one service share its rate limit, and so take turns.
+    """
     starts = feed_starts(targets, lookback_seconds)
-    pulls = [landing.pull_pages(service, starts[service.feed.name]) for service in feeds]
-    if files:
-        pulls.append(landing.pull_files(*files))
+
+    def pull_feed(name: str) -> list[Pull]:
+        return [landing.pull_pages(service, starts[name]) for service in feeds if service.feed.name == name]
+
+    def pull_files() -> list[Pull]:
+        return [landing.pull_files(*files)] if files else []
+
+    by_service = run_together(landing.spark, *[partial(pull_feed, name) for name in starts], pull_files)
+    pulls = [pull for service_pulls in by_service for pull in service_pulls]
     columns = {name: [asdict(pull)[name] for pull in pulls] for name in PULLS.names}
     return landing.spark.createDataFrame(pa.table(columns), PULLS)
 

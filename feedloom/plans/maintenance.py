@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.records import RATING_QUESTION, answer_to
 from feedloom.functions.times import epoch_to_timestamp, latest_first
+from feedloom.loading.mappings import ReportMapping
 from feedloom.operators.joins import join_on
 from feedloom.operators.ordered import collapse_runs, descending, number_rows
 from feedloom.operators.picking import earliest_copies
@@ -53,11 +54,29 @@ def answer_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_answers(working_copy(spark, data_dir, "answer_store"))
 
 
-def report_log_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export the running report as ordered CSV files for a spreadsheet, and return the lines as read back."""
+def report_log_export(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, after_batch: int | None = None
+) -> DataFrame:
+    """Export the running report as ordered CSV files for a spreadsheet, and return the lines as read back.
+
+    With ``after_batch``, only later batches are exported, to be added below a sheet that holds the earlier ones.
+    Their line numbers then say where in that sheet they belong.
+    """
     folder = export_dir or new_folder(spark, "report-csv")
-    write_ordered_csv(read_table(spark, data_dir, "report_log"), LINE_ORDER, REPORT_CELLS.names, folder)
-    return read_ordered_csv(spark, folder, REPORT_CELLS)
+    lines, n_earlier = read_table(spark, data_dir, "report_log"), 0
+    if after_batch is not None:
+        n_earlier = lines.where(F.col("batch_id") <= after_batch).count()
+        lines = lines.where(F.col("batch_id") > after_batch)
+    write_ordered_csv(lines, LINE_ORDER, REPORT_CELLS.names, folder)
+    return read_ordered_csv(spark, folder, REPORT_CELLS).withColumn("line_number", F.col("line_number") + n_earlier)
+
+
+def import_report(report: ParquetTable, csv_location: str) -> DataFrame:
+    """Start the report with a sheet's headerless CSV lines as its first batch, so that loads continue below them."""
+    if not report.is_empty():
+        raise ValueError(f"{report.location} already holds a report.")
+    lines = read_ordered_csv(report.spark, csv_location, REPORT_CELLS, any_line_end=True)
+    return ReportMapping().append(lines.selectExpr("*", "line_number AS arrival_id", "0 AS pos"), report)
 
 
 def responses_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,14 @@ def write_ordered_csv(rows: DataFrame, order: Sequence[str], cells: Sequence[str
     ordered.select(*cells).write.options(**_CSV, quoteAll=True, emptyValue="", maxRecordsPerFile=0).csv(folder)
 
 
-def read_ordered_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_ordered_csv(spark: SparkSession, folder: str, schema: StructType, any_line_end: bool = False) -> DataFrame:
     """Read such files back, with each line's ``line_number`` from 1 across all of them.
 
     A file whose cells may hold line breaks is never split, so increasing ids give the order within it.
+    ``any_line_end`` accepts the line ends of other programs, but makes line breaks inside cells uniform too.
     """
-    lines = spark.read.schema(schema).options(**_CSV, multiLine=True, mode="FAILFAST").csv(folder)
+    options = {name: value for name, value in _CSV.items() if not (any_line_end and name == "lineSep")}
+    lines = spark.read.schema(schema).options(**options, multiLine=True, mode="FAILFAST").csv(folder)
     lines = lines.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _read")
     earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     sizes = lines.groupBy("_file").count()

@@ -23,9 +23,14 @@ class Journal:
         self._spark = spark
         self._folder = folder
 
+    def count(self) -> int:
+        """The number of entries."""
+        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/*.json")
+        return len(file_system.globStatus(pattern) or ())
+
     def last(self) -> tuple[int, dict[str, Any]]:
         """The number of entries and the content of the last, which is empty if there is none."""
-        n_entries = self._count()
+        n_entries = self.count()
         if n_entries == 0:
             return 0, {}
         file_system, entry = hadoop_path(self._spark, self._entry(n_entries))
@@ -34,16 +39,12 @@ class Journal:
 
     def add(self, content: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With ``after``, fail if another writer has already added one after that number."""
-        file_system, entry = hadoop_path(self._spark, self._entry((self._count() if after is None else after) + 1))
+        file_system, entry = hadoop_path(self._spark, self._entry((self.count() if after is None else after) + 1))
         _, draft = hadoop_path(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
         with closing(file_system.create(draft, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
         if file_system.exists(entry) or not file_system.rename(draft, entry):
             raise ConcurrentWriteError(f"{self._folder} was changed by another writer; run the job again.")
 
-    def _count(self) -> int:
-        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/*.json")
-        return len(file_system.globStatus(pattern) or ())
-
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"

@@ -22,7 +22,7 @@ from feedloom.operators.frames import align_columns, empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.schemas import DATE, struct
 from feedloom.sinks.journal import Journal
-from feedloom.workspace import hadoop_path
+from feedloom.workspace import glob_paths
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -54,10 +54,17 @@ class ParquetTable:
     schema: StructType
     by_day: str | None = None
 
+    def is_versioned(self) -> bool:
+        """Whether the table has ever been changed through this class."""
+        return self._journal.count() > 0
+
     def version(self) -> Version:
-        """The current version; number 0 if the table does not exist yet."""
+        """The current version. Before the first change it is number 0, and holds any plain files found there."""
         number, content = self._journal.last()
-        return Version(number, **content) if number else Version(0, by_day=self.by_day)
+        if number:
+            return Version(number, **content)
+        plain = [path for path in glob_paths(self.spark, f"{self.location}/[!_.]*") if not path.endswith("/data")]
+        return Version(0, plain, None if plain else self.by_day)
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet, so that there is nothing to compare new rows with."""
@@ -109,6 +116,8 @@ class ParquetTable:
 
         Such rows are usually a few from each of many partitions, and are rebalanced to avoid tiny files.
         """
+        if not rows.select().head(1):
+            return
         if not self.is_empty():
             rows = join_on(rows, KeySet(rows, keys).known_in(self.read()), keys, "left_anti")
         self.append(align_columns(rows, self.schema).hint("rebalance"))
@@ -136,10 +145,9 @@ class ParquetTable:
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes, which can go once no job is running."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.location}/data/write=*")
         in_use = {part for path in self.version().paths for part in path.split("/")}
-        folders = [status.getPath() for status in file_system.globStatus(pattern) or ()]
-        return [folder.toString() for folder in folders if folder.getName() not in in_use]
+        folders = glob_paths(self.spark, f"{self.location}/data/write=*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
 
     @property
     def _journal(self) -> Journal:

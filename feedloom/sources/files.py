@@ -19,15 +19,15 @@ IS_SUCCESS = "status_code <=> 200 AND content IS NOT NULL"
 
 
 def offered_links(link_replies: DataFrame) -> DataFrame:
-    """The link replies that name an ``href``, whatever their status."""
-    replies = with_document(link_replies, struct(href=VariantType())).select("lookup_id", "path", f"{DOCUMENT}.href")
+    """``path`` and ``href`` of every link reply that names one, whatever its status."""
+    replies = with_document(link_replies, struct(href=VariantType())).select("path", f"{DOCUMENT}.href")
     links = replies.where("schema_of_variant(href) = 'STRING'").withColumn("href", F.col("href").cast("string"))
     return links.where("href <> ''")
 
 
 def path_links(link_replies: DataFrame) -> DataFrame:
     """The distinct ``(path, href)`` pairs."""
-    return offered_links(link_replies).select("path", "href").distinct()
+    return offered_links(link_replies).distinct()
 
 
 def describe_successes(downloads: DataFrame) -> DataFrame:

@@ -26,9 +26,8 @@ def landing_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> Sequence[str]:
     """The current Parquet paths of a table, be it plain Parquet or a target that the loads maintain."""
-    location = table_location(data_dir, name)
-    version = ParquetTable(spark, location, TABLES[name]).version()
-    return version.paths if version.number else [location]
+    table = ParquetTable(spark, table_location(data_dir, name), TABLES[name])
+    return table.version().paths if table.is_versioned() else [table.location]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

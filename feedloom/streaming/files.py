@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,29 +12,29 @@ from feedloom.loading.files import store_newer_files
 from feedloom.operators.joins import KeySet
 from feedloom.schemas import FILE_STORE, LONG, TEXT, struct
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.files import path_links, summarise_downloads
+from feedloom.sources.files import offered_links, summarise_downloads
 from feedloom.sources.tables import read_table
 from feedloom.streaming.job import StreamJob
 from feedloom.streaming.replay import Replay
-from feedloom.workspace import checkpoint, staged
+from feedloom.workspace import staged
 
 FILE_STATUS = struct(path=TEXT, download_id=LONG, n_bytes=LONG, sha256=TEXT, n_successes=LONG, n_failures=LONG)
 
 
-def keep_files(downloads: DataFrame, link_replies: DataFrame, folder: str) -> StreamJob:
+def keep_files(downloads: DataFrame, read_link_replies: Callable[[], DataFrame], folder: str) -> StreamJob:
     """Keep each path's latest successful download in ``files``, and its tally of downloads in ``status``.
 
-    The two are kept apart so that a failure or an older success moves no bytes.
+    The two are kept apart so that a failure or an older success moves no bytes. The link replies are read
+    anew for every batch, because a pull lands its links just before its downloads.
     """
     spark = downloads.sparkSession
-    links = checkpoint(path_links(link_replies))
     files = ParquetTable(spark, f"{folder}/files", FILE_STORE.schema)
     status = ParquetTable(spark, f"{folder}/status", FILE_STATUS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if status.has_batch(batch_id):
             return
-        used_links = KeySet(batch, ["href"]).matching(links)
+        used_links = KeySet(batch, ["href"]).matching(offered_links(read_link_replies())).distinct()
         with staged(spark, summarise_downloads(used_links, batch).select(*FILE_STATUS.names)) as arrived:
             store_newer_files(arrived, batch, files)
             paths = KeySet(arrived, ["path"])
@@ -48,7 +51,7 @@ def keep_files(downloads: DataFrame, link_replies: DataFrame, folder: str) -> St
 def stream_file_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the downloads into a table of current files, and return each path's final status."""
     replay = Replay(spark, data_dir)
-    link_replies = read_table(spark, data_dir, "link_replies")
+    link_replies = partial(read_table, spark, data_dir, "link_replies")
     return replay.run(keep_files(replay.stream("download_replies"), link_replies, replay.folder))
 
 

@@ -8,10 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedloom import cli
-from feedloom.catalog import all_queries
+from feedloom.catalog import all_queries, read_settings
 from feedloom.loading.jobs import Targets
 from feedloom.sources.tables import read_table
-from tests.builders import GOOD, arrow_table, deliveries, form, keyed_page, nested_page, questionnaire, write_tables
+from tests.builders import (
+    BAD,
+    GOOD,
+    arrow_table,
+    deliveries,
+    form,
+    keyed_page,
+    nested_page,
+    questionnaire,
+    write_tables,
+)
 from tests.compare import rows_of
 from tests.test_live import CLIENT
 
@@ -62,7 +72,7 @@ def test_a_load_parses_only_new_pages_unless_it_looks_further_back(spark, tmp_pa
     runs = set((tmp_path / "loads/rating_store/runs").iterdir())
     assert run(*command) == 0 and set((tmp_path / "loads/rating_store/runs").iterdir()) == runs
     assert rows_of(read_table(spark, str(tmp_path), "rating_store"), "id") == [(1,), (2,)]
-    assert run(*command, "--lookback", 60) == 0
+    assert run(*command, "--lookback", 60, "--slices", 2) == 0
     assert rows_of(read_table(spark, str(tmp_path), "rating_store"), "id") == [(1,), (2,), (3,)]
 
 
@@ -78,6 +88,32 @@ def test_queries_read_the_targets_that_other_commands_maintain(spark, tmp_path):
     assert rows_of(totals, "n_responses", "n_bad") == [(2, 1)]
 
 
+def test_a_sheet_is_taken_over_continued_and_topped_up(spark, tmp_path):
+    sheet, out = tmp_path / "sheet.csv", tmp_path / "out"
+    lines = [f"{number},2024-10-01 12:00:00 EST,,100,kim,{BAD},,,,2024-10-02\r\n" for number in (1, 2)]
+    sheet.write_bytes("".join(lines).encode("utf-8-sig"))
+    forms = [form(2), form(3), form(4, "2024-09-30 00:00:00")]
+    data_dir = write_tables(tmp_path / "in", keyed_pages=[keyed_page(1, forms)])
+
+    assert run("import-report", sheet, "--targets", out) == 0
+    assert run("load", "--input", data_dir, "--targets", out, "--jobs", "negative_feedback_report") == 0
+    settings = ["--set", "after_batch=1", f"export_dir={tmp_path / 'csv'}"]
+    assert run("query", "report_log_export", "--input", out, "--output", tmp_path / "result", *settings) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), "line_number", "id") == [(3, "3")]
+    assert rows_of(read_table(spark, str(out), "report_log"), "id") == [("1",), ("2",), ("3",)]
+    with pytest.raises(ValueError, match="already holds"):
+        run("import-report", sheet, "--targets", out)
+
+
+def test_settings_are_read_as_the_types_that_a_query_declares():
+    queries = all_queries()
+    assert read_settings(queries["lookback_coverage"], ["lookbacks=0,60"]) == {"lookbacks": [0, 60]}
+    assert read_settings(queries["response_facts_first_load"], ["strict=false"]) == {"strict": False}
+    assert read_settings(queries["rating_volume_forecast"], ["start=2025-01-01"]) == {"start": date(2025, 1, 1)}
+    with pytest.raises(ValueError, match="no setting 'colour'"):
+        read_settings(queries["worst_agents"], ["colour=red"])
+
+
 def test_a_stream_resumes_from_one_command_to_the_next(spark, tmp_path):
     (tmp_path / "keyed_pages.parquet").mkdir()
     for number in (1, 2):

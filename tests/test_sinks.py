@@ -77,6 +77,13 @@ def test_a_copy_never_changes_its_original(spark, table, tmp_path):
     assert {path: path.read_bytes() for path in original.iterdir()} == files
 
 
+def test_plain_files_at_the_tables_place_are_taken_over(spark, table):
+    notes(spark, (1, "plain"), (2, "plain")).write.parquet(table.location)
+    table.append(notes(spark, (3, "appended")))
+    table.merge(notes(spark, (2, "merged")), KeySet(notes(spark, (2, "")), ["id"]))
+    assert rows_of(table.read()) == [(1, "plain"), (2, "merged"), (3, "appended")]
+
+
 def test_a_table_laid_out_by_day_skips_other_days(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), struct(id=LONG, at=TIME), by_day="at")
     stored = [(1, datetime(2024, 1, 1, 23)), (2, datetime(2024, 1, 2)), (3, None)]

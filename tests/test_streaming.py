@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -95,7 +96,7 @@ def check_stream(spark, name: str, data_dir: str, folder: Path) -> None:
     else:
         keep, streamed, fixed = VIEWS[name]
         streams = [landed_stream(spark, str(landing), table) for table in streamed]
-        job = keep(*streams, *[read_table(spark, data_dir, table) for table in fixed], str(folder))
+        job = keep(*streams, *[partial(read_table, spark, data_dir, table) for table in fixed], str(folder))
         land_in_parts(job, data_dir, landing, streamed, False)
         result = job.table.read()
     assert_same_result(result, expected)
@@ -156,9 +157,13 @@ def test_a_late_complaint_joins_two_bursts(spark, tmp_path):
     assert [rows_of(table, "n_complaints") for table in tables] == [[(1,)], [(1,), (1,)], [(3,)]]
 
 
-def test_neither_a_failure_nor_an_older_success_replaces_a_file(spark, tmp_path):
-    links = frame(spark, "link_replies", [link(1, "a", "x")])
-    job = keep_files(landed_stream(spark, str(tmp_path), "download_replies"), links, str(tmp_path / "job"))
+def test_files_follow_new_links_but_not_failures_or_older_successes(spark, tmp_path):
+    links = [link(1, "a", "x")]
+    downloads = landed_stream(spark, str(tmp_path), "download_replies")
+    job = keep_files(downloads, lambda: frame(spark, "link_replies", links), str(tmp_path / "job"))
     feed(job, tmp_path, "download_replies", [download(5, "x", b"current")])
-    feed(job, tmp_path, "download_replies", [download(4, "x", b"older"), download(6, "x", b"error page", 503)])
-    assert rows_of(ParquetTable(spark, f"{job.folder}/files", FILE_STORE.schema).read()) == [("a", 5, b"current")]
+    links.append(link(2, "b", "y"))
+    later = [download(4, "x", b"older"), download(6, "x", b"error page", 503), download(7, "y", b"new")]
+    feed(job, tmp_path, "download_replies", later)
+    files = ParquetTable(spark, f"{job.folder}/files", FILE_STORE.schema)
+    assert rows_of(files.read()) == [("a", 5, b"current"), ("b", 7, b"new")]
