@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from feedloom.operators.frames import align_columns, empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.schemas import DATE, struct
 from feedloom.sinks.journal import Journal
-from feedloom.workspace import glob_paths
+from feedloom.workspace import glob_paths, qualified
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -62,7 +63,8 @@ class ParquetTable:
         """The current version. Before the first change it is number 0, and holds any plain files found there."""
         number, content = self._journal.last()
         if number:
-            return Version(number, **content)
+            paths = [self._root + path[1:] if path.startswith("./") else path for path in content.pop("paths")]
+            return Version(number, paths, **content)
         plain = [path for path in glob_paths(self.spark, f"{self.location}/[!_.]*") if not path.endswith("/data")]
         return Version(0, plain, None if plain else self.by_day)
 
@@ -72,7 +74,7 @@ class ParquetTable:
 
     def start_from(self, paths: Sequence[str]) -> ParquetTable:
         """Create the table as a copy of existing Parquet data, whose files it shares but never changes."""
-        self._publish(Version(0), paths, None)
+        self._publish(Version(0), [qualified(self.spark, path) for path in paths], None)
         return self
 
     def read(self) -> DataFrame:
@@ -149,6 +151,10 @@ class ParquetTable:
         folders = glob_paths(self.spark, f"{self.location}/data/write=*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
 
+    @cached_property
+    def _root(self) -> str:
+        return qualified(self.spark, self.location)
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.location}/_versions")
@@ -171,11 +177,11 @@ class ParquetTable:
             name = path.rpartition("/")[2]
             (untouched if name.startswith("write=") and name not in hit_names else opened).append(path)
         for file in self._scan(opened).inputFiles():
-            (touched if urlsplit(file).path in hit_files else untouched).append(unquote(file))
+            (touched if urlsplit(file).path in hit_files else untouched).append(unquote(file).replace(":///", ":/"))
         return touched, untouched
 
     def _write(self, rows: DataFrame, base: Version) -> str:
-        folder = f"{self.location}/data/write={uuid.uuid4()}"
+        folder = f"{self._root}/data/write={uuid.uuid4()}"
         if base.by_day:
             # Rebalancing gives a quiet day one file and spreads a very busy day over several tasks.
             days = rows.withColumn("day", F.col(base.by_day).cast("date")).hint("rebalance", "day")
@@ -185,5 +191,7 @@ class ParquetTable:
         return folder
 
     def _publish(self, base: Version, paths: Sequence[str], batch_id: int | None) -> None:
+        """List the table's own paths relative to its location, so that the table can be moved."""
+        listed = ["." + path.removeprefix(self._root) if path.startswith(f"{self._root}/") else path for path in paths]
         last_batch = base.batch_id if batch_id is None else batch_id
-        self._journal.add({"paths": list(paths), "by_day": base.by_day, "batch_id": last_batch}, after=base.number)
+        self._journal.add({"paths": listed, "by_day": base.by_day, "batch_id": last_batch}, after=base.number)

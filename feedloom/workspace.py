@@ -17,6 +17,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location spelled so that it means the same from any working directory."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern."""
     file_system, path = hadoop_path(spark, pattern)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -84,6 +85,14 @@ def test_plain_files_at_the_tables_place_are_taken_over(spark, table):
     assert rows_of(table.read()) == [(1, "plain"), (2, "merged"), (3, "appended")]
 
 
+def test_a_table_can_be_copied_to_another_place(spark, table, tmp_path):
+    for number in (1, 2):
+        table.append(spark.createDataFrame([(number, "a"), (number + 10, "b")], NOTES))
+    table.merge(notes(spark, (2, "merged")), KeySet(notes(spark, (2, "")), ["id"]))
+    copy = ParquetTable(spark, str(shutil.copytree(table.location, tmp_path / "elsewhere")), NOTES).read()
+    assert rows_of(copy) == rows_of(table.read()) and all("/elsewhere/" in file for file in copy.inputFiles())
+
+
 def test_a_table_laid_out_by_day_skips_other_days(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), struct(id=LONG, at=TIME), by_day="at")
     stored = [(1, datetime(2024, 1, 1, 23)), (2, datetime(2024, 1, 2)), (3, None)]
