@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The help desk's clock is UTC+3, which is taken to be eight hours ahead of the keyed feed's clock.
 DESK_UTC_OFFSET_HOURS = 3
 DESK_SHIFT_HOURS = 8
+# The real UTC offsets of the zones that the keyed feed names.
+ZONE_OFFSET_HOURS = {"EST": -5, "EDT": -4}
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # The first and last second of the years 1 to 9999, as epoch seconds.
@@ -54,6 +56,17 @@ def desk_time(text: Column | str, hours: int = DESK_SHIFT_HOURS) -> Column:
     return shift_hours(source_time(text), hours)
 
 
+def zone_offset(zone: Column | str) -> Column:
+    """The hours by which a named zone is ahead of UTC; null for an unknown one."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for pair in ZONE_OFFSET_HOURS.items() for part in pair]), zone)
+
+
+def utc_time(text: Column | str) -> Column:
+    """The keyed feed's time text in UTC, by the zone that it names; null if that zone is unknown."""
+    _, _, zone = split_timestamp_text(text)
+    return source_time(text) - zone_offset(zone).cast("interval hour")
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock time; null outside the years 1 to 9999."""
     seconds = _column(seconds)

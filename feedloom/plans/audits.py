@@ -11,11 +11,13 @@ from feedloom.functions.records import is_bad, is_complete
 from feedloom.functions.text import as_integer
 from feedloom.functions.times import (
     DESK_SHIFT_HOURS,
+    DESK_UTC_OFFSET_HOURS,
     day_of,
     desk_time,
     seconds_between,
     shift_hours,
     split_timestamp_text,
+    zone_offset,
 )
 from feedloom.loading.mappings import AnswerMapping, RatingMapping
 from feedloom.operators.checks import list_violations
@@ -27,8 +29,6 @@ from feedloom.sources.tables import read_table
 from feedloom.workspace import checkpoint
 
 LOOKBACKS = (0, 3_600, 86_400, 604_800, 2_592_000)
-# Hours from the zones that the keyed feed names to the help desk's clock.
-TRUE_SHIFT_HOURS = {"EST": 8, "EDT": 7}
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +119,13 @@ def zone_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day and zone how late the loads' fixed shift is, and how many ratings it moves to another day."""
     forms = latest_copies(read_table(spark, data_dir, "keyed_responses"), "status", "date_submitted")
     _, _, zone = split_timestamp_text("date_submitted")
-    lateness = F.map_from_arrays(
-        F.lit(list(TRUE_SHIFT_HOURS)), F.lit([DESK_SHIFT_HOURS - hours for hours in TRUE_SHIFT_HOURS.values()])
-    )
+    lateness = zone_offset("zone") + (DESK_SHIFT_HOURS - DESK_UTC_OFFSET_HOURS)
     true_day = day_of(F.expr("loaded_at - make_dt_interval(0, hours_late)"))
     return (
         forms.where(is_complete())
         .select(zone.alias("zone"), desk_time("date_submitted").alias("loaded_at"))
         .where("loaded_at IS NOT NULL")
-        .withColumns({"loaded_day": day_of("loaded_at"), "hours_late": F.try_element_at(lateness, "zone")})
+        .withColumns({"loaded_day": day_of("loaded_at"), "hours_late": lateness})
         .groupBy("loaded_day", "zone")
         .agg(
             F.count("*").alias("n_responses"),

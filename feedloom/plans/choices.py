@@ -32,11 +32,12 @@ def respondent_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_options(chosen: DataFrame, *group: str) -> DataFrame:
     """Per group and option: ``n_chosen``, and ``n_first``, which sums to the group's respondents.
 
-    Every respondent has exactly one first option, so one pass yields both counts.
+    Every respondent has exactly one first option, so one pass yields both counts. The options are sorted so that
+    a repeated task picks the same one.
     """
     return (
         chosen.groupBy(*group, "id")
-        .agg(F.collect_set("option_name").alias("options"))
+        .agg(F.sort_array(F.collect_set("option_name")).alias("options"))
         .selectExpr(*group, "posexplode(options) AS (pos, option_name)")
         .groupBy(*group, "option_name")
         .agg(F.count("*").alias("n_chosen"), F.expr("count_if(pos = 0) AS n_first"))

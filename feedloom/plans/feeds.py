@@ -121,8 +121,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_paths_per_page(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in batches:
+        # An escaped key may hold half of a surrogate pair, which Arrow refuses.
         rows = [
-            (page.feed, page.fetched_at, path, _JSON_TYPES[kind], n_values)
+            (page.feed, page.fetched_at, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n_values)
             for page in pages.itertuples()
             for (path, kind), n_values in _count_paths(json.loads(page.body)[page.list_field]).items()
         ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedloom.loading.load import QUARANTINE
-from feedloom.plans.feeds import page_quarantine, paged_json_scan
+from feedloom.plans.feeds import page_quarantine, paged_json_scan, payload_schema_drift
 from feedloom.schemas import KEYED, NESTED
 from feedloom.sinks.table import ParquetTable
 from feedloom.sources.numbered import plan_pages, scan_numbered
@@ -70,6 +70,12 @@ def test_quarantine_keeps_bodies_unchanged_and_once(spark, tmp_path):
     assert rows_of(stored, "feed", "reason", "body") == expected
 
 
+def test_a_key_that_is_not_valid_unicode_does_not_stop_the_search_for_fields(spark, tmp_path):
+    data_dir = write_tables(tmp_path, keyed_pages=[keyed_page(1, [{"half \ud83d": [1]}])])
+    found = payload_schema_drift(spark, data_dir)
+    assert rows_of(found, "path", "json_type") == [("half ?", "array"), ("half ?[]", "number")]
+
+
 def test_pages_are_planned_from_the_total(spark):
     totals = [0, 500, 501, 1200, 125_000_001]
     probes = frame(spark, "keyed_pages", [keyed_page(total, [], total, pull_id=total, page=0) for total in totals])
