@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.loading.cursors import filter_since
 from feedloom.operators.joins import KeySet
 from feedloom.schemas import INT, TEXT, struct
+from feedloom.session import in_background
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.files import path_links, summarise_downloads, with_content
+from feedloom.sources.files import describe_downloads, path_links, summarise_downloads, with_content
 from feedloom.workspace import checkpoint
 
 FILE_FAILURES = struct(path=TEXT, status_code=INT, error=TEXT)
@@ -26,20 +30,30 @@ _ERROR = """
 
 
 def ingest_files(
-    manifest: DataFrame, link_replies: DataFrame, downloads: DataFrame, store: ParquetTable, failures: ParquetTable
+    manifest: DataFrame,
+    link_replies: DataFrame,
+    downloads: DataFrame,
+    store: ParquetTable,
+    failures: ParquetTable,
+    digests_dir: str | None = None,
 ) -> DataFrame:
     """Store each requested path's latest successful download, and return a status for every path.
 
-    A file that fails is a row with an ``error``, and never stops the others. ``failures`` is replaced by
-    the paths that have no success.
+    A file that fails is a row with an ``error``, and never stops the others. ``failures`` is replaced by the
+    paths that have no success. With a ``digests_dir``, a later run reads only the bytes of later downloads.
     """
+    described = describe_downloads(downloads)
+    if digests_dir:
+        digests = ParquetTable(store.spark, digests_dir, described.schema)
+        digests.append(filter_since(described, "download_id", digests.greatest("download_id"), inclusive=False))
+        described = digests.read()
     links = path_links(link_replies)
     status = checkpoint(
         manifest.select("path")
         .dropna()
         .distinct()
         .join(links.groupBy("path").agg(F.count("href").alias("n_links")), "path", "left")
-        .join(summarise_downloads(links, downloads), "path", "left")
+        .join(summarise_downloads(links, described), "path", "left")
         .selectExpr(
             "path",
             "if(download_id IS NULL, last_status, 200) AS status_code",
@@ -49,8 +63,9 @@ def ingest_files(
             "download_id",
         )
     )
-    store_newer_files(status, downloads, store)
-    failures.replace(status.where("error IS NOT NULL").select(*FILE_FAILURES.names))
+    failed = status.where("error IS NOT NULL").select(*FILE_FAILURES.names)
+    with in_background(store.spark, partial(failures.replace, failed)):
+        store_newer_files(status, downloads, store)
     return status.drop("download_id")
 
 

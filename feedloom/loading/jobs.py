@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
@@ -33,6 +34,7 @@ from feedloom.sinks.database import DatabaseTable
 from feedloom.sinks.journal import Journal
 from feedloom.sinks.table import ParquetTable
 from feedloom.sources.tables import read_table, table_location, table_paths
+from feedloom.workspace import qualified
 
 _log = logging.getLogger(__name__)
 
@@ -92,16 +94,15 @@ class Run:
     def load_pages(self, mapping: RecordMapping, n_slices: int = 1) -> None:
         """Append what is new in the landed pages of a mapping's feed.
 
-        Pages that an earlier run with the same settings has finished are not parsed again, so the cost of a
+        Pages that an earlier run with the same lookback has finished are not parsed again, so the cost of a
         run follows what has landed since and not the whole history.
         """
         spark = self.targets.spark
         load = self.targets.load(mapping, self.lookback_seconds, self.strict)
-        progress = Journal(spark, f"{load.folder}/pages")
-        settings = {"input": self.data_dir, "lookback_seconds": self.lookback_seconds}
+        progress = Journal(spark, self._progress_dir(mapping.layout))
         pages = read_table(spark, self.data_dir, mapping.feed.pages_table)
         _, finished = progress.last()
-        if finished.get("settings") == settings and not load.target.is_empty():
+        if finished.get("lookback_seconds") == self.lookback_seconds and not load.target.is_empty():
             pages = pages.where(F.col("fetch_id") > finished["fetch_id"])
         last_fetch = pages.agg(F.max("fetch_id")).first()[0]
         if last_fetch is None:
@@ -111,13 +112,19 @@ class Run:
         else:
             for number, _ in enumerate(load.append_in_slices(pages, n_slices), 1):
                 _log.info("Published slice %d of %d to %s", number, n_slices, mapping.layout.name)
-        progress.add({"settings": settings, "fetch_id": last_fetch})
+        progress.add({"lookback_seconds": self.lookback_seconds, "fetch_id": last_fetch})
 
     def load_files(self) -> None:
         """Store the requested files."""
         names = ("file_manifest", "link_replies", "download_replies")
         inputs = [read_table(self.targets.spark, self.data_dir, name) for name in names]
-        ingest_files(*inputs, self.targets.table(FILE_STORE), self.targets.file_failures)
+        store, failures = self.targets.table(FILE_STORE), self.targets.file_failures
+        ingest_files(*inputs, store, failures, self._progress_dir(FILE_STORE))
+
+    def _progress_dir(self, layout: Layout) -> str:
+        """Where a target notes how much of this input it has read. Ids mean nothing across input folders."""
+        source = uuid.uuid5(uuid.NAMESPACE_URL, qualified(self.targets.spark, self.data_dir))
+        return f"{self.targets.folder}/loads/{layout.name}/inputs/{source}"
 
 
 @dataclass(frozen=True)

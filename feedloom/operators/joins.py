@@ -50,9 +50,13 @@ class KeySet:
         if has_range and size.n_filled == size.n_rows:
             self._in_range = F.col(leading).between(size.low, size.high)
 
+    def within_range(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that the range of the first key does not rule out."""
+        return table.where(self._in_range)
+
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys."""
-        return join_on(table.where(self._in_range), self._keys(), self._names, "left_semi")
+        return join_on(self.within_range(table), self._keys(), self._names, "left_semi")
 
     def not_matching(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""
@@ -63,7 +67,7 @@ class KeySet:
         stored = table.select(*self._names)
         if self._is_small:
             return F.broadcast(self.matching(stored).distinct())
-        return stored.where(self._in_range).distinct()
+        return self.within_range(stored).distinct()
 
     def _keys(self) -> DataFrame:
         keys = self._rows.select(*self._names)

@@ -11,7 +11,7 @@ from feedloom.loading.jobs import Targets
 from feedloom.operators.joins import join_on
 from feedloom.operators.ordered import collapse_runs
 from feedloom.schemas import FILE_STORE
-from feedloom.sources.files import describe_successes, path_links, summarise_downloads, with_content
+from feedloom.sources.files import describe_downloads, path_links, summarise_downloads, with_content
 from feedloom.sources.tables import read_table
 from feedloom.workspace import checkpoint, new_folder
 
@@ -31,9 +31,10 @@ def file_version_history(spark: SparkSession, data_dir: str, contents_dir: str |
     """
     downloads = read_table(spark, data_dir, "download_replies")
     links = path_links(read_table(spark, data_dir, "link_replies"))
-    successes = checkpoint(join_on(describe_successes(downloads), links, ["href"]).drop("href"))
+    successes = describe_downloads(downloads).where("n_bytes IS NOT NULL")
+    successes = checkpoint(join_on(successes, links, ["href"]).drop("href", "status_code"))
 
-    first_downloads = successes.groupBy("sha256").agg(F.min("download_id").alias("download_id"))
+    first_downloads = checkpoint(successes.groupBy("sha256").agg(F.min("download_id").alias("download_id")))
     contents = with_content(first_downloads, downloads).select("sha256", "content")
     contents.write.parquet(contents_dir or new_folder(spark, "file-versions"))
 
@@ -61,7 +62,8 @@ def file_version_history(spark: SparkSession, data_dir: str, contents_dir: str |
 def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the current files by folder at every depth, with and without identical copies."""
     links = path_links(read_table(spark, data_dir, "link_replies"))
-    files = summarise_downloads(links, read_table(spark, data_dir, "download_replies")).dropna(subset="sha256")
+    described = describe_downloads(read_table(spark, data_dir, "download_replies"))
+    files = summarise_downloads(links, described).dropna(subset="sha256")
     return (
         files.select(F.explode(enclosing_folders("path")).alias("folder"), "sha256", "n_bytes")
         .groupBy("folder", "sha256", "n_bytes")

@@ -21,7 +21,7 @@ from feedloom.plans.reshaping import JOIN_FLAT_TABLES, split_responses
 from feedloom.schemas import FEEDS, KEYED, LINE_ORDER, NESTED, RATING_STORE, REPORT_CELLS, Feed
 from feedloom.sinks.database import DatabaseTable, embedded_database
 from feedloom.sources import pages
-from feedloom.sources.files import path_links, summarise_downloads
+from feedloom.sources.files import describe_downloads, path_links, summarise_downloads
 from feedloom.sources.tables import read_table
 from feedloom.streaming.loads import replay_load
 from feedloom.workspace import checkpoint, new_folder
@@ -341,7 +341,7 @@ def incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each requested path the link and the bytes of the download that would be stored, if any."""
     downloads = read_table(spark, data_dir, "download_replies")
-    chosen = summarise_downloads(path_links(read_table(spark, data_dir, "link_replies")), downloads)
+    chosen = summarise_downloads(path_links(read_table(spark, data_dir, "link_replies")), describe_downloads(downloads))
     fetched = chosen.join(downloads, "download_id").select("path", "href", "status_code", "content")
     return read_table(spark, data_dir, "file_manifest").select("path").dropna().distinct().join(fetched, "path", "left")
 

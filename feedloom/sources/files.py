@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from feedloom.functions.documents import DOCUMENT, with_document
-from feedloom.operators.joins import join_on
+from feedloom.operators.joins import KeySet, join_on
 from feedloom.schemas import struct
 
 # Failures can carry bytes too, and a file of zero bytes is a success.
@@ -30,31 +30,28 @@ def path_links(link_replies: DataFrame) -> DataFrame:
     return offered_links(link_replies).distinct()
 
 
-def describe_successes(downloads: DataFrame) -> DataFrame:
-    """The successful downloads, with ``n_bytes`` and ``sha256`` in place of their content."""
-    return downloads.where(IS_SUCCESS).selectExpr(
-        "download_id",
-        "href",
-        "replied_at",
-        "CAST(octet_length(content) AS BIGINT) AS n_bytes",
-        "sha2(content, 256) AS sha256",
+def describe_downloads(downloads: DataFrame) -> DataFrame:
+    """The downloads with ``n_bytes`` and ``sha256`` in place of their content. Both are null for a failure."""
+    return downloads.selectExpr(
+        "* EXCEPT (content)",
+        f"if({IS_SUCCESS}, BIGINT(octet_length(content)), NULL) AS n_bytes",
+        f"if({IS_SUCCESS}, sha2(content, 256), NULL) AS sha256",
     )
 
 
-def summarise_downloads(links: DataFrame, downloads: DataFrame) -> DataFrame:
-    """One row per path with a download under any of its links.
+def summarise_downloads(links: DataFrame, described: DataFrame) -> DataFrame:
+    """One row per path with a described download under any of its links.
 
     ``download_id``, ``n_bytes`` and ``sha256`` describe its latest success and are null without one.
     ``n_successes`` and ``n_failures`` count its downloads, and ``last_status`` is that of the latest of all.
     Downloads are reduced per link first, so a link that many paths share is never paired with each retry.
     """
-    content = "struct(download_id, CAST(octet_length(content) AS BIGINT) AS n_bytes, sha2(content, 256) AS sha256)"
-    single = downloads.selectExpr(
+    single = described.selectExpr(
         "href",
-        f"if({IS_SUCCESS}, {content}, NULL) AS success",
+        "if(n_bytes IS NULL, NULL, struct(download_id, n_bytes, sha256)) AS success",
         "struct(download_id, status_code) AS latest",
-        f"if({IS_SUCCESS}, 1, 0) AS n_successes",
-        f"if({IS_SUCCESS}, 0, 1) AS n_failures",
+        "INT(n_bytes IS NOT NULL) AS n_successes",
+        "INT(n_bytes IS NULL) AS n_failures",
     )
     combined = [
         F.max("success").alias("success"),
@@ -69,5 +66,6 @@ def summarise_downloads(links: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def with_content(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add the ``content`` of the download that each row names in ``download_id``."""
-    return chosen.join(downloads.select("download_id", "content"), "download_id")
+    """Add the ``content`` of the download that each stored row names, skipping files of older and newer ones."""
+    candidates = KeySet(chosen, ["download_id"]).within_range(downloads)
+    return chosen.join(candidates.select("download_id", "content"), "download_id")

@@ -12,7 +12,7 @@ from feedloom.loading.files import store_newer_files
 from feedloom.operators.joins import KeySet
 from feedloom.schemas import FILE_STORE, LONG, TEXT, struct
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.files import offered_links, summarise_downloads
+from feedloom.sources.files import describe_downloads, offered_links, summarise_downloads
 from feedloom.sources.tables import read_table
 from feedloom.streaming.job import StreamJob
 from feedloom.streaming.replay import Replay
@@ -35,7 +35,8 @@ def keep_files(downloads: DataFrame, read_link_replies: Callable[[], DataFrame],
         if status.has_batch(batch_id):
             return
         used_links = KeySet(batch, ["href"]).matching(offered_links(read_link_replies())).distinct()
-        with staged(spark, summarise_downloads(used_links, batch).select(*FILE_STATUS.names)) as arrived:
+        summary = summarise_downloads(used_links, describe_downloads(batch))
+        with staged(spark, summary.select(*FILE_STATUS.names)) as arrived:
             store_newer_files(arrived, batch, files)
             paths = KeySet(arrived, ["path"])
             combined = paths.matching(status.read()).unionByName(arrived).groupBy("path").agg(

@@ -238,6 +238,15 @@ def test_unnesting_equals_joining_when_question_ids_are_unique(spark, tmp_path):
     assert rows_of(unnested) == rows_of(sql_over_frames(spark, data_dir))
 
 
+def test_downloads_that_an_earlier_run_described_are_not_read_again(spark, targets):
+    inputs = frame(spark, "file_manifest", [{"path": "a"}]), frame(spark, "link_replies", [link(1, "a", "x")])
+    outputs = targets.table(FILE_STORE), targets.file_failures, f"{targets.folder}/digests"
+    for contents, n_bytes in [([b"1"], 1), ([b"never read"], 1), ([b"never read", b"22"], 2)]:
+        downloads = frame(spark, "download_replies", [download(n, "x", content) for n, content in enumerate(contents)])
+        assert rows_of(ingest_files(*inputs, downloads, *outputs), "n_bytes") == [(n_bytes,)]
+    assert rows_of(targets.table(FILE_STORE).read(), "content") == [(b"22",)]
+
+
 def test_each_file_is_stored_once_and_failures_do_not_stop_the_rest(spark, targets):
     manifest = frame(spark, "file_manifest", [{"path": path} for path in ("good", "good", "gone", "unlinked", None)])
     links = frame(spark, "link_replies", [link(1, "good", "g"), link(2, "gone", "x"), link(3, "unlinked", None)])
