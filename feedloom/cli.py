@@ -135,7 +135,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _targets(spark: SparkSession, options: Namespace) -> Targets:
     credentials = {key: os.environ[name] for key, name in _DATABASE_VARIABLES.items() if name in os.environ}
-    targets = Targets(spark, options.targets, options.database, credentials)
+    names = {RATING_STORE.name: options.rating_table, ANSWER_STORE.name: options.answer_table}
+    targets = Targets(spark, options.targets, options.database, credentials, names)
     if options.start_from:
         targets.start_from(options.start_from, REPORT_LOG, RATING_STORE, ANSWER_STORE)
     return targets
@@ -148,6 +149,8 @@ def _parser() -> ArgumentParser:
     writes.add_argument("--targets", required=True, metavar="DIR", help="folder that holds the targets")
     loads = ArgumentParser(add_help=False, parents=[reads, writes])
     loads.add_argument("--database", metavar="URL", help="JDBC address for the rating and answer tables")
+    loads.add_argument("--rating-table", default=RATING_STORE.name, metavar="NAME", help="its name in the database")
+    loads.add_argument("--answer-table", default=ANSWER_STORE.name, metavar="NAME", help="its name in the database")
     loads.add_argument("--start-from", metavar="DIR", help="existing tables from which new Parquet targets begin")
 
     parser = ArgumentParser(prog="feedloom", description=__doc__)

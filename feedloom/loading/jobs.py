@@ -49,11 +49,13 @@ class Targets:
     folder: str
     database_url: str | None = field(default=None, repr=False)
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
+    database_names: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, layout: Layout) -> Target:
         """The target with a given layout."""
         if self.database_url and layout in (RATING_STORE, ANSWER_STORE):
-            return DatabaseTable(self.spark, self.database_url, layout.name, layout, self.credentials)
+            name = self.database_names.get(layout.name, layout.name)
+            return DatabaseTable(self.spark, self.database_url, name, layout, self.credentials)
         return ParquetTable(self.spark, table_location(self.folder, layout.name), layout.schema, layout.by_day)
 
     def load(self, mapping: RecordMapping, lookback_seconds: int | None = 0, strict: bool = False) -> Load:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -16,14 +16,23 @@ from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMappin
 from feedloom.operators.frames import align_columns
 from feedloom.schemas import BOOLEAN, FEEDS, LONG, TABLES, TEXT, struct
 from feedloom.session import run_together
+from feedloom.sinks.exports import export_parquet
+from feedloom.sinks.table import scan_parquet
 from feedloom.sources.files import IS_SUCCESS, path_links
 from feedloom.sources.live import FileService, NumberedService, OffsetService
 from feedloom.sources.pages import announced_and_received
-from feedloom.sources.tables import landing_folder
-from feedloom.workspace import hadoop_path, staged
+from feedloom.sources.tables import landing_folder, table_location
+from feedloom.workspace import hadoop_path
 
 PULLS = struct(
-    source=TEXT, survey_id=LONG, date_from=TEXT, n_replies=LONG, n_expected=LONG, n_received=LONG, published=BOOLEAN
+    source=TEXT,
+    survey_id=LONG,
+    date_from=TEXT,
+    n_replies=LONG,
+    n_expected=LONG,
+    n_received=LONG,
+    is_complete=BOOLEAN,
+    published=BOOLEAN,
 )
 
 
@@ -37,63 +46,85 @@ class Pull:
     n_replies: int
     n_expected: int | None
     n_received: int
-    published: bool
+    is_complete: bool
+    published: bool = False
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A data folder to which replies are added. One pull at a time may write to each of its tables."""
+    """A data folder to which replies are added. One job at a time may write to each of its tables.
+
+    Replies are first written under ``held`` and then published by one rename, so no reader sees half of them.
+    """
 
     spark: SparkSession
     folder: str
 
-    def pull_pages(self, service: NumberedService | OffsetService, since: str | None) -> Pull:
-        """Fetch a feed from ``since`` on, and land the replies if they hold all that was announced.
+    def pull_feed(self, services: Sequence[NumberedService | OffsetService], since: str | None) -> list[Pull]:
+        """Fetch the surveys of one feed in turn, and publish them if each holds all that was announced.
 
-        An incomplete pull goes to ``held`` instead. Loading it could move a cursor past the missing responses.
+        They share their target's cursor, so loading any of them could move it past responses that are missing.
         """
-        feed = service.feed
-        with staged(self.spark, service.probe(self.spark, since)) as probe:
-            first = announced_and_received(_numbered(probe, "fetch_id", 0, pull_id=0), feed).first()
-            with staged(self.spark, service.rest(self.spark, since, first.announced or 0, first.n_records)) as rest:
-                fetch_id, pull_id = self._next_ids(feed.pages_table, "fetch_id", "pull_id")
-                pages = _numbered(probe, "fetch_id", fetch_id, pull_id=pull_id).unionByName(
-                    _numbered(rest, "fetch_id", fetch_id + first.n_replies, pull_id=pull_id)
-                )
-                pull = announced_and_received(pages, feed).first()
-                self._land(pages, feed.pages_table, self.folder if pull.is_complete else self._held_folder)
-        survey_id = getattr(service, "survey_id", None)
-        return Pull(feed.name, survey_id, since, pull.n_replies, pull.announced, pull.n_ids, pull.is_complete)
+        if not services:
+            return []
+        batch = uuid.uuid4().hex
+        pulls = [self._hold_pages(service, since, batch) for service in services]
+        if not all(pull.is_complete for pull in pulls):
+            return pulls
+        self._publish(services[0].feed.pages_table, batch)
+        return [replace(pull, published=True) for pull in pulls]
 
     def pull_files(self, service: FileService, manifest: DataFrame) -> Pull:
-        """Look up and download every requested path once, and land all replies, failures too."""
+        """Look up and download every requested path once, and publish all replies, failures too."""
+        batch = uuid.uuid4().hex
         paths = manifest.where("path <> ''").select("path").distinct()
-        with staged(self.spark, service.look_up(paths)) as lookups:
-            link_replies = _numbered(lookups, "lookup_id", *self._next_ids("link_replies", "lookup_id"))
-            links = path_links(link_replies)
-            with staged(self.spark, service.download(links.select("href").distinct())) as fetched:
-                downloads = _numbered(fetched, "download_id", *self._next_ids("download_replies", "download_id"))
-                self._land(link_replies, "link_replies", self.folder)
-                self._land(downloads, "download_replies", self.folder)
-                n_received = links.join(downloads.where(IS_SUCCESS), "href", "left_semi").count()
-                return Pull("files", None, None, lookups.count() + fetched.count(), paths.count(), n_received, True)
+        lookups = _numbered(service.look_up(paths), "lookup_id", *self._next_ids("link_replies", "lookup_id"))
+        lookups = self._hold(lookups, "link_replies", batch)
+        links = path_links(lookups)
+        downloads = service.download(links.select("href").distinct())
+        downloads = _numbered(downloads, "download_id", *self._next_ids("download_replies", "download_id"))
+        downloads = self._hold(downloads, "download_replies", batch)
+
+        n_paths, n_received = paths.count(), links.join(downloads.where(IS_SUCCESS), "href", "left_semi").count()
+        n_replies = lookups.count() + downloads.count()
+        self._publish("link_replies", batch)
+        self._publish("download_replies", batch)
+        return Pull("files", None, None, n_replies, n_paths, n_received, n_received == n_paths, published=True)
 
     @property
     def _held_folder(self) -> str:
         return f"{self.folder}/held"
 
+    def _hold_pages(self, service: NumberedService | OffsetService, since: str | None, batch: str) -> Pull:
+        feed = service.feed
+        fetch_id, pull_id = self._next_ids(feed.pages_table, "fetch_id", "pull_id")
+
+        def hold(replies: DataFrame, first_id: int) -> DataFrame:
+            pages = _numbered(replies, "fetch_id", first_id).withColumn("pull_id", F.lit(pull_id))
+            return self._hold(pages, feed.pages_table, f"{batch}/{pull_id}-{first_id}")
+
+        probe = hold(service.probe(self.spark, since), fetch_id)
+        first = announced_and_received(probe, feed).first()
+        rest = hold(service.rest(self.spark, since, first.announced or 0, first.n_records), fetch_id + first.n_replies)
+        pull = announced_and_received(probe.union(rest), feed).first()
+        survey_id = getattr(service, "survey_id", None)
+        return Pull(feed.name, survey_id, since, pull.n_replies, pull.announced, pull.n_ids, pull.is_complete)
+
     def _next_ids(self, table: str, *columns: str) -> Sequence[int]:
         folders = [landing_folder(self.spark, folder, table) for folder in (self.folder, self._held_folder)]
-        landed = self.spark.read.schema(TABLES[table]).parquet(*folders, recursiveFileLookup=True)
+        landed = scan_parquet(self.spark, folders, TABLES[table])
         return landed.selectExpr(*[f"coalesce(max({column}), 0) + 1" for column in columns]).first()
 
-    def _land(self, replies: DataFrame, table: str, folder: str) -> None:
-        """Write under a name that readers skip and then rename, so that none of them sees half a pull."""
-        location, name = landing_folder(self.spark, folder, table), f"pull-{uuid.uuid4().hex}"
-        align_columns(replies, TABLES[table]).write.parquet(f"{location}/_{name}")
-        file_system, hidden = hadoop_path(self.spark, f"{location}/_{name}")
-        if not file_system.rename(hidden, hadoop_path(self.spark, f"{location}/{name}")[1]):
-            raise OSError(f"Could not publish {location}/{name}.")
+    def _hold(self, replies: DataFrame, table: str, name: str) -> DataFrame:
+        """Make the requests, this once, and return the stored replies."""
+        folder = f"{table_location(self._held_folder, table)}/{name}"
+        return export_parquet(align_columns(replies, TABLES[table]), folder)
+
+    def _publish(self, table: str, batch: str) -> None:
+        file_system, held = hadoop_path(self.spark, f"{table_location(self._held_folder, table)}/{batch}")
+        _, published = hadoop_path(self.spark, f"{table_location(self.folder, table)}/{batch}")
+        if not file_system.rename(held, published):
+            raise OSError(f"Could not publish {held}.")
 
 
 def feed_starts(targets: Targets, lookback_seconds: int = 0) -> dict[str, str | None]:
@@ -118,7 +149,7 @@ def pull_everything(
     starts = feed_starts(targets, lookback_seconds)
 
     def pull_feed(name: str) -> list[Pull]:
-        return [landing.pull_pages(service, starts[name]) for service in feeds if service.feed.name == name]
+        return landing.pull_feed([service for service in feeds if service.feed.name == name], starts[name])
 
     def pull_files() -> list[Pull]:
         return [landing.pull_files(*files)] if files else []
@@ -129,7 +160,6 @@ def pull_everything(
     return landing.spark.createDataFrame(pa.table(columns), PULLS)
 
 
-def _numbered(replies: DataFrame, id_column: str, first_id: int, **constants: int) -> DataFrame:
+def _numbered(replies: DataFrame, id_column: str, first_id: int) -> DataFrame:
     """Give replies ids from ``first_id`` on that rise from each try of a request to the next."""
-    columns = {name: F.lit(value) for name, value in constants.items()}
-    return replies.withColumns({id_column: F.col("sequence") + first_id, **columns})
+    return replies.withColumn(id_column, F.monotonically_increasing_id() + first_id)

@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -146,7 +145,7 @@ def _holds_list(name: str) -> Callable[[Reply], bool]:
 def _call_each(
     subjects: DataFrame, client: Client, call: Callable[[Connection, object], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Run ``call`` on every value of a one-column table, and number the rows it yields in ``sequence``.
+    """Run ``call`` on every value of a one-column table, and return the rows that it yields.
 
     Rows are passed on one at a time, so a task never holds more than the replies to one request.
     """
@@ -159,4 +158,4 @@ def _call_each(
                 for row in call(connection, subject):
                     yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
-    return subjects.mapInArrow(run, schema).withColumn("sequence", F.monotonically_increasing_id())
+    return subjects.mapInArrow(run, schema)

@@ -10,6 +10,8 @@ import pytest
 from feedloom import cli
 from feedloom.catalog import all_queries, read_settings
 from feedloom.loading.jobs import Targets
+from feedloom.schemas import RATING_STORE
+from feedloom.sinks.database import DatabaseTable, embedded_database
 from feedloom.sources.tables import read_table
 from tests.builders import (
     BAD,
@@ -17,6 +19,7 @@ from tests.builders import (
     arrow_table,
     deliveries,
     form,
+    frame,
     keyed_page,
     nested_page,
     questionnaire,
@@ -76,6 +79,16 @@ def test_a_load_parses_only_new_pages_unless_it_looks_further_back(spark, tmp_pa
     assert rows_of(read_table(spark, str(tmp_path), "rating_store"), "id") == [(1,), (2,), (3,)]
 
 
+def test_a_load_continues_a_table_that_a_database_already_has(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", keyed_pages=[keyed_page(1, [form(1), form(2)])])
+    with embedded_database(spark) as url:
+        existing = DatabaseTable(spark, url, "feedback.ratings", RATING_STORE)
+        existing.append(frame(spark, "rating_store", [{"id": 1, "survey": "stored"}]))
+        database = ["--database", url, "--rating-table", existing.name, "--jobs", "response_facts_load"]
+        assert run("load", "--input", data_dir, "--targets", tmp_path / "out", *database) == 0
+        assert rows_of(existing.read(), "id", "survey") == [(1, "stored"), (2, BAD)]
+
+
 def test_queries_read_the_targets_that_other_commands_maintain(spark, tmp_path):
     stored = [{"id": 1, "survey": "old"}, {"id": 2, "survey": GOOD}, {"id": 2, "survey": GOOD}]
     data_dir = write_tables(tmp_path / "in", rating_store=stored, keyed_responses=deliveries(form(1)))

@@ -103,12 +103,15 @@ def test_pulled_replies_can_be_loaded_and_the_next_pull_starts_at_the_cursor(spa
         assert "[redacted]" in bodies and TOKEN not in bodies
 
 
-def test_a_stalled_pull_is_held_back(spark, tmp_path):
+def test_a_stalled_pull_holds_back_its_whole_feed_but_not_the_other(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
-    pulls = pull_everything(landing, Targets(spark, str(tmp_path / "targets")), [nested(13), nested(9)])
-    assert rows_of(pulls, "survey_id", "published") == [(9, True), (13, False)]
-    for folder, survey in ((landing.folder, 9), (f"{landing.folder}/held", 13)):
-        assert rows_of(read_table(spark, folder, "nested_pages").select("survey_id").distinct()) == [(survey,)]
+    pulls = pull_everything(landing, Targets(spark, str(tmp_path / "targets")), [nested(13), nested(9), KEYED])
+    outcomes = rows_of(pulls, "survey_id", "is_complete", "published")
+    assert outcomes == [(None, True, True), (9, True, False), (13, False, False)]
+    assert read_table(spark, landing.folder, "nested_pages").isEmpty()
+    held = read_table(spark, f"{landing.folder}/held", "nested_pages")
+    assert rows_of(held.select("pull_id", "survey_id").distinct()) == [(1, 13), (2, 9)]
+    assert held.select("fetch_id").distinct().count() == held.count()
 
 
 def test_a_feed_is_asked_from_the_earliest_of_its_targets_cursors(spark, tmp_path):
