@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import join_on
 from feedloom.plans.ratings import distinct_ratings, rating_counts
-from feedloom.workspace import checkpoint
+from feedloom.workspace import checkpoint, written
 
 MAX_DIRECT_COUNTRIES = 512
 _TOLERANCE = 1e-11
@@ -98,7 +98,7 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
         directed = join_on(cells, state.select("country", "direction"), ["country"])
         responses = net_of_agents(directed.selectExpr("*", "n_ratings * direction AS amount"), "response")
         penalised = F.col("response") + F.col("direction") * penalty
-        state = checkpoint(join_on(state, responses, ["country"]).withColumn("response", penalised))
+        state = written(join_on(state, responses, ["country"]).withColumn("response", penalised))
         step = error / state.selectExpr("sum(direction * response)").first()[0]
         state = state.withColumns(
             {

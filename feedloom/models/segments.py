@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.joins import join_on
 from feedloom.operators.picking import top_per_key
 from feedloom.plans.choices import respondent_choices
-from feedloom.workspace import checkpoint, new_folder
+from feedloom.workspace import checkpoint, new_folder, written
 
 SEED_PATTERNS = 1000
 _N_STARTS = 6
@@ -40,7 +40,7 @@ def respondent_segments(
     measured = _with_distances(patterns, profiles, n_segments)
     for _ in range(_MAX_PASSES):
         nearest = "INT(array_position(distances, array_min(distances)) - 1) AS segment"
-        assigned = checkpoint(measured.selectExpr(*patterns.columns, nearest))
+        assigned = written(measured.selectExpr(*patterns.columns, nearest))
         profiles = checkpoint(_average(assigned))
         measured = checkpoint(_with_distances(assigned, profiles, n_segments))
         totals = measured.selectExpr("sum(weight * distances[segment])", "sum(weight * array_min(distances))")

@@ -1,4 +1,8 @@
-"""Weights that make months comparable although their mix of countries and weekdays differs."""
+"""Weights that make months comparable although their mix of countries and weekdays differs.
+
+The method is iterative proportional fitting: a month's weights are scaled in turn to its country targets and
+to its weekday targets. It works on counts, of which there are at most seven per month and country.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +15,34 @@ from feedloom.functions.times import day_of, month_of
 from feedloom.operators.joins import join_on
 from feedloom.plans.ratings import distinct_ratings, rating_counts
 from feedloom.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct
-from feedloom.workspace import checkpoint
+from feedloom.workspace import checkpoint, written
 
+MAX_CELLS_PER_TASK = 100_000
 _MARGINS = ("country", "weekday")
 _WEIGHTS = struct(month=DATE, country=TEXT, weekday=INT, n_ratings=LONG, n_bad=LONG, weight=DOUBLE)
 
 
-def raking_weights(spark: SparkSession, data_dir: str, n_passes: int = 20) -> DataFrame:
+def raking_weights(
+    spark: SparkSession, data_dir: str, n_passes: int = 20, max_cells_per_task: int = MAX_CELLS_PER_TASK
+) -> DataFrame:
     """Weight each month's ratings to the overall mix of countries and weekdays.
 
-    Spark reduces the ratings to at most seven cells per month and country. Each month's cells are then scaled
-    in turn to the country and the weekday targets, which is known as iterative proportional fitting.
+    Each month is fitted inside a task, unless some month has more than ``max_cells_per_task`` counts.
     """
-    cells = checkpoint(
+    weekday = F.weekday(day_of("mscw_dttm")) + 1
+    counts = checkpoint(
         distinct_ratings(spark, data_dir, "country", "mscw_dttm")
-        .groupBy(month_of("mscw_dttm").alias("month"), "country", (F.weekday(day_of("mscw_dttm")) + 1).alias("weekday"))
+        .groupBy(month_of("mscw_dttm").alias("month"), "country", weekday.alias("weekday"))
         .agg(*rating_counts())
     )
-    with_totals = cells
+    cells = counts
     for margin in _MARGINS:
-        overall = cells.groupBy(margin).agg(F.sum("n_ratings").alias(f"{margin}_total"))
-        with_totals = join_on(with_totals, overall, [margin])
+        cells = join_on(cells, counts.groupBy(margin).agg(F.sum("n_ratings").alias(f"{margin}_total")), [margin])
+    all_are_small = counts.groupBy("month").count().where(F.col("count") > max_cells_per_task).isEmpty()
+    return _rake_in_tasks(cells, n_passes) if all_are_small else _rake_by_joins(cells, n_passes)
+
 
+def _rake_in_tasks(cells: DataFrame, n_passes: int) -> DataFrame:
     def rake(month: pd.DataFrame) -> pd.DataFrame:
         counts = month["n_ratings"].to_numpy(dtype=float)
         margins = []
@@ -45,7 +55,21 @@ def raking_weights(spark: SparkSession, data_dir: str, n_passes: int = 20) -> Da
             weights *= (targets / np.bincount(levels, weights * counts))[levels]
         return month.assign(weight=weights)[_WEIGHTS.names]
 
-    return with_totals.groupBy("month").applyInPandas(rake, _WEIGHTS)
+    return cells.groupBy("month").applyInPandas(rake, _WEIGHTS)
+
+
+def _rake_by_joins(cells: DataFrame, n_passes: int) -> DataFrame:
+    weighted = cells.withColumn("weight", F.lit(1.0))
+    for margin in _MARGINS:
+        levels = cells.groupBy("month", margin, f"{margin}_total").agg(F.sum("n_ratings").alias("n"))
+        rates = levels.groupBy("month").agg(F.expr(f"sum(n) / sum({margin}_total) AS {margin}_rate"))
+        weighted = join_on(weighted, rates, ["month"])
+    for margin in _MARGINS * n_passes:
+        weighted = written(weighted)
+        reached = weighted.groupBy("month", margin).agg(F.expr("sum(weight * n_ratings) AS reached"))
+        scaled = F.expr(f"weight * {margin}_total * {margin}_rate / reached")
+        weighted = join_on(weighted, reached, ["month", margin]).withColumn("weight", scaled).drop("reached")
+    return weighted.select(*_WEIGHTS.names)
 
 
 QUERIES = (raking_weights,)

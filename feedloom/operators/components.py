@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import join_on
-from feedloom.workspace import checkpoint
+from feedloom.workspace import checkpoint, written
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = pairs.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
     edges = checkpoint(edges.where("node <> root").distinct())
     while not _is_forest_of_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = written(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 

@@ -10,49 +10,55 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import join_on
-from feedloom.workspace import checkpoint
+from feedloom.workspace import checkpoint, written
+
+_SHORT_REST = 5
 
 
 def frequent_sets(baskets: DataFrame, group: str, items: str, min_baskets: int, min_percent: int) -> DataFrame:
     """The sets of two or more items that enough of a group's baskets hold, with ``n_baskets`` and ``support``.
 
-    ``items`` is a sorted list without repeats. Sets grow by one item per pass. A set travels with the
-    ``rest`` of the baskets that hold it, equal rests merged into one weighted row, and each pass first strips
-    the rests of items that do not extend the set often enough. Only frequent sets are ever formed, and work
-    is keyed by set, so a large group spreads over the cluster.
+    ``items`` is a sorted list without repeats. Sets grow by one item per pass. A set travels with the ``rest``
+    of the baskets that hold it, equal rests merged into one weighted row, and each pass strips the rests of
+    items that do not extend the set often enough. Once all rests are short, one last pass counts their few
+    subsets. Work is keyed by set, so a large group spreads over the cluster.
     """
-    prefix = [group, "prefix"]
-    frontier = checkpoint(
-        baskets.groupBy(group, F.slice(items, 1, 0).alias("prefix"), F.col(items).alias("rest"))
-        .agg(F.count("*").alias("weight"))
-    )
-    sizes = frontier.groupBy(group).agg(F.sum("weight").alias("group_size"))
-    frontier = join_on(frontier, sizes, [group])
-    levels = []
-    while True:
-        extensions = checkpoint(
-            frontier.selectExpr(*prefix, "group_size", "weight", "explode(rest) AS item")
-            .groupBy(*prefix, "group_size", "item")
+
+    def count_extensions(frontier: DataFrame, extensions: str) -> DataFrame:
+        return (
+            frontier.withColumn("added", F.explode(F.expr(extensions)))
+            .groupBy(group, "group_size", "prefix", "added")
             .agg(F.sum("weight").alias("n_baskets"))
             .where(f"n_baskets >= {min_baskets:d} AND n_baskets * 100 >= group_size * {min_percent:d}")
         )
-        levels.append(extensions)
-        branching = extensions.groupBy(*prefix).agg(F.collect_list("item").alias("useful")).where("size(useful) > 1")
-        frontier = checkpoint(
-            join_on(frontier, branching, prefix)
-            .withColumn("rest", F.array_intersect("rest", "useful"))
-            .selectExpr("*", "posexplode(rest) AS (pos, item)")
-            .where("pos + 1 < size(rest)")
-            .groupBy(
-                group,
-                "group_size",
-                F.expr("array_append(prefix, item) AS prefix"),
-                F.expr("slice(rest, pos + 2, size(rest)) AS rest"),
-            )
-            .agg(F.sum("weight").alias("weight"))
+
+    whole = baskets.groupBy(group, F.slice(items, 1, 0).alias("prefix"), F.col(items).alias("rest"))
+    frontier = checkpoint(whole.agg(F.count("*").alias("weight")))
+    frontier = join_on(frontier, frontier.groupBy(group).agg(F.sum("weight").alias("group_size")), [group])
+    found = []
+    while not found or frontier.where(f"size(rest) > {_SHORT_REST}").head(1):
+        found.append(checkpoint(count_extensions(frontier, "transform(rest, item -> array(item))")))
+        frontier = written(_extend(frontier, found[-1], group))
+    masks = "sequence(1, shiftleft(1, size(rest)) - 1)"
+    subsets = f"transform({masks}, mask -> filter(rest, (item, n) -> getbit(mask, n) = 1))"
+    found.append(count_extensions(frontier, subsets))
+    sets = union_batches(found).withColumn(items, F.concat("prefix", "added")).where(F.size(items) > 1)
+    return sets.selectExpr(group, items, "n_baskets", "n_baskets / group_size AS support")
+
+
+def _extend(frontier: DataFrame, frequent: DataFrame, group: str) -> DataFrame:
+    """Move each frequent item from the rest to the prefix, keeping the frequent items after it as the new rest."""
+    useful = frequent.groupBy(group, "prefix").agg(F.flatten(F.collect_list("added")).alias("useful"))
+    return (
+        join_on(frontier, useful.where("size(useful) > 1"), [group, "prefix"])
+        .withColumn("rest", F.array_intersect("rest", "useful"))
+        .selectExpr("*", "posexplode(rest) AS (pos, item)")
+        .where("pos + 1 < size(rest)")
+        .groupBy(
+            group,
+            "group_size",
+            F.expr("array_append(prefix, item) AS prefix"),
+            F.expr("slice(rest, pos + 2, size(rest)) AS rest"),
         )
-        if frontier.isEmpty():
-            break
-    return union_batches(levels).where("size(prefix) > 0").selectExpr(
-        group, f"array_append(prefix, item) AS {items}", "n_baskets", "n_baskets / group_size AS support"
+        .agg(F.sum("weight").alias("weight"))
     )

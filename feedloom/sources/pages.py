@@ -15,9 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 from feedloom.functions.documents import DOCUMENT, with_document
 from feedloom.operators.frames import spread
 from feedloom.schemas import LONG, Feed, struct
-from feedloom.sinks.exports import export_parquet
 from feedloom.sources.tables import read_table
-from feedloom.workspace import new_folder
+from feedloom.workspace import written
 
 
 def read_pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -53,8 +52,7 @@ def decode_pages(pages: DataFrame, feed: Feed, fields: Sequence[str] | None = No
 
 def store_decoded(pages: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -> DataFrame:
     """Decode pages once into the shared folder, where their envelopes can be read without their records."""
-    decoded = decode_pages(pages, feed, fields).drop("body")
-    return export_parquet(decoded, new_folder(pages.sparkSession, "decoded-pages"))
+    return written(decode_pages(pages, feed, fields).drop("body"))
 
 
 def first_replies(decoded: DataFrame, feed: Feed) -> DataFrame:

@@ -53,6 +53,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back.
+
+    Rows that a loop carries from pass to pass need this instead of a checkpoint. A checkpoint keeps Spark's size
+    estimate, which every self-join squares, until planning does nothing but multiply enormous numbers.
+    """
+    folder = new_folder(rows.sparkSession, "written")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Write ``rows`` to a folder of their own and read them through ``spark`` for the length of a block.

@@ -15,6 +15,7 @@ from feedloom.models.effects import adjusted_agent_scores
 from feedloom.models.forecast import rating_volume_forecast
 from feedloom.models.segments import respondent_segments
 from feedloom.models.topics import comment_topics
+from feedloom.models.weighting import raking_weights
 from feedloom.plans import shared_sql as shared
 from feedloom.plans.estimates import approx_distinct_tickets, approx_duration_quantiles, approx_frequent_answers
 from tests.awkward import Awkward
@@ -57,6 +58,12 @@ def test_agent_effects_equal_a_dense_ridge_regression(request, spark, folder, ma
     np.testing.assert_allclose(scores["adjusted_share"], bad.mean() + effects[: agents.shape[1]], rtol=0, atol=1e-9)
 
 
+def test_raking_by_joins_gives_the_same_weights(spark, awkward):
+    by_joins = raking_weights(spark, awkward, max_cells_per_task=0)
+    assert "Pandas" not in by_joins._jdf.queryExecution().analyzed().toString()
+    assert_same_result(by_joins, run_sql(statement_for(raking_weights), awkward))
+
+
 def test_the_forecast_reports_true_and_naive_counts(spark, data_dir):
     statement = """
         WITH daily AS (

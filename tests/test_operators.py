@@ -126,6 +126,11 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))) == expected
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_planning(spark):
+    chain = spark.range(100_000).selectExpr("id", "id + 1 AS next")
+    assert rows_of(connected_components(chain).groupBy("root").count()) == [(0, 100_000)]
+
+
 def test_frequent_sets_with_a_threshold_per_group(spark):
     random = Random(5)
     baskets = [
