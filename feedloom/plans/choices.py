@@ -16,6 +16,7 @@ from feedloom.workspace import checkpoint
 
 _QUESTION = ("survey_id", "question_id")
 _QUESTION_PAIR = ("survey_id", "question_a", "question_b")
+_CHOICES_PER_PIECE = 20
 
 
 def chosen_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +71,10 @@ def owner_option_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cross_cells(chosen: DataFrame, single_choice_only: bool) -> DataFrame:
     """Count the respondents in each cell of the table of every two questions that were answered together.
 
-    Respondents with the same answers are counted once and expanded once, with a weight. The expansion runs
-    inside one row, over the questions of one questionnaire, and yields only cells of the result; no rows
-    are joined. ``n_first_a``, ``n_first_b`` and ``n_first_both`` count only respondents' first options on
-    that side, so they sum to margins in which a respondent with several options counts once.
+    Respondents with the same answers are expanded once, with a weight. The expansion runs over the questions of
+    one questionnaire and yields only cells of the result; no rows are joined. Very long answer lists are cut into
+    pieces that different tasks expand. ``n_first_a``, ``n_first_b`` and ``n_first_both`` count only respondents'
+    first options on that side, so they sum to margins in which a respondent with several options counts once.
     """
     is_first, is_last = (f"NOT get(chosen, n {step}).question_id <=> own.question_id" for step in ("- 1", "+ 1"))
     marked = f"transform(chosen, (own, n) -> struct(own.question_id, own.option_name, {is_first} AS is_first))"
@@ -83,11 +84,12 @@ def _cross_cells(chosen: DataFrame, single_choice_only: bool) -> DataFrame:
     if single_choice_only:
         answers = answers.withColumn("chosen", F.expr(f"filter(chosen, (own, n) -> {is_first} AND {is_last})"))
     return (
-        answers.groupBy("survey_id", "chosen")
+        answers.withColumn("skipped", F.expr(f"explode(sequence(0, size(chosen), {_CHOICES_PER_PIECE}))"))
+        .groupBy("survey_id", "chosen", "skipped")
         .agg(F.count("*").alias("weight"))
-        .selectExpr("survey_id", "weight", f"{marked} AS chosen")
-        .selectExpr("*", "posexplode_outer(chosen) AS (pos, a)")
-        .selectExpr("survey_id", "weight", "a", "explode(slice(chosen, pos + 2, size(chosen))) AS b")
+        .withColumn("chosen", F.expr(marked))
+        .selectExpr("*", f"posexplode(slice(chosen, skipped + 1, {_CHOICES_PER_PIECE})) AS (pos, a)")
+        .selectExpr("survey_id", "weight", "a", "explode(slice(chosen, skipped + pos + 2, size(chosen))) AS b")
         .where("a.question_id < b.question_id")
         .groupBy(
             "survey_id",

@@ -43,7 +43,7 @@ def comparisons(request, spark, data_root, tmp_path_factory) -> Iterator[dict[st
         assert_same_result(query(session, data_dir), run_sql(statement_for(query), data_dir))
 
     pool = ThreadPoolExecutor(6)
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [params["name"] for params in chosen if params["comparisons"] == request.param]
     yield {name: pool.submit(compare, STATED[name]) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -52,3 +52,15 @@ def comparisons(request, spark, data_root, tmp_path_factory) -> Iterator[dict[st
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", ["question_crosstab", "question_association"])
+def test_long_questionnaires_match_sql(spark, tmp_path, name):
+    stored = [
+        {"id": length, "survey_id": 1, "question_id": question, "option_name": option}
+        for length in (19, 20, 21, 40, 45, 61)
+        for question in range(length)
+        for option in ("A", "B", "AB")[(length + question) % (2 if length == 40 else 3)]
+    ]
+    data_dir = write_tables(tmp_path, answer_store=stored)
+    assert_same_result(STATED[name](spark, data_dir), run_sql(statement_for(STATED[name]), data_dir))
