@@ -146,7 +146,7 @@ class ParquetTable:
         self._publish(version, [*untouched, self._write(rewritten, version)], batch_id)
 
     def unused_folders(self) -> list[str]:
-        """The folders left by earlier versions and stopped writes, which can go once no job is running."""
+        """The folders left by earlier versions and stopped writes. Running jobs and copies may still read them."""
         in_use = {part for path in self.version().paths for part in path.split("/")}
         folders = glob_paths(self.spark, f"{self.location}/data/write=*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
