@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from feedloom.llm.alignment import common_subsequence
 from feedloom.llm.markup import ARTICLE, FURNITURE, MAIN, UNMARKED, text_lines
-from feedloom.llm.tasks import ROW_KEY, column, sliced_batches, text_of, with_row_key
+from feedloom.llm.tasks import ROW_KEY, column, in_small_batches, sliced_batches, text_of, with_row_key
 from feedloom.llm.url_templates import host_and_path
 from feedloom.operators.ordered import count_cuts, number_rows
 from feedloom.workspace import written
@@ -116,8 +116,8 @@ def extract_main_text(
         for part in batched(results, _PAGES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(part), result_type)
 
-    ordered = placed.mapInArrow(parse, parsed_schema).repartition("block").sortWithinPartitions("block", *_PLACE)
-    return ordered.mapInArrow(difference, result_schema)
+    parsed = in_small_batches(placed).mapInArrow(parse, parsed_schema)
+    return parsed.repartition("block").sortWithinPartitions("block", *_PLACE).mapInArrow(difference, result_schema)
 
 
 def _block_edges(places: DataFrame, min_block_pages: int) -> list[list[tuple]]:

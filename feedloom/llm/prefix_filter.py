@@ -124,7 +124,8 @@ def tile_links(
     is_one_block = left.keys[0] == right.keys[0]
 
     for number, key in enumerate(left.keys):
-        is_wanted = (right_groups != left_groups[number]) & (right.keys != left_checked[number]) & (right_checked != key)
+        was_checked = (right.keys == left_checked[number]) | (right_checked == key)
+        is_wanted = (right_groups != left_groups[number]) & ~was_checked
         if is_one_block:
             is_wanted[:number] = False
         if not is_wanted.any():

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import opens_run, run_bounds, scramble
-from feedloom.llm.tasks import pack, sliced_batches, unpack
+from feedloom.llm.tasks import in_small_batches, pack, sliced_batches, unpack
 from feedloom.llm.words import LETTER, SPACE, Words, translate, utf8_bytes
 from feedloom.workspace import written
 
@@ -79,7 +79,7 @@ class Shingling:
         ``weight`` of the shared n-grams, for the least key of each digest and perhaps some of its copies.
         """
         schema = "key long, size long, digest binary, fingerprint long, n_docs long"
-        census = written(texts.mapInArrow(self._take_census, schema))
+        census = written(in_small_batches(texts).mapInArrow(self._take_census, schema))
         frequent = census.where("key IS NULL").groupBy("fingerprint").agg(F.sum("n_docs").alias("n_docs"))
         hottest = frequent.where(F.col("n_docs") >= self.hot_from).orderBy(F.desc("n_docs"), "fingerprint")
         table = hottest.limit(_MAX_HOT_NGRAMS).toArrow().sort_by("fingerprint")

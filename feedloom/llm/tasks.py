@@ -21,6 +21,7 @@ from feedloom.workspace import written
 ROW_KEY = "_feedloom_row_key"
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIELDS = "_feedloom_fields"
 _CELLS_PER_STRIP = 1 << 15
 _PARTITIONS_PER_SUMMARY = 8
@@ -65,12 +66,23 @@ def with_row_key(rows: DataFrame, id_column: str) -> DataFrame:
     return written(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python a slice at a time, unless it has been given a size of its own.
+
+    The setting changes no result. With Spark's default, every task holds several copies of a 64 MiB batch.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+    return rows
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
     The generator keeps Catalyst from copying a costly expression into a later filter.
     """
-    extended = rows.withColumn(_FIELDS, F.explode(F.array(fields)))
+    extended = in_small_batches(rows).withColumn(_FIELDS, F.explode(F.array(fields)))
     names = extended.schema[_FIELDS].dataType.names
     return extended.drop(*names).select("*", f"{_FIELDS}.*").drop(_FIELDS)
 
@@ -147,7 +159,7 @@ def sum_arrays(
 
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, rows.rdd.getNumPartitions() // _PARTITIONS_PER_SUMMARY)
-    strips = rows.coalesce(n_tasks).mapInArrow(summarise, _STRIPS).repartition("name", "start")
+    strips = in_small_batches(rows).coalesce(n_tasks).mapInArrow(summarise, _STRIPS).repartition("name", "start")
     arrays = {}
     for name, _, cells in sorted(strips.mapInArrow(merge, _STRIPS).collect()):
         arrays.setdefault(name, []).append(unpack(cells, kind))

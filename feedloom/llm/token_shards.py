@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import bounds_of, ranges, run_bounds
-from feedloom.llm.tasks import column, per_worker, sliced_batches, text_of
+from feedloom.llm.tasks import column, in_small_batches, per_worker, sliced_batches, text_of
 from feedloom.llm.tokenizing import TextEncoder
 from feedloom.llm.wavelet import WaveletMatrix, plane_bytes
 from feedloom.operators.joins import join_on
@@ -119,7 +119,8 @@ class TokenStore:
 
         texts = docs.select(column(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
         order = [F.col("doc_id"), F.xxhash64("text")]
-        files = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(to_files, "content binary")
+        ordered = in_small_batches(texts).repartitionByRange(*order).sortWithinPartitions(*order)
+        files = ordered.mapInArrow(to_files, "content binary")
         files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(
             f"{folder}/shards", compression="none"
         )

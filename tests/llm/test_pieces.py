@@ -26,7 +26,7 @@ def library(model) -> SentencePieceProcessor:
 
 
 def best_total(word: str, scores: dict[str, float]) -> float:
-    totals = [score + best_total(word[len(piece) :], scores) for piece, score in scores.items() if word.startswith(piece)]
+    totals = [scores[piece] + best_total(word[len(piece) :], scores) for piece in scores if word.startswith(piece)]
     return max(totals, default=0)
 
 
