@@ -92,11 +92,12 @@ class LanguageModel:
 
     def _word_likelihoods(self, words: Words) -> np.ndarray:
         """Per language and word, the likelihood relative to the word's best language."""
-        bounds, orders = _ngrams(words.distinct)
+        distinct, index = words.distinct()
+        bounds, orders = _ngrams(distinct)
         by_position = sum(self.log_likelihoods.take(buckets, axis=1) for buckets in orders)
         # Every byte is seen once in each order, which must not count as independent evidence.
         by_word = np.add.reduceat(by_position, bounds[:-1], axis=1) / _MAX_ORDER
-        return np.maximum(np.exp(by_word - by_word.max(axis=0)), _LEAST_LIKELIHOOD).take(words.index, axis=1)
+        return np.maximum(np.exp(by_word - by_word.max(axis=0)), _LEAST_LIKELIHOOD).take(index, axis=1)
 
 
 def infer_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, log_priors: np.ndarray, penalty: float) -> np.ndarray:
@@ -139,13 +140,13 @@ def _maximise(likelihoods: np.ndarray, lengths: np.ndarray, shares: np.ndarray)
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.runs(texts, {DIGIT: SPACE, SYMBOL: SPACE}).lowered()
+    return Words.runs(texts, {DIGIT: SPACE, SYMBOL: SPACE})
 
 
 def _ngrams(words: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """The bounds of the words with a space on either side, and per order the bucket that starts at each byte."""
+    """The bounds of the lower-cased words between spaces, and per order the bucket that starts at each byte."""
     space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-    data, bounds = utf8_bytes(pc.binary_join_element_wise(space, words, space, nothing))
+    data, bounds = utf8_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(words), space, nothing))
 
     def orders() -> Iterator[np.ndarray]:
         padded, gram = np.pad(data, (0, _MAX_ORDER)), np.zeros(len(data), np.uint32)
@@ -160,9 +161,9 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
 
 def _count_ngrams(totals: dict[str, np.ndarray], batch: pa.RecordBatch) -> None:
     for language in pc.unique(batch["lang"]):
-        words = _words(batch["text"].filter(pc.equal(batch["lang"], language)))
-        bounds, orders = _ngrams(words.distinct)
-        weights = np.bincount(words.index).astype(np.float64)[owners_of(bounds)]
+        distinct, index = _words(batch["text"].filter(pc.equal(batch["lang"], language))).distinct()
+        bounds, orders = _ngrams(distinct)
+        weights = np.bincount(index).astype(np.float64)[owners_of(bounds)]
         total = totals.setdefault(language.as_py(), np.zeros(_N_BUCKETS))
         for buckets in orders:
             total += np.bincount(buckets, weights, _N_BUCKETS + 1)[:-1]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from feedloom.llm.arrays import bounds_of, owners_of, ranges, run_bounds
@@ -37,7 +38,7 @@ class Terms:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
-        words = Words.runs(texts, {DIGIT: LETTER, SYMBOL: SPACE}).lowered()
+        words = Words.runs(pc.utf8_lower(texts), {DIGIT: LETTER, SYMBOL: SPACE})
         return cls(words.hashes(), words.bounds)
 
     def columns(self) -> np.ndarray:

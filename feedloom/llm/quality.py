@@ -90,7 +90,8 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """One row of features per text, all zero if it has no word."""
     words = Words.runs(texts)
-    rows = _table_rows(words.hashes())
+    hashes = words.hashes()
+    rows = _table_rows(hashes)
     sums, squares = np.zeros((2, len(texts), _N_DIMENSIONS))
     repeats = np.zeros(len(texts))
     for number, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
@@ -99,7 +100,7 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
             ones = np.ones(len(gathered), np.float32)
             sums[number] += ones @ gathered
             squares[number] += ones @ np.square(gathered, out=gathered)
-        own = words.index[start:stop]
+        own = hashes[start:stop]
         repeats[number] = max(np.count_nonzero(own[step:] == own[:-step]) for step in (1, 2))
 
     lengths = np.diff(words.bounds)

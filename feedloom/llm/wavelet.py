@@ -14,7 +14,7 @@ from feedloom.llm.arrays import bounds_of
 
 _BLOCK_BYTES = 64
 _BLOCK_BITS = 8 * _BLOCK_BYTES
-_IDS_AT_ONCE = 1 << 17
+_IDS_AT_ONCE = 1 << 15
 _LOOKUPS_AT_ONCE = 1 << 13
 
 # Row n keeps the first n bits of a block.

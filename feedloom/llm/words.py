@@ -1,25 +1,28 @@
 """Cut a slice of texts into words without making a Python object of each.
 
-Natural text repeats its words, so costly work is done once per distinct word and then gathered by index.
+Words are hashed where they lie. Costlier work is done once per distinct word and then gathered by index.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from feedloom.llm.arrays import opens_run
+from feedloom.llm.arrays import opens_run, scramble
 
 SPACE, LETTER, DIGIT, SYMBOL = range(4)
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 24 << 20
+_LONG_WORD_BYTES = 64
+# Entry n keeps the first n of eight bytes.
+_LEADING_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 
 def _kind_of(character: str) -> int:
@@ -60,10 +63,11 @@ def character_kinds(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Text ``n`` consists of ``distinct[index[bounds[n]:bounds[n + 1]]]``."""
+    """The words of several texts as stretches of ``data``. Text ``n`` has the words ``bounds[n]:bounds[n + 1]``."""
 
-    distinct: pa.Array
-    index: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -73,14 +77,13 @@ class Words:
         """Cut between texts and before the bytes that ``opens_word`` marks. With ``kinds``, spaces are left out."""
         is_edge = np.append(opens_word, True)
         is_edge[text_bounds] = True
-        edges = np.flatnonzero(is_edge)
-        starts = edges[:-1]
-        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)])
-        if kinds is not None:
-            kept = np.flatnonzero(kinds[starts] != SPACE)
-            words, starts = words.take(kept), starts[kept]
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, text_bounds))
+        if kinds is None:
+            edges = np.flatnonzero(is_edge)
+            starts, stops = edges[:-1], edges[1:]
+        else:
+            in_word = kinds != SPACE
+            starts, stops = np.flatnonzero(is_edge[:-1] & in_word), np.flatnonzero(is_edge[1:] & in_word) + 1
+        return cls(data, starts, stops, np.searchsorted(starts, text_bounds))
 
     @classmethod
     def runs(cls, texts: pa.Array, counts_as: dict[int, int] | None = None) -> Words:
@@ -91,14 +94,32 @@ class Words:
             kinds = translate(kinds, bytes(counts_as.get(kind, kind) for kind in range(256)))
         return cls.cut(data, bounds, opens_run(kinds), kinds)
 
-    def lowered(self) -> Words:
-        """The same words in lower case. Some entries of ``distinct`` may then be equal."""
-        return replace(self, distinct=pc.utf8_lower(self.distinct))
+    def distinct(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words, and the place of each word in turn among them."""
+        edges = np.append(self.starts, self.stops[-1:] if len(self.stops) else 0)
+        has_gaps = not np.array_equal(edges[1:], self.stops)
+        if has_gaps:
+            edges = np.column_stack([self.starts, self.stops]).ravel()
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        stretches = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
+        encoded = (stretches[::2] if has_gaps else stretches).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word in turn."""
-        encoded = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded)).take(self.index)
+        """A 64-bit hash of each word in turn, taken eight bytes at a time for all words at once."""
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        lengths = self.stops - self.starts
+        seeds = scramble(np.arange(_LONG_WORD_BYTES + 1)).take(lengths, mode="clip")
+        hashes = scramble(seeds ^ (eights[self.starts] & _LEADING_BYTES.take(lengths, mode="clip")))
+        unfinished = np.flatnonzero(lengths > 8)
+        for n_done in range(8, _LONG_WORD_BYTES, 8):
+            n_left = lengths[unfinished] - n_done
+            following = eights[self.starts[unfinished] + n_done] & _LEADING_BYTES.take(n_left, mode="clip")
+            hashes[unfinished] = scramble(hashes[unfinished] ^ following)
+            unfinished = unfinished[n_left > 8]
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.stops[word]])
+        return hashes
 
 
 class WordCache:
@@ -112,14 +133,15 @@ class WordCache:
 
     def encode(self, words: Words) -> pa.ListArray:
         """The ids of each text."""
-        found = pc.index_in(self._words, value_set=words.distinct).fill_null(-1).to_numpy()
+        distinct, index = words.distinct()
+        found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(found >= 0)
-        places = np.full(len(words.distinct), -1)
+        places = np.full(len(distinct), -1)
         places[found[remembered]] = remembered
 
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.distinct.take(unknown)
+        new_words = distinct.take(unknown)
         pending, step = new_words.to_numpy(zero_copy_only=False).tolist(), self._words_at_once
         new_ids = [self._encode_words(pending[start : start + step]) for start in range(0, len(pending), step)]
         self._words = pa.concat_arrays([self._words, new_words])
@@ -127,6 +149,6 @@ class WordCache:
 
         distinct_ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._words, self._ids = words.distinct, distinct_ids
-        word_ids = distinct_ids.take(words.index)
+            self._words, self._ids = distinct, distinct_ids
+        word_ids = distinct_ids.take(index)
         return pa.ListArray.from_arrays(word_ids.offsets.take(words.bounds), word_ids.values)
