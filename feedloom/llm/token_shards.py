@@ -4,8 +4,8 @@ A store is a folder. ``shards`` holds one file per shard, and ``manifest`` is a
 The manifest is written last, so a store that has one is complete. A file consists of:
 
 - a header of 256 bytes: one JSON object, padded with spaces;
-- one Zstandard frame, with a checksum, of the bit planes, then each document's id and number of tokens as
-  little-endian 64-bit integers, then one byte per document that says whether its id is null;
+- one Zstandard frame with a checksum. It holds the matrix's alphabet and the documents' ids and lengths as
+  little-endian 64-bit integers, then the bit planes, then one byte per document that says whether its id is null;
 - a line feed.
 
 Spark's text writer passes these bytes through unchanged. That gives the files Spark's commit protocol, on any
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import bounds_of, ranges, run_bounds
 from feedloom.llm.tasks import column, in_small_batches, per_worker, sliced_batches, text_of
 from feedloom.llm.tokenizing import TextEncoder
-from feedloom.llm.wavelet import WaveletMatrix, plane_bytes
+from feedloom.llm.wavelet import WaveletMatrix
 from feedloom.operators.joins import join_on
 from feedloom.operators.ordered import running, total
 from feedloom.workspace import written
@@ -61,13 +61,14 @@ class Shard:
             "number": number,
             "n_docs": len(self.doc_ids),
             "n_tokens": self.matrix.length,
-            "n_planes": len(self.matrix.packed),
+            "n_distinct": self.matrix.alphabet.shape[1],
             "min_doc_id": extremes["min"],
             "max_doc_id": extremes["max"],
         }
         documents = np.array([self.doc_ids.fill_null(0).to_numpy(), np.diff(self.bounds)], "<i8")
         is_null = self.doc_ids.is_null().to_numpy(zero_copy_only=False)
-        body = b"".join(section.data for section in (self.matrix.packed, documents, is_null))
+        sections = (self.matrix.alphabet.astype("<i8"), documents, self.matrix.packed, is_null)
+        body = b"".join(section.data for section in sections)
         frame = zstandard.ZstdCompressor(level=1, write_checksum=True).compress(body)
         return json.dumps(header).encode().ljust(_HEADER_BYTES) + frame
 
@@ -78,11 +79,11 @@ class Shard:
         if header.get("format") != FORMAT:
             raise ValueError(f"Not a file of the format {FORMAT}.")
         body = zstandard.ZstdDecompressor().decompress(memoryview(content)[_HEADER_BYTES:])
-        n_docs, n_tokens, n_planes = header["n_docs"], header["n_tokens"], header["n_planes"]
-        planes = np.frombuffer(body, np.uint8, n_planes * plane_bytes(n_tokens)).reshape(n_planes, -1)
-        doc_ids, lengths = np.frombuffer(body, "<i8", 2 * n_docs, planes.size).reshape(2, -1)
-        is_null = np.frombuffer(body, bool, n_docs, planes.size + 16 * n_docs)
-        return cls(pa.array(doc_ids, mask=is_null), bounds_of(lengths), WaveletMatrix(planes, n_tokens))
+        n_docs = header["n_docs"]
+        alphabet = np.frombuffer(body, "<i8", 3 * header["n_distinct"]).reshape(3, -1)
+        doc_ids, lengths = np.frombuffer(body, "<i8", 2 * n_docs, alphabet.nbytes).reshape(2, -1)
+        planes, is_null = np.split(np.frombuffer(body, np.uint8, offset=alphabet.nbytes + 16 * n_docs), [-n_docs])
+        return cls(pa.array(doc_ids, mask=is_null.view(bool)), bounds_of(lengths), WaveletMatrix(alphabet, planes))
 
 
 class TokenStore:

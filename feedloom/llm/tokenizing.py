@@ -9,7 +9,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from feedloom.llm.words import LETTER, WordCache, Words, character_kinds, utf8_bytes
+from feedloom.llm.words import ID_LISTS, LETTER, WordCache, Words, character_kinds, utf8_bytes
+
+# A byte-level vocabulary spells the bytes that Latin-1 cannot show with the characters from U+0100 on.
+_UNSHOWN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLINGS = [0x100 + _UNSHOWN_BYTES.index(byte) if byte in _UNSHOWN_BYTES else byte for byte in range(256)]
+# Below this character, all versions of Unicode in use agree on what a letter is.
+_END_OF_SETTLED_SCRIPTS = "\u0800"
 
 
 class TextEncoder:
@@ -55,6 +61,12 @@ class TextEncoder:
         )
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, np.int32))
+        """A run of letters is one unit to the tokenizer, so it goes straight to its model at half the cost."""
+        merge, encoded = self._tokenizer.model.tokenize, []
+        for word in words:
+            is_unit = self._can_cut and word.removeprefix(" ").isalpha()
+            if is_unit and (word.isascii() or max(word) < _END_OF_SETTLED_SCRIPTS):
+                encoded.append([token.id for token in merge(word.encode().decode("latin-1").translate(_SPELLINGS))])
+            else:
+                encoded.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        return pa.array(encoded, ID_LISTS)

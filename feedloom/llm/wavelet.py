@@ -1,11 +1,14 @@
-"""A wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence of ids kept as one bit plane per binary digit.
+"""A Huffman-shaped wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence of ids kept as bit planes.
 
-Each plane holds one bit of every id, highest first. Between two planes the ids are reordered stably, zeros before
-ones, so equal ids end up side by side. Rank follows a position down through the planes and select follows it up.
+Plane n holds bit n of every id's Huffman code. Between two planes the ids are reordered stably, zeros before ones,
+so equal ids end up side by side. The codes are assigned so that ids whose code has ended come last, and the next
+plane simply leaves them out. The planes thus take about as many bits as the ids' entropy. Rank follows a position
+down through the planes and select follows it up.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,7 @@ _LOOKUPS_AT_ONCE = 1 << 13
 _LEADING_BITS = np.packbits(np.tri(_BLOCK_BITS, k=-1, dtype=bool), axis=1)
 
 
-def plane_bytes(length: int) -> int:
+def _plane_bytes(length: int) -> int:
     """The size of a plane: whole blocks, with room to ask for the rank at its very end."""
     return (length // _BLOCK_BITS + 1) * _BLOCK_BYTES
 
@@ -31,6 +34,7 @@ class BitPlane:
 
     def __init__(self, packed: np.ndarray, length: int) -> None:
         self.packed = packed
+        self.length = length
         self._blocks = packed.reshape(-1, _BLOCK_BYTES)
         self._ones_before = bounds_of(np.bitwise_count(self._blocks.view(np.uint64)).sum(axis=1))
         self.n_zeros = length - int(self._ones_before[-1])
@@ -59,76 +63,124 @@ class BitPlane:
 
 
 class WaveletMatrix:
-    """``length`` ids in the rows of ``packed``. A lookup costs one rank or select per plane, at any length."""
+    """The planes laid end to end in ``packed``. A lookup costs one rank or select per bit of a code.
 
-    def __init__(self, packed: np.ndarray, length: int) -> None:
-        self.packed = packed
-        self.length = length
-        self._planes = [BitPlane(plane, length) for plane in packed]
+    The three rows of ``alphabet`` are the distinct ids, their counts and their code lengths, longest code first.
+    That is also the order in which the ids leave the last plane that holds them.
+    """
+
+    def __init__(self, alphabet: np.ndarray, packed: np.ndarray) -> None:
+        self.alphabet, self.packed = alphabet, packed
+        self._tokens, self._counts, self._depths = alphabet
+        self._final_bounds = bounds_of(self._counts)
+        self.length = int(self._final_bounds[-1])
+        lengths = _plane_lengths(self._counts, self._depths)
+        planes = np.split(packed, bounds_of([_plane_bytes(length) for length in lengths]))[1:-1]
+        self._planes = [BitPlane(plane, length) for plane, length in zip(planes, lengths, strict=True)]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        """The matrix of at least one non-negative id, with as many planes as the greatest needs."""
-        n_planes = max(int(ids.max()).bit_length(), 1)
-        packed = np.zeros((n_planes, plane_bytes(len(ids))), np.uint8)
-        for plane, shift in zip(packed, reversed(range(n_planes)), strict=True):
-            zeros, ones = [], []
-            for start, part in _parts(ids, _IDS_AT_ONCE):
-                is_one = (part & (1 << shift)) != 0
-                plane[start // 8 : (start + len(part) + 7) // 8] = np.packbits(is_one)
-                zeros.append(part.compress(~is_one))
-                ones.append(part.compress(is_one))
-            ids = np.concatenate(zeros + ones)
-        return cls(packed, len(ids))
+        """The matrix of at least one non-negative id."""
+        n_possible = int(ids.max()) + 1
+        counts = sum(np.bincount(part, minlength=n_possible) for _, part in _parts(ids, 16 * _IDS_AT_ONCE))
+        tokens = np.flatnonzero(counts)
+        depths = _code_lengths(counts[tokens])
+        alphabet = np.array([tokens, counts[tokens], depths]).take(np.argsort(-depths, kind="stable"), axis=1)
+        tokens, counts, depths = alphabet
+
+        codes = np.zeros(n_possible, np.min_scalar_type(1 << int(depths[0])))
+        codes[tokens] = _codes(depths)
+        coded = np.concatenate([codes.take(part) for _, part in _parts(ids, _IDS_AT_ONCE)])
+        planes = [_reorder(coded[:length], level) for level, length in enumerate(_plane_lengths(counts, depths))]
+        return cls(alphabet, np.concatenate([np.zeros(0, np.uint8), *planes]))
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The id at each position."""
-        ids = np.zeros(len(positions), np.int64)
-        for start, part in _parts(positions, _LOOKUPS_AT_ONCE):
-            found = ids[start : start + len(part)]
+        places = positions.astype(np.int64)
+        for _, part in _parts(places, _LOOKUPS_AT_ONCE):
             for plane in self._planes:
-                bits = plane.bits(part)
-                found[:] = found << 1 | bits
-                part = plane.descend(bits, part)
-        return ids
-
-    def count(self, token: int) -> int:
-        """How often an id occurs."""
-        return len(self._final_places(token))
+                unfinished = part < plane.length
+                part[unfinished] = plane.descend(plane.bits(part[unfinished]), part[unfinished])
+        return self._tokens[np.searchsorted(self._final_bounds, places, side="right") - 1]
+
+    def count(self, token: int, start: int = 0, stop: int | None = None) -> int:
+        """How often an id occurs, in all or from ``start`` to before ``stop``."""
+        found = np.flatnonzero(self._tokens == token)
+        if not len(found):
+            return 0
+        code, ends = _codes(self._depths)[found[0]], np.array([start, self.length if stop is None else stop])
+        for level, plane in enumerate(self._planes[: self._depths[found[0]]]):
+            ends = plane.descend(code >> level & 1, ends)
+        return int(ends[1] - ends[0])
 
     def occurrences(self, token: int) -> np.ndarray:
         """The ascending positions of an id."""
-        places = self._final_places(token)
-        positions = np.arange(places.start, places.stop)
+        found = np.flatnonzero(self._tokens == token)
+        if not len(found):
+            return found
+        positions = np.arange(*self._final_bounds[found[0] : found[0] + 2])
         for _, part in _parts(positions, _LOOKUPS_AT_ONCE):
-            for shift, plane in enumerate(reversed(self._planes)):
-                bit = token >> shift & 1
+            for plane in reversed(self._planes[: self._depths[found[0]]]):
+                bit = int(part[0] >= plane.n_zeros)
                 part[:] = plane.select(bit, part - bit * plane.n_zeros)
         return positions
 
     def to_array(self) -> np.ndarray:
         """All ids in order. Undoing each reordering as a whole is far cheaper than accessing every position."""
-        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self._planes)) - 1))
-        for shift, plane in enumerate(reversed(self._planes)):
-            ids[plane.n_zeros :] |= 1 << shift
-            restored, sources = np.empty_like(ids), [0, plane.n_zeros]
-            for start, part in _parts(restored, _IDS_AT_ONCE):
+        ids = np.repeat(self._tokens.astype(np.min_scalar_type(self._tokens.max())), self._counts)
+        restored = ids.copy()
+        for plane in reversed(self._planes):
+            sources = [0, plane.n_zeros]
+            for start, part in _parts(restored[: plane.length], _IDS_AT_ONCE):
                 bits = np.unpackbits(plane.packed[start // 8 :], count=len(part))
                 for bit in (0, 1):
                     places = np.flatnonzero(bits == bit)
                     part[places] = ids[sources[bit] : sources[bit] + len(places)]
                     sources[bit] += len(places)
-            ids = restored
+            ids, restored = restored, ids
         return ids
 
-    def _final_places(self, token: int) -> range:
-        """Where the occurrences of an id lie after the last reordering."""
-        if token < 0 or token >> len(self._planes):
-            return range(0)
-        ends = np.array([0, self.length])
-        for plane, shift in zip(self._planes, reversed(range(len(self._planes))), strict=True):
-            ends = plane.descend(token >> shift & 1, ends)
-        return range(*ends)
+
+def _code_lengths(counts: np.ndarray) -> np.ndarray:
+    """The depth of each count in a Huffman tree."""
+    waiting = sorted((count, node) for node, count in enumerate(counts.tolist()))
+    parents = [0] * (2 * len(counts) - 1)
+    for parent in range(len(counts), len(parents)):
+        (lighter, one), (heavier, other) = heapq.heappop(waiting), heapq.heappop(waiting)
+        parents[one] = parents[other] = parent
+        heapq.heappush(waiting, (lighter + heavier, parent))
+    depths = [0] * len(parents)
+    for node in reversed(range(len(parents) - 1)):
+        depths[node] = depths[parents[node]] + 1
+    return np.array(depths[: len(counts)])
+
+
+def _codes(depths: np.ndarray) -> np.ndarray:
+    """Codes of these descending lengths, first bit lowest. Those that end at a level take its last prefixes."""
+    codes, prefixes = np.zeros(len(depths), np.int64), np.zeros(1, np.int64)
+    for level in range(depths[0]):
+        ending = np.flatnonzero(depths == level + 1)
+        prefixes = np.concatenate([prefixes, prefixes | 1 << level])
+        prefixes, codes[ending] = np.split(prefixes, [len(prefixes) - len(ending)])
+    return codes
+
+
+def _plane_lengths(counts: np.ndarray, depths: np.ndarray) -> list[int]:
+    return [int(counts[depths > level].sum()) for level in range(depths[0])]
+
+
+def _reorder(codes: np.ndarray, level: int) -> np.ndarray:
+    """Pack one bit of the codes into a plane, and move those in which it is zero to the front, in place."""
+    plane, ones, n_zeros = np.zeros(_plane_bytes(len(codes)), np.uint8), [], 0
+    for start, part in _parts(codes, _IDS_AT_ONCE):
+        is_one = (part & (1 << level)) != 0
+        plane[start // 8 : (start + len(part) + 7) // 8] = np.packbits(is_one)
+        ones.append(part.compress(is_one))
+        zeros = part.compress(~is_one)
+        codes[n_zeros : n_zeros + len(zeros)] = zeros
+        n_zeros += len(zeros)
+    np.concatenate(ones, out=codes[n_zeros:])
+    return plane
 
 
 def _parts(values: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -14,12 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from feedloom.llm.arrays import opens_run, scramble
+from feedloom.llm.arrays import bounds_of, opens_run, ranges, scramble
 
 SPACE, LETTER, DIGIT, SYMBOL = range(4)
 ID_LISTS = pa.list_(pa.int32())
 
-_CACHE_BYTES = 24 << 20
+_CACHED_IDS = 1 << 23
+_CACHE_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+_WORDS_AT_ONCE = 1024
 _LONG_WORD_BYTES = 64
 # Entry n keeps the first n of eight bytes.
 _LEADING_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
@@ -94,15 +96,13 @@ class Words:
             kinds = translate(kinds, bytes(counts_as.get(kind, kind) for kind in range(256)))
         return cls.cut(data, bounds, opens_run(kinds), kinds)
 
+    def texts(self, ascending: np.ndarray) -> list[str]:
+        """The words at some ascending places, as text."""
+        return self._take(ascending).to_numpy(zero_copy_only=False).tolist()
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and the place of each word in turn among them."""
-        edges = np.append(self.starts, self.stops[-1:] if len(self.stops) else 0)
-        has_gaps = not np.array_equal(edges[1:], self.stops)
-        if has_gaps:
-            edges = np.column_stack([self.starts, self.stops]).ravel()
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        stretches = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
-        encoded = (stretches[::2] if has_gaps else stretches).dictionary_encode()
+        encoded = self._take(slice(None)).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
@@ -121,34 +121,56 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.stops[word]])
         return hashes
 
+    def _take(self, ascending: np.ndarray | slice) -> pa.Array:
+        edges = np.append(np.column_stack([self.starts[ascending], self.stops[ascending]]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
 
 class WordCache:
-    """Turns words into token ids, and remembers those of recent words up to a fixed number of bytes."""
+    """Turns words into token ids, and remembers them by hash in a table of fixed size.
+
+    A slot holds a word's hash and the stretch of one long array where its ids lie. A new word takes its slot from
+    any older one, and everything is forgotten when the array is full.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.Array], words_at_once: int = 4096) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode_words = encode_words
-        self._words_at_once = words_at_once
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], ID_LISTS)
+        self._forget()
 
     def encode(self, words: Words) -> pa.ListArray:
         """The ids of each text."""
-        distinct, index = words.distinct()
-        found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(found >= 0)
-        places = np.full(len(distinct), -1)
-        places[found[remembered]] = remembered
-
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct.take(unknown)
-        pending, step = new_words.to_numpy(zero_copy_only=False).tolist(), self._words_at_once
-        new_ids = [self._encode_words(pending[start : start + step]) for start in range(0, len(pending), step)]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-
-        distinct_ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._words, self._ids = distinct, distinct_ids
-        word_ids = distinct_ids.take(index)
-        return pa.ListArray.from_arrays(word_ids.offsets.take(words.bounds), word_ids.values)
+        hashes = words.hashes()
+        slots = (hashes & np.uint64(len(self._slots) - 1)).view(np.int64)
+        entries = self._slots.take(slots)
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        _, first, repeats = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = np.sort(missed[first])
+        self._slots[slots[new]] = entries[new] = self._learn(words.texts(new), hashes[new])
+        entries[missed] = entries.take(missed[first][repeats])
+
+        counts = entries["count"].astype(np.int64)
+        ids = self._ids.take(ranges(entries["start"], counts))
+        if self._n_ids > _CACHED_IDS:
+            self._forget()
+        return pa.ListArray.from_arrays(bounds_of(counts)[words.bounds].astype(np.int32), ids)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(_CACHED_IDS // 4, _CACHE_ENTRY)
+        self._ids = np.empty(_CACHED_IDS, np.int32)
+        self._n_ids = 0
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+        entries = np.empty(len(words), _CACHE_ENTRY)
+        entries["hash"] = hashes
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            part = slice(start, start + _WORDS_AT_ONCE)
+            lists = self._encode_words(words[part])
+            bounds = self._n_ids + lists.offsets.to_numpy()
+            if bounds[-1] > len(self._ids):
+                self._ids = np.pad(self._ids, (0, bounds[-1] - len(self._ids) + len(self._ids) // 8))
+            self._ids[bounds[0] : bounds[-1]] = lists.values
+            self._n_ids = int(bounds[-1])
+            entries["start"][part], entries["count"][part] = bounds[:-1], np.diff(bounds)
+        return entries

@@ -42,11 +42,18 @@ def test_the_matrix_accesses_counts_and_locates(length, greatest):
     for token in (-1, 0, 1, 7, greatest, greatest + 1, 1 << 20):
         assert np.array_equal(matrix.occurrences(token), np.flatnonzero(ids == token))
         assert matrix.count(token) == np.count_nonzero(ids == token)
+        assert matrix.count(token, length // 3, length - 1) == np.count_nonzero(ids[length // 3 : -1] == token)
+
+
+def test_the_planes_take_little_more_than_the_entropy():
+    ids = np.random.default_rng(0).zipf(1.3, 200_000) % 50_000
+    counts = np.unique(ids, return_counts=True)[1]
+    assert 8 * WaveletMatrix.of(ids).packed.size < 1.03 * np.sum(counts * np.log2(len(ids) / counts))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer_dir, name, monkeypatch):
-    monkeypatch.setattr(words, "_CACHE_BYTES", 2000)
+    monkeypatch.setattr(words, "_CACHED_IDS", 256)
     definition = (tokenizer_dir / name).read_text(encoding="utf-8")
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
 
