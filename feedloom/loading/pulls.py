@@ -18,11 +18,11 @@ from feedloom.schemas import BOOLEAN, FEEDS, LONG, TABLES, TEXT, struct
 from feedloom.session import run_together
 from feedloom.sinks.exports import export_parquet
 from feedloom.sinks.table import scan_parquet
-from feedloom.sources.files import IS_SUCCESS, path_links
+from feedloom.sources.files import IS_SUCCESS
 from feedloom.sources.live import FileService, NumberedService, OffsetService
 from feedloom.sources.pages import announced_and_received
 from feedloom.sources.tables import landing_folder, table_location
-from feedloom.workspace import hadoop_path
+from feedloom.workspace import hadoop_path, staged
 
 PULLS = struct(
     source=TEXT,
@@ -34,6 +34,7 @@ PULLS = struct(
     is_complete=BOOLEAN,
     published=BOOLEAN,
 )
+_FILE_TABLES = (("link_replies", "lookup_id", "href IS NULL"), ("download_replies", "download_id", "href IS NOT NULL"))
 
 
 @dataclass(frozen=True)
@@ -78,15 +79,11 @@ class Landing:
         """Look up and download every requested path once, and publish all replies, failures too."""
         batch = uuid.uuid4().hex
         paths = manifest.where("path <> ''").select("path").distinct()
-        lookups = _numbered(service.look_up(paths), "lookup_id", *self._next_ids("link_replies", "lookup_id"))
-        lookups = self._hold(lookups, "link_replies", batch)
-        links = path_links(lookups)
-        downloads = service.download(links.select("href").distinct())
-        downloads = _numbered(downloads, "download_id", *self._next_ids("download_replies", "download_id"))
-        downloads = self._hold(downloads, "download_replies", batch)
-
-        n_paths, n_received = paths.count(), links.join(downloads.where(IS_SUCCESS), "href", "left_semi").count()
-        n_replies = lookups.count() + downloads.count()
+        with staged(self.spark, _numbered(service.fetch(paths), "turn", 0)) as replies:
+            for table, id_column, belongs in _FILE_TABLES:
+                numbers = F.col("turn") + self._next_ids(table, id_column)[0]
+                self._hold(replies.where(belongs).withColumn(id_column, numbers), table, batch)
+            n_paths, n_replies, n_received = paths.count(), replies.count(), replies.where(IS_SUCCESS).count()
         self._publish("link_replies", batch)
         self._publish("download_replies", batch)
         return Pull("files", None, None, n_replies, n_paths, n_received, n_received == n_paths, published=True)

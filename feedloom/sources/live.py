@@ -20,8 +20,7 @@ from feedloom.sources.http import Client, Connection, Endpoint, Reply, Request
 from feedloom.sources.numbered import PAGE_SIZE
 
 _PAGE_REPLY = struct(fetched_at=TIME, status_code=INT, body=TEXT)
-_LINK_REPLY = struct(path=TEXT, replied_at=TIME, status_code=INT, body=TEXT)
-_DOWNLOAD_REPLY = struct(href=TEXT, replied_at=TIME, status_code=INT, content=BYTES)
+_FILE_REPLY = struct(path=TEXT, href=TEXT, replied_at=TIME, status_code=INT, body=TEXT, content=BYTES)
 
 
 @dataclass(frozen=True)
@@ -118,24 +117,23 @@ class FileService:
     endpoint: Endpoint
     client: Client = field(default_factory=Client)
 
-    def look_up(self, paths: DataFrame) -> DataFrame:
-        """The replies to asking for the link of each ``path``."""
+    def fetch(self, paths: DataFrame) -> DataFrame:
+        """The replies to asking for the link of each ``path``, and those to downloading it, which have an ``href``.
 
-        def ask(connection: Connection, path: str) -> Iterator[tuple]:
-            request = self.endpoint.request({"path": path})
-            for reply in connection.fetch(request, lambda reply: bool(reply.json_field("href", str))):
-                yield path, reply.at, reply.status_code, reply.text
-
-        return _call_each(paths.select("path").repartition(self.client.connections), self.client, ask, _LINK_REPLY)
-
-    def download(self, links: DataFrame) -> DataFrame:
-        """The replies to downloading each ``href``. A link may point anywhere, so it gets no credentials."""
-
-        def ask(connection: Connection, href: str) -> Iterator[tuple]:
-            for reply in connection.fetch(Request(href), lambda reply: reply.status_code == 200):
-                yield href, reply.at, reply.status_code, reply.content
+        Links expire, so each is downloaded right after its lookup. It may point anywhere, so it gets no credentials.
+        """
 
-        return _call_each(links.select("href").repartition(self.client.connections), self.client, ask, _DOWNLOAD_REPLY)
+        def fetch_file(connection: Connection, path: str) -> Iterator[tuple]:
+            request = self.endpoint.request({"path": path})
+            lookups = connection.fetch(request, lambda reply: bool(reply.json_field("href", str)))
+            for reply in lookups:
+                yield path, None, reply.at, reply.status_code, reply.text, None
+            if href := lookups[-1].json_field("href", str):
+                for reply in connection.fetch(Request(href), lambda reply: reply.status_code == 200):
+                    yield path, href, reply.at, reply.status_code, None, reply.content
+
+        shared_out = paths.select("path").repartition(self.client.connections)
+        return _call_each(shared_out, self.client, fetch_file, _FILE_REPLY)
 
 
 def _holds_list(name: str) -> Callable[[Reply], bool]:

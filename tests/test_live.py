@@ -32,7 +32,7 @@ QUESTIONNAIRES = [questionnaire(n, n) for n in range(40)]
 
 def open_services():
     """Three services that fail each request once, echoing the request, before they answer it."""
-    n_asked = Counter()
+    n_asked, looked_up = Counter(), []
 
     def answer(request: Request) -> dict | bytes | None:
         if request.url == "https://keyed.invalid":
@@ -47,9 +47,11 @@ def open_services():
             return {"answer_count": len(QUESTIONNAIRES), "answers": QUESTIONNAIRES[offset : offset + length]}
         if request.url == "https://disk.invalid":
             assert request.headers["Authorization"] == TOKEN
+            looked_up.append(request.params["path"])
             return None if request.params["path"] == "missing" else {"href": f"link to {request.params['path']}"}
         assert not request.headers and not request.params
-        return request.url.encode()
+        # A link expires with the next lookup.
+        return request.url.encode() if looked_up and request.url == f"link to {looked_up[-1]}" else None
 
     def send(request: Request, _timeout: float) -> Reply:
         echo = json.dumps([request.url, request.params, request.headers, request.json])
@@ -103,6 +105,11 @@ def test_pulled_replies_can_be_loaded_and_the_next_pull_starts_at_the_cursor(spa
         assert "[redacted]" in bodies and TOKEN not in bodies
 
 
+def test_each_link_is_downloaded_before_it_expires(spark, tmp_path):
+    manifest = frame(spark, "file_manifest", [{"path": f"file {n}"} for n in range(12)])
+    assert Landing(spark, str(tmp_path)).pull_files(DISK, manifest).n_received == 12
+
+
 def test_a_stalled_pull_holds_back_its_whole_feed_but_not_the_other(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
     pulls = pull_everything(landing, Targets(spark, str(tmp_path / "targets")), [nested(13), nested(9), KEYED])
