@@ -1,12 +1,12 @@
 """Strict decoding of JSON bodies against a declared schema.
 
-``from_json`` is fast, but both too lenient and too brittle for landed replies: it turns objects and booleans
-into text, and one odd element empties a whole list. Its result is therefore taken only where it shows no sign
-of either. Any other body is parsed again into a variant and read value by value, which is exact but takes
-about three times as long.
+The meaning of a body is what a variant makes of it when it is read value by value. ``from_json`` is about three
+times as fast, but it turns objects and booleans into text, respells fractions, keeps repeated keys, and lets one odd
+element empty a whole list. Its result is taken only where it shows no sign of any of that, so a record reads the
+same whichever way its page goes.
 
 Both parsers stop after the first value and ignore what follows it. A body is therefore parsed as the first
-element of a list whose second and last element must be a known mark.
+element of a list whose second and last element must hold the body's own digest, which no body can forge.
 """
 
 from __future__ import annotations
@@ -17,23 +17,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType, VariantType
 
-from feedloom.schemas import LONG, TEXT, struct
+from feedloom.schemas import TEXT, struct
 
 DOCUMENT = "_document"
-_END_MARK = '{"_end_of_body":1}'
+_DIGEST = "_digest"
+_END_MARK = f"""concat(',{{"_end_of_body":"', {_DIGEST}, '"}}')"""
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
 
+# Everything up to the next number with a fraction or an exponent, passing over strings, and then that number.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def with_document(replies: DataFrame, schema: StructType) -> DataFrame:
     """Add ``DOCUMENT``: the ``body`` as ``schema`` if it is exactly one well-formed JSON value, else null.
 
     A field that is missing or of the wrong type reads as null, except that a number in a text field reads as
-    its digits. A repeated key is legal JSON, which Spark accepts only under a session setting. The result
-    comes out of a generator, which keeps Catalyst from parsing again in every filter that uses it.
+    its digits, exactly as they were sent. Of repeated keys the last counts. The result comes out of a generator,
+    which keeps Catalyst from parsing again in every filter that uses it.
     """
-    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = struct(schema, _end_of_body=LONG)
-    return replies.selectExpr("*", f"explode(array(coalesce({_quickly(marked)}, {_carefully(marked)}))) AS {DOCUMENT}")
+    marked = struct(schema, _end_of_body=TEXT)
+    return _with_parsed(replies, f"coalesce({_quickly(marked)}, {_carefully(marked)})")
+
+
+def with_variant(replies: DataFrame) -> DataFrame:
+    """Add ``DOCUMENT``: the ``body`` as a variant if it is exactly one well-formed JSON value, else null."""
+    return _with_parsed(replies, f"try_variant_get(get({_whole('body')}, 0), '$[0]')")
 
 
 def json_literal(value: Column) -> Column:
@@ -41,6 +52,13 @@ def json_literal(value: Column) -> Column:
     return F.when(F.typeof(value) == "variant", F.to_json(value.cast("variant"))).otherwise(value.cast("string"))
 
 
+def _with_parsed(replies: DataFrame, document: str) -> DataFrame:
+    """A repeated key is legal JSON, which Spark accepts only under a session setting."""
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digested = replies.withColumn(_DIGEST, F.md5("body"))
+    return digested.selectExpr("*", f"explode(array({document})) AS {DOCUMENT}").drop(_DIGEST)
+
+
 def _quickly(schema: StructType) -> str:
     """SQL for the document as ``from_json`` reads it, or null if that reading may be wrong."""
     body = "body"
@@ -49,9 +67,11 @@ def _quickly(schema: StructType) -> str:
         body = f"""replace({body}, '"{name}":[]', '"{name}":null')"""
     wrapper = struct(bodies=ArrayType(schema), unfit=TEXT).simpleString()
     options = ", ".join(f"'{key}', '{value}'" for key, value in _STANDARD_JSON.items())
-    parsed = f"""from_json(concat('{{"bodies":[', {body}, ',{_END_MARK}]}}'), '{wrapper}', map({options}))"""
-    is_whole = "parsed.unfit IS NULL AND size(parsed.bodies) = 2 AND get(parsed.bodies, 1)._end_of_body = 1"
-    is_plain = f"({_has_doubtful_text('get(parsed.bodies, 0)', schema)}) IS NOT TRUE"
+    parsed = f"""from_json(concat('{{"bodies":[', {body}, {_END_MARK}, ']}}'), '{wrapper}', map({options}))"""
+    is_whole = f"parsed.unfit IS NULL AND size(parsed.bodies) = 2 AND get(parsed.bodies, 1)._end_of_body = {_DIGEST}"
+    is_plain = f"({_is_doubtful('get(parsed.bodies, 0)', schema)}) IS NOT TRUE"
+    if "variant" in wrapper:
+        is_plain += r" AND NOT (contains(body, '1.00') AND body RLIKE r':\s*1\.00+\s*[,}]')"
     return f"get(get(filter(array({parsed}), parsed -> if({is_whole}, {is_plain}, false)), 0).bodies, 0)"
 
 
@@ -64,26 +84,38 @@ def _map_fields(kind: DataType) -> Iterator[str]:
                 yield from [field.name] if isinstance(field.dataType, MapType) else _map_fields(field.dataType)
 
 
-def _has_doubtful_text(value: str, kind: DataType) -> str:
-    """SQL that tells whether some text inside a value may have been sent as a container or a boolean."""
+def _is_doubtful(value: str, kind: DataType) -> str:
+    """SQL that tells whether some part of a value may not be what a variant would give."""
     match kind:
         case StructType():
-            return " OR ".join(_has_doubtful_text(f"{value}.{field.name}", field.dataType) for field in kind)
+            return " OR ".join(_is_doubtful(f"{value}.{field.name}", field.dataType) for field in kind)
         case ArrayType():
-            return f"exists({value}, element -> {_has_doubtful_text('element', kind.elementType)})"
+            return f"exists({value}, element -> {_is_doubtful('element', kind.elementType)})"
         case MapType():
-            return _has_doubtful_text(f"map_values({value})", ArrayType(kind.valueType))
+            has_repeats = f"array_size(array_distinct(map_keys({value}))) < size({value})"
+            return f"{has_repeats} OR {_is_doubtful(f'map_values({value})', ArrayType(kind.valueType))}"
         case StringType():
-            return f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} = 'true' OR {value} = 'false'"
+            is_container = f"startswith({value}, '{{') OR startswith({value}, '[')"
+            is_fraction = rf"""{value} < ':' AND {value} RLIKE r'^(-?\d+\.\d+(E-?\d+)?|"?-?Infinity"?)$'"""
+            return f"{is_container} OR {value} = 'true' OR {value} = 'false' OR ({is_fraction})"
+        case VariantType():
+            return f"schema_of_variant({value}) = 'DOUBLE'"
     return "false"
 
 
+def _whole(body: str) -> str:
+    """SQL for a list that holds the variant of the body and its mark, and is empty unless the body is one value."""
+    parsed = f"try_parse_json(concat('[', {body}, {_END_MARK}, ']'))"
+    return f"filter(array({parsed}), parsed -> try_variant_get(parsed, '$[1]._end_of_body', 'string') = {_DIGEST})"
+
+
 def _carefully(schema: StructType) -> str:
-    """SQL for the document as read from a variant, or null if the body is not one JSON value."""
-    parsed = f"try_parse_json(concat('[', body, ',{_END_MARK}]'))"
-    is_whole = "try_variant_get(parsed, '$[1]._end_of_body', 'int') = 1 AND try_variant_get(parsed, '$[2]') IS NULL"
-    whole = f"filter(array({parsed}), parsed -> {is_whole})"
-    outlined = f"transform({whole}, parsed -> try_variant_get(parsed, '$[0]', '{_outline(schema)}'))"
+    """SQL for the document as read from a variant, or null if the body is not one JSON value.
+
+    A variant forgets how a fraction was spelled, so each is parsed as a string that begins with the digest.
+    """
+    body = f"""regexp_replace(body, r'{_NEXT_FRACTION}', concat('$1"', {_DIGEST}, '$2"'))"""
+    outlined = f"transform({_whole(body)}, parsed -> try_variant_get(parsed, '$[0]', '{_outline(schema)}'))"
     return f"get({_typed(outlined, ArrayType(schema))}, 0)"
 
 
@@ -113,7 +145,18 @@ def _typed(value: str, kind: DataType) -> str:
             return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
         case StringType():
             is_text = f"schema_of_variant({value}) RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)'"
-            return f"if({is_text}, try_cast({value} AS STRING), NULL)"
+            return f"if({is_text}, replace(try_cast({value} AS STRING), {_DIGEST}), NULL)"
         case VariantType():
-            return value
+            return _with_fractions(value)
     raise TypeError(f"JSON fields cannot be declared as {kind.simpleString()}")
+
+
+def _with_fractions(value: str) -> str:
+    """SQL for a variant in which fractions are numbers again.
+
+    Literals such as ``1.00`` and ``1e0`` stay text, because as numbers they would pass for ``1`` and ``1.0``.
+    """
+    literal = f"""regexp_replace(to_json({value}), concat('"', {_DIGEST}, '([^"]*)"'), '$1')"""
+    is_disguised_one = f"try_cast({literal} AS DOUBLE) = 1 AND {literal} <> '1.0'"
+    restored = f"if({is_disguised_one}, CAST({literal} AS VARIANT), from_json({literal}, 'variant'))"
+    return f"if(contains(to_json({value}), {_DIGEST}), {restored}, {value})"

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.documents import DOCUMENT, with_variant
 from feedloom.functions.records import COMPLETE, RATING_QUESTION, answer_to
 from feedloom.loading.load import QUARANTINE
 from feedloom.operators.frames import union_batches
@@ -19,17 +15,18 @@ from feedloom.sinks.table import ParquetTable
 from feedloom.sources.numbered import PAGE_SIZE, plan_pages, scan_numbered
 from feedloom.sources.offsets import scan_offsets
 from feedloom.sources.pages import announced_and_received, decode_pages, first_replies, read_pages
-from feedloom.workspace import checkpoint, new_folder
+from feedloom.workspace import checkpoint, new_folder, written
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_LEVELS_PER_PASS = 10
+_JSON_TYPE = """
+    CASE
+        WHEN json_type IS NOT NULL THEN json_type
+        WHEN members IS NOT NULL THEN 'object'
+        WHEN elements IS NOT NULL THEN 'array'
+        WHEN value IS NULL THEN 'null'
+        ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
+    END
+"""
 
 
 def page_plan(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -98,50 +95,54 @@ def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every path and JSON type that the records really hold, and when each was first and last seen.
 
-    Spark has no recursive walk over undeclared JSON, so each task counts the paths of its own pages and
-    only those counts are shuffled.
+    Each body is parsed once and opened level by level. One pass is deep enough for the feeds as they are. Whatever
+    lies deeper is left as JSON text for another pass, so there is no limit to the depth.
     """
-    readable = union_batches(
-        decode_pages(read_pages(spark, data_dir, feed), feed, ["id"])
-        .where("fault IS NULL")
-        .selectExpr(f"'{feed.name}' AS feed", f"'{feed.list_field}' AS list_field", "fetched_at", "body")
+    pending = union_batches(
+        with_variant(read_pages(spark, data_dir, feed)).selectExpr(
+            f"'{feed.name}' AS feed",
+            "1L AS n_values",
+            "fetched_at AS first_seen",
+            "fetched_at AS last_seen",
+            "'' AS path",
+            "STRING(NULL) AS json_type",
+            f"explode(try_variant_get({DOCUMENT}, '$.{feed.list_field}', 'array<variant>')) AS value",
+        )
         for feed in FEEDS
     )
-    counted = "feed string, fetched_at timestamp_ntz, path string, json_type string, n_values bigint"
-    return (
-        readable.mapInPandas(_count_paths_per_page, counted)
-        .groupBy("feed", "path", "json_type")
-        .agg(
-            F.sum("n_values").alias("n_values"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
+    place = ["feed", "path", "json_type"]
+    sightings = [F.sum("n_values"), F.min("first_seen"), F.max("last_seen")]
+    columns = [*place, "n_values", "first_seen", "last_seen"]
+    passes = []
+    while not passes or not pending.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            pending = _open_containers(pending)
+        # A path begins with a dot if it lies inside a record that is an object.
+        values = pending.where("startswith(path, '.')").withColumn("value", F.to_json("value"))
+        passes.append(written(values.groupBy("value", *place).agg(*sightings).toDF("value", *columns)))
+        pending = passes[-1].where("json_type IS NULL").withColumn("value", F.parse_json("value"))
+    typed = union_batches(passes).where("json_type IS NOT NULL").withColumn("path", F.expr("substring(path, 2)"))
+    return typed.groupBy(*place).agg(*sightings).toDF(*columns)
+
+
+def _open_containers(values: DataFrame) -> DataFrame:
+    """Replace each ``value`` by its ``json_type``, and add a row without a type for each of its members or elements."""
+    kept = ["feed", "n_values", "first_seen", "last_seen"]
+    opened = values.selectExpr(
+        "*", "try_cast(value AS map<string, variant>) AS members", "try_cast(value AS array<variant>) AS elements"
+    ).selectExpr(
+        *kept,
+        "path",
+        f"{_JSON_TYPE} AS json_type",
+        "map_keys(members) AS names",
+        "concat(array(CAST(NULL AS VARIANT)), coalesce(map_values(members), elements)) AS itself_and_parts",
+    )
+    return opened.selectExpr("*", "posexplode_outer(itself_and_parts) AS (pos, value)").selectExpr(
+        *kept,
+        "if(pos > 0, concat(path, coalesce(concat('.', get(names, pos - 1)), '[]')), path) AS path",
+        "if(pos > 0, NULL, json_type) AS json_type",
+        "value",
     )
-
-
-def _count_paths_per_page(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
-        # An escaped key may hold half of a surrogate pair, which Arrow refuses.
-        rows = [
-            (page.feed, page.fetched_at, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n_values)
-            for page in pages.itertuples()
-            for (path, kind), n_values in _count_paths(json.loads(page.body)[page.list_field]).items()
-        ]
-        if rows:
-            yield pd.DataFrame(rows, columns=["feed", "fetched_at", "path", "json_type", "n_values"])
-
-
-def _count_paths(records: list) -> Counter[tuple[str, type]]:
-    counts = Counter()
-    pending = [member for record in records if isinstance(record, dict) for member in record.items()]
-    while pending:
-        path, value = pending.pop()
-        counts[path, type(value)] += 1
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
-    return counts
 
 
 QUERIES = (

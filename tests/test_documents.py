@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 from feedloom.functions import documents
+from feedloom.functions.records import answer_to, selected_names
+from feedloom.plans.feeds import payload_schema_drift
 from feedloom.schemas import FEEDS, KEYED, LONG, NESTED, Feed, struct
-from feedloom.sources.pages import decode_pages
+from feedloom.sources.pages import decode_pages, explode_records
 from feedloom.sources.tables import read_table
-from tests.builders import entry, form, questionnaire
+from tests.builders import entry, form, keyed_page, questionnaire, write_tables
+from tests.compare import rows_of
 
 RECORDS = {
     KEYED.name: form(1, country="Serbia", answers={"30": 'a "url_variables":[] in text'}),
@@ -69,3 +72,46 @@ def test_ordinary_pages_do_not_need_the_slow_reading(spark, data_root, monkeypat
     n_records = decode_pages(pages, feed).agg(F.sum("n_records")).first()[0]
     monkeypatch.setattr(documents, "_carefully", lambda _schema: "NULL")
     assert decode_pages(pages, feed).agg(F.sum("n_records")).first()[0] >= 0.95 * n_records
+
+
+def beside_any_neighbour(spark, feed: Feed, records: list[str]):
+    """Each record decoded twice: beside a plain record, and beside one that needs the slow reading."""
+    bodies = [
+        (number, f'{{"{feed.list_field}":[{record},{neighbour}]}}')
+        for number, record in enumerate(records)
+        for neighbour in ("{}", '{"status":"[x"}')
+    ]
+    decoded = decode_pages(spark.createDataFrame(bodies, "number int, body string"), feed)
+    return explode_records(decoded, "number").where("pos = 0")
+
+
+def test_a_record_reads_the_same_whatever_its_neighbours_hold(spark):
+    numbers = ["7.0", "1.50", "-0.0", "1e3", "2.5E-400", "1e999", "7", "123456789012345678901234567890"]
+    answers = {f'"22":{{"answer":{number}}}': number for number in numbers}
+    answers |= {'"22":{"answer":"first"},"22":{"answer":"last"}': "last", r'"22":{"answer":"\" 1.50,"}': '" 1.50,'}
+    records = beside_any_neighbour(spark, KEYED, [f'{{"survey_data":{{{members}}}}}' for members in answers])
+    assert rows_of(records.select("number", answer_to("22"))) == sorted(2 * list(enumerate(answers.values())))
+
+
+def test_only_the_exact_literals_tick_an_option(spark):
+    literals = {"true": 1, "1": 1, "1.0": 1, "1.00": 0, "1e0": 0, "0.1E1": 0, '"1"': 0, "[1.0]": 0, "1.5": 0}
+    record = json.dumps(questionnaire(1, 0, entry(1, A="literal")))
+    records = beside_any_neighbour(spark, NESTED, [record.replace('"literal"', literal) for literal in literals])
+    ticks = records.select("number", F.size(selected_names(F.col("answer")[0])))
+    assert rows_of(ticks) == sorted(2 * list(enumerate(literals.values())))
+
+
+def test_a_body_cannot_forge_its_own_end(spark):
+    marks = ["1", '"1"', '"d41d8cd98f00b204e9800998ecf8427e"']
+    bodies = [(f'{{"data":[{{"id":"9"}}]}},{{"_end_of_body":{mark}}}]}} junk',) for mark in marks]
+    bodies += [('{"data":[],1.5:2}',), ('{"data":[01.5]}',)]
+    decoded = decode_pages(spark.createDataFrame(bodies, "body string"), KEYED)
+    assert rows_of(decoded, "fault") == [("not_json",)] * len(bodies)
+
+
+def test_fields_are_discovered_at_any_depth(spark, tmp_path):
+    deep = json.loads('{"a":[' * 12 + "null,1.5" + "]}" * 12)
+    found = payload_schema_drift(spark, write_tables(tmp_path, keyed_pages=[keyed_page(1, [deep, deep, [deep], 7])]))
+    deepest = ".".join(["a[]"] * 12)
+    assert rows_of(found, "path", "json_type", "n_values")[-2:] == [(deepest, "null", 2), (deepest, "number", 2)]
+    assert found.count() == 25
