@@ -4,57 +4,68 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.records import COMMENT_QUESTION, RATING_QUESTION, answer_to, is_bad
 from feedloom.functions.text import words
 from feedloom.functions.times import day_of, source_time
+from feedloom.operators.joins import join_on
 from feedloom.operators.picking import latest_copies
 from feedloom.plans.complaints import last_report_lines
+from feedloom.sinks.exports import export_parquet
 from feedloom.sources.tables import read_table
 from feedloom.workspace import checkpoint, new_folder
 
-# Together these bound the model, which every scoring task holds, at 64 MiB.
-VOCABULARY_SIZE = 1 << 16
-MAX_LABELS = 128
 _SMOOTHING = 0.3
 
 
 def train_classifier(examples: DataFrame, model_dir: str) -> bool:
     """Save a naive Bayes model that tells a ``label`` from a ``comment``; false if there are no examples.
 
-    A word counts once per comment, or else a few very long comments would outweigh all others. Labels are meant
-    to come from a list; should there be more than ``MAX_LABELS``, the most frequent are learned.
+    The model is two Parquet tables, of counts per word and label and of totals per label, so it holds every word
+    and every label. A word counts once per comment, or else a few very long comments would outweigh all others.
     """
-    by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(MAX_LABELS)]
-    if not labels:
-        return False
-    numbered = examples.withColumn("_class", F.array_position(F.lit(labels), F.col("label")) - 1).where("_class >= 0")
-    stages = [
-        CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(featuresCol="_counts", labelCol="_class", smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    Pipeline(stages=stages).fit(_with_words(numbered)).save(model_dir)
-    return True
+    counts = examples.select("label", _each_word()).groupBy("word", "label").agg(F.count("*").alias("n"))
+    first_labels = counts.groupBy("word").agg(F.min("label").alias("first_label"))
+    counts = join_on(counts, first_labels, ["word"]).selectExpr("word", "label", "n", "label = first_label AS is_first")
+    counts = export_parquet(counts, f"{model_dir}/words")
+    n_distinct_words = counts.where("is_first").count()
+    totals = counts.groupBy("label").agg(
+        F.expr("sum(n) FILTER (WHERE word = '') AS n_examples"),
+        F.log(_SMOOTHING / (F.sum("n") + _SMOOTHING * n_distinct_words)).alias("log_unseen"),
+    )
+    totals.write.parquet(f"{model_dir}/labels")
+    return n_distinct_words > 0
 
 
 def classify(comments: DataFrame, model_dir: str) -> DataFrame:
-    """Add the saved model's ``predicted`` label for each ``comment``, and its probability as ``confidence``."""
-    scored = PipelineModel.load(model_dir).transform(_with_words(comments))
-    confidence = F.array_max(vector_to_array("probability"))
-    return scored.select(*comments.columns, "predicted", confidence.alias("confidence"))
+    """Add the saved model's ``predicted`` label for each ``comment``, and its probability as ``confidence``.
+
+    Each distinct comment is scored once. A label starts as if it had seen none of the comment's known words, and
+    gains for each that it has seen, so only counts that exist are joined.
+    """
+    counts, totals = (comments.sparkSession.read.parquet(f"{model_dir}/{name}") for name in ("words", "labels"))
+    keyed = comments.withColumn("_text", F.unhex(F.md5("comment")))
+    seen = join_on(keyed.select("_text", "comment").distinct().select("_text", _each_word()), counts, ["word"])
+    gains = seen.groupBy("_text", "label").agg(
+        F.sum(F.log1p(F.col("n") / _SMOOTHING)).alias("gain"), F.count_if("is_first").alias("n_known")
+    )
+    per_text = Window.partitionBy("_text")
+    log_odds = F.log("n_examples") + F.sum("n_known").over(per_text) * F.col("log_unseen") + F.col("gain")
+    best = (
+        join_on(gains, totals, ["label"])
+        .withColumn("log_odds", log_odds)
+        .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(per_text)))
+        .groupBy("_text")
+        .agg(F.max_by("label", F.struct("odds", "label")).alias("predicted"), (1 / F.sum("odds")).alias("confidence"))
+    )
+    return join_on(keyed, best, ["_text"], "left").drop("_text")
 
 
-def _with_words(comments: DataFrame) -> DataFrame:
-    """Every comment also gets an empty word, so that there is a vocabulary even if none has letters."""
-    return comments.withColumn("_words", F.array_append(words("comment"), ""))
+def _each_word() -> Column:
+    """Every comment also has an empty word, through which it meets every label even if nothing else is known."""
+    return F.explode(F.array_append(F.array_distinct(words("comment")), "")).alias("word")
 
 
 def bad_rating_from_comment(

@@ -13,9 +13,8 @@ from feedloom.plans.ratings import filled_ratings
 from feedloom.workspace import checkpoint
 
 HALF_LIFE_DAYS = 56
-# A day this old weighs less than a billionth of yesterday.
-_MEMORY_DAYS = 30 * HALF_LIFE_DAYS
-_MIN_DAYS_FOR_TREND = 56
+# A trend counts half when the days behind it have this standard deviation, and less the shorter the history is.
+_TREND_DOUBT_DAYS = 16
 
 
 def rating_volume_forecast(
@@ -34,8 +33,7 @@ def rating_volume_forecast(
         .groupBy("country", F.datediff(day_of("mscw_dttm"), start_day).alias("ahead"))
         .agg(F.count("*").alias("n"))
     )
-    remembered = daily.where(F.col("ahead").between(-_MEMORY_DAYS, -1)).groupBy("ahead").agg(F.sum("n"))
-    rates = _project_volume(dict(remembered.collect()), n_days)
+    rates = _project_volume(daily.where("ahead < 0").select("ahead", "n"), n_days)
 
     countries = daily.groupBy("country").agg(
         F.expr(f"sum(n * pow(2, ahead / {HALF_LIFE_DAYS})) FILTER (WHERE ahead < 0) AS recent_volume"),
@@ -54,23 +52,29 @@ def rating_volume_forecast(
     )
 
 
-def _project_volume(totals: dict[int, int], n_days: int) -> np.ndarray:
+def _project_volume(past: DataFrame, n_days: int) -> np.ndarray:
     """The expected responses on each coming day per unit of recent volume.
 
-    ``totals`` maps past days, counted back from -1, to the responses of all countries.
+    ``past`` has ``n`` responses on days that count back from ``ahead`` = -1. All days since the first, quiet ones
+    too, are reduced to a few weighted sums per weekday, from which the rhythm and a trend follow.
     """
-    if not totals:
+    first_day = past.agg(F.min("ahead")).first()[0] or 0
+    calendar = past.sparkSession.range(min(first_day, -7), 0).selectExpr("id AS ahead", "0L AS n", "1 AS n_days")
+    days = calendar.union(past.withColumn("n_days", F.lit(0)))
+    terms = ["n", "n * ahead", "n_days", "n_days * ahead", "n_days * ahead * ahead"]
+    sums = [F.expr(f"sum({term} * pow(2, ahead / {HALF_LIFE_DAYS}))") for term in terms]
+    by_weekday = np.array(sorted(days.groupBy(F.expr("pmod(ahead, 7)")).agg(*sums).collect()))
+    _, volume, volume_by_time, *weights = by_weekday.T
+    if volume.sum() < np.finfo(float).tiny:
         return np.zeros(n_days)
-    past, coming = np.arange(min(*totals, -7), 0), np.arange(n_days)
-    volume = np.array([totals.get(day, 0) for day in past], dtype=float)
-    weights = 2.0 ** (past / HALF_LIFE_DAYS)
-    rhythm = np.bincount(past % 7, weights * volume) / np.bincount(past % 7, weights)
-    trend = np.ones(n_days)
-    if len(past) >= _MIN_DAYS_FOR_TREND:
-        usual = rhythm[past % 7]
-        level = np.divide(volume, usual, out=np.ones(len(past)), where=usual > 0)
-        trend = np.polyval(np.polyfit(past, level, 1, w=np.sqrt(weights * usual)), coming).clip(min=0)
-    return rhythm[coming % 7] * trend / (weights @ volume)
+
+    rhythm = volume / volume.sum() / weights[0]
+    mean_day = rhythm @ weights[1]
+    variance = rhythm @ weights[2] - mean_day**2
+    slope = (volume_by_time.sum() / volume.sum() - mean_day) / (variance + _TREND_DOUBT_DAYS**2)
+    coming = np.arange(n_days)
+    # A decline divides by what an equal rise would multiply by, so it never reaches zero.
+    return rhythm[coming % 7] * (1 + abs(slope) * (coming - mean_day)) ** np.sign(slope)
 
 
 QUERIES = (rating_volume_forecast,)

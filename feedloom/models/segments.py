@@ -7,28 +7,20 @@ so a large survey is spread over the cluster.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import join_on
-from feedloom.operators.picking import top_per_key
 from feedloom.plans.choices import respondent_choices
 from feedloom.workspace import checkpoint, new_folder, written
 
-SEED_PATTERNS = 1000
-_N_STARTS = 6
 _MAX_PASSES = 30
-_MIN_GAIN = 0.001
+_MIN_GAIN = 0.003
 
 
 def respondent_segments(
-    spark: SparkSession,
-    data_dir: str,
-    n_segments: int = 4,
-    profiles_dir: str | None = None,
-    seed_patterns: int = SEED_PATTERNS,
+    spark: SparkSession, data_dir: str, n_segments: int = 4, profiles_dir: str | None = None
 ) -> DataFrame:
     """Give every respondent a segment, and the squared distance to that segment's mean.
 
@@ -36,7 +28,7 @@ def respondent_segments(
     """
     respondents = checkpoint(respondent_choices(spark, data_dir))
     patterns = checkpoint(respondents.groupBy("survey_id", "choices").agg(F.count("*").alias("weight")))
-    profiles = checkpoint(_starting_profiles(patterns, n_segments, seed_patterns))
+    profiles = _starting_profiles(patterns, n_segments)
     measured = _with_distances(patterns, profiles, n_segments)
     for _ in range(_MAX_PASSES):
         nearest = "INT(array_position(distances, array_min(distances)) - 1) AS segment"
@@ -93,46 +85,22 @@ def _average(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _starting_profiles(patterns: DataFrame, n_segments: int, n_patterns: int) -> DataFrame:
-    """Centres to start from, found among a survey's most common patterns. The passes then use all of them."""
-
-    def cluster(survey: pd.DataFrame) -> pd.DataFrame:
-        survey = survey.sort_values("place")
-        choices, columns = np.unique(np.concatenate(survey["choices"].to_list()), return_inverse=True)
-        vectors = np.zeros((len(survey), len(choices)))
-        vectors[np.repeat(np.arange(len(survey)), survey["choices"].map(len)), columns] = 1
-        centres = _best_centres(vectors, survey["weight"].to_numpy(dtype=float), n_segments)
-        segments, chosen = np.nonzero(centres)
-        found = {"segment": segments, "choice": choices[chosen], "share": centres[segments, chosen]}
-        return pd.DataFrame({"survey_id": survey["survey_id"].iloc[0], **found})
-
-    common = top_per_key(patterns, ["survey_id"], [F.desc("weight"), F.xxhash64("choices")], n_patterns, "place")
-    profile = "survey_id bigint, segment int, choice string, share double"
-    return common.groupBy("survey_id").applyInPandas(cluster, profile)
-
-
-def _best_centres(vectors: np.ndarray, weights: np.ndarray, n_segments: int) -> np.ndarray:
-    """The best of several weighted k-means runs over distinct vectors, each started by k-means++."""
-    random = np.random.default_rng(0)
-    lengths = vectors.sum(axis=1, keepdims=True)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return lengths - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
-
-    def run() -> np.ndarray:
-        centres, odds = vectors[:0], weights
-        for _ in range(min(n_segments, len(vectors))):
-            centres = np.vstack([centres, vectors[random.choice(len(vectors), p=odds / odds.sum())]])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            members = (np.unique(nearest)[:, None] == nearest) * weights
-            previous, centres = centres, members @ vectors / members.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((run() for _ in range(_N_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+def _starting_profiles(patterns: DataFrame, n_segments: int) -> DataFrame:
+    """Centres drawn from all patterns by k-means++: with odds of their weight times their squared distance.
+
+    Each draw is a race that the least exponential waiting time wins, which is an ordinary aggregation.
+    """
+    candidates, drawn = patterns.withColumn("distance", F.lit(None).cast("int")), []
+    for segment in range(n_segments):
+        chance = (F.pmod(F.xxhash64("survey_id", "choices", F.lit(segment)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        wait = -F.log(chance) / F.expr("weight * coalesce(distance, 1)")
+        eligible = candidates.where("distance IS DISTINCT FROM 0")
+        centres = written(eligible.groupBy("survey_id").agg(F.min_by("choices", wait).alias("centre")))
+        drawn.append(centres.selectExpr("survey_id", f"{segment} AS segment", "explode(centre) AS choice"))
+        to_centre = "size(choices) + size(centre) - 2 * size(array_intersect(choices, centre))"
+        candidates = join_on(eligible, centres, ["survey_id"])
+        candidates = candidates.selectExpr(*patterns.columns, f"least(distance, {to_centre}) AS distance")
+    return union_batches(drawn).withColumn("share", F.lit(1.0))
 
 
 QUERIES = (respondent_segments,)

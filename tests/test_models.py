@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedloom.catalog import all_queries
-from feedloom.models.comments import bad_rating_from_comment, classify, complaint_reason_coding
+from feedloom.models.comments import bad_rating_from_comment, classify, complaint_reason_coding, train_classifier
 from feedloom.models.effects import adjusted_agent_scores
 from feedloom.models.forecast import rating_volume_forecast
 from feedloom.models.segments import respondent_segments
@@ -95,10 +95,32 @@ def test_the_forecast_continues_a_weekly_rhythm_and_ignores_later_rows(spark, tm
         assert forecast == pytest.approx(day.weekday() + 1)
 
 
-@pytest.mark.parametrize(("folder", "seed_patterns"), [("sample", 1000), ("sample", 12), ("awkward", 1000)])
-def test_segments_are_tight_and_their_distances_exact(request, spark, tmp_path, folder, seed_patterns):
-    data_dir, profiles_dir = request.getfixturevalue(folder), str(tmp_path / "profiles")
-    found = respondent_segments(spark, data_dir, profiles_dir=profiles_dir, seed_patterns=seed_patterns).toPandas()
+def test_the_forecast_follows_a_trend_and_forgets_no_day(spark, tmp_path):
+    def forecasts(name: str, volumes: dict[int, int]) -> list[float]:
+        days = {datetime(2024, 9, 1) + timedelta(days=ahead): volume for ahead, volume in volumes.items()}
+        stored = [{"id": n, "country": "Aland", "mscw_dttm": day} for day in days for n in range(days[day])]
+        result = rating_volume_forecast(spark, write_tables(tmp_path / name, rating_store=stored))
+        return [forecast for _, forecast in rows_of(result, "day", "forecast")]
+
+    rising = forecasts("rising", {ahead: 300 + ahead for ahead in range(-280, 0)})
+    assert rising == pytest.approx(list(range(300, 328)), rel=0.04)
+    assert max(forecasts("ancient", {-2000: 5})) > 0
+
+
+def test_a_segment_can_consist_of_the_rarest_patterns(spark, tmp_path):
+    def respondent(number: int, group: str, own: int) -> list[dict]:
+        choices = [*[(question, group) for question in range(12)], (12, str(own))]
+        return [{"id": number, "survey_id": 1, "question_id": asked, "option_name": name} for asked, name in choices]
+
+    common = [row for n in range(2200) for row in respondent(n, "common", n // 2)]
+    rare = [row for n in range(3000, 3300) for row in respondent(n, "rare", n)]
+    found = respondent_segments(spark, write_tables(tmp_path, answer_store=common + rare))
+    assert max(rows_of(found, "distance")) <= (1,)
+
+
+def test_segments_are_tight_and_their_distances_exact(spark, tmp_path, data_dir):
+    profiles_dir = str(tmp_path / "profiles")
+    found = respondent_segments(spark, data_dir, profiles_dir=profiles_dir).toPandas()
     profiles = pq.read_table(profiles_dir).to_pandas()
     within = overall = 0
     for survey, choices in run_sql(f"FROM {shared.CHOICES}", data_dir).to_pandas().groupby("survey_id"):
@@ -169,6 +191,21 @@ def test_a_saved_model_codes_further_comments(spark, tmp_path):
     assert rows_of(untrained, "predicted_reason", "confidence") == [(None, None)] * 2
 
 
+def test_every_label_and_every_word_is_learned(spark, tmp_path):
+    # Made-up comments of one word each, which spells the comment's number in letters.
+    numbered = ["STRING(id % 200) AS label", "translate(STRING(id), '0123456789', 'abcdefghij') AS comment"]
+    assert train_classifier(spark.range(140_000).selectExpr(*numbered), str(tmp_path))
+    coded = classify(spark.range(0, 140_000, 139).selectExpr(*numbered), str(tmp_path)).collect()
+    assert len({row.label for row in coded}) == 200 and all(row.predicted == row.label for row in coded)
+    assert coded[0].confidence == pytest.approx(1.3 / (1.3 + 199 * 0.3))
+
+
+def test_even_a_few_texts_get_themes(spark, tmp_path):
+    stored = [{"id": n, "answer_text": text} for n, text in enumerate(["slow queue", "rude reply", "42"])]
+    tagged = rows_of(comment_topics(spark, write_tables(tmp_path, answer_store=stored)), "id", "topic_words")
+    assert "slow" in tagged[0][1] and "rude" in tagged[1][1] and tagged[2] == ("2", None)
+
+
 def test_themes_follow_the_reasons_that_customers_picked(spark, sample):
     tagged = comment_topics(spark, sample).where("source = 'complaint'").toPandas()
     reasons = run_sql(f"SELECT id, q28 FROM {shared.LAST_LINES} WHERE q28 <> ''", sample).to_pandas()
