@@ -14,16 +14,23 @@ def last_line_time() -> Column:
     return source_time(F.max_by("date_submitted", F.struct(*LINE_ORDER)))
 
 
-def filter_since(
+def is_since(
     rows: DataFrame, column: str, cursor: str | None, *, lookback_seconds: int = 0, inclusive: bool = True
-) -> DataFrame:
-    """The rows whose time, a timestamp or epoch seconds, lies from the cursor on; all of them without one.
+) -> Column:
+    """Whether a row's time, a timestamp or epoch seconds, lies from the cursor on; true for all without one.
 
     The cursor's own second is included by default, since further responses can arrive within it.
     """
     if cursor is None:
-        return rows
+        return F.lit(True)
     kind = rows.schema[column].dataType
     lookback = F.lit(lookback_seconds).cast("interval second" if kind == TIME else "bigint")
     bound = F.lit(cursor).cast(kind) - lookback
-    return rows.where(F.col(column) >= bound if inclusive else F.col(column) > bound)
+    return F.col(column) >= bound if inclusive else F.col(column) > bound
+
+
+def filter_since(
+    rows: DataFrame, column: str, cursor: str | None, *, lookback_seconds: int = 0, inclusive: bool = True
+) -> DataFrame:
+    """The rows for which ``is_since`` holds."""
+    return rows.where(is_since(rows, column, cursor, lookback_seconds=lookback_seconds, inclusive=inclusive))

@@ -29,6 +29,26 @@ _ERROR = """
 """
 
 
+def file_status(manifest: DataFrame, link_replies: DataFrame, described: DataFrame) -> DataFrame:
+    """Each requested path with its latest successful download, or else its last ``status_code`` and an ``error``."""
+    links = path_links(link_replies)
+    return (
+        manifest.select("path")
+        .dropna()
+        .distinct()
+        .join(links.groupBy("path").agg(F.count("href").alias("n_links")), "path", "left")
+        .join(summarise_downloads(links, described), "path", "left")
+        .selectExpr(
+            "path",
+            "if(download_id IS NULL, last_status, 200) AS status_code",
+            "n_bytes",
+            "sha256",
+            f"{_ERROR} AS error",
+            "download_id",
+        )
+    )
+
+
 def ingest_files(
     manifest: DataFrame,
     link_replies: DataFrame,
@@ -47,22 +67,7 @@ def ingest_files(
         digests = ParquetTable(store.spark, digests_dir, described.schema)
         digests.append(filter_since(described, "download_id", digests.greatest("download_id"), inclusive=False))
         described = digests.read()
-    links = path_links(link_replies)
-    status = checkpoint(
-        manifest.select("path")
-        .dropna()
-        .distinct()
-        .join(links.groupBy("path").agg(F.count("href").alias("n_links")), "path", "left")
-        .join(summarise_downloads(links, described), "path", "left")
-        .selectExpr(
-            "path",
-            "if(download_id IS NULL, last_status, 200) AS status_code",
-            "n_bytes",
-            "sha256",
-            f"{_ERROR} AS error",
-            "download_id",
-        )
-    )
+    status = checkpoint(file_status(manifest, link_replies, described))
     failed = status.where("error IS NOT NULL").select(*FILE_FAILURES.names)
     with in_background(store.spark, partial(failures.replace, failed)):
         store_newer_files(status, downloads, store)

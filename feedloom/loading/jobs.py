@@ -92,18 +92,19 @@ class Run:
     lookback_seconds: int = 0
     strict: bool = False
     n_slices: int = 1
+    rereads: bool = False
 
     def load_pages(self, mapping: RecordMapping, n_slices: int = 1) -> None:
         """Append what is new in the landed pages of a mapping's feed.
 
         Pages that an earlier run with the same lookback has finished are not parsed again, so the cost of a
-        run follows what has landed since and not the whole history.
+        run follows what has landed since and not the whole history. A run that ``rereads`` parses all of them.
         """
         spark = self.targets.spark
         load = self.targets.load(mapping, self.lookback_seconds, self.strict)
         progress = Journal(spark, self._progress_dir(mapping.layout))
         pages = read_table(spark, self.data_dir, mapping.feed.pages_table)
-        _, finished = progress.last()
+        finished = {} if self.rereads else progress.last()[1]
         if finished.get("lookback_seconds") == self.lookback_seconds and not load.target.is_empty():
             pages = pages.where(F.col("fetch_id") > finished["fetch_id"])
         last_fetch = pages.agg(F.max("fetch_id")).first()[0]

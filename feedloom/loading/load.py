@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import format_cursor
-from feedloom.loading.cursors import filter_since
+from feedloom.loading.cursors import filter_since, is_since
 from feedloom.loading.mappings import RecordMapping, Target
 from feedloom.operators.checks import reject_reason
 from feedloom.operators.joins import KeySet
@@ -26,6 +26,7 @@ from feedloom.workspace import checkpoint, staged
 REJECTS = struct(arrival_id=LONG, pos=INT, reason=TEXT, record=TEXT)
 QUARANTINE = struct(feed=TEXT, fetch_id=LONG, pull_id=LONG, status_code=INT, reason=TEXT, body=TEXT)
 
+_APPLIED = struct(id=LONG, arrival_id=LONG)
 _ARRIVAL = ("arrival_id", "pos")
 _UNREADABLE_PAGE = "if(fault IS NULL, NULL, struct(fetch_id, pull_id, status_code, fault AS reason, body))"
 
@@ -99,12 +100,25 @@ class Load:
             yield self.mapping.append(remaining, self.target)
 
     def merge(self, arrivals: DataFrame) -> DataFrame:
-        """Replace or add whole responses by their latest copies, and return the ids of those responses."""
+        """Replace or add whole responses by their latest copies, and return the ids of those responses.
+
+        A merge moves the cursor, which can leave a response's latest copy outside the window and an older one
+        inside. A merge with a window therefore notes the arrival that each response has, and never goes back from it.
+        """
         if not isinstance(self.target, ParquetTable):
             raise TypeError("Only a Parquet target can be merged into.")
         with self._run(arrivals) as records:
-            changes = checkpoint(last_per_key(records, ["id"], _ARRIVAL))
+            applied = ParquetTable(self.target.spark, f"{self.folder}/applied", _APPLIED, compacted_by="id")
+            latest = last_per_key(records, ["id"], _ARRIVAL)
+            has_window = self.lookback_seconds is not None
+            if has_window and not applied.is_empty():
+                noted = KeySet(records, ["id"]).matching(applied.read())
+                newest = noted.groupBy("id").agg(F.max("arrival_id").alias("applied_id"))
+                latest = latest.join(newest, "id", "left").where("(arrival_id < applied_id) IS NOT TRUE")
+            changes = checkpoint(latest)
             self.target.merge(self.mapping.rows(changes), KeySet(changes, ["id"]))
+            if has_window:
+                applied.append(changes)
         return changes.select("id")
 
     @property
@@ -117,20 +131,17 @@ class Load:
 
         The cursor is recorded before the target is touched, and released only if the run gets to its end.
         """
-        spark = self.target.spark
+        spark, cursor = self.target.spark, self._record_cursor()
         with (
-            in_background(spark, self._record_cursor) as cursor,
-            staged(spark, self._judge(arrivals)) as judged,
+            staged(spark, self._judge(arrivals, cursor)) as judged,
             in_background(spark, partial(self._quarantine_pages, judged)),
             in_background(spark, partial(self._reject_records, judged)) as rejecting,
         ):
             if self.strict:
                 rejecting.result()
-            accepted = judged.where("reason IS NULL").drop("unreadable_page", "record", "reason")
-            time, lookback = self.mapping.time_column, self.lookback_seconds or 0
-            yield filter_since(accepted, time, cursor.result(), lookback_seconds=lookback)
+            yield judged.where("reason IS NULL").drop("unreadable_page", "record", "reason")
         if self.lookback_seconds is not None:
-            self._runs.add({"cursor": cursor.result(), "open": False})
+            self._runs.add({"cursor": cursor, "open": False})
 
     def _record_cursor(self) -> str | None:
         if self.lookback_seconds is None:
@@ -139,9 +150,15 @@ class Load:
         self._runs.add({"cursor": cursor, "open": True})
         return cursor
 
-    def _judge(self, arrivals: DataFrame) -> DataFrame:
-        """One mapped row per wanted record and per unreadable page, with a ``reason`` if it is unusable."""
+    def _judge(self, arrivals: DataFrame, cursor: str | None) -> DataFrame:
+        """One mapped row per wanted record from the cursor on, and one with a ``reason`` for whatever is unusable.
+
+        Where the arrivals hold the time as a plain column, the bound goes to their scan and older ones are not read.
+        """
         feed, wanted = self.mapping.feed, self.mapping.wanted()
+        time, lookback = self.mapping.time_column, self.lookback_seconds or 0
+        if time in arrivals.columns:
+            arrivals = filter_since(arrivals, time, cursor, lookback_seconds=lookback)
         if "body" in arrivals.columns:
             origin = ["fetch_id AS arrival_id", f"{_UNREADABLE_PAGE} AS unreadable_page"]
             records = explode_records(decode_pages(arrivals, feed), *origin, keep_empty=True)
@@ -150,9 +167,11 @@ class Load:
             origin = ["delivery_id AS arrival_id", "INT(NULL) AS pos"]
             records = arrivals.where(wanted).selectExpr(*origin, *feed.record.names)
         carried = [name for name in records.columns if name not in feed.record.names]
+        mapped = self.mapping.apply(records, *carried, F.struct(*feed.record.names).alias("record"))
+        # The generator keeps the filter from running all checks a second time.
         return (
-            self.mapping.apply(records, *carried, F.struct(*feed.record.names).alias("record"))
-            .withColumn("reason", reject_reason(self.mapping.checks()))
+            mapped.withColumn("reason", F.explode(F.array(reject_reason(self.mapping.checks()))))
+            .where(F.isnotnull("reason") | is_since(mapped, time, cursor, lookback_seconds=lookback))
             .withColumn("record", F.expr("if(reason IS NULL, NULL, to_json(record))"))
         )
 

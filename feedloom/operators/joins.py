@@ -35,7 +35,7 @@ class KeySet:
     def __init__(self, rows: DataFrame, names: Sequence[str]) -> None:
         self._names = list(names)
         self._rows = rows
-        leading = self._names[0]
+        self.leading = leading = self._names[0]
         has_range = isinstance(rows.schema[leading].dataType, (LongType, StringType))
         as_text = ", ".join(f"CAST({name} AS STRING)" for name in self._names)
         size = rows.selectExpr(

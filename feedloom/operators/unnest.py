@@ -50,10 +50,10 @@ def filled_params(responses: DataFrame) -> DataFrame:
 
 def pivot_params(params: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per response and a column ``<name>_value`` per name, holding the value delivered first."""
-    wide = (
+    firsts = (
         params.where(F.col("name").isin(*names))
-        .groupBy("answer_id")
-        .pivot("name", list(names))
-        .agg(F.min_by("value", F.struct("delivery_id", "pos")))
+        .groupBy("answer_id", "name")
+        .agg(F.min_by("value", F.struct("delivery_id", "pos")).alias("value"))
     )
-    return wide.toDF("answer_id", *[f"{name}_value" for name in names])
+    cells = firsts.groupBy("answer_id").agg(F.expr("map_from_entries(collect_list((name, value))) AS cells"))
+    return cells.select("answer_id", *[F.try_element_at("cells", F.lit(name)).alias(f"{name}_value") for name in names])

@@ -27,12 +27,18 @@ def file_version_history(spark: SparkSession, data_dir: str, contents_dir: str |
     """List every version that a file has had, and keep the bytes of all of them.
 
     A download starts a version if its bytes differ from those of the download before it. The bytes go to
-    ``contents_dir`` once per ``sha256``, however many paths and versions share them.
+    ``contents_dir`` once per ``sha256``, however many paths and versions share them. Paths with the same links
+    have the same history, so it is worked out once per set of links and the paths are attached last.
     """
     downloads = read_table(spark, data_dir, "download_replies")
+    fetched = checkpoint(describe_downloads(downloads).where("n_bytes IS NOT NULL"))
     links = path_links(read_table(spark, data_dir, "link_replies"))
-    successes = describe_downloads(downloads).where("n_bytes IS NOT NULL")
-    successes = checkpoint(join_on(successes, links, ["href"]).drop("href", "status_code"))
+    links = checkpoint(join_on(links, fetched.select("href").distinct(), ["href"], "left_semi"))
+    # A 128-bit digest of the set that needs no list of its links.
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "href")).alias(half) for half in ("high", "low")])
+    paths = links.groupBy("path").agg(digest.alias("link_set"))
+    link_sets = join_on(links, paths, ["path"]).select("link_set", "href").distinct()
+    successes = checkpoint(join_on(fetched, link_sets, ["href"]).drop("href", "status_code"))
 
     first_downloads = checkpoint(successes.groupBy("sha256").agg(F.min("download_id").alias("download_id")))
     contents = with_content(first_downloads, downloads).select("sha256", "content")
@@ -40,15 +46,15 @@ def file_version_history(spark: SparkSession, data_dir: str, contents_dir: str |
 
     versions = collapse_runs(
         successes,
-        ["path"],
+        ["link_set"],
         ["download_id"],
         ["n_bytes", "sha256"],
         F.min_by("replied_at", "download_id").alias("first_seen"),
         F.count("*").alias("n_downloads"),
         F.max("download_id").alias("last_download"),
     )
-    latest = successes.groupBy("path").agg(F.max("download_id").alias("latest_download"))
-    return join_on(versions, latest, ["path"]).selectExpr(
+    latest = successes.groupBy("link_set").agg(F.max("download_id").alias("latest_download"))
+    return join_on(join_on(versions, latest, ["link_set"]), paths, ["link_set"]).selectExpr(
         "path",
         "CAST(run AS INT) AS version",
         "n_bytes",

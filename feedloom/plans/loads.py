@@ -6,7 +6,9 @@ tried on any data folder. ``feedloom load`` runs the same loads against lasting
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing, nullcontext
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,11 +109,14 @@ def answers_long_lookback_merge(
 
 
 def scheduled_load_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Run all four loads twice on the same input, and account for the rows that each run added."""
+    """Run all four loads twice on the same input, and account for the rows that each run added.
+
+    The second run parses every page again, so it adds nothing only if the loads recognise what they have stored.
+    """
     targets = Targets(spark, new_folder(spark, "targets"))
     run = Run(data_dir, targets.start_from(data_dir, REPORT_LOG, RATING_STORE, ANSWER_STORE), run_date)
     run_jobs(run)
-    run_jobs(run)
+    run_jobs(replace(run, rereads=True))
     return targets.job_runs.read().groupBy("job").agg(
         F.expr("min_by(rows_before, started_at) AS rows_before"),
         F.expr("min_by(rows_after - rows_before, started_at) AS rows_added"),
@@ -143,13 +148,14 @@ def database_append_and_query(
 ) -> DataFrame:
     """Move the ratings into a database table in two loads, and read them back with the database's cursor.
 
+    The table is always a new one, named ``ratings_`` and eight random characters, so no existing table is changed.
     Without a ``url`` the database lives inside this process, which only a local session can use.
     """
     fitting, rejected = split_rejects(read_table(spark, data_dir, "rating_store"), width_checks(RATING_STORE.widths))
     rejected.write.parquet(new_folder(spark, "database-rejects"))
     is_early = (F.col("mscw_dttm") < F.lit(first_load_before).cast("timestamp_ntz")).eqNullSafe(True)
     with nullcontext(url) if url else embedded_database(spark) as database:
-        table = DatabaseTable(spark, database, RATING_STORE.name, RATING_STORE)
+        table = DatabaseTable(spark, database, f"ratings_{uuid.uuid4().hex[:8]}", RATING_STORE)
         table.append(fitting.where(is_early))
         table.append(fitting.where(~is_early))
         cursor = F.lit(table.greatest("mscw_dttm")).cast("timestamp_ntz")

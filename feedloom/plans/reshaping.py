@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from feedloom.sources.tables import read_table
 from feedloom.workspace import checkpoint, new_folder
 
 STAGED_KEYS = {"url_variables": ["ticket", "channel"], "survey_data": ["22", "28", "30", "31", "35"]}
-MAX_PIVOT_COLUMNS = 500
+MAX_PIVOT_COLUMNS = 10_000
 
 JOIN_FLAT_TABLES = """
     SELECT r.*, p.ownerid_value, p.ticket_value, a.question_id, a.question_name, a.answer_text, a.option_name
@@ -76,17 +75,19 @@ def params_pivot(
 ) -> DataFrame:
     """Write a wide table with a column for every parameter name in the data, and return its filled cells.
 
-    Names become schema, so they have to leave Spark; they do so ``max_columns`` at a time. More names than
-    that give further tables with the same key, numbered under ``wide_dir``.
+    Names become schema, so they have to leave Spark. More than ``max_columns`` of them raise an error before
+    anything is written, since Spark cannot plan a table of any width.
     """
-    folder = wide_dir or new_folder(spark, "params-wide")
     params = filled_params(read_table(spark, data_dir, "nested_responses"))
-    names = (row.name for row in params.select("name").distinct().orderBy("name").toLocalIterator())
-    cells = [empty_frame(spark, struct(answer_id=LONG, column_name=TEXT, value=TEXT))]
-    for number, group in enumerate(batched(names, max_columns)):
-        wide = export_parquet(pivot_params(params, group), f"{folder}/{number:04d}")
-        cells.append(wide.unpivot("answer_id", [quoted(name) for name in wide.columns[1:]], "column_name", "value"))
-    return union_batches(cells).where("value IS NOT NULL")
+    names = [row.name for row in params.select("name").distinct().orderBy("name").take(max_columns + 1)]
+    if len(names) > max_columns:
+        raise ValueError(f"The parameters have more than {max_columns} names; first_param_value lists them as rows.")
+    wide = export_parquet(pivot_params(params, names), wide_dir or new_folder(spark, "params-wide"))
+    if not names:
+        return empty_frame(spark, struct(answer_id=LONG, column_name=TEXT, value=TEXT))
+    values = F.posexplode(F.array(*map(quoted, wide.columns[1:]))).alias("place", "value")
+    cells = wide.select("answer_id", values).where("value IS NOT NULL")
+    return cells.select("answer_id", F.get(F.lit(wide.columns[1:]), "place").alias("column_name"), "value")
 
 
 def split_responses(deliveries: DataFrame) -> dict[str, DataFrame]:

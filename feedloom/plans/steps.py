@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import records, text, times
 from feedloom.loading import cursors
+from feedloom.loading.files import file_status
 from feedloom.loading.jobs import Run, Targets
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.operators import frames, unnest
 from feedloom.operators.checks import reject_reason, split_rejects, width_checks
+from feedloom.operators.joins import join_on
 from feedloom.operators.ordered import number_rows
 from feedloom.operators.picking import first_per_key
 from feedloom.plans.loads import RUN_DATE, WEEK_SECONDS, load_into_copy
@@ -21,7 +23,7 @@ from feedloom.plans.reshaping import JOIN_FLAT_TABLES, split_responses
 from feedloom.schemas import FEEDS, KEYED, LINE_ORDER, NESTED, RATING_STORE, REPORT_CELLS, Feed
 from feedloom.sinks.database import DatabaseTable, embedded_database
 from feedloom.sources import pages
-from feedloom.sources.files import describe_downloads, path_links, summarise_downloads
+from feedloom.sources.files import describe_downloads
 from feedloom.sources.tables import read_table
 from feedloom.streaming.loads import replay_load
 from feedloom.workspace import checkpoint, new_folder
@@ -84,11 +86,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_query_scan(
     spark: SparkSession, data_dir: str, url: str | None = None, statement: str = MONTHLY_RATINGS
 ) -> DataFrame:
-    """Copy the ratings into a database and let it answer a statement. Without a ``url`` it is in-process."""
-    fitting, _ = split_rejects(read_table(spark, data_dir, "rating_store"), width_checks(RATING_STORE.widths))
+    """Let a database answer a statement about the ratings.
+
+    The database at ``url`` is only read. Without one, the ratings are first copied into a database in this process.
+    """
     with nullcontext(url) if url else embedded_database(spark) as database:
         table = DatabaseTable(spark, database, RATING_STORE.name, RATING_STORE)
-        table.append(fitting)
+        if not url:
+            fitting, _ = split_rejects(read_table(spark, data_dir, "rating_store"), width_checks(RATING_STORE.widths))
+            table.append(fitting)
         answer = table.query(statement)
         return checkpoint(answer.toDF(*map(str.lower, answer.columns)))
 
@@ -339,11 +345,12 @@ def incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each requested path the link and the bytes of the download that would be stored, if any."""
-    downloads = read_table(spark, data_dir, "download_replies")
-    chosen = summarise_downloads(path_links(read_table(spark, data_dir, "link_replies")), describe_downloads(downloads))
-    fetched = chosen.join(downloads, "download_id").select("path", "href", "status_code", "content")
-    return read_table(spark, data_dir, "file_manifest").select("path").dropna().distinct().join(fetched, "path", "left")
+    """Show for each requested path the link and bytes that would be stored, or the last status and the error."""
+    names = ("file_manifest", "link_replies", "download_replies")
+    manifest, link_replies, downloads = (read_table(spark, data_dir, name) for name in names)
+    status = file_status(manifest, link_replies, describe_downloads(downloads))
+    fetched = join_on(status, downloads.select("download_id", "href", "content"), ["download_id"], "left")
+    return fetched.select("path", "href", "status_code", "content", "error")
 
 
 def binary_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ INCREMENTAL_LOAD = f"""
 """
 INCREMENTAL_STREAM = f"{TYPED_APPEND} ANTI JOIN answer_store USING (id) {shared.FIRST_COPY}"
 MANIFEST_FETCH = f"""
-    SELECT path, href, status_code, content
-    FROM (SELECT DISTINCT path FROM file_manifest WHERE path IS NOT NULL) LEFT JOIN {shared.CURRENT_FILES} USING (path)
+    SELECT path, href, status_code, content, error
+    FROM ({files_sql.BULK_FILE_INGEST}) LEFT JOIN (SELECT path, href, content FROM {shared.CURRENT_FILES}) USING (path)
 """
 BINARY_SINK = f"SELECT path, status_code, error FROM ({files_sql.BULK_FILE_INGEST}) WHERE error IS NOT NULL"

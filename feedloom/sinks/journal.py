@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 from typing import Any
 
@@ -24,9 +25,17 @@ class Journal:
         self._folder = folder
 
     def count(self) -> int:
-        """The number of entries."""
-        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/*.json")
-        return len(file_system.globStatus(pattern) or ())
+        """The number of entries. They are numbered without gaps, so a few probes find it without any listing."""
+        file_system, _ = hadoop_path(self._spark, self._folder)
+        as_path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+        def is_missing(number: int) -> bool:
+            return not file_system.exists(as_path(self._entry(number)))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def last(self) -> tuple[int, dict[str, Any]]:
         """The number of entries and the content of the last, which is empty if there is none."""

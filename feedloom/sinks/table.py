@@ -23,7 +23,9 @@ from feedloom.operators.frames import align_columns, empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.schemas import DATE, struct
 from feedloom.sinks.journal import Journal
-from feedloom.workspace import glob_paths, qualified
+from feedloom.workspace import glob_paths, qualified, stored_bytes
+
+MAX_WRITES = 8
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -48,12 +50,15 @@ class ParquetTable:
     """A table at ``location``, created by its first write.
 
     With ``by_day``, a new table lays out its files by the date of that column. An existing one keeps its layout.
+    A table that is written to again and again should name the key that it is ``compacted_by``. It then never
+    consists of more than ``MAX_WRITES`` writes, because its smallest are rewritten together in ranges of that key.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     by_day: str | None = None
+    compacted_by: str | None = None
 
     def is_versioned(self) -> bool:
         """Whether the table has ever been changed through this class."""
@@ -92,7 +97,7 @@ class ParquetTable:
         return reader.parquet(*version.paths).where(F.col("day").between(first, last)).select(*self.schema.names)
 
     def appended_since(self, earlier: Version) -> DataFrame:
-        """The rows added after an earlier version of a table that has only been appended to."""
+        """The rows added after an earlier version of a table that is only appended to and never compacted."""
         old_paths = set(earlier.paths)
         return self._scan([path for path in self.version().paths if path not in old_paths])
 
@@ -106,7 +111,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows and return them as read back."""
-        version = self.version()
+        version = self._make_room()
         folder = self._write(align_columns(rows, self.schema), version)
         added = self._scan([folder])
         if added.select().head(1):
@@ -137,13 +142,16 @@ class ParquetTable:
         return scan_parquet(self.spark, [folder], written)
 
     def merge(self, rows: DataFrame, replaced: KeySet, batch_id: int | None = None) -> None:
-        """Remove the rows that have one of the ``replaced`` keys and add ``rows``, rewriting only their files."""
+        """Remove the rows that have one of the ``replaced`` keys and add ``rows``, rewriting only their files.
+
+        Each new file holds one range of the first key, so that a later change of nearby keys touches few of them.
+        """
         if replaced.is_empty:
             return
-        version = self.version()
+        version = self._make_room()
         touched, untouched = self._split_paths(version.paths, replaced)
         rewritten = align_columns(rows, self.schema).unionByName(replaced.not_matching(self._scan(touched)))
-        self._publish(version, [*untouched, self._write(rewritten, version)], batch_id)
+        self._publish(version, [*untouched, self._write(rewritten, version, replaced.leading)], batch_id)
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier versions and stopped writes. Running jobs and copies may still read them."""
@@ -162,6 +170,29 @@ class ParquetTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return scan_parquet(self.spark, paths, self.schema)
 
+    def _make_room(self) -> Version:
+        """The current version, after compacting if one more write would be too many.
+
+        A large write is left alone until the smaller ones add up to its size, so a row is seldom rewritten.
+        """
+        version = self.version()
+        writes: dict[str, list[str]] = {}
+        for path in version.paths:
+            writes.setdefault(path.rpartition("/write=")[2].partition("/")[0], []).append(path)
+        if not self.compacted_by or len(writes) < MAX_WRITES:
+            return version
+
+        by_size = sorted((sum(stored_bytes(self.spark, path) for path in paths), paths) for paths in writes.values())
+        small, large, n_small_bytes = [], [], 0
+        for place, (n_bytes, paths) in enumerate(by_size):
+            if place < 2 or n_bytes <= n_small_bytes:
+                small += paths
+                n_small_bytes += n_bytes
+            else:
+                large += paths
+        self._publish(version, [*large, self._write(self._scan(small), version, self.compacted_by)], None)
+        return self.version()
+
     def _split_paths(self, paths: Sequence[str], keys: KeySet) -> tuple[list[str], list[str]]:
         """The files that hold one of the keys, and all other paths, as whole folders where possible.
 
@@ -180,12 +211,16 @@ class ParquetTable:
             (touched if urlsplit(file).path in hit_files else untouched).append(unquote(file).replace(":///", ":/"))
         return touched, untouched
 
-    def _write(self, rows: DataFrame, base: Version) -> str:
+    def _write(self, rows: DataFrame, base: Version, ranged_by: str | None = None) -> str:
         folder = f"{self._root}/data/write={uuid.uuid4()}"
         if base.by_day:
             # Rebalancing gives a quiet day one file and spreads a very busy day over several tasks.
             days = rows.withColumn("day", F.col(base.by_day).cast("date")).hint("rebalance", "day")
             days.write.partitionBy("day").parquet(folder)
+        elif ranged_by:
+            # The hash of the whole row lets a key with very many rows span several files.
+            ranges = rows.repartitionByRange(ranged_by, F.xxhash64(*self.schema.names))
+            ranges.sortWithinPartitions(ranged_by).write.parquet(folder)
         else:
             rows.write.parquet(folder)
         return folder

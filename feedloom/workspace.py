@@ -29,6 +29,12 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext

@@ -10,11 +10,11 @@ import pytest
 
 from feedloom.loading.files import ingest_files
 from feedloom.loading.jobs import Targets
-from feedloom.loading.load import RejectedRecordsError
+from feedloom.loading.load import Load, RejectedRecordsError
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
-from feedloom.plans.loads import load_into_copy, response_facts_first_load
+from feedloom.plans.loads import load_into_copy, response_facts_first_load, scheduled_load_run
 from feedloom.plans.maintenance import compact_ratings, repair_answers
-from feedloom.plans.steps import sql_over_frames
+from feedloom.plans.steps import manifest_fetch, order_responses, sql_over_frames
 from feedloom.schemas import FILE_STORE, LINE_ORDER
 from feedloom.sinks.database import embedded_database
 from feedloom.sinks.table import ParquetTable
@@ -211,6 +211,40 @@ def test_a_merge_replaces_whole_responses_and_survives_a_stop(spark, targets, mo
         assert merged == [(89, "A"), (89, "B"), (90, "B"), (100, "A"), (100, "B"), (500, "B")]
 
 
+def test_a_second_merge_does_not_restore_an_older_copy(spark, targets):
+    load = targets.load(AnswerMapping(), lookback_seconds=10)
+    load.append_new(delivered(spark, questionnaire(9, 100)))
+    copies = [questionnaire(1, 195, status="older"), questionnaire(1, 95, status="newer"), questionnaire(2, 200)]
+    for _ in range(2):
+        load.merge(delivered(spark, *copies))
+        assert rows_of(load.target.read().where("id = 1"), "status") == [("newer",)]
+
+
+def test_the_second_scheduled_run_decodes_the_pages_again(spark, tmp_path, monkeypatch):
+    n_pages, append_new = [], Load.append_new
+
+    def counted(load, pages):
+        n_pages.append(pages.count())
+        return append_new(load, pages)
+
+    monkeypatch.setattr(Load, "append_new", counted)
+    pages = {"keyed_pages": [keyed_page(1, FORMS)], "nested_pages": [nested_page(1, QUESTIONNAIRES)]}
+    account = scheduled_load_run(spark, write_tables(tmp_path, **pages))
+    assert rows_of(account, "rows_added_again") == [(0,)] * 4 and n_pages == [1] * 6
+
+
+def test_responses_are_listed_newest_first(spark, tmp_path):
+    responses = [questionnaire(number, start) for number, start in [(1, 5), (2, None), (3, 9), (4, 5), (4, 5)]]
+    listed = order_responses(spark, write_tables(tmp_path, nested_responses=deliveries(*responses)))
+    assert [row.delivery_id for row in listed.collect()] == [3, 4, 5, 1, 2]
+
+
+def test_a_fetch_that_failed_shows_its_status_and_error(spark, tmp_path):
+    tables = {"link_replies": [link(1, "a", "x")], "download_replies": [download(1, "x", b"error page", 503)]}
+    fetched = manifest_fetch(spark, write_tables(tmp_path, file_manifest=[{"path": "a"}], **tables))
+    assert rows_of(fetched) == [("a", None, 503, None, "download failed with status 503")]
+
+
 @pytest.mark.parametrize("mapping", [RatingMapping(), AnswerMapping(), ReportMapping()], ids=lambda m: m.layout.name)
 def test_a_second_run_appends_nothing_and_stored_rows_stay(spark, data_root, mapping):
     data_dir = str(data_root / "sf0.001")

@@ -14,6 +14,7 @@ from feedloom.operators import ordered
 from feedloom.operators.frames import empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.plans.choices import option_shares
+from feedloom.plans.loads import load_into_copy
 from feedloom.plans.ratings import worst_agents
 from feedloom.schemas import LONG, struct
 from feedloom.sources.pages import decode_pages, explode_records
@@ -54,6 +55,12 @@ def test_a_small_increment_meets_its_target_without_shuffling_it(spark, sample):
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan
 
 
+def test_a_loads_bound_reaches_the_scan_of_its_deliveries(spark, sample):
+    load = load_into_copy(spark, sample, AnswerMapping(), lookback_seconds=100)
+    judged = load._judge(read_table(spark, sample, "nested_responses"), "1730000100")
+    assert "GreaterThanOrEqual(start_date,1730000000)" in executed_plan(judged)
+
+
 def test_a_table_that_does_not_exist_yet_costs_no_join(spark):
     assert "Join" not in executed_plan(KeySet(spark.range(5), ["id"]).matching(empty_frame(spark, struct(id=LONG))))
 

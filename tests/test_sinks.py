@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import json
 import shutil
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -17,13 +19,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import KeySet
+from feedloom.plans import files as file_plans
 from feedloom.plans.files import file_version_history
+from feedloom.plans.loads import database_append_and_query
 from feedloom.plans.reshaping import answers_long_joined, params_pivot, responses_renested
+from feedloom.plans.steps import jdbc_query_scan
 from feedloom.schemas import LONG, RATING_STORE, TEXT, TIME, struct
 from feedloom.sinks.database import DatabaseTable, embedded_database
 from feedloom.sinks.exports import read_ordered_csv, write_ordered_csv
 from feedloom.sinks.journal import ConcurrentWriteError, Journal
-from feedloom.sinks.table import ParquetTable
+from feedloom.sinks.table import MAX_WRITES, ParquetTable
 from tests.builders import deliveries, download, entry, frame, link, questionnaire, write_tables
 from tests.compare import rows_of, session_settings
 
@@ -68,6 +73,28 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert before.count() == 6
 
 
+def test_changing_the_greatest_keys_rewrites_few_files(spark, table):
+    everything = spark.range(20_000).selectExpr("id", "'old' AS note").repartition("id")
+    changes = spark.range(19_900, 20_000).selectExpr("id", "'new' AS note")
+    many_files = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_files):
+        table.merge(everything, KeySet(everything, ["id"]))
+    before = set(table.read().inputFiles())
+    table.merge(changes, KeySet(changes, ["id"]))
+    assert len(before) == 32 and len(before - set(table.read().inputFiles())) == 1
+    assert rows_of(table.read().groupBy("note").count()) == [("new", 100), ("old", 19_900)]
+
+
+def test_a_compacted_table_keeps_few_writes_and_leaves_a_large_one_alone(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), NOTES, compacted_by="id")
+    large = table.append(spark.range(100, 50_000).selectExpr("id", "STRING(id) AS note")).inputFiles()
+    for batch_id in range(20):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(table.version().paths) <= MAX_WRITES
+    assert table.has_batch(19) and set(large) <= set(table.read().inputFiles())
+    assert rows_of(table.read().where("id < 100"), "id") == [(n,) for n in range(20)]
+
+
 def test_a_copy_never_changes_its_original(spark, table, tmp_path):
     original = tmp_path / "original"
     notes(spark, (1, "a"), (2, "b")).write.parquet(str(original))
@@ -113,6 +140,14 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert journal.last() == (1, {"writer": "first"})
 
 
+def test_a_journal_finds_its_last_entry_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.last() == (0, {})
+    for number in range(1, 20):
+        journal.add({"number": number})
+        assert journal.last() == (number, {"number": number})
+
+
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as url:
@@ -162,6 +197,37 @@ def test_tasks_that_insert_twice_add_their_rows_once(spark, database, monkeypatc
     assert rows_of(database.read(), "id") == [(1,), (1,), (2,)]
 
 
+def test_queries_leave_a_callers_database_table_unchanged(spark, tmp_path):
+    stored = [{"id": 1, "mscw_dttm": datetime(2024, 5, 1)}]
+    data_dir = write_tables(tmp_path, rating_store=stored * 3)
+    with embedded_database(spark) as url:
+        own = DatabaseTable(spark, url, RATING_STORE.name, RATING_STORE)
+        own.append(frame(spark, "rating_store", stored))
+        for _ in range(2):
+            assert rows_of(jdbc_query_scan(spark, data_dir, url), "n_rows") == [(1,)]
+            assert database_append_and_query(spark, data_dir, url).count() == 3
+        assert own.read().count() == 1
+
+
+def test_oracle_statements_are_spelled_in_its_dialect(spark, monkeypatch):
+    statements = []
+    monkeypatch.setattr(DatabaseTable, "exists", lambda _table: False)
+    monkeypatch.setattr(DatabaseTable, "_execute", lambda _table, statement: statements.append(statement))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _writer: None)
+    layout = replace(RATING_STORE, schema=struct(NOTES, sent=TIME), widths={"note": 5})
+    # The address is made up, and nothing connects to it.
+    DatabaseTable(spark, "jdbc:oracle:thin:@db.invalid", "notes", layout).append(notes(spark, (1, "a")))
+    staging = statements[-1].split()[-1]
+    assert statements == [
+        "CREATE TABLE notes (id NUMBER(19), note VARCHAR2(5 CHAR), sent TIMESTAMP)",
+        f"CREATE TABLE {staging} (id NUMBER(19), note VARCHAR2(5 CHAR), sent VARCHAR2(30 CHAR), row_key NUMBER(19))",
+        "INSERT INTO notes (id, note, sent) SELECT id, CASE WHEN LENGTH(note) > 0 THEN note END, "
+        "CASE WHEN LENGTH(sent) > 0 THEN TO_TIMESTAMP(sent, 'YYYY-MM-DD HH24:MI:SS.FF') END "
+        f"FROM (SELECT DISTINCT row_key, id, note, sent FROM {staging}) staged",
+        f"DROP TABLE {staging}",
+    ]
+
+
 cells = st.one_of(st.none(), st.text(st.sampled_from(list('a,"\\\r\n\t #\'\x00\ufeff\x85\u2028ё😀')), max_size=6))
 
 
@@ -183,18 +249,27 @@ def test_csv_keeps_order_and_text(spark, tmp_path_factory, lines):
     assert len(files) > 1 and read_by_others == [[a or "", b or ""] for a, b in lines]
 
 
-def test_more_parameter_names_than_columns_give_further_tables(spark, tmp_path):
+def test_parameter_names_become_columns_or_are_refused(spark, tmp_path):
     first = questionnaire(1, 0, params=[("a.b", "1"), ("A.B", "ignored"), ("Метка", ""), ("x `y`", "3")])
     second = questionnaire(2, 0, params=[("a.b", "4")])
     data_dir = write_tables(tmp_path / "in", nested_responses=deliveries(first, second))
-    cells = params_pivot(spark, data_dir, str(tmp_path / "wide"), max_columns=2)
+    with pytest.raises(ValueError, match="more than 2 names"):
+        params_pivot(spark, data_dir, str(tmp_path / "wide"), max_columns=2)
+    cells = params_pivot(spark, data_dir, str(tmp_path / "wide"))
     assert rows_of(cells) == [
         (1, "a.b_value", "1"),
         (1, "x `y`_value", "3"),
         (1, "метка_value", ""),
         (2, "a.b_value", "4"),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "wide/0000"))) == [(1, "1", "3"), (2, "4", None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "wide"))) == [(1, "1", "3", ""), (2, "4", None, None)]
+
+
+def test_many_parameter_names_give_one_table(spark, tmp_path):
+    responses = deliveries(*[questionnaire(n, 0, params=[(f"name{n}", "x")]) for n in range(501)])
+    cells = params_pivot(spark, write_tables(tmp_path / "in", nested_responses=responses), str(tmp_path / "wide"))
+    assert rows_of(cells) == [(n, f"name{n}_value", "x") for n in range(501)]
+    assert pq.read_table(tmp_path / "wide").shape == (501, 502)
 
 
 def test_a_callers_statement_reads_the_stored_flat_tables(spark, tmp_path):
@@ -226,3 +301,18 @@ def test_the_bytes_of_every_file_version_are_kept(spark, tmp_path):
         (2, b"", 1, False),
         (3, b"one", 1, True),
     ]
+
+
+def test_paths_that_share_a_link_are_not_paired_with_each_download(spark, tmp_path, monkeypatch):
+    sizes, collapse = [], file_plans.collapse_runs
+
+    def measured(rows, *rest):
+        sizes.append(rows.count())
+        return collapse(rows, *rest)
+
+    monkeypatch.setattr(file_plans, "collapse_runs", measured)
+    links = [*[link(n, f"path {n}", "x") for n in range(40)], link(40, "path 0", "y")]
+    downloads = [*[download(n, "x", b"same") for n in range(50)], download(50, "y", b"other")]
+    versions = file_version_history(spark, write_tables(tmp_path, link_replies=links, download_replies=downloads))
+    found = rows_of(versions.groupBy("version", "n_downloads", "is_current").count())
+    assert found == [(1, 50, False, 1), (1, 50, True, 39), (2, 1, True, 1)] and sizes == [101]
