@@ -17,8 +17,9 @@ from feedloom.loading.jobs import JOBS, Run, Targets, run_jobs
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.loading.pulls import Landing, pull_everything
 from feedloom.plans.maintenance import compact_ratings, import_report, repair_answers
-from feedloom.schemas import ANSWER_STORE, RATING_STORE, REPORT_LOG
+from feedloom.schemas import ANSWER_STORE, FILE_STORE, RATING_STORE, REPORT_LOG
 from feedloom.session import build_session
+from feedloom.sinks.exports import export_parquet
 from feedloom.sources.http import Client, Endpoint
 from feedloom.sources.live import FileService, NumberedService, OffsetService
 from feedloom.sources.tables import read_table
@@ -42,6 +43,7 @@ _VIEW_STREAMS: Mapping[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "complaint_bursts": (keep_complaint_bursts, ["keyed_responses"]),
     "complaint_followups": (keep_complaint_followups, ["keyed_responses", "nested_responses"]),
 }
+_TARGETS = {layout.name: layout for layout in (RATING_STORE, ANSWER_STORE, REPORT_LOG, FILE_STORE)}
 _MERGES = {"rating_store": RatingMapping(), "answer_store": AnswerMapping()}
 _REWRITES = {"rating_store": (RATING_STORE, compact_ratings), "answer_store": (ANSWER_STORE, repair_answers)}
 
@@ -102,6 +104,12 @@ def _tidy(spark: SparkSession, options: Namespace) -> None:
         print(f"no longer needed: {folder}")
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the current rows of a Parquet target to a new folder, as plain Parquet that any tool can read."""
+    rows = export_parquet(Targets(spark, options.targets).table(_TARGETS[options.table]).read(), options.output)
+    print(f"{options.table}: {rows.count()} rows exported")
+
+
 def _import_report(spark: SparkSession, options: Namespace) -> None:
     """Take over the lines of a report that has so far been kept in a spreadsheet."""
     lines = import_report(Targets(spark, options.targets).table(REPORT_LOG), options.csv)
@@ -113,7 +121,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     folder = f"{options.targets}/streams/{options.table}"
     if options.table in _LOAD_STREAMS:
         source, mapping = _LOAD_STREAMS[options.table]
-        job = keep_loaded(landed_stream(spark, options.input, source), _targets(spark, options).load(mapping))
+        arrivals = landed_stream(spark, options.input, source, max_bytes=None)
+        job = keep_loaded(arrivals, _targets(spark, options).load(mapping))
     elif options.table in _VIEW_STREAMS:
         keep, sources = _VIEW_STREAMS[options.table]
         job = keep(*[landed_stream(spark, options.input, source) for source in sources], folder)
@@ -180,6 +189,10 @@ def _parser() -> ArgumentParser:
     add("tidy", _tidy, writes).add_argument("table", choices=_REWRITES)
     add("import-report", _import_report, writes).add_argument("csv", help="a CSV file or folder, without headers")
 
+    export = add("export", _export, writes)
+    export.add_argument("table", choices=_TARGETS)
+    export.add_argument("--output", required=True, metavar="DIR", help="a new folder for the rows")
+
     stream = add("stream", _stream, loads)
     stream.add_argument("table", choices=[*_LOAD_STREAMS, *_VIEW_STREAMS, "files"])
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default, stop once caught up")

@@ -54,7 +54,7 @@ def keep_open_complaints(deliveries: DataFrame, folder: str) -> StreamJob:
     late cannot reopen a ticket.
     """
     spark = deliveries.sparkSession
-    table = ParquetTable(spark, f"{folder}/open_complaints", OPEN_COMPLAINTS)
+    table = ParquetTable(spark, f"{folder}/open_complaints", OPEN_COMPLAINTS, compacted_by="ticket_id")
     ratings = delivered_ratings(deliveries).where("ticket_id <> ''")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
@@ -70,7 +70,7 @@ def keep_complaint_bursts(deliveries: DataFrame, folder: str, pause_hours: int =
     New complaints are merged with the stored bursts within their reach, so a late one can join two of them.
     """
     spark = deliveries.sparkSession
-    table = ParquetTable(spark, f"{folder}/bursts", BURSTS)
+    table = ParquetTable(spark, f"{folder}/bursts", BURSTS, compacted_by="agent_name")
     complaints = delivered_ratings(deliveries).where("is_bad AND agent_name <> ''")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -102,8 +102,8 @@ def keep_complaint_followups(ratings: DataFrame, questionnaires: DataFrame, fold
         shift_hours(epoch_to_timestamp("start_date"), DESK_UTC_OFFSET_HOURS).alias("at"),
     )
     arriving = union_batches([complaints, starts]).where("ticket_id <> '' AND at IS NOT NULL")
-    events = ParquetTable(spark, f"{folder}/events", arriving.schema)
-    table = ParquetTable(spark, f"{folder}/followups", FOLLOWUPS)
+    events = ParquetTable(spark, f"{folder}/events", arriving.schema, compacted_by="ticket_id")
+    table = ParquetTable(spark, f"{folder}/followups", FOLLOWUPS, compacted_by="ticket_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not events.has_batch(batch_id):

@@ -26,8 +26,9 @@ def keep_counts(deliveries: DataFrame, tallies: Column, keys: Sequence[str], fol
     """
     spark = deliveries.sparkSession
     copies = deliveries.select("id", "delivery_id", tallies.alias("tallies"))
-    ledger = ParquetTable(spark, f"{folder}/ledger", copies.schema)
-    counts = ParquetTable(spark, f"{folder}/counts", copies.schema["tallies"].dataType.elementType)
+    ledger = ParquetTable(spark, f"{folder}/ledger", copies.schema, compacted_by="id")
+    tally = copies.schema["tallies"].dataType.elementType
+    counts = ParquetTable(spark, f"{folder}/counts", tally, compacted_by=keys[0])
     amounts = [name for name in counts.schema.names if name not in keys]
     sums = [F.sum(name).alias(name) for name in amounts]
 

@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.loading.cursors import filter_since
 from feedloom.loading.files import store_newer_files
 from feedloom.operators.joins import KeySet
 from feedloom.schemas import FILE_STORE, LONG, TEXT, struct
+from feedloom.sinks.journal import Journal
 from feedloom.sinks.table import ParquetTable
-from feedloom.sources.files import describe_downloads, offered_links, summarise_downloads
+from feedloom.sources.files import describe_downloads, path_links, summarise_downloads
 from feedloom.sources.tables import read_table
 from feedloom.streaming.job import StreamJob
 from feedloom.streaming.replay import Replay
@@ -24,17 +26,27 @@ FILE_STATUS = struct(path=TEXT, download_id=LONG, n_bytes=LONG, sha256=TEXT, n_s
 def keep_files(downloads: DataFrame, read_link_replies: Callable[[], DataFrame], folder: str) -> StreamJob:
     """Keep each path's latest successful download in ``files``, and its tally of downloads in ``status``.
 
-    The two are kept apart so that a failure or an older success moves no bytes. The link replies are read
-    anew for every batch, because a pull lands its links just before its downloads.
+    The two are kept apart so that a failure or an older success moves no bytes. A pull lands its links
+    just before its downloads, so every batch first parses the link replies that are new into the table ``links``.
     """
     spark = downloads.sparkSession
-    files = ParquetTable(spark, f"{folder}/files", FILE_STORE.schema)
-    status = ParquetTable(spark, f"{folder}/status", FILE_STATUS)
+    files = ParquetTable(spark, f"{folder}/files", FILE_STORE.schema, compacted_by="path")
+    status = ParquetTable(spark, f"{folder}/status", FILE_STATUS, compacted_by="path")
+    links = ParquetTable(spark, f"{folder}/links", struct(path=TEXT, href=TEXT), compacted_by="href")
+    parsed = Journal(spark, f"{folder}/parsed_replies")
+
+    def add_new_links() -> None:
+        replies = filter_since(read_link_replies(), "lookup_id", parsed.last()[1].get("lookup_id"), inclusive=False)
+        last_reply = replies.agg(F.max("lookup_id").cast("string")).first()[0]
+        if last_reply is not None:
+            links.append(path_links(replies))
+            parsed.add({"lookup_id": last_reply})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if status.has_batch(batch_id):
             return
-        used_links = KeySet(batch, ["href"]).matching(offered_links(read_link_replies())).distinct()
+        add_new_links()
+        used_links = KeySet(batch, ["href"]).matching(links.read()).distinct()
         summary = summarise_downloads(used_links, describe_downloads(batch))
         with staged(spark, summary.select(*FILE_STATUS.names)) as arrived:
             store_newer_files(arrived, batch, files)

@@ -20,6 +20,9 @@ from feedloom.sources.tables import landing_folder
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,7 +34,12 @@ class StreamJob:
     folder: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. Without an interval such as ``"5 minutes"``, stop once caught up."""
+        """Resume from the saved progress. Without an interval such as ``"5 minutes"``, stop once caught up.
+
+        State is kept for ever, so it goes to RocksDB instead of the heap unless the session has chosen a store.
+        """
+        settings = self.updates.sparkSession.conf
+        settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -41,11 +49,17 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, name: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in a table's folder, as a stream with the table's declared schema."""
+def landed_stream(
+    spark: SparkSession, landing_dir: str, name: str, max_bytes: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that land in a table's folder, as a stream with the table's declared schema.
+
+    Spark cuts a backlog of more than ``max_bytes`` by the files' times, which need not be their order of arrival.
+    A job that depends on that order passes None, and then gets in each batch all that has landed.
+    """
     location = landing_folder(spark, landing_dir, name)
-    options = {"maxBytesPerTrigger": max_bytes, "recursiveFileLookup": True}
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(location)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, **limit).parquet(location)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from feedloom.streaming.replay import Replay
 
 
 def keep_loaded(arrivals: DataFrame, load: Load) -> StreamJob:
-    """Append the responses that the target lacks, batch by batch. A repeated batch adds nothing."""
+    """Append the responses that the target lacks, batch by batch. A repeated batch adds nothing.
+
+    The first copy of a response stays, so a batch must not hold arrivals that are earlier than those of the last.
+    """
     unbounded = replace(load, lookback_seconds=None)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:

@@ -2,42 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.session import run_together
 from feedloom.sources.tables import read_table, table_location
-from feedloom.streaming.job import StreamJob, landed_stream
-from feedloom.workspace import new_folder
+from feedloom.streaming.job import MAX_BYTES_PER_BATCH, StreamJob, landed_stream
+from feedloom.workspace import glob_paths, hadoop_path, new_folder, stored_bytes
+
+# A prepared file, and the place where it lands.
+_Move = tuple[str, str]
 
 
 class Replay:
-    """Lands the unchanged rows of stored tables in two halves by arrival, with a stop in between."""
+    """Lands the unchanged rows of stored tables in their order of arrival, a batch at a time.
+
+    The rows are rewritten into files that each hold one range of arrivals. A batch is a run of consecutive files
+    of bounded size, and the next is landed only when the stream has taken it. However the stored files were laid
+    out and wherever the batches end, no row therefore overtakes an earlier one. One batch always ends halfway.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.folder = new_folder(spark, "replay")
         self._spark = spark
         self._data_dir = data_dir
         self._landing_dir = f"{self.folder}/landing"
-        self._halves: tuple[dict[str, DataFrame], dict[str, DataFrame]] = ({}, {})
+        self._batches: dict[str, list[list[_Move]]] = {}
 
     def stream(self, name: str) -> DataFrame:
         """A stream that ``run`` will feed with a table whose first column gives the order of arrival."""
         rows = read_table(self._spark, self._data_dir, name)
         arrival = F.col(rows.columns[0])
         middle = rows.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
-        self._halves[0][name] = rows.where(arrival <= middle)
-        self._halves[1][name] = rows.where(arrival > middle)
-        return landed_stream(self._spark, self._landing_dir, name)
+        halves = {"earlier": rows.where(arrival <= middle), "later": rows.where(arrival > middle)}
+        prepared = run_together(self._spark, *[partial(self._prepare, name, *half) for half in halves.items()])
+        self._batches[name] = [batch for files in prepared for batch in self._in_batches(name, files)]
+        return landed_stream(self._spark, self._landing_dir, name, max_bytes=None)
 
     def run(self, job: StreamJob) -> DataFrame:
-        """Run the job on the earlier half, resume it from its saved progress on the later, and read its table."""
-        for half in self._halves:
-            run_together(self._spark, *[partial(self._land, name, rows) for name, rows in half.items()])
+        """Run the job on each batch in turn, resuming it from its saved progress every time, and read its table."""
+        for batches in zip_longest(*self._batches.values(), fillvalue=()):
+            for move in chain(*batches):
+                self._land(*move)
             job.catch_up()
         return job.table.read()
 
-    def _land(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(table_location(self._landing_dir, name))
+    def _prepare(self, name: str, half: str, rows: DataFrame) -> list[str]:
+        folder = f"{self.folder}/prepared/{name}/{half}"
+        rows.repartitionByRange(rows.columns[0]).write.parquet(folder)
+        files = glob_paths(self._spark, f"{folder}/part-*")
+        return sorted(files, key=lambda file: (int(file.rpartition("/part-")[2].partition("-")[0]), len(file), file))
+
+    def _in_batches(self, name: str, files: Sequence[str]) -> Iterator[list[_Move]]:
+        batch, n_bytes = [], 0
+        for file in files:
+            size = stored_bytes(self._spark, file)
+            if batch and n_bytes + size > MAX_BYTES_PER_BATCH:
+                yield batch
+                batch, n_bytes = [], 0
+            batch.append((file, f"{table_location(self._landing_dir, name)}/{file.rpartition('/')[2]}"))
+            n_bytes += size
+        yield batch
+
+    def _land(self, prepared: str, landed: str) -> None:
+        file_system, source = hadoop_path(self._spark, prepared)
+        if not file_system.rename(source, hadoop_path(self._spark, landed)[1]):
+            raise OSError(f"Could not land {prepared}.")

@@ -94,6 +94,10 @@ def test_queries_read_the_targets_that_other_commands_maintain(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", rating_store=stored, keyed_responses=deliveries(form(1)))
     out = tmp_path / "out"
     assert run("merge", "rating_store", "--input", data_dir, "--targets", out, "--start-from", data_dir) == 0
+    assert run("export", "rating_store", "--targets", out, "--output", tmp_path / "plain") == 0
+    plain = spark.read.parquet(str(tmp_path / "plain"))
+    assert rows_of(plain) == rows_of(read_table(spark, str(out), "rating_store"))
+    assert rows_of(plain, "id", "survey") == [(1, BAD), (2, GOOD), (2, GOOD)]
     assert run("tidy", "rating_store", "--targets", out) == 0
     assert read_table(spark, str(out), "rating_store").count() == 2
     assert run("query", "geo_rating_rollup", "--input", out, "--output", tmp_path / "result") == 0

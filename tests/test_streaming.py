@@ -18,15 +18,28 @@ from feedloom.loading.jobs import Targets
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.plans.loads import RUN_DATE
 from feedloom.schemas import FILE_STORE
-from feedloom.sinks.table import ParquetTable
+from feedloom.sinks.table import MAX_WRITES, ParquetTable
 from feedloom.sources.tables import read_table
+from feedloom.streaming import files as file_streams
+from feedloom.streaming import replay
 from feedloom.streaming.complaints import keep_complaint_bursts, keep_complaint_followups, keep_open_complaints
 from feedloom.streaming.counts import keep_hourly_ratings, keep_option_counts
 from feedloom.streaming.files import keep_files
 from feedloom.streaming.job import StreamJob, landed_stream
 from feedloom.streaming.loads import keep_loaded
 from tests.awkward import Awkward
-from tests.builders import GOOD, arrow_table, deliveries, download, form, frame, link
+from tests.builders import (
+    GOOD,
+    arrow_table,
+    deliveries,
+    download,
+    form,
+    frame,
+    keyed_page,
+    link,
+    nested_page,
+    questionnaire,
+)
 from tests.compare import assert_same_result, rows_of, run_sql, statement_for
 
 LOADS = {
@@ -121,6 +134,31 @@ class TestInterruptedStreams:
         checks[name].result()
 
 
+@pytest.mark.parametrize("name", [*LOADS, "incremental_stream"])
+def test_the_first_copy_wins_when_unordered_files_make_a_batch_each(spark, tmp_path, monkeypatch, name):
+    arrivals = Random(1).sample(range(24), 24)
+    forms = {n: form(n % 3 + n // 12 * 3, country=str(n)) for n in arrivals}
+    questionnaires = {n: questionnaire(n % 3 + n // 12 * 3, 0, status=str(n)) for n in arrivals}
+    tables = {
+        "keyed_pages": [keyed_page(n, [record]) for n, record in forms.items()],
+        "nested_pages": [nested_page(n, [record]) for n, record in questionnaires.items()],
+        "keyed_responses": [{"delivery_id": n, **record} for n, record in forms.items()],
+        "nested_responses": [{"delivery_id": n, **record} for n, record in questionnaires.items()],
+    }
+    for table, part in itertools.product([*tables, "rating_store", "answer_store", "report_log"], range(4)):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, tables.get(table, [])[part::4]), folder / f"{part}.parquet")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(replay, "MAX_BYTES_PER_BATCH", 1)
+    added = all_queries()[name](session, str(tmp_path))
+    kept = rows_of(added, "country" if "country" in added.columns else "status")
+    assert sorted(int(arrival) for (arrival,) in kept) == [0, 1, 2, 12, 13, 14]
+
+
 def feed(job: StreamJob, landing: Path, name: str, rows: list[dict]):
     """Land rows, catch up, and return the job's table."""
     folder = landing / f"{name}.parquet"
@@ -167,3 +205,22 @@ def test_files_follow_new_links_but_not_failures_or_older_successes(spark, tmp_p
     feed(job, tmp_path, "download_replies", later)
     files = ParquetTable(spark, f"{job.folder}/files", FILE_STORE.schema)
     assert rows_of(files.read()) == [("a", 5, b"current"), ("b", 7, b"new")]
+
+
+def test_many_batches_leave_few_folders_and_parse_each_link_reply_once(spark, tmp_path, monkeypatch):
+    links, parsed, path_links = [], [], file_streams.path_links
+
+    def noted(replies):
+        parsed.extend(rows_of(replies, "lookup_id"))
+        return path_links(replies)
+
+    monkeypatch.setattr(file_streams, "path_links", noted)
+    downloads = landed_stream(spark, str(tmp_path), "download_replies")
+    job = keep_files(downloads, lambda: frame(spark, "link_replies", links), str(tmp_path / "job"))
+    for number in range(20):
+        links.append(link(number, f"path {number}", f"link {number}"))
+        job.apply(frame(spark, "download_replies", [download(number, f"link {number}", b"bytes")]), number)
+    assert parsed == [(number,) for number in range(20)] and job.table.read().count() == 20
+    for name in ("files", "status", "links"):
+        files = ParquetTable(spark, f"{job.folder}/{name}", FILE_STORE.schema).read().inputFiles()
+        assert len({Path(file).parent for file in files}) <= MAX_WRITES
