@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a benchmark item. Null and empty texts stay, and repeated ids do not affect each other."""
+    """Drop the rows that hold a benchmark item. Null and empty texts stay, and each row is judged by itself."""
     return without_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
