@@ -51,21 +51,29 @@ class Page:
         """The hashes of the lines that markup does not rule out."""
         return {line for line, zone in zip(self.hashes, self.zones, strict=True) if zone != FURNITURE}
 
+    def article_places(self) -> Iterator[tuple[int, int, int]]:
+        """Each article line's place and hash, with its distance from the article's start and again from its end."""
+        places = [place for place, zone in enumerate(self.zones) if zone == ARTICLE]
+        for number, place in enumerate(places):
+            yield from ((place, self.hashes[place], distance) for distance in (number, number - len(places)))
+
 
 def template_lines(page: Page, neighbours: Sequence[Page]) -> set[int]:
     """The places of the lines that a page shares with enough of its neighbours.
 
     A neighbour that has all of the page's content is a copy and tells nothing. Of the others, half must share a
-    line. Inside a marked article all four must, since articles also repeat each other by chance.
+    line. Articles also repeat each other by chance, so a line inside a marked one only goes if all four have it at
+    the same distance from their article's start or end.
     """
     content = page.content()
     witnesses = [other for other in neighbours if not content.issubset(other.hashes)]
     votes = Counter(place for other in witnesses for place in common_subsequence(page.hashes, other.hashes))
-    return {
-        place
-        for place, n_votes in votes.items()
-        if (n_votes == 2 * _PER_SIDE if page.zones[place] == ARTICLE else 2 * n_votes >= len(witnesses))
-    }
+    outside = {place for place in votes if page.zones[place] != ARTICLE and 2 * votes[place] >= len(witnesses)}
+    inside = {place for place in votes if page.zones[place] == ARTICLE and votes[place] == 2 * _PER_SIDE}
+    if inside:
+        fixed = set.intersection(*[{spot[1:] for spot in other.article_places()} for other in witnesses])
+        inside &= {spot[0] for spot in page.article_places() if spot[1:] in fixed}
+    return outside | inside
 
 
 def main_text(lines: Sequence[str], zones: bytes, template: set[int]) -> str:

@@ -75,6 +75,12 @@ def test_an_article_only_loses_what_all_neighbours_share(spark):
     assert extracted(spark, rows)[2:5] == ["story 2", "story 3 A quotation", "story 4 A quotation"]
 
 
+def test_a_common_line_that_moves_about_belongs_to_the_articles(spark):
+    lines = [[f"part {part} of {n}" if part != n % 3 else "A common saying" for part in range(3)] for n in range(7)]
+    rows = [(f"http://a.example/{n}", f"<article>{blocks(*own)}</article>") for n, own in enumerate(lines)]
+    assert extracted(spark, rows) == [" ".join(own) for own in lines]
+
+
 def test_the_cuts_change_nothing(spark):
     draw = Prose(11).random
     rows = [(f"http://{n % 2}.example/{draw.random()}", blocks(*draw.choices("abcdefgh", k=6))) for n in range(90)]
