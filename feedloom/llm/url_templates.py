@@ -126,14 +126,14 @@ def judge_urls(
     but teaches nothing. Repeated rows each count. Of the rules that fit, the longest wins, then the first given.
     A null URL or one without ``://`` has an empty host and path. An empty table stays empty.
     """
-    others = F.struct(*[column(name) for name in rows.drop(*_ADDED).columns])
-    urls = rows.select(others, *host_and_path(text_of(url_column)), is_unwanted)
-    urls = urls.toDF("others", "host", "path", "is_unwanted").withColumn("segments", tree.segments(F.col("path")))
+    others = {f"other_{place}": name for place, name in enumerate(rows.drop(*_ADDED).columns)}
+    urls = rows.select(*map(column, others.values()), *host_and_path(text_of(url_column)), is_unwanted)
+    urls = urls.toDF(*others, "host", "path", "is_unwanted").withColumn("segments", tree.segments(F.col("path")))
 
     placed = join_on(urls.drop("is_unwanted"), tree.fit(urls), ["host", "segments"])
     learned = F.when(F.col("purity") >= tree.max_purity, BLOCK).otherwise(ALLOW)
     return placed.withColumn("winner", _longest_fitting(rules)).select(
-        "others.*",
+        *[F.col(stand_in).alias(name) for stand_in, name in others.items()],
         "host",
         "path",
         F.col("winner.name").alias("rule"),
