@@ -32,7 +32,7 @@ _MATCH_FIELDS = {
     "shared": pa.float64(),
     "has_answer": pa.bool_(),
 }
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _ITEM_WINDOWS_AT_ONCE = 4096
 
 
@@ -40,13 +40,15 @@ _ITEM_WINDOWS_AT_ONCE = 4096
 class LeakRules:
     """What counts as a leak. Shares are of an item's words, weighted by how rare they are in the corpus.
 
-    A candidate needs a cosine of ``min_cosine``, or less for an item that fills only part of a passage. It is a leak
-    if the common subsequence holds ``min_shared`` of the item, or ``min_shared_with_answer`` and the answer stands
-    nearby, or if ``min_quote`` consecutive words are quoted. An item without an answer has its last
-    ``answer_words`` words as one. An item of fewer than ``min_item_words`` words cannot be told from ordinary text.
+    A candidate needs a cosine of ``min_cosine``, or less for an item that fills only part of a passage, and must have
+    ``min_overlap`` of that passage of the item. It is a leak if the common subsequence holds ``min_shared`` of the
+    item, or ``min_shared_with_answer`` and the answer stands nearby, or if ``min_quote`` consecutive words are
+    quoted. An item without an answer has its last ``answer_words`` words as one. An item of fewer than
+    ``min_item_words`` words cannot be told from ordinary text, and matches nothing.
     """
 
     min_cosine: float = 0.45
+    min_overlap: float = 0.25
     min_shared: float = 0.6
     min_shared_with_answer: float = 0.4
     min_quote: int = 13
@@ -154,6 +156,9 @@ class _ItemIndex:
         self._windows = Windows.over(terms)
         filled = np.minimum(np.diff(terms.bounds)[self._windows.texts] - self._windows.first_words, PASSAGE_WORDS)
         self._min_cosines = (rules.min_cosine * np.sqrt(filled / PASSAGE_WORDS)).astype(np.float32)
+        self._columns = self._windows.columns(slice(None))
+        self._shares = idf[self._columns] / idf[self._columns].sum(axis=1, keepdims=True)
+        self._min_overlap = rules.min_overlap
         self._parts = _stretches(len(filled), _ITEM_WINDOWS_AT_ONCE)
         self._vectors = [self._windows.embed(term_vectors, part) for part in self._parts]
 
@@ -184,6 +189,9 @@ class _ItemIndex:
                 cosines = vectors @ item_vectors.T
                 close = np.flatnonzero(cosines >= self._min_cosines[part])
                 own, theirs = np.divmod(close, len(item_vectors))
+                is_equal = windows.columns(chosen.start + own).T[:, :, None] == self._columns[part][theirs]
+                close = close[np.sum(is_equal.any(axis=0) * self._shares[part][theirs], axis=1) >= self._min_overlap]
+                own, theirs = np.divmod(close, len(item_vectors))
                 columns = (
                     windows.texts[chosen][own],
                     windows.first_words[chosen][own],

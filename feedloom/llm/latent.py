@@ -76,6 +76,10 @@ class Windows:
         texts = owners_of(bounds_of(n_windows))
         return cls(texts, places * STRIDE, bounds_of(n_halves)[texts] + places, terms.in_rows(STRIDE, n_halves))
 
+    def columns(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """The terms of some windows, one row each."""
+        return self.halves[self.first_halves[chosen, None] + np.arange(2)].reshape(-1, PASSAGE_WORDS)
+
     def embed(self, term_vectors: np.ndarray, chosen: slice) -> np.ndarray:
         """The unit vectors of some consecutive windows, or zeros where none of their words has a vector."""
         firsts = self.first_halves[chosen]
