@@ -28,6 +28,8 @@ SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "jackpot", "payday
 
 _ADDED = ("host", "path", "rule", "verdict", "template", "purity")
 _COUNTS = ("n_urls", "n_labelled", "n_unwanted")
+# Rates this close to 0 or 1 count as equal, since labels are never perfect.
+_NOISE = 0.05
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Segments that vary from page to page: UUIDs and long hexadecimal ids, then numbers and dates.
 _SHAPES = {"{id}": r"^[0-9a-fA-F-]{16,}(\.\w+)?\z", "{number}": r"^\d[\d_-]*(\.\w+)?\z"}
@@ -54,8 +56,8 @@ class Rule:
 class TemplateTree:
     """How templates are formed and judged.
 
-    A branch keeps its own name if it has ``min_support`` URLs, unless both it and its siblings have labels and these
-    differ by a G statistic of less than ``min_difference`` (the default is significant at 1%). Segments below
+    A branch keeps its own name if it has ``min_support`` URLs, unless it and its siblings have labels and its own
+    are typical of them: a G statistic below ``min_difference``, by default the 1% level. Segments below
     ``depth`` share the wildcard ``**``. A template's purity is its share of unwanted URLs after adding ``smoothing``
     URLs at its host's rate, which in turn is drawn towards ``base_rate``. From ``max_purity`` on it is rejected.
     """
@@ -91,7 +93,10 @@ class TemplateTree:
         """Extend each template by its next ``segment``, or by the wildcard into which that branch merges."""
         node, branch = ["host", "template"], ["host", "template", "segment"]
         branches = leaves.where("segment IS NOT NULL").groupBy(*branch).agg(*_sums())
-        nodes = branches.groupBy(*node).agg(*[F.sum(name).alias(f"node_{name}") for name in _COUNTS])
+        branches = branches.withColumn("rate", F.try_divide("n_unwanted", "n_labelled"))
+        nodes = branches.groupBy(*node).agg(
+            F.sum("n_labelled").alias("node_n_labelled"), F.percentile_approx("rate", 0.5).alias("typical_rate")
+        )
         stands_apart = F.expr("n_labelled IN (0, node_n_labelled)") | (_difference() >= self.min_difference)
         name = F.when((F.col("n_urls") >= self.min_support) & stands_apart, F.col("segment")).otherwise("*")
         named = join_on(branches, nodes, node).select(*branch, name.alias("name"))
@@ -164,15 +169,6 @@ def _sums() -> list[Column]:
 
 
 def _difference() -> Column:
-    """The G statistic of a branch's labels against those of all its siblings."""
-
-    def likelihood(n_unwanted: Column, n_labelled: Column) -> Column:
-        return _n_log_n(n_unwanted) + _n_log_n(n_labelled - n_unwanted) - _n_log_n(n_labelled)
-
-    own = likelihood(F.col("n_unwanted"), F.col("n_labelled"))
-    siblings = likelihood(F.expr("node_n_unwanted - n_unwanted"), F.expr("node_n_labelled - n_labelled"))
-    return 2 * (own + siblings - likelihood(F.col("node_n_unwanted"), F.col("node_n_labelled")))
-
-
-def _n_log_n(count: Column) -> Column:
-    return count * F.log(F.greatest(count, F.lit(1)))
+    """The G statistic of a branch's labels against the median rate of its node, which no outlier can move."""
+    own, typical = (F.least(F.greatest(name, F.lit(_NOISE)), F.lit(1 - _NOISE)) for name in ("rate", "typical_rate"))
+    return 2 * F.col("n_labelled") * (own * F.log(own / typical) + (1 - own) * F.log((1 - own) / (1 - typical)))
