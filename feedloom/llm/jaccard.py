@@ -54,10 +54,11 @@ class JaccardJoin:
         self._docs = with_row_key(docs, id_column)
         self._ids = self._docs.select(ROW_KEY, column(id_column)).toDF("key", "doc_id")
 
-        measured, shared = shingling.tokenise(self._docs.select(ROW_KEY, text_of(text_column)).toDF("key", "text"))
-        self._members = written(_with_representatives(measured))
-        self._sets = written(self._linkable_sets(shared))
-        self._postings = written(self._promising_postings())
+        texts = self._docs.select(ROW_KEY, text_of(text_column)).toDF("key", "text")
+        measured, shared, self._max_files = shingling.tokenise(texts)
+        self._members = self._stored(_with_representatives(measured))
+        self._sets = self._stored(self._linkable_sets(shared))
+        self._postings = self._stored(self._promising_postings())
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_shingles`` and the ``representative_id`` of all documents with its set."""
@@ -68,7 +69,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between two representatives, once: ``left_id``, ``right_id``, ``n_common`` and ``n_union``."""
         alone = self._leaders().selectExpr("key", "leader", "key AS group", "key AS checked", "false AS is_linked")
-        found = self._compare_blocks(written(alone), spanning=False)
+        found = self._compare_blocks(self._stored(alone), spanning=False)
         for side in ("left", "right"):
             found = join_on(found, self._ids.toDF(f"{side}_key", f"{side}_id"), [f"{side}_key"])
         ids = F.array_sort(F.array("left_id", "right_id"))
@@ -80,8 +81,12 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """One whole input row of each group: the one with the least id, null ids coming last."""
-        copies = written(self._with_first_of_group().where("key <> first.key").select(F.col("key").alias(ROW_KEY)))
-        return KeySet(copies, [ROW_KEY]).not_matching(self._docs).drop(ROW_KEY)
+        copies = self._with_first_of_group().where("key <> first.key").select(F.col("key").alias(ROW_KEY))
+        return KeySet(self._stored(copies), [ROW_KEY]).not_matching(self._docs).drop(ROW_KEY)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Every intermediate table is far smaller than the n-grams, so it needs no more files than they had buckets."""
+        return written(rows.coalesce(self._max_files))
 
     def _linkable_sets(self, shared: DataFrame) -> DataFrame:
         """The ``tokens`` of each representative that shares enough n-grams with anyone to reach the threshold."""
@@ -112,17 +117,17 @@ class JaccardJoin:
         return self._postings.groupBy("key").agg(F.max_by("leader", "token").alias("leader"))
 
     def _with_first_of_group(self) -> DataFrame:
-        leaders = written(self._leaders())
-        followed = written(self._compare_with_leaders(leaders))
+        leaders = self._stored(self._leaders())
+        followed = self._stored(self._compare_with_leaders(leaders))
         placed = join_on(leaders, connected_components(followed).toDF("key", "root"), ["key"], "left")
         placed = join_on(placed, followed.toDF("key", "followed"), ["key"], "left").selectExpr(
             "key", "leader", "coalesce(root, key) AS group", "leader AS checked", "followed IS NOT NULL AS is_linked"
         )
-        others = self._compare_blocks(written(placed), spanning=True).select("left_key", "right_key")
+        others = self._compare_blocks(self._stored(placed), spanning=True).select("left_key", "right_key")
         roots = connected_components(followed.union(others)).toDF("representative", "root")
 
         rooted = join_on(join_on(self._members, self._ids, ["key"]), roots, ["representative"], "left")
-        rooted = written(rooted.selectExpr("key", "doc_id", "size", "coalesce(root, representative) AS root"))
+        rooted = self._stored(rooted.selectExpr("key", "doc_id", "size", "coalesce(root, representative) AS root"))
         firsts = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
         return join_on(rooted, firsts, ["root"])
 
@@ -143,8 +148,8 @@ class JaccardJoin:
             .agg(F.max_by("group", F.struct("count", "group")).alias("main_group"), F.count("*").alias("n_groups"))
             .where("n_groups > 1")
         )
-        postings = written(join_on(postings, open_tokens, ["token"]))
-        blocks = written(self._pack(join_on(placed, postings.select("key").distinct(), ["key"], "left_semi")))
+        postings = self._stored(join_on(postings, open_tokens, ["token"]))
+        blocks = self._stored(self._pack(join_on(placed, postings.select("key").distinct(), ["key"], "left_semi")))
 
         homes = blocks.selectExpr("block", "explode(sets.key) AS key")
         tiles = _meeting_blocks(join_on(postings, homes, ["key"]))

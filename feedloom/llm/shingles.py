@@ -72,8 +72,8 @@ class Shingling:
     bucket_size: int = 1 << 20
     hot_from: int = 2000
 
-    def tokenise(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From ``key`` and ``text``, give two tables.
+    def tokenise(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """From ``key`` and ``text``, give two tables and the number of buckets that the corpus needed.
 
         The first has each key's ``size`` and the ``digest`` of its set. The second has ``key``, ``token`` and partial
         ``weight`` of the shared n-grams, for the least key of each digest and perhaps some of its copies.
@@ -96,7 +96,7 @@ class Shingling:
         shared = parcels.repartitionById(n_buckets, "bucket").mapInArrow(
             lambda batches: _find_shared(batches, *hot.value), "key long, token long, weight long"
         )
-        return census.where("key IS NOT NULL").select("key", "size", "digest"), shared
+        return census.where("key IS NOT NULL").select("key", "size", "digest"), shared, n_buckets
 
     def _take_census(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document, and a row per n-gram that different sets of a slice share."""
