@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from feedloom.llm.arrays import bounds_of
-from feedloom.llm.segmenting import Segmenter
+from feedloom.llm.segmenting import BatchSegmenter
 from feedloom.llm.tasks import column, per_worker, text_function, text_of, with_fields
 from feedloom.llm.words import ID_LISTS, WordCache, Words, utf8_bytes
 
@@ -34,6 +34,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 _UNIGRAM, _BYTE_PAIR = 1, 2
 
 _TEXTS_PER_DECODING = 512
+_WORDS_PER_SEARCH = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,8 @@ class _Codec:
                 self._unknown_id, surface = number, _UNKNOWN_TEXT.encode()
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._segmenter = Segmenter(scores, model.is_byte_pair)
-        self._cache = WordCache(self._encode_words)
+        self._segmenter = BatchSegmenter(scores, model.is_byte_pair)
+        self._cache = WordCache(self._encode_words, _WORDS_PER_SEARCH)
 
         self._parts_between = np.ones((256, 256), bool)
         self._parts_between[:, 0x80:0xC0] = False
@@ -138,16 +139,15 @@ class _Codec:
         return pa.array([text.removeprefix(added) for text in texts], pa.string())
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoded = []
-        for word in words:
-            ids = []
-            for piece in self._segmenter.segment(word):
-                if piece in self._ids:
-                    ids.append(self._ids[piece])
-                else:
-                    ids.extend(self._byte_ids.get(byte, self._unknown_id) for byte in piece.encode())
-            encoded.append(ids)
-        return pa.array(encoded, ID_LISTS)
+        segmented = self._segmenter.segment_all(words)
+        pieces = segmented.values.dictionary_encode()
+        ids = pa.array(map(self._ids_of, pieces.dictionary.to_pylist()), ID_LISTS).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(segmented.offsets), ids.values)
+
+    def _ids_of(self, piece: str) -> list[int]:
+        if piece in self._ids:
+            return [self._ids[piece]]
+        return [self._byte_ids.get(byte, self._unknown_id) for byte in piece.encode()]
 
     def _fuse_unknowns(self, lists: pa.ListArray) -> pa.ListArray:
         """Keep one unknown piece of each run of them."""

@@ -1,4 +1,4 @@
-"""Split a word into vocabulary pieces by a single-pass Viterbi search over an Aho-Corasick automaton."""
+"""Split words into vocabulary pieces by a single-pass Viterbi search over an Aho-Corasick automaton."""
 
 from __future__ import annotations
 
@@ -8,9 +8,19 @@ from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from feedloom.llm.arrays import bounds_of, scramble
+
 # How much worse than the worst piece SentencePiece scores a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 18
+_PAIR_SLOTS = 1 << 21
+_CHARACTER_BITS = 21
+_PIECE_BITS = 30
+_LONGEST_IN_STEP = 32
 
 
 class Segmenter:
@@ -98,3 +108,108 @@ class Segmenter:
                 break
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts == ([before, piece] if before else [piece])
+
+
+class BatchSegmenter(Segmenter):
+    """Runs the same search on many words in step, so that one array operation reads a character of each.
+
+    A piece is numbered by its state, and a character that is no piece by its code, counted on from the last state.
+    The few long words are searched one by one, where steps would cost more than they save. The pieces are the same.
+    """
+
+    def __init__(self, scores: Mapping[str, float], merge_ranks: bool = False) -> None:
+        super().__init__(scores, merge_ranks)
+        self._merge_ranks = merge_ranks
+        edges = np.full(len(self._pieces), -1)
+        for parent, children in enumerate(self._children):
+            for character, state in children.items():
+                edges[state] = parent << _CHARACTER_BITS | ord(character)
+        self._edge_into = pd.Index(edges)
+        self._fallback_of, self._output_of = np.array(self._fallbacks), np.array(self._outputs)
+        # The last entry stands for every character that is no piece.
+        self._length_of = np.array([*map(len, self._pieces), 1])
+        self._score_of = np.array([*(scores.get(piece, 0) for piece in self._pieces), self._unknown_score], np.float64)
+        self._is_piece = np.zeros(1 << _CHARACTER_BITS, bool)
+        self._is_piece[[ord(piece) for piece in scores if len(piece) == 1]] = True
+        self._judged_pairs = np.zeros(_PAIR_SLOTS, np.int64)
+
+    def segment_all(self, words: list[str]) -> pa.ListArray:
+        """The pieces of each word."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # A place stands for a prefix and holds its last character, so each word has one more for the empty prefix.
+        starts = bounds_of(lengths + 1)[:-1]
+        codes = np.frombuffer("\0".join(["", *words]).encode("utf-32-le"), np.int32)
+        is_short = lengths <= _LONGEST_IN_STEP
+        ends = (starts + lengths)[is_short]
+        last_pieces = self._search(codes, starts[is_short], ends)
+
+        ends_piece = np.zeros(len(codes), bool)
+        while len(ends := ends[last_pieces[ends] > 0]):
+            ends_piece[ends] = True
+            ends = ends - self._length_of.take(last_pieces[ends], mode="clip")
+        for word in np.flatnonzero(~is_short):
+            ends_piece[starts[word] + np.cumsum([len(piece) for piece in self.segment(words[word])])] = True
+        return _cut("".join(words), lengths, np.delete(ends_piece, starts))
+
+    def _search(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The last piece of the best path to each place of these words."""
+        best_scores, last_pieces = np.full(len(codes), -np.inf), np.zeros(len(codes), np.int64)
+        best_scores[starts] = 0
+
+        def relax(ends: np.ndarray, pieces: np.ndarray) -> None:
+            begins = ends - self._length_of.take(pieces, mode="clip")
+            totals = best_scores[begins] + self._score_of.take(pieces, mode="clip")
+            better = np.flatnonzero(totals > best_scores[ends])
+            if self._merge_ranks:
+                better = better[self._survive_merging(last_pieces[begins[better]], pieces[better])]
+            best_scores[ends[better]], last_pieces[ends[better]] = totals[better], pieces[better]
+
+        places, states = starts, np.zeros_like(starts)
+        while len(unfinished := np.flatnonzero(places < stops)):
+            places, stops = places[unfinished] + 1, stops[unfinished]
+            states = self._advance(states[unfinished], codes[places])
+            ends, matches = places, np.where(self._length_of[states] > 0, states, self._output_of[states])
+            while len(found := np.flatnonzero(matches)):
+                ends, matches = ends[found], matches[found]
+                relax(ends, matches)
+                matches = self._output_of[matches]
+                if self._merge_ranks:
+                    # Only one piece can end a merged prefix, so shorter ones need no trial once it is found.
+                    matches[last_pieces[ends] > 0] = 0
+            if len(unknown := places[~self._is_piece[codes[places]]]):
+                relax(unknown, len(self._pieces) + codes[unknown])
+        return last_pieces
+
+    def _advance(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The states after one more character each."""
+        reached, waiting = np.zeros_like(states), np.arange(len(states))
+        while len(waiting):
+            children = self._edge_into.get_indexer(states << _CHARACTER_BITS | codes[waiting])
+            reached[waiting] = np.maximum(children, 0)
+            falling = np.flatnonzero((children < 0) & (states > 0))
+            waiting, states = waiting[falling], self._fallback_of[states[falling]]
+        return reached
+
+    def _survive_merging(self, befores: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether each pair survives. A slot remembers its latest pair, with the answer in the lowest bit."""
+        pairs = befores << _PIECE_BITS | pieces
+        slots = scramble(pairs).view(np.int64) & (_PAIR_SLOTS - 1)
+        judged = self._judged_pairs[slots]
+        if len(missed := np.flatnonzero(judged >> 1 != pairs)):
+            new, repeats = np.unique(pairs[missed], return_inverse=True)
+            texts = (map(self._text_of, divmod(pair, 1 << _PIECE_BITS)) for pair in new.tolist())
+            answers = np.array([self._survives_merging(before, piece) for before, piece in texts])
+            self._judged_pairs[slots[missed]] = judged[missed] = (new << 1 | answers)[repeats]
+        return judged & 1 == 1
+
+    def _text_of(self, piece: int) -> str:
+        return self._pieces[piece] if piece < len(self._pieces) else chr(piece - len(self._pieces))
+
+
+def _cut(text: str, word_lengths: np.ndarray, ends_piece: np.ndarray) -> pa.ListArray:
+    """Cut words that are laid end to end after each marked character."""
+    encoded = text.encode()
+    character_bounds = np.append(np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80), len(encoded))
+    cuts = character_bounds[np.append(True, ends_piece)]
+    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(encoded)])
+    return pa.ListArray.from_arrays(bounds_of(ends_piece)[bounds_of(word_lengths)].astype(np.int32), pieces)

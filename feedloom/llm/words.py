@@ -21,7 +21,6 @@ ID_LISTS = pa.list_(pa.int32())
 
 _CACHED_IDS = 1 << 23
 _CACHE_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-_WORDS_AT_ONCE = 1024
 _LONG_WORD_BYTES = 64
 # Entry n keeps the first n of eight bytes.
 _LEADING_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
@@ -135,8 +134,9 @@ class WordCache:
     any older one, and everything is forgotten when the array is full.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], words_at_once: int = 1024) -> None:
         self._encode_words = encode_words
+        self._words_at_once = words_at_once
         self._forget()
 
     def encode(self, words: Words) -> pa.ListArray:
@@ -164,8 +164,8 @@ class WordCache:
     def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
         entries = np.empty(len(words), _CACHE_ENTRY)
         entries["hash"] = hashes
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            part = slice(start, start + _WORDS_AT_ONCE)
+        for start in range(0, len(words), self._words_at_once):
+            part = slice(start, start + self._words_at_once)
             lists = self._encode_words(words[part])
             bounds = self._n_ids + lists.offsets.to_numpy()
             if bounds[-1] > len(self._ids):

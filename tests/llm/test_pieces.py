@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from feedloom.llm.pieces import PieceModel
 from feedloom.llm.queries import piece_ids
-from feedloom.llm.segmenting import Segmenter
+from feedloom.llm.segmenting import BatchSegmenter, Segmenter
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, frame, sample_rows
 
@@ -38,6 +38,17 @@ def test_the_search_finds_the_best_segmentation(scores, word):
     assert "".join(pieces) == word and sum(map(with_unknown.get, pieces)) == best_total(word, with_unknown)
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-9, -1)),
+    st.lists(st.text("abé🙂\0", max_size=12) | st.text("ab", min_size=28, max_size=36), max_size=8),
+    st.booleans(),
+)
+def test_words_searched_in_step_get_the_pieces_that_they_get_alone(scores, words, merge_ranks):
+    alone = Segmenter(scores, merge_ranks)
+    assert BatchSegmenter(scores, merge_ranks).segment_all(words).to_pylist() == list(map(alone.segment, words))
+
+
 def test_the_sample_gets_the_ids_of_the_library(spark, sample_dir, library):
     encoded = [(row["doc_id"], library.encode(row["text"])) for row in sample_rows(sample_dir, "documents")]
     assert rows_of(piece_ids(spark, sample_dir)) == sorted((doc_id, ids, len(ids), True) for doc_id, ids in encoded)
