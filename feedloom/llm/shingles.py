@@ -10,13 +10,16 @@ kept. N-grams that occur in exactly the same documents are interchangeable and t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,10 @@ _MAX_HOT_NGRAMS = 1 << 20
 _CENSUS = pa.schema(
     {"key": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "fingerprint": pa.int64(), "n_docs": pa.int64()}
 )
+_PARCELS = "bucket int, fingerprints binary, key_steps binary"
+
+# The fingerprints of some n-grams, and beside each the key of the document that has it.
+_Occurrences = tuple[np.ndarray, np.ndarray]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -66,11 +73,19 @@ class Shingling:
 
     N-grams are counted in buckets of about ``bucket_size`` occurrences. One found in ``hot_from`` documents or more
     is hot: it is counted beforehand from partial sums, and its occurrences are spread over all buckets.
+
+    Occurrences travel in parcels. Rather than cut them ever smaller as the corpus grows, a task addresses about
+    ``fan_out`` buckets at most, and these relay what is not theirs. By default, one relay serves hundreds of terabytes.
     """
 
     width: int = 5
     bucket_size: int = 1 << 20
     hot_from: int = 2000
+    fan_out: int = 1 << 13
+
+    def __post_init__(self) -> None:
+        if min(self.width, self.bucket_size) < 1 or self.fan_out < 2:
+            raise ValueError("The width and the bucket size must be positive, and the fan-out at least 2.")
 
     def tokenise(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """From ``key`` and ``text``, give two tables and the number of buckets that the corpus needed.
@@ -89,12 +104,9 @@ class Shingling:
 
         n_occurrences = census.agg(F.sum("size")).first()[0] or 0
         n_buckets = max(context.defaultParallelism, -(-n_occurrences // self.bucket_size))
-        parcels = texts.mapInArrow(
-            lambda batches: self._send_to_buckets(batches, n_buckets, hot.value[0]),
-            "bucket int, fingerprints binary, key_steps binary",
-        )
-        shared = parcels.repartitionById(n_buckets, "bucket").mapInArrow(
-            lambda batches: _find_shared(batches, *hot.value), "key long, token long, weight long"
+        shared = self._deliver(texts, n_buckets, hot).mapInArrow(
+            lambda batches: (rows for own in _by_bucket(batches) for rows in _find_shared(*own, *hot.value)),
+            "key long, token long, weight long",
         )
         return census.where("key IS NOT NULL").select("key", "size", "digest"), shared, n_buckets
 
@@ -109,31 +121,30 @@ class Shingling:
             bounds = run_bounds(repeats)
             yield _census_rows(fingerprint=repeats[bounds[:-1]], n_docs=np.diff(bounds) + 1)
 
-    def _send_to_buckets(
-        self, batches: Iterator[pa.RecordBatch], n_buckets: int, hot: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        """One parcel per slice and bucket. Of equal sets in a slice, only the one with the least key is sent."""
+    def _deliver(self, texts: DataFrame, n_buckets: int, hot: Broadcast) -> DataFrame:
+        """The parcels of all buckets. Those of one bucket lie side by side in one partition."""
+        n_wanted = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = min(n_buckets, max(n_wanted, self.fan_out))
+        rows, read, span = texts, self._by_slice, n_buckets
+        while True:
+            span = -(-span // self.fan_out)
+            rows = rows.mapInArrow(partial(_send, read, n_buckets, span, hot), _PARCELS)
+            rows = rows.repartitionById(n_partitions, "bucket")
+            if n_partitions < n_buckets or span > 1:
+                rows = rows.sortWithinPartitions("bucket")
+            if span == 1:
+                return rows
+            read = _by_bucket
+
+    def _by_slice(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Occurrences]:
+        """The occurrences in each slice of texts. Of its equal sets, only the one with the least key counts."""
         for batch in sliced_batches(batches):
             keyed = zip(batch["key"].to_pylist(), shingle_sets(batch["text"], self.width), strict=True)
             distinct = {}
             for key, own in sorted(keyed, key=lambda entry: entry[0]):
                 distinct.setdefault(xxhash.xxh3_128_digest(own), (key, own))
             senders, sets = zip(*distinct.values(), strict=True)
-            keys, fingerprints = np.repeat(senders, [len(own) for own in sets]), np.concatenate(sets)
-
-            routes = fingerprints.astype(np.uint64)
-            salted = _places_among(hot, fingerprints)[0]
-            routes[salted] = scramble(keys[salted])
-            buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            bounds = run_bounds(buckets[order])
-            parcels = [order[start:stop] for start, stop in pairwise(bounds)]
-            columns = {
-                "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
-                "fingerprints": pa.array([fingerprints[parcel].tobytes() for parcel in parcels], pa.binary()),
-                "key_steps": pa.array([pack(np.diff(keys[parcel], prepend=0)) for parcel in parcels], pa.binary()),
-            }
-            yield pa.record_batch(columns)
+            yield np.concatenate(sets), np.repeat(senders, [len(own) for own in sets])
 
 
 def _census_rows(**columns: object) -> pa.RecordBatch:
@@ -141,15 +152,49 @@ def _census_rows(**columns: object) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _CENSUS], schema=_CENSUS)
 
 
+def _send(
+    read: Callable[[Iterator[pa.RecordBatch]], Iterator[_Occurrences]],
+    n_buckets: int,
+    span: int,
+    hot: Broadcast,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """One parcel for every ``span`` consecutive buckets, addressed to one of them.
+
+    The partition's number picks that one, so a task that is run again sends each occurrence the same way.
+    """
+    lane = TaskContext.get().partitionId() % span
+    for fingerprints, keys in read(batches):
+        routes = fingerprints.astype(np.uint64)
+        salted = _places_among(hot.value[0], fingerprints)[0]
+        routes[salted] = scramble(keys[salted])
+        spans = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets)) // span
+        order = np.argsort(spans, kind="stable")
+        bounds = run_bounds(spans[order])
+        parcels = [order[start:stop] for start, stop in pairwise(bounds)]
+        columns = {
+            "bucket": spans[order[bounds[:-1]]].astype(np.int32) * span + lane,
+            "fingerprints": pa.array([fingerprints[parcel].tobytes() for parcel in parcels], pa.binary()),
+            "key_steps": pa.array([pack(np.diff(keys[parcel], prepend=0)) for parcel in parcels], pa.binary()),
+        }
+        yield pa.record_batch(columns)
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[_Occurrences]:
+    """The occurrences in the parcels of each bucket in turn, so that only one bucket is in memory."""
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    return (_unpacked(list(own)) for _, own in groupby(parcels, itemgetter("bucket")))
+
+
+def _unpacked(parcels: list[dict]) -> _Occurrences:
+    fingerprints = np.concatenate([np.frombuffer(parcel.pop("fingerprints"), np.int64) for parcel in parcels])
+    return fingerprints, np.concatenate([np.cumsum(unpack(parcel["key_steps"], np.int64)) for parcel in parcels])
+
+
 def _find_shared(
-    batches: Iterator[pa.RecordBatch], hot: np.ndarray, hot_tokens: np.ndarray
+    fingerprints: np.ndarray, keys: np.ndarray, hot: np.ndarray, hot_tokens: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The weighted tokens of one bucket's n-grams, without those that only one document has."""
-    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-    if not parcels:
-        return
-    fingerprints = np.concatenate([np.frombuffer(parcel.pop("fingerprints"), np.int64) for parcel in parcels])
-    keys = np.concatenate([np.cumsum(unpack(parcel["key_steps"], np.int64)) for parcel in parcels])
     order = np.argsort(fingerprints)
     fingerprints, keys = fingerprints[order], keys[order]
 

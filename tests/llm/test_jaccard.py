@@ -52,6 +52,25 @@ def test_small_blocks_and_hot_ngrams_lose_no_link(spark):
     assert rows_of(join.links()) == similar_pairs({doc_id: sets[doc_id] for doc_id in firsts.values()})
 
 
+def test_relayed_ngrams_get_the_tokens_of_those_sent_directly(spark):
+    texts = documents(spark, [text or "" for text in tangled_texts()]).toDF("key", "text")
+
+    def tokenised(**settings):
+        _, shared, n_buckets = Shingling(hot_from=15, **settings).tokenise(texts.repartition(3, "key"))
+        n_shuffles = shared._jdf.queryExecution().executedPlan().toString().count("Exchange")
+        return rows_of(shared.groupBy("key", "token").sum("weight")), n_buckets, n_shuffles
+
+    direct, _, n_direct_shuffles = tokenised()
+    relayed, n_buckets, n_shuffles = tokenised(bucket_size=400, fan_out=4)
+    assert 4**2 < n_buckets <= 4**3 and n_shuffles == n_direct_shuffles + 2
+    assert direct and relayed == direct
+
+
+def test_a_fan_out_that_never_narrows_is_refused():
+    with pytest.raises(ValueError, match="fan-out"):
+        Shingling(fan_out=1)
+
+
 @pytest.mark.parametrize("percent", [30, 60, 75, 100])
 def test_the_filters_rule_out_no_similar_pair(percent):
     draw = random.Random(percent)
