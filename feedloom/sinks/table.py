@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
@@ -49,7 +49,8 @@ class Version:
 class ParquetTable:
     """A table at ``location``, created by its first write.
 
-    With ``by_day``, a new table lays out its files by the date of that column. An existing one keeps its layout.
+    With ``by_day``, a new table lays out its files by the date of that column. One that began from existing files
+    does so from its first ``replace`` on, which rewrites them anyway.
     A table that is written to again and again should name the key that it is ``compacted_by``. It then never
     consists of more than ``MAX_WRITES`` writes, because its smallest are rewritten together in ranges of that key.
     """
@@ -87,10 +88,12 @@ class ParquetTable:
         return self._scan(self.version().paths)
 
     def read_days(self, first: date, last: date) -> DataFrame:
-        """The rows of some days of a table that is laid out by day, without opening the other days' files."""
+        """The rows of some days by the ``by_day`` column. Once the table is laid out so, no other file is opened."""
         version = self.version()
         if not version.by_day:
-            raise ValueError(f"{self.location} is not laid out by day.")
+            if not self.by_day:
+                raise ValueError(f"{self.location} is not laid out by day.")
+            return self._scan(version.paths).where(F.col(self.by_day).cast("date").between(first, last))
         if not version.paths:
             return self.read()
         reader = self.spark.read.schema(struct(self.schema, day=DATE)).option("basePath", f"{self.location}/data")
@@ -135,6 +138,7 @@ class ParquetTable:
         Columns beyond the table's own stay in the files as a record of the rewrite; ``read`` omits them.
         """
         version = self.version()
+        version = replace(version, by_day=version.by_day or self.by_day)
         extras = StructType([field for field in rows.schema if field.name not in self.schema.names])
         written = struct(self.schema, extras)
         folder = self._write(align_columns(rows, written), version)

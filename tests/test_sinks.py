@@ -132,6 +132,20 @@ def test_a_table_laid_out_by_day_skips_other_days(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_table_begun_from_plain_files_is_laid_out_by_day_once_rewritten(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), struct(id=LONG, at=TIME), by_day="at")
+    stored = [(1, datetime(2024, 1, 1, 23)), (2, datetime(2024, 1, 2)), (3, None)]
+    spark.createDataFrame(stored, table.schema).write.parquet(str(tmp_path / "plain"))
+    day = date(2024, 1, 2)
+    assert rows_of(table.start_from([str(tmp_path / "plain")]).read_days(day, day), "id") == [(2,)]
+
+    table.replace(table.read())
+    table.append(spark.createDataFrame([(4, datetime(2024, 1, 2, 23))], table.schema))
+    one_day = table.read_days(day, day)
+    assert rows_of(one_day, "id") == [(2,), (4,)] and table.read().count() == 4
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.add({"writer": "first"}, after=0)
