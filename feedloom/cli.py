@@ -69,7 +69,8 @@ def _pull(spark: SparkSession, options: Namespace) -> int:
     files = None
     if "files" in services:
         files = FileService(Endpoint(**services["files"]), client), read_table(spark, options.input, "file_manifest")
-    pulls = pull_everything(Landing(spark, options.input), _targets(spark, options), feeds, files, options.lookback)
+    landing, targets = Landing(spark, options.input), _targets(spark, options)
+    pulls = pull_everything(landing, targets, feeds, files, options.lookback, options.skip_stored_files)
     pulls.show(len(feeds) + 1, truncate=False)
     return int(not pulls.where("NOT published").isEmpty())
 
@@ -173,6 +174,7 @@ def _parser() -> ArgumentParser:
 
     pull = add("pull", _pull, loads)
     pull.add_argument("--services", required=True, type=Path, metavar="FILE", help="TOML file naming the services")
+    pull.add_argument("--skip-stored-files", action="store_true", help="do not download stored files again")
 
     load = add("load", _load, loads)
     load.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS), help="the jobs to run; all by default")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedloom.loading.jobs import Targets
 from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMapping
 from feedloom.operators.frames import align_columns
-from feedloom.schemas import BOOLEAN, FEEDS, LONG, TABLES, TEXT, struct
+from feedloom.schemas import BOOLEAN, FEEDS, FILE_STORE, LONG, TABLES, TEXT, struct
 from feedloom.session import run_together
 from feedloom.sinks.exports import export_parquet
 from feedloom.sinks.table import scan_parquet
@@ -138,10 +138,13 @@ def pull_everything(
     feeds: Sequence[NumberedService | OffsetService],
     files: tuple[FileService, DataFrame] | None = None,
     lookback_seconds: int = 0,
+    skip_stored_files: bool = False,
 ) -> DataFrame:
     """Pull each feed from where its targets stand, and the files of a manifest. Return one row per pull.
 
     The services are asked side by side. The surveys of one service share its rate limit, and so take turns.
+    Only a download shows whether a file has changed. Where files never do, ``skip_stored_files`` asks just for
+    those that the file store lacks.
     """
     starts = feed_starts(targets, lookback_seconds)
 
@@ -149,7 +152,12 @@ def pull_everything(
         return landing.pull_feed([service for service in feeds if service.feed.name == name], starts[name])
 
     def pull_files() -> list[Pull]:
-        return [landing.pull_files(*files)] if files else []
+        if not files:
+            return []
+        service, manifest = files
+        if skip_stored_files:
+            manifest = manifest.select("path").subtract(targets.table(FILE_STORE).read().select("path"))
+        return [landing.pull_files(service, manifest)]
 
     by_service = run_together(landing.spark, *[partial(pull_feed, name) for name in starts], pull_files)
     pulls = [pull for service_pulls in by_service for pull in service_pulls]

@@ -110,6 +110,17 @@ def test_each_link_is_downloaded_before_it_expires(spark, tmp_path):
     assert Landing(spark, str(tmp_path)).pull_files(DISK, manifest).n_received == 12
 
 
+def test_stored_files_can_be_left_out_of_a_pull(spark, tmp_path):
+    landing, targets = Landing(spark, str(tmp_path / "landing")), Targets(spark, str(tmp_path / "targets"))
+    manifest = frame(spark, "file_manifest", [{"path": "stored"}, {"path": "new"}])
+    targets.table(FILE_STORE).append(manifest.where("path = 'stored'"))
+
+    for requested, n_missing in ((manifest, 1), (manifest.where("path = 'stored'"), 0)):
+        pulls = pull_everything(landing, targets, [], (DISK, requested), skip_stored_files=True)
+        assert rows_of(pulls, "n_expected", "n_received", "is_complete") == [(n_missing, n_missing, True)]
+    assert set(rows_of(read_table(spark, landing.folder, "link_replies"), "path")) == {("new",)}
+
+
 def test_a_stalled_pull_holds_back_its_whole_feed_but_not_the_other(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
     pulls = pull_everything(landing, Targets(spark, str(tmp_path / "targets")), [nested(13), nested(9), KEYED])
