@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import join_on
-from feedloom.workspace import checkpoint, written
+from feedloom.workspace import written
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, max_files: int | None = None) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with their component's smallest node.
 
     The result has ``node`` and ``root``; nodes that are their own root are left out. Each pass shortens the
     chains by a constant factor and never adds edges. Neighbours are reduced with ``min`` and never gathered,
     so a node with very many of them is no bottleneck.
+
+    The edges are stored after each step. ``max_files`` keeps a graph that is far smaller than the data for which the
+    session's shuffles are sized from being cut into tiny files. It changes no result.
     """
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(max_files) if max_files else rows
+
     one, other = pairs.columns
     edges = pairs.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
-    edges = checkpoint(edges.where("node <> root").distinct())
-    while not _is_forest_of_stars(edges):
-        edges = written(_small_star(checkpoint(_large_star(edges))))
+    edges = written(gathered(edges.where("node <> root").distinct()))
+    while not gathered(_unsettled_nodes(edges)).isEmpty():
+        for step in (_large_star, _small_star):
+            edges = written(gathered(step(edges)))
     return edges
 
 
@@ -40,8 +48,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have several roots, and the roots that have a root of their own."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, is_member)")
     roles = ends.groupBy("node").agg(F.max("is_member").alias("is_member"), F.count("*").alias("n_edges"))
-    return roles.where("is_member = 1 AND n_edges > 1").isEmpty()
+    return roles.where("is_member = 1 AND n_edges > 1")

@@ -126,6 +126,13 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))) == expected
 
 
+def test_components_kept_in_few_files_are_the_same(spark):
+    chains = spark.range(40, numPartitions=8).where("id % 4 <> 3").selectExpr("id", "id + 1 AS next")
+    found = connected_components(chains, max_files=1)
+    assert rows_of(found) == [(node, node - node % 4) for node in range(40) if node % 4]
+    assert len(found.inputFiles()) == 1
+
+
 def test_a_chain_that_takes_many_passes_does_not_stall_planning(spark):
     chain = spark.range(100_000).selectExpr("id", "id + 1 AS next")
     assert rows_of(connected_components(chain).groupBy("root").count()) == [(0, 100_000)]
