@@ -119,12 +119,13 @@ class JaccardJoin:
     def _with_first_of_group(self) -> DataFrame:
         leaders = self._stored(self._leaders())
         followed = self._stored(self._compare_with_leaders(leaders))
-        placed = join_on(leaders, connected_components(followed).toDF("key", "root"), ["key"], "left")
+        stars = connected_components(followed, self._max_files)
+        placed = join_on(leaders, stars.toDF("key", "root"), ["key"], "left")
         placed = join_on(placed, followed.toDF("key", "followed"), ["key"], "left").selectExpr(
             "key", "leader", "coalesce(root, key) AS group", "leader AS checked", "followed IS NOT NULL AS is_linked"
         )
         others = self._compare_blocks(self._stored(placed), spanning=True).select("left_key", "right_key")
-        roots = connected_components(followed.union(others)).toDF("representative", "root")
+        roots = connected_components(stars.union(self._stored(others)), self._max_files).toDF("representative", "root")
 
         rooted = join_on(join_on(self._members, self._ids, ["key"]), roots, ["representative"], "left")
         rooted = self._stored(rooted.selectExpr("key", "doc_id", "size", "coalesce(root, representative) AS root"))
