@@ -3,13 +3,16 @@
 Every half-overlapping passage of the corpus is placed in a latent semantic space and compared by cosine with the
 passages of the items. A close pair is only a candidate. The words around it are then aligned with the whole item by
 their longest common subsequence, and searched for the item's answer. Case, punctuation and spacing never count.
+
+A cosine can miss a leak that fills little of a passage. So every stretch that holds a quote, or enough of an item's
+words to be a leak, is a candidate as well, whatever its cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.alignment import common_subsequence
+from feedloom.llm.cues import CueIndex, Cues
 from feedloom.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, Windows
 from feedloom.llm.tasks import ROW_KEY, column, per_worker, text_function, text_of, with_row_key
 from feedloom.operators.joins import KeySet
@@ -40,11 +44,14 @@ _ITEM_WINDOWS_AT_ONCE = 4096
 class LeakRules:
     """What counts as a leak. Shares are of an item's words, weighted by how rare they are in the corpus.
 
-    A candidate needs a cosine of ``min_cosine``, or less for an item that fills only part of a passage, and must have
-    ``min_overlap`` of that passage of the item. It is a leak if the common subsequence holds ``min_shared`` of the
-    item, or ``min_shared_with_answer`` and the answer stands nearby, or if ``min_quote`` consecutive words are
-    quoted. An item without an answer has its last ``answer_words`` words as one. An item of fewer than
-    ``min_item_words`` words cannot be told from ordinary text, and matches nothing.
+    A stretch of one and a half times an item's length plus two passages is a leak if the common subsequence holds
+    ``min_shared`` of the item, or ``min_shared_with_answer`` and the answer stands there, or if ``min_quote``
+    consecutive words are quoted. An item without an answer has its last ``answer_words`` words as one.
+
+    Passages are judged first if they have a cosine of ``min_cosine``, or less for an item that fills only part of a
+    passage, and ``min_overlap`` of that passage of the item. Neither setting can hide a leak.
+
+    An item of fewer than ``min_item_words`` words cannot be told from ordinary text, and matches nothing.
     """
 
     min_cosine: float = 0.45
@@ -67,11 +74,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
-    Beside ``doc_id`` and ``item_id`` it describes the best place: the ``first_word`` of the passage, its ``cosine``,
-    how much of the item is ``shared`` and whether it ``has_answer``. Null and empty texts match nothing, on either
-    side, and so does an empty table. Repeated documents each get their rows, repeated items count once, and null ids
-    are passed on. Long texts are searched whole. The items are broadcast in blocks of ``block_bytes``, and the corpus
-    is read once more for each block.
+    Beside ``doc_id`` and ``item_id`` it describes the best place judged: the ``first_word`` of the passage, its
+    ``cosine``, how much of the item is ``shared`` and whether it ``has_answer``. Null and empty texts match nothing, on
+    either side, and so does an empty table. Repeated documents each get their rows, repeated items count once, and null
+    ids are passed on. Long texts are searched whole. The items are broadcast in blocks of ``block_bytes``, and the
+    corpus is read once more for each block.
     """
     texts = docs.select(column(id_column), text_of(text_column)).toDF("doc_id", "text")
     answer = text_of(answer_column) if answer_column else F.lit("")
@@ -113,6 +120,8 @@ class _Item:
 
     def __init__(self, words: list[int], weights: np.ndarray, answer: list[int], rules: LeakRules) -> None:
         self.words = words
+        self.slack = PASSAGE_WORDS + len(words) // 4
+        self.span = len(words) + 2 * self.slack
         self._shares = (weights / weights.sum()).tolist()
         self._answer = tuple(answer or words[-rules.answer_words :])
         self._rules = rules
@@ -121,6 +130,26 @@ class _Item:
             self._share_of[word] += share
         self._vocabulary = frozenset(words)
         self._fewest_in_quote = min(map(len, map(set, _runs(words, rules.min_quote))), default=len(words) + 1)
+        # Neighbouring stretches mostly hold the same words of the item.
+        self._align = lru_cache(maxsize=16)(partial(common_subsequence, words))
+
+    def cues(self) -> Cues:
+        """A condition that every stretch meets which ``judge`` accepts.
+
+        The commonest words are taken as present instead of being looked up. The answer makes up the difference between
+        the two least shares, and a quote is enough by itself.
+        """
+        rules = self._rules
+        weights, assumed = {}, 0.0
+        for _, word in sorted(set(zip(self._shares, self.words, strict=True))):
+            if assumed + self._share_of[word] <= min(rules.min_shared, rules.min_shared_with_answer) / 2:
+                assumed += self._share_of[word]
+            else:
+                weights[(word,)] = self._share_of[word]
+        opening = self._answer[: max(rules.answer_words, 1)]
+        weights[opening] = weights.get(opening, 0) + max(rules.min_shared - rules.min_shared_with_answer, 0)
+        weights.update(dict.fromkeys(_runs(self.words, rules.min_quote), rules.min_shared))
+        return Cues(weights, rules.min_shared - assumed, self.span)
 
     def judge(self, nearby: list[int]) -> tuple[float, bool] | None:
         """How much is shared and whether the answer is there, if these words leak the item."""
@@ -132,7 +161,8 @@ class _Item:
         )
         if not (may_share_enough or is_quoted):
             return None
-        shared = round(sum(self._shares[place] for place in common_subsequence(self.words, nearby)), 6)
+        places = self._align(tuple(word for word in nearby if word in present))
+        shared = round(sum(self._shares[place] for place in places), 6)
         has_answer = self._answer in _runs(nearby, len(self._answer))
         is_leak = is_quoted or shared >= rules.min_shared or (has_answer and shared >= rules.min_shared_with_answer)
         return (shared, has_answer) if is_leak else None
@@ -152,6 +182,7 @@ class _ItemIndex:
             _Item(terms.hashes[start:stop].tolist(), weights[start:stop], answers.hashes[first:last].tolist(), rules)
             for (start, stop), (first, last) in zip(pairwise(terms.bounds), pairwise(answers.bounds), strict=True)
         ]
+        self._cues = CueIndex([item.cues() for item in self._items])
 
         self._windows = Windows.over(terms)
         filled = np.minimum(np.diff(terms.bounds)[self._windows.texts] - self._windows.first_words, PASSAGE_WORDS)
@@ -165,22 +196,39 @@ class _ItemIndex:
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, its best match with each item that it leaks."""
         terms = Terms.of(texts)
+        windows = Windows.over(terms)
         bounds = terms.bounds.tolist()
         best = [{} for _ in range(len(texts))]
-        for text, first_word, number, item_word, cosine in self._candidates(Windows.over(terms)):
+        for text, first_word, number, item_word, cosine in self._candidates(windows):
             item = self._items[number]
-            slack = PASSAGE_WORDS + len(item.words) // 4
             start = bounds[text] + first_word - item_word
-            stop = min(start + len(item.words) + slack, bounds[text + 1])
-            verdict = item.judge(terms.hashes[max(start - slack, bounds[text]) : stop].tolist())
+            stop = min(start + len(item.words) + item.slack, bounds[text + 1])
+            verdict = item.judge(terms.hashes[max(start - item.slack, bounds[text]) : stop].tolist())
             if verdict:
                 best[text][number] = max(best[text].get(number, ()), (*verdict, cosine, first_word))
+        for text, number, starts in self._cues.stretches(terms):
+            if number in best[text]:
+                continue
+            item = self._items[number]
+            # The middle stretch has the most room on both sides of the cues.
+            for start in (*starts[len(starts) // 2 :], *starts[: len(starts) // 2]):
+                stop = min(start + item.span, bounds[text + 1])
+                if verdict := item.judge(terms.hashes[start:stop].tolist()):
+                    chosen = windows.covering(text, start - bounds[text], stop - bounds[text])
+                    best[text][number] = (*verdict, *self._closest(windows, chosen, number))
+                    break
         matches = [
             [(self._names[number], word, cosine, *verdict) for number, (*verdict, cosine, word) in own.items()]
             for own in best
         ]
         return pa.array(matches, pa.list_(pa.struct(_MATCH_FIELDS)))
 
+    def _closest(self, windows: Windows, chosen: slice, number: int) -> tuple[float, int]:
+        """The cosine and first word of the chosen passage that is closest to a passage of an item."""
+        theirs = self._windows.covering(number, 0, len(self._items[number].words))
+        cosines = windows.embed(self._term_vectors, chosen) @ self._windows.embed(self._term_vectors, theirs).T
+        return float(cosines.max()), int(windows.first_words[chosen][cosines.max(axis=1).argmax()])
+
     def _candidates(self, windows: Windows) -> Iterator[tuple[int, int, int, int, float]]:
         """The text and first word, the item and first word, and the cosine of each close pair of passages."""
         for chosen in _stretches(len(windows.texts), _WINDOWS_AT_ONCE):

@@ -76,6 +76,11 @@ class Windows:
         texts = owners_of(bounds_of(n_windows))
         return cls(texts, places * STRIDE, bounds_of(n_halves)[texts] + places, terms.in_rows(STRIDE, n_halves))
 
+    def covering(self, text: int, start: int, stop: int) -> slice:
+        """The consecutive windows that hold any of a text's words from ``start`` up to ``stop``."""
+        first, last = np.searchsorted(self.texts, [text, text + 1]).tolist()
+        return slice(first + max(start // STRIDE - 1, 0), min(first + (stop - 1) // STRIDE + 1, last))
+
     def columns(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The terms of some windows, one row each."""
         return self.halves[self.first_halves[chosen, None] + np.arange(2)].reshape(-1, PASSAGE_WORDS)

@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedloom.llm.alignment import common_subsequence
-from feedloom.llm.decontamination import find_leaks, without_leaks
-from feedloom.llm.latent import N_TERMS, LatentSpace, Terms
+from feedloom.llm.decontamination import LeakRules, _Item, _ItemIndex, find_leaks, without_leaks
+from feedloom.llm.latent import N_TERMS, STRIDE, LatentSpace, Terms
 from feedloom.llm.queries import benchmark_leaks
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, frame, sample_rows
@@ -86,6 +86,48 @@ def test_paraphrases_quotes_and_answers_across_blocks(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2), (3, 3), (6, 1)]
 
 
+def test_short_quotes_and_answer_paraphrases_are_found_at_every_offset(spark):
+    prose, words = Prose(10), [f"term{n}" for n in range(48)]
+    planted = [words[first : first + length] for length in range(13, 21) for first in (0, 9, 25)]
+    planted.append([part for word in words[:36:2] for part in (word, f"{word}a", f"{word}b")] + words[-4:])
+    texts = []
+    for leak in planted:
+        for offset in range(STRIDE):
+            rare = [f"rare{len(texts)}x{n}" for n in range(64 + offset)]
+            texts.append(" ".join(rare[32:] + leak + rare[:32]))
+    docs = documents(spark, texts + [" ".join(words[9:21])] + [prose.text(200) for _ in range(100)])
+    leaks = find_leaks(docs, benchmark(spark, [" ".join(words)]))
+    assert rows_of(leaks, "doc_id") == [(n,) for n in range(len(texts))]
+
+
+def test_the_search_finds_what_judging_every_stretch_finds():
+    random, rules = np.random.default_rng(0), LeakRules()
+    items = [[f"w{n}" for n in random.integers(0, 300, length)] for length in (5, 9, 14, 30, 50)]
+    texts = []
+    for words in items * 30:
+        text = [f"w{n}" for n in random.integers(0, 2000, random.integers(0, 200))]
+        kept = [word for word in words[:-4] if random.random() < 0.55] + [" ".join(words[-random.integers(3, 5) :])]
+        for place, word in zip(np.sort(random.integers(0, len(text) + 1, len(kept)))[::-1], kept[::-1], strict=True):
+            text.insert(place, word)
+        texts.append(" ".join(text))
+    idf = random.uniform(1, 9, N_TERMS).astype(np.float32)
+    table = pa.table({"item": range(5), "text": [" ".join(words) for words in items], "answer": [""] * 5})
+
+    expected = set()
+    for number, words in enumerate(items):
+        terms = Terms.of(pa.array([" ".join(words)]))
+        item = _Item(terms.hashes.tolist(), idf[terms.columns()].astype(np.float64), [], rules)
+        span = len(words) + 2 * (32 + len(words) // 4)
+        for place, text in enumerate(texts):
+            hashes = Terms.of(pa.array([text])).hashes.tolist()
+            if any(item.judge(hashes[start : start + span]) for start in range(len(hashes))):
+                expected.add((place, number))
+    # Without term vectors no cosine is ever close.
+    found = _ItemIndex(table, idf, np.zeros((N_TERMS, 1), np.float32), rules).search(pa.array(texts)).to_pylist()
+    assert 20 < len(expected) < 130
+    assert {(place, match["item"]) for place, own in enumerate(found) for match in own} == expected
+
+
 def test_only_the_leaking_rows_are_dropped(spark):
     prose = Prose(8)
     item, clean = prose.text(20), prose.text(20)
