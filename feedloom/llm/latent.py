@@ -86,10 +86,12 @@ class Windows:
         return self.halves[self.first_halves[chosen, None] + np.arange(2)].reshape(-1, PASSAGE_WORDS)
 
     def embed(self, term_vectors: np.ndarray, chosen: slice) -> np.ndarray:
-        """The unit vectors of some consecutive windows, or zeros where none of their words has a vector."""
-        firsts = self.first_halves[chosen]
-        sums = _sum_of_rows(term_vectors, self.halves[firsts[0] : firsts[-1] + 2])
-        return _unit_rows(sums[firsts - firsts[0]] + sums[firsts - firsts[0] + 1])
+        """The unit vectors of some consecutive windows, or zeros where none of their words has a vector.
+
+        A term counts once in a window, or a repeated word would drown the others.
+        """
+        columns = np.sort(self.columns(chosen).astype(np.int32), axis=1)
+        return _unit_rows(_sum_of_rows(term_vectors, columns * _is_first_in_row(columns)))
 
 
 @dataclass(frozen=True)

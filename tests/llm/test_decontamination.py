@@ -32,6 +32,14 @@ def reworded(text: str, every: int) -> str:
     return " ".join(f"new{n}" if n % every == 1 else word for n, word in enumerate(text.split()))
 
 
+def search(items: list[str], texts: list[str]) -> list[list[dict]]:
+    """The matches of each text as a worker finds them, in a space where all terms are unrelated and equally rare."""
+    idf = np.minimum(np.arange(N_TERMS), 1).astype(np.float32)
+    vectors = np.random.default_rng(0).standard_normal((N_TERMS, 128), np.float32) * idf[:, None]
+    table = pa.table({"item": range(len(items)), "text": items, "answer": [""] * len(items)})
+    return _ItemIndex(table, idf, vectors, LeakRules()).search(pa.array(texts)).to_pylist()
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 5), max_size=14))
 def test_the_common_subsequence_is_common_and_longest(own, other):
@@ -128,6 +136,15 @@ def test_the_search_finds_what_judging_every_stretch_finds():
     assert {(place, match["item"]) for place, own in enumerate(found) for match in own} == expected
 
 
+def test_whole_items_are_found_in_repeated_words_at_every_offset(sample_dir):
+    items = [item["text"] for item in sample_rows(sample_dir, "benchmark")]
+    # The junk around the items is made up for the test.
+    texts = [f"{'Again. ' * (48 + offset)}{item}{' again' * 48}" for item in items for offset in range(STRIDE)]
+    found = search(items, texts)
+    assert [[match["item"] for match in own] for own in found] == [[n // STRIDE] for n in range(len(texts))]
+    assert all(match["shared"] == 1 and match["cosine"] > 0.7 for (match,) in found)
+
+
 def test_only_the_leaking_rows_are_dropped(spark):
     prose = Prose(8)
     item, clean = prose.text(20), prose.text(20)
