@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +58,11 @@ class TemplateTree:
     """How templates are formed and judged.
 
     A branch keeps its own name if it has ``min_support`` URLs, unless it and its siblings have labels and its own
-    are typical of them: a G statistic below ``min_difference``, by default the 1% level. Segments below
-    ``depth`` share the wildcard ``**``. A template's purity is its share of unwanted URLs after adding ``smoothing``
-    URLs at its host's rate, which in turn is drawn towards ``base_rate``. From ``max_purity`` on it is rejected.
+    are typical of them: a G statistic below ``min_difference``, by default the 1% level. This holds at any depth.
+    A template's purity is its share of unwanted URLs after adding ``smoothing`` URLs at its host's rate, which in
+    turn is drawn towards ``base_rate``. From ``max_purity`` on it is rejected.
     """
 
-    depth: int = 4
     min_support: int = 5
     min_difference: float = 6.63
     smoothing: float = 4.0
@@ -71,17 +71,16 @@ class TemplateTree:
 
     def segments(self, path: Column) -> Column:
         """The steps of a path through the tree, variable ones replaced by their shape."""
-        steps = F.array_remove(F.split(path, "/"), "")
-        shaped = F.transform(F.slice(steps, 1, self.depth), _shape)
-        return F.when(F.size(steps) > self.depth, F.array_append(shaped, "**")).otherwise(shaped)
+        return F.transform(F.array_remove(F.split(path, "/"), ""), _shape)
 
     def fit(self, urls: DataFrame) -> DataFrame:
         """The ``template`` and ``purity`` of each distinct ``host`` and ``segments``, learned from ``is_unwanted``."""
         counts = [F.count("*"), F.count("is_unwanted"), F.count_if("is_unwanted")]
         leaves = urls.groupBy("host", "segments").agg(*counts).toDF("host", "segments", *_COUNTS)
-        leaves = written(leaves.withColumn("template", F.lit("")))
-        for level in range(leaves.agg(F.max(F.size("segments"))).first()[0] or 0):
-            leaves = written(self._descend(leaves.withColumn("segment", F.get("segments", level))))
+        levels = [written(leaves.withColumns({"template": F.lit(""), "n_left": F.size("segments")}))]
+        while not (unfinished := levels[-1].where("n_left > 0")).isEmpty():
+            levels.append(written(self._descend(unfinished)))
+        leaves = reduce(DataFrame.unionByName, levels).where("n_left = 0")
 
         templates = leaves.groupBy("host", "template").agg(*_sums())
         hosts = templates.groupBy("host").agg(*_sums()).select("host", self._rate(F.lit(self.base_rate)).alias("prior"))
@@ -90,18 +89,27 @@ class TemplateTree:
         return join_on(leaves.select("host", "segments", "template"), judged, ["host", "template"])
 
     def _descend(self, leaves: DataFrame) -> DataFrame:
-        """Extend each template by its next ``segment``, or by the wildcard into which that branch merges."""
+        """Extend each template by its next segment, or by the wildcard into which that branch merges.
+
+        Below a node of fewer than ``min_support`` URLs every branch merges, so its paths are finished at once.
+        """
         node, branch = ["host", "template"], ["host", "template", "segment"]
-        branches = leaves.where("segment IS NOT NULL").groupBy(*branch).agg(*_sums())
+        leaves = leaves.withColumn("segment", F.element_at("segments", -F.col("n_left")))
+        branches = leaves.groupBy(*branch).agg(*_sums())
         branches = branches.withColumn("rate", F.try_divide("n_unwanted", "n_labelled"))
         nodes = branches.groupBy(*node).agg(
-            F.sum("n_labelled").alias("node_n_labelled"), F.percentile_approx("rate", 0.5).alias("typical_rate")
+            F.sum("n_urls").alias("node_n_urls"),
+            F.sum("n_labelled").alias("node_n_labelled"),
+            F.percentile_approx("rate", 0.5).alias("typical_rate"),
         )
         stands_apart = F.expr("n_labelled IN (0, node_n_labelled)") | (_difference() >= self.min_difference)
         name = F.when((F.col("n_urls") >= self.min_support) & stands_apart, F.col("segment")).otherwise("*")
-        named = join_on(branches, nodes, node).select(*branch, name.alias("name"))
-        extended = join_on(leaves, named, branch, "left").withColumn("template", F.concat_ws("/", "template", "name"))
-        return extended.drop("segment", "name")
+        named = join_on(branches, nodes, node).select(*branch, name.alias("name"), "node_n_urls")
+        n_steps = F.when(F.col("node_n_urls") < self.min_support, F.col("n_left")).otherwise(1)
+        template = F.concat("template", F.repeat(F.concat(F.lit("/"), "name"), n_steps))
+        extended = join_on(leaves, named, branch, "left")
+        extended = extended.withColumns({"template": template, "n_left": F.col("n_left") - n_steps})
+        return extended.drop("segment", "name", "node_n_urls")
 
     def _rate(self, prior: Column) -> Column:
         return (F.col("n_unwanted") + self.smoothing * prior) / (F.col("n_labelled") + self.smoothing)

@@ -61,7 +61,7 @@ def test_similar_branches_merge_and_pure_templates_are_rejected(spark):
     judged = judge_urls(labelled(spark, rows + [(f"http://a.example/{path}", None) for path in unseen]), F.col("bad"))
 
     assert rows_of(judged.where("bad IS NULL OR host = 'b.example'"), "path", "template", "verdict") == [
-        ("/a/b/c/d/e/f", "/*/*/*/*/*", "allow"),
+        ("/a/b/c/d/e/f", "/*/*/*/*/*/*", "allow"),
         ("/tag/once", "/*/*", "allow"),
         ("/tag/unseen/page", "/tag/*/page", "block"),
         ("/weather/7", "/*/{number}", "allow"),
@@ -71,5 +71,18 @@ def test_similar_branches_merge_and_pure_templates_are_rejected(spark):
     assert judged.where("path = '/tag/unseen/page'").first().purity == pytest.approx((30 + 4 * host_rate) / 34)
 
 
+def test_branches_part_at_any_depth(spark):
+    rows = [(f"http://a.example/a/b/c/d/{kind}/{n}", kind == "spam") for kind in ("spam", "docs") for n in range(30)]
+    rows += [("http://a.example/", False), ("http://a.example/a/b", False), ("http://b.example" + "/x" * 500, False)]
+    judged = judge_urls(labelled(spark, rows), F.col("bad"))
+    assert rows_of(judged.groupBy("template", "verdict").count()) == [
+        ("/", "allow", 1),
+        ("/*" * 500, "allow", 1),
+        ("/a/b", "allow", 1),
+        ("/a/b/c/d/*/{number}", "allow", 30),
+        ("/a/b/c/d/spam/{number}", "block", 30),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_urls(labelled(spark, []), F.col("bad")).count() == 0
