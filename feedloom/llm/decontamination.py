@@ -5,7 +5,7 @@ passages of the items. A close pair is only a candidate. The words around it are
 their longest common subsequence, and searched for the item's answer. Case, punctuation and spacing never count.
 
 A cosine can miss a leak that fills little of a passage. So every stretch that holds a quote, or enough of an item's
-words to be a leak, is a candidate as well, whatever its cosine.
+words to be a leak, is a candidate as well, whatever its cosine. Items of few words are looked for whole.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.alignment import common_subsequence
+from feedloom.llm.containment import Phrases, has_unspaced_script
 from feedloom.llm.cues import CueIndex, Cues
 from feedloom.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, Windows
 from feedloom.llm.tasks import ROW_KEY, column, per_worker, text_function, text_of, with_row_key
@@ -51,7 +52,9 @@ class LeakRules:
     Passages are judged first if they have a cosine of ``min_cosine``, or less for an item that fills only part of a
     passage, and ``min_overlap`` of that passage of the item. Neither setting can hide a leak.
 
-    An item of fewer than ``min_item_words`` words cannot be told from ordinary text, and matches nothing.
+    An item of fewer than ``min_item_words`` words leaks where a text contains it whole, and so does any item in a
+    script without spaces. If it is that short even when each character of such a script counts as a word, and has
+    fewer than ``min_item_characters`` letters and digits, it cannot be told from ordinary text and must be all of it.
     """
 
     min_cosine: float = 0.45
@@ -61,6 +64,7 @@ class LeakRules:
     min_quote: int = 13
     answer_words: int = 4
     min_item_words: int = 5
+    min_item_characters: int = 12
 
 
 def find_leaks(
@@ -124,6 +128,7 @@ class _Item:
         self.span = len(words) + 2 * self.slack
         self._shares = (weights / weights.sum()).tolist()
         self._answer = tuple(answer or words[-rules.answer_words :])
+        self.ends_in_answer = self._answer == tuple(words[-len(self._answer) :])
         self._rules = rules
         self._share_of = dict.fromkeys(words, 0.0)
         for word, share in zip(words, self._shares, strict=True):
@@ -151,6 +156,10 @@ class _Item:
         weights.update(dict.fromkeys(_runs(self.words, rules.min_quote), rules.min_shared))
         return Cues(weights, rules.min_shared - assumed, self.span)
 
+    def is_answered(self, nearby: list[int]) -> bool:
+        """Whether the answer stands among these words."""
+        return self._answer in _runs(nearby, len(self._answer))
+
     def judge(self, nearby: list[int]) -> tuple[float, bool] | None:
         """How much is shared and whether the answer is there, if these words leak the item."""
         rules = self._rules
@@ -163,7 +172,7 @@ class _Item:
             return None
         places = self._align(tuple(word for word in nearby if word in present))
         shared = round(sum(self._shares[place] for place in places), 6)
-        has_answer = self._answer in _runs(nearby, len(self._answer))
+        has_answer = self.is_answered(nearby)
         is_leak = is_quoted or shared >= rules.min_shared or (has_answer and shared >= rules.min_shared_with_answer)
         return (shared, has_answer) if is_leak else None
 
@@ -174,7 +183,8 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, idf: np.ndarray, term_vectors: np.ndarray, rules: LeakRules) -> None:
         self._term_vectors = term_vectors
         n_words = np.diff(Terms.of(items["text"].combine_chunks()).bounds)
-        items = items.filter(n_words >= max(rules.min_item_words, 1))
+        items = items.filter(n_words > 0)
+        is_short = n_words[n_words > 0] < rules.min_item_words
         self._names = items["item"].to_pylist()
         terms, answers = (Terms.of(items[name].combine_chunks()) for name in ("text", "answer"))
         weights = idf[terms.columns()].astype(np.float64)
@@ -182,11 +192,17 @@ class _ItemIndex:
             _Item(terms.hashes[start:stop].tolist(), weights[start:stop], answers.hashes[first:last].tolist(), rules)
             for (start, stop), (first, last) in zip(pairwise(terms.bounds), pairwise(answers.bounds), strict=True)
         ]
-        self._cues = CueIndex([item.cues() for item in self._items])
+        self._aligned = np.flatnonzero(~is_short).tolist()
+        self._cues = CueIndex([self._items[number].cues() for number in self._aligned])
+        texts = items["text"].combine_chunks()
+        is_phrase = is_short | has_unspaced_script(texts)
+        self._contained = np.flatnonzero(is_phrase).tolist()
+        self._phrases = Phrases(texts.filter(is_phrase), rules.min_item_words, rules.min_item_characters)
 
         self._windows = Windows.over(terms)
         filled = np.minimum(np.diff(terms.bounds)[self._windows.texts] - self._windows.first_words, PASSAGE_WORDS)
         self._min_cosines = (rules.min_cosine * np.sqrt(filled / PASSAGE_WORDS)).astype(np.float32)
+        self._min_cosines[is_short[self._windows.texts]] = np.inf
         self._columns = self._windows.columns(slice(None))
         self._shares = idf[self._columns] / idf[self._columns].sum(axis=1, keepdims=True)
         self._min_overlap = rules.min_overlap
@@ -206,7 +222,15 @@ class _ItemIndex:
             verdict = item.judge(terms.hashes[max(start - item.slack, bounds[text]) : stop].tolist())
             if verdict:
                 best[text][number] = max(best[text].get(number, ()), (*verdict, cosine, first_word))
-        for text, number, starts in self._cues.stretches(terms):
+        for text, phrase, start, stop in self._phrases.find(texts):
+            number = self._contained[phrase]
+            item, hashes = self._items[number], terms.hashes[bounds[text] : bounds[text + 1]]
+            nearby = hashes[max(start - item.slack, 0) : stop + item.slack]
+            verdict = 1.0, item.ends_in_answer or item.is_answered(nearby.tolist())
+            if verdict > best[text].get(number, ()):
+                best[text][number] = (*verdict, *self._closest(windows, windows.covering(text, start, stop), number))
+        for text, place, starts in self._cues.stretches(terms):
+            number = self._aligned[place]
             if number in best[text]:
                 continue
             item = self._items[number]

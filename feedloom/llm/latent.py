@@ -29,6 +29,11 @@ _ROWS_AT_ONCE = 512
 _FEW_OCCURRENCES = 32
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The lower-cased runs of letters and digits."""
+    return Words.runs(pc.utf8_lower(texts), {DIGIT: LETTER, SYMBOL: SPACE})
+
+
 @dataclass(frozen=True)
 class Terms:
     """The lower-cased runs of letters and digits in several texts, as 64-bit ``hashes`` within ``bounds``."""
@@ -38,7 +43,7 @@ class Terms:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
-        words = Words.runs(pc.utf8_lower(texts), {DIGIT: LETTER, SYMBOL: SPACE})
+        words = plain_words(texts)
         return cls(words.hashes(), words.bounds)
 
     def columns(self) -> np.ndarray:

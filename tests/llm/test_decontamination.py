@@ -145,6 +145,29 @@ def test_whole_items_are_found_in_repeated_words_at_every_offset(sample_dir):
     assert all(match["shared"] == 1 and match["cosine"] > 0.7 for (match,) in found)
 
 
+def test_items_of_few_words_are_found_where_they_stand_whole():
+    # The questions and the texts that quote them are made up for the test.
+    chinese, japanese, clauses = "小明有五个苹果，吃了两个，还剩几个？", "日本で一番高い山は何ですか", "甲一，乙二，丙三，丁四，戊五"
+    items = ["", chinese, japanese, "Who painted Guernica?", "Yes", clauses]
+    cases = {
+        f"{'word ' * 100}请问小明有五个苹果 吃了两个还剩几个呢": [1],
+        f"問題{japanese}答えは富士山": [2],
+        "Quiz: WHO painted,\n guernica, and when": [3],
+        "yes!": [4],
+        f"前{clauses}后": [5],
+        "小明有五个苹果，吃了三个，还剩几个？": [],
+        "who painted guernicas": [],
+        "yes, who painted": [],
+        "Guernica": [],
+        "": [],
+    }
+    found = search(items, list(cases))
+    assert [[match["item"] for match in own] for own in found] == list(cases.values())
+    assert all(match["shared"] == 1 and match["has_answer"] for own in found for match in own)
+    assert found[0][0]["first_word"] == 80
+    assert search(["", "?"], ["", "?"]) == [[], []]
+
+
 def test_only_the_leaking_rows_are_dropped(spark):
     prose = Prose(8)
     item, clean = prose.text(20), prose.text(20)
