@@ -2,7 +2,8 @@
 
 A respondent is a vector of ones and zeros over the survey's options. All surveys are clustered at once: every
 pass assigns all respondents to their survey's nearest centre and averages them with an ordinary aggregation,
-so a large survey is spread over the cluster.
+so a large survey is spread over the cluster. The distinct patterns of choices are packed into small blocks once.
+A pass brings each block the shares of its own choices, and never shuffles a row per pattern or per choice made.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import join_on
 from feedloom.plans.choices import respondent_choices
-from feedloom.workspace import checkpoint, new_folder, written
+from feedloom.workspace import new_folder, written
 
 _MAX_PASSES = 30
 _MIN_GAIN = 0.003
+_BLOCK = ("survey_id", "block")
+_CHOICES_PER_BLOCK = 4096
 
 
 def respondent_segments(
@@ -26,19 +29,10 @@ def respondent_segments(
 
     Each segment's size and option shares are written to ``profiles_dir``.
     """
-    respondents = checkpoint(respondent_choices(spark, data_dir))
-    patterns = checkpoint(respondents.groupBy("survey_id", "choices").agg(F.count("*").alias("weight")))
-    profiles = _starting_profiles(patterns, n_segments)
-    measured = _with_distances(patterns, profiles, n_segments)
-    for _ in range(_MAX_PASSES):
-        nearest = "INT(array_position(distances, array_min(distances)) - 1) AS segment"
-        assigned = written(measured.selectExpr(*patterns.columns, nearest))
-        profiles = checkpoint(_average(assigned))
-        measured = checkpoint(_with_distances(assigned, profiles, n_segments))
-        totals = measured.selectExpr("sum(weight * distances[segment])", "sum(weight * array_min(distances))")
-        cost, least = totals.first()
-        if not cost or cost - least <= _MIN_GAIN * cost:
-            break
+    respondents = written(respondent_choices(spark, data_dir))
+    patterns = written(respondents.groupBy("survey_id", "choices").agg(F.count("*").alias("weight")))
+    blocks = _Blocks(patterns)
+    centres, profiles = _converge(blocks, _starting_profiles(patterns, n_segments), n_segments)
 
     profiles.selectExpr(
         "survey_id",
@@ -48,38 +42,107 @@ def respondent_segments(
         "split(choice, ':', 2)[1] AS option_name",
         "share",
     ).write.parquet(profiles_dir or new_folder(spark, "segment-profiles"))
+    both = union_batches([centres, profiles.withColumn("segment", F.col("segment") + n_segments)])
+    measured = _nearest(blocks.with_distances(both, 2 * n_segments), n_segments).selectExpr(
+        "survey_id", "choices", "segment", f"greatest(distances[{n_segments} + segment], 0) AS distance"
+    )
     return join_on(respondents, measured, ["survey_id", "choices"]).selectExpr(
-        "survey_id", "id", "size(choices) AS n_choices", "segment", "greatest(distances[segment], 0) AS distance"
+        "survey_id", "id", "size(choices) AS n_choices", "segment", "distance"
     )
 
 
-def _with_distances(patterns: DataFrame, profiles: DataFrame, n_segments: int) -> DataFrame:
-    """Add the squared ``distances`` to each segment's centre, null for a segment that the survey does not use.
+class _Blocks:
+    """Patterns stored in blocks of one survey each, where a choice is a ``slot`` in the block's own list of them."""
+
+    def __init__(self, patterns: DataFrame) -> None:
+        n_blocks = F.ceil(F.sum(F.size("choices")) / _CHOICES_PER_BLOCK).alias("n_blocks")
+        made = written(
+            join_on(patterns, patterns.groupBy("survey_id").agg(n_blocks), ["survey_id"])
+            .withColumn("block", F.expr("pmod(xxhash64(choices), n_blocks)"))
+            .repartition(*_BLOCK)
+            .withColumn("pattern", F.monotonically_increasing_id())
+            .selectExpr(*_BLOCK, "pattern", "weight", "explode(choices) AS choice")
+            .withColumn("slot", F.dense_rank().over(Window.partitionBy(*_BLOCK).orderBy("choice")) - 1)
+        )
+        self._slots = written(made.select(*_BLOCK, "slot", "choice").distinct())
+        self._members = written(
+            made.groupBy(*_BLOCK, "pattern", "weight")
+            .agg(F.expr("sort_array(collect_list(slot)) AS slots"))
+            .groupBy(*_BLOCK)
+            .agg(F.expr("collect_list(struct(slots, weight)) AS members"))
+        )
+
+    def with_distances(self, profiles: DataFrame, n_segments: int) -> DataFrame:
+        """The patterns with their squared ``distances`` to each centre, null for a segment that the survey lacks.
+
+        A pattern meets only the shares of its own choices, so the work does not depend on the survey's length.
+        No sum depends on the order of rows, so the same profiles always give the same nearest centre.
+        """
+        segments = range(n_segments)
+        shares = profiles.groupBy("survey_id", "choice").agg(
+            *[F.expr(f"sum(share) FILTER (WHERE segment = {n}) AS share_{n}") for n in segments]
+        )
+        norms = (
+            profiles.groupBy("survey_id", "segment", "n_respondents")
+            .agg(F.expr("DOUBLE(sum(CAST(n_chosen AS DECIMAL(18)) * n_chosen)) / pow(n_respondents, 2) AS norm"))
+            .groupBy("survey_id")
+            .agg(*[F.expr(f"sum(norm) FILTER (WHERE segment = {n}) AS norm_{n}") for n in segments])
+        )
+        filled = ", ".join(f"coalesce(share_{n}, 0) AS share_{n}" for n in segments)
+        options = (
+            join_on(self._slots, shares, ["survey_id", "choice"], "left")
+            .groupBy(*_BLOCK)
+            .agg(F.expr(f"sort_array(collect_list(struct(slot, choice, {filled}))) AS options"))
+        )
+        distances = ", ".join(
+            f"size(member.slots) + norm_{n} - 2 * aggregate(member.slots, 0D, (s, slot) -> s + options[slot].share_{n})"
+            for n in segments
+        )
+        choices = "transform(member.slots, slot -> options[slot].choice)"
+        measured = f"struct({choices} AS choices, member.weight AS weight, array({distances}) AS distances)"
+        return join_on(self._members, join_on(options, norms, ["survey_id"]), _BLOCK).selectExpr(
+            "survey_id", f"inline(transform(members, member -> {measured}))"
+        )
+
+
+def _converge(blocks: _Blocks, centres: DataFrame, n_segments: int) -> tuple[DataFrame, DataFrame]:
+    """Move the centres until little is left to gain. Returns the last ones, and the profiles of their segments."""
+
+    def moved(current: DataFrame) -> DataFrame:
+        return written(_average(_nearest(blocks.with_distances(current, n_segments), n_segments)))
+
+    profiles = moved(centres)
+    for _ in range(_MAX_PASSES - 1):
+        following = moved(profiles)
+        (cost,) = profiles.selectExpr("sum(n_chosen * (1 - share))").first()
+        (least,) = following.selectExpr("sum(cost_before)").first()
+        if not cost or cost - least <= _MIN_GAIN * cost:
+            break
+        centres, profiles = profiles, following
+    return centres, profiles
 
-    A pattern meets only the shares of its own choices, so the work does not depend on the survey's length.
-    """
-    segments = range(n_segments)
-    shares = profiles.groupBy("survey_id", "choice").agg(
-        *[F.expr(f"sum(share) FILTER (WHERE segment = {n}) AS share_{n}") for n in segments]
-    )
-    norms = profiles.groupBy("survey_id").agg(
-        *[F.expr(f"sum(share * share) FILTER (WHERE segment = {n}) AS norm_{n}") for n in segments]
-    )
-    overlaps = (
-        join_on(patterns.withColumn("choice", F.explode("choices")), shares, ["survey_id", "choice"], "left")
-        .groupBy(*patterns.columns)
-        .agg(*[F.expr(f"coalesce(sum(share_{n}), 0) AS overlap_{n}") for n in segments])
-    )
-    distances = ", ".join(f"size(choices) + norm_{n} - 2 * overlap_{n}" for n in segments)
-    return join_on(overlaps, norms, ["survey_id"]).selectExpr(*patterns.columns, f"array({distances}) AS distances")
+
+def _nearest(measured: DataFrame, n_segments: int) -> DataFrame:
+    """Add the ``segment`` with the least of the first ``n_segments`` distances."""
+    least = f"array_min(slice(distances, 1, {n_segments}))"
+    return measured.withColumn("segment", F.expr(f"INT(array_position(distances, {least}) - 1)"))
 
 
 def _average(assigned: DataFrame) -> DataFrame:
-    """Each segment's size, and the share of its respondents who made each choice."""
+    """Each segment's size, and the share of its respondents who made each choice.
+
+    ``cost_before`` sums to the respondents' distances from the centres that they were assigned to.
+    """
     return (
-        assigned.selectExpr("*", "posexplode(choices) AS (pos, choice)")
+        assigned.selectExpr(
+            "survey_id", "segment", "weight", "distances[segment] AS distance", "posexplode(choices) AS (pos, choice)"
+        )
         .groupBy("survey_id", "segment", "choice")
-        .agg(F.sum("weight").alias("n_chosen"), F.expr("sum(if(pos = 0, weight, 0)) AS n_first"))
+        .agg(
+            F.sum("weight").alias("n_chosen"),
+            F.expr("sum(if(pos = 0, weight, 0)) AS n_first"),
+            F.expr("sum(if(pos = 0, weight * distance, 0)) AS cost_before"),
+        )
         .withColumn("n_respondents", F.sum("n_first").over(Window.partitionBy("survey_id", "segment")))
         .withColumn("share", F.expr("n_chosen / n_respondents"))
     )
@@ -100,7 +163,7 @@ def _starting_profiles(patterns: DataFrame, n_segments: int) -> DataFrame:
         to_centre = "size(choices) + size(centre) - 2 * size(array_intersect(choices, centre))"
         candidates = join_on(eligible, centres, ["survey_id"])
         candidates = candidates.selectExpr(*patterns.columns, f"least(distance, {to_centre}) AS distance")
-    return union_batches(drawn).withColumn("share", F.lit(1.0))
+    return union_batches(drawn).withColumns({"n_chosen": F.lit(1), "n_respondents": F.lit(1), "share": F.lit(1.0)})
 
 
 QUERIES = (respondent_segments,)

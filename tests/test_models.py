@@ -142,6 +142,27 @@ def test_segments_are_tight_and_their_distances_exact(spark, tmp_path, data_dir)
     assert within <= 0.75 * overall
 
 
+def test_segments_do_not_store_an_options_name_for_every_pattern(spark, tmp_path):
+    def bytes_written() -> int:
+        return sum(own.getBytesWritten() for own in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    random, name_length = np.random.default_rng(0), 1000
+    picks = random.integers(2, size=(1500, 8)).repeat([4, 4, 1, 1, 1, 1, 1, 1], axis=1)
+    picks[:, -1] = np.arange(len(picks)) % 7
+    # Made-up names of random digits, which do not compress.
+    names = [[random.bytes(name_length // 2).hex() for _ in range(7)] for _ in picks.T]
+    stored = [
+        {"id": number, "survey_id": 1, "question_id": question, "option_name": names[question][pick]}
+        for (number, question), pick in np.ndenumerate(picks)
+    ]
+    data_dir, before = write_tables(tmp_path, answer_store=stored), bytes_written()
+    found = respondent_segments(spark, data_dir).toPandas().set_index("id").sort_index()
+    assert 0 < bytes_written() - before < picks.size * name_length / 4
+    vectors = pd.get_dummies(pd.DataFrame(picks).astype(str), dtype=float)
+    distances = ((vectors - vectors.groupby(found["segment"]).transform("mean")) ** 2).sum(axis=1)
+    np.testing.assert_allclose(found["distance"], distances, atol=1e-9)
+
+
 def test_comments_tell_bad_ratings_from_others(spark, sample):
     scored = bad_rating_from_comment(spark, sample).dropna().toPandas()
     bad, other = (scored.loc[scored["is_bad"] == value, "p_bad"].to_numpy() for value in (True, False))
