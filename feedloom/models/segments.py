@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.frames import union_batches
 from feedloom.operators.joins import join_on
+from feedloom.operators.picking import first_per_key
 from feedloom.plans.choices import respondent_choices
 from feedloom.workspace import new_folder, written
 
 _MAX_PASSES = 30
 _MIN_GAIN = 0.003
+_MAX_STARTS = 4
+# Segments are loose if, in the surveys of at least that size, they leave more than this share of the variance.
+_LOOSE_SHARE, _MIN_RESPONDENTS = 0.75, 30
+_COST = "sum(n_chosen * (1 - n_chosen / n_respondents))"
 _BLOCK = ("survey_id", "block")
 _CHOICES_PER_BLOCK = 4096
 
@@ -27,12 +32,13 @@ def respondent_segments(
 ) -> DataFrame:
     """Give every respondent a segment, and the squared distance to that segment's mean.
 
-    Each segment's size and option shares are written to ``profiles_dir``.
+    Each segment's size and option shares are written to ``profiles_dir``. While the segments are loose, a few
+    further starts are tried, and each survey keeps its best.
     """
     respondents = written(respondent_choices(spark, data_dir))
     patterns = written(respondents.groupBy("survey_id", "choices").agg(F.count("*").alias("weight")))
     blocks = _Blocks(patterns)
-    centres, profiles = _converge(blocks, _starting_profiles(patterns, n_segments), n_segments)
+    centres, profiles = _best_of_starts(patterns, blocks, n_segments)
 
     profiles.selectExpr(
         "survey_id",
@@ -105,6 +111,35 @@ class _Blocks:
         )
 
 
+def _best_of_starts(patterns: DataFrame, blocks: _Blocks, n_segments: int) -> tuple[DataFrame, DataFrame]:
+    """Each survey's centres and profiles from the start that brought its respondents nearest to their means."""
+    tried = []
+    for start in range(_MAX_STARTS):
+        found = _converge(blocks, _starting_profiles(patterns, n_segments, start), n_segments)
+        tried.append([table.withColumn("start", F.lit(start)) for table in found])
+        centres, profiles = map(union_batches, zip(*tried, strict=True))
+        if start:
+            costs = profiles.groupBy("survey_id", "start").agg(F.expr(f"round({_COST}, 6) AS cost"))
+            best = written(first_per_key(costs, ["survey_id"], ["cost", "start"]).drop("cost"))
+            centres, profiles = (join_on(table, best, best.columns) for table in (centres, profiles))
+        if not _are_loose(profiles):
+            break
+    return centres, profiles
+
+
+def _are_loose(profiles: DataFrame) -> bool:
+    """Whether the segments gain too little over one segment per survey, as after an unlucky start."""
+    within, overall = (
+        profiles.groupBy("survey_id", "choice")
+        .agg(F.expr(f"{_COST} AS cost"), F.sum("n_chosen").alias("n_chosen"), F.sum("n_first").alias("n_first"))
+        .withColumn("n_respondents", F.sum("n_first").over(Window.partitionBy("survey_id")))
+        .where(F.col("n_respondents") >= _MIN_RESPONDENTS)
+        .selectExpr("sum(cost)", _COST)
+        .first()
+    )
+    return bool(overall) and within > _LOOSE_SHARE * overall
+
+
 def _converge(blocks: _Blocks, centres: DataFrame, n_segments: int) -> tuple[DataFrame, DataFrame]:
     """Move the centres until little is left to gain. Returns the last ones, and the profiles of their segments."""
 
@@ -114,7 +149,7 @@ def _converge(blocks: _Blocks, centres: DataFrame, n_segments: int) -> tuple[Dat
     profiles = moved(centres)
     for _ in range(_MAX_PASSES - 1):
         following = moved(profiles)
-        (cost,) = profiles.selectExpr("sum(n_chosen * (1 - share))").first()
+        (cost,) = profiles.selectExpr(_COST).first()
         (least,) = following.selectExpr("sum(cost_before)").first()
         if not cost or cost - least <= _MIN_GAIN * cost:
             break
@@ -148,14 +183,15 @@ def _average(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _starting_profiles(patterns: DataFrame, n_segments: int) -> DataFrame:
+def _starting_profiles(patterns: DataFrame, n_segments: int, start: int) -> DataFrame:
     """Centres drawn from all patterns by k-means++: with odds of their weight times their squared distance.
 
     Each draw is a race that the least exponential waiting time wins, which is an ordinary aggregation.
     """
     candidates, drawn = patterns.withColumn("distance", F.lit(None).cast("int")), []
     for segment in range(n_segments):
-        chance = (F.pmod(F.xxhash64("survey_id", "choices", F.lit(segment)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        draw = F.xxhash64("survey_id", "choices", F.lit(start * n_segments + segment))
+        chance = (F.pmod(draw, F.lit(1 << 52)) + 0.5) / (1 << 52)
         wait = -F.log(chance) / F.expr("weight * coalesce(distance, 1)")
         eligible = candidates.where("distance IS DISTINCT FROM 0")
         centres = written(eligible.groupBy("survey_id").agg(F.min_by("choices", wait).alias("centre")))
