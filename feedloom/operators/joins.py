answer_store_repair: shuffle the long table once, by response

Symptom: Repairing the long table shuffled five times the bytes it read, and more once many responses had been revised.
Evidence: On 24 MB of input, 115 of 120 MB came from grouping by all eleven columns, which scatters a response's rows so that they compress badly; the join with the revised ids shuffled every row again as soon as that list was too large to broadcast.
Fix: One window per id now finds the last version and counts copies. Responses of over 4,096 rows, at most 10,000 of them, are set apart and aggregated across all tasks, so a hot id does not land in one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 304 -> 343 s, shuffle 1.35 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.58 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1319 -> 1055 s, shuffle 8.27 -> 5.28 GB, spill 5.74 -> 0.00 GB, read 5.50 -> 3.67 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 885 -> 268 MB; with hot keys, at 1 GB of input CPU 382 -> 324 s, shuffle 2.74 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.61 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -1,4 +1,4 @@
-"""Joins for two recurring cases: a hot key meeting its own summary, and an increment meeting its target."""
+"""Joins for recurring cases: hot keys meeting their summary or set apart, and an increment meeting its target."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from feedloom.workspace import checkpoint
+
+# As many rows of one key as a window holds by default before it moves them to a buffer that can spill.
+HOT_KEY_ROWS = 4096
+MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_HASHED_ROW = 32
 
@@ -24,6 +29,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, each of which one task can take whole, and the rows of hot keys.
+
+    A key is hot if it has more than ``HOT_KEY_ROWS`` rows and is among the ``MAX_HOT_KEYS`` largest, so their list
+    can be broadcast however large the input is. A key that finds no room in it has at most ``1 / MAX_HOT_KEYS``
+    of all rows. ``rows`` is read several times, so it should be stored.
+    """
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > HOT_KEY_ROWS)
+    hot = F.broadcast(checkpoint(large.orderBy(F.desc("_n_rows")).limit(MAX_HOT_KEYS).select(*keys)))
+    return join_on(rows, hot, keys, "left_anti"), join_on(rows, hot, keys, "left_semi")
+
+
 class KeySet:
     """The keys of an increment, measured once so that they can be looked up in a much larger table.
 

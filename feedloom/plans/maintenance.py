@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.records import RATING_QUESTION, answer_to
 from feedloom.functions.times import epoch_to_timestamp, latest_first
 from feedloom.loading.mappings import ReportMapping
-from feedloom.operators.joins import join_on
+from feedloom.operators.joins import join_on, split_hot_keys
 from feedloom.operators.ordered import collapse_runs, descending, number_rows
 from feedloom.operators.picking import earliest_copies
 from feedloom.schemas import ANSWER_STORE, LINE_ORDER, RATING_STORE, REPORT_CELLS
@@ -28,20 +28,32 @@ def compact_ratings(table: ParquetTable) -> DataFrame:
 
 def repair_answers(table: ParquetTable) -> DataFrame:
     """Keep once each row of a response's last finished version, and return them with ``n_copies``."""
-    stored = table.read()
-    distinct_rows = stored.groupBy(*ANSWER_STORE.schema.names).agg(F.count("*").alias("n_copies"))
-    # Few responses have several versions, so listing only those lets Spark skip a second wide shuffle.
-    revised = (
-        stored.groupBy("id")
-        .agg(
-            F.max("finish_date").alias("last_finish"),
-            F.expr("min(finish_date) < max(finish_date) OR count(finish_date) < count(*) AS has_older"),
-        )
-        .where("has_older AND last_finish IS NOT NULL")
-        .drop("has_older")
+    ordinary, hot = split_hot_keys(table.read(), ["id"])
+    return table.replace(_repair_ordinary(ordinary).unionByName(_repair_hot(hot)))
+
+
+def _repair_ordinary(stored: DataFrame) -> DataFrame:
+    """Find versions and copies in one shuffle by id, in which the rows of a response compress well together."""
+    others = [name for name in stored.columns if name not in ("id", "finish_date")]
+    newest_first = Window.partitionBy("id").orderBy(F.desc_nulls_last("finish_date"), *others)
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copies = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    counted = stored.withColumns(
+        {
+            "last_finish": F.max("finish_date").over(so_far),
+            "place": F.row_number().over(so_far),
+            "n_copies": F.count("*").over(copies),
+        }
     )
-    current = join_on(distinct_rows, revised, ["id"], "left").where("last_finish IS NULL OR finish_date = last_finish")
-    return table.replace(current.drop("last_finish"))
+    # The n copies of a row take consecutive places, exactly one of which is a multiple of n.
+    return counted.where("finish_date <=> last_finish AND place % n_copies = 0").drop("last_finish", "place")
+
+
+def _repair_hot(stored: DataFrame) -> DataFrame:
+    """Spread a bounded number of very large responses over all tasks, collapsing copies before the shuffle."""
+    last_versions = stored.groupBy("id").agg(F.max("finish_date").alias("finish_date"))
+    current = join_on(stored, F.broadcast(last_versions), ["id", "finish_date"], "left_semi")
+    return current.groupBy(*ANSWER_STORE.schema.names).agg(F.count("*").alias("n_copies"))
 
 
 def rating_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:

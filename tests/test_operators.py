@@ -167,6 +167,16 @@ def test_key_sets_give_the_same_rows_whether_or_not_they_are_broadcast(spark, mo
     assert rows_of(unknown) == [(key,) for key in keys if key not in stored]
 
 
+@pytest.mark.parametrize(("max_keys", "hot_keys"), [(1, [None]), (10, [None, 1])])
+def test_only_the_largest_keys_are_set_apart_and_no_row_is_lost(spark, monkeypatch, max_keys, hot_keys):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_keys)
+    stored = [None, None, None, None, 0, 1, 1, 1, 2, 2]
+    ordinary, hot = joins.split_hot_keys(spark.createDataFrame([(key,) for key in stored], "id long"), ["id"])
+    assert rows_of(hot) == [(key,) for key in stored if key in hot_keys]
+    assert rows_of(ordinary) == [(key,) for key in stored if key not in hot_keys]
+
+
 def test_flattening_opens_structs_and_listed_map_keys_but_not_lists(spark):
     nested = spark.sql("SELECT map('22', named_struct('answer', 'x')) AS data, named_struct('a.b', array(1)) AS s")
     flat = flatten_columns(nested, {"data": ["22", "28"]})

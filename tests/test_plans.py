@@ -15,8 +15,10 @@ from feedloom.operators.frames import empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.plans.choices import option_shares
 from feedloom.plans.loads import load_into_copy
+from feedloom.plans.maintenance import answer_store_repair
 from feedloom.plans.ratings import worst_agents
 from feedloom.schemas import LONG, struct
+from feedloom.sinks.table import ParquetTable
 from feedloom.sources.pages import decode_pages, explode_records
 from feedloom.sources.tables import read_table
 from tests.compare import session_settings
@@ -90,6 +92,13 @@ def test_the_cut_points_are_decoded_once_and_not_for_every_row(spark):
     assert "from_json" not in executed_plan(ordered.number_rows(skewed(spark), ["key"], ["id"], "place"))
 
 
+def test_a_repair_shuffles_its_rows_once_by_id_however_many_responses_were_revised(spark, sample, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "replace", lambda _table, rows: rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(answer_store_repair(spark, sample))
+    assert plan.count("Exchange") == 1 and re.search(r"Exchange hashpartitioning\(id#\d+L, \d+\)", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(worst_agents(spark, sample)))
 

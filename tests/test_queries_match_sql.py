@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from feedloom.catalog import all_queries
+from feedloom.operators.joins import HOT_KEY_ROWS
 from tests.awkward import Awkward
 from tests.builders import write_tables
 from tests.compare import assert_same_result, run_sql, statement_for
@@ -64,3 +65,17 @@ def test_long_questionnaires_match_sql(spark, tmp_path, name):
     ]
     data_dir = write_tables(tmp_path, answer_store=stored)
     assert_same_result(STATED[name](spark, data_dir), run_sql(statement_for(STATED[name]), data_dir))
+
+
+def test_ordinary_and_very_large_responses_are_repaired_alike(spark, tmp_path):
+    finishes = {None: [1, 2], 0: [1], 1: [None], 2: [None, -5], 3: [7, None, 9], 4: [None], 5: [7, None, 9]}
+    stored = [
+        {"id": response, "survey_id": survey, "finish_date": finish, "answer_text": text, "option_name": option}
+        for response, dates in finishes.items()
+        for survey, finish in enumerate(dates)
+        for n_copies, text in enumerate([None, "", "a", "A", "a "], 1)
+        for option in (None, "a")
+        for _ in range(HOT_KEY_ROWS if response in (4, 5) and text is None else n_copies)
+    ]
+    query, data_dir = STATED["answer_store_repair"], write_tables(tmp_path, answer_store=stored[::2] + stored[1::2])
+    assert_same_result(query(spark, data_dir), run_sql(statement_for(query), data_dir))
