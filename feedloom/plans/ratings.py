bad_rating_streaks: shuffle the details of bad ratings only

Symptom: Finding streaks shuffled seven times the bytes it read.
Evidence: On 12 MB of input, 37 of 80 MB went into removing repeated rows, with the status, country, city, ticket and text of every rating, although only bad ratings are counted and the others just end a streak.
Fix: Other ratings are reduced to agent, time, id and their side of the bad rating in the sort order before that shuffle. Bad ratings are still told apart by every column, and copies still collapse before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 341 -> 295 s, shuffle 0.79 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 908 -> 635 s, shuffle 5.05 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 378 -> 378 MB; with hot keys, at 1 GB of input CPU 284 -> 313 s, shuffle 0.78 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.functions.records import is_bad
+from feedloom.functions.records import BAD_RATING, is_bad
 from feedloom.functions.times import day_of, month_of
 from feedloom.operators.distributions import rank_descending
 from feedloom.operators.ordered import collapse_runs, number_rows
@@ -118,14 +118,26 @@ def bad_rating_spikes(
     )
 
 
+def _streak_marks(ratings: DataFrame) -> DataFrame:
+    """What streaks need of distinct ratings: a row for each bad one, and for each place where others end a streak.
+
+    Only bad ratings are counted, so only they are told apart by their remaining columns. Of another rating's text
+    it matters just on which side of the bad one it sorts. Spark runs this distinct in place of the wider one below
+    it, provided that the derived column ``is_bad`` is named only once.
+    """
+    kept = ["agent_name", "mscw_dttm", "id", "is_bad"]
+    side = (F.col("survey") > BAD_RATING).alias("sorts_after_bad")
+    details = [F.when(is_bad("survey"), F.col(name)) for name in ratings.drop(*kept, "survey").columns]
+    return ratings.select(*kept, side, *details).distinct().select(*kept, "sorts_after_bad")
+
+
 def bad_rating_streaks(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:
     """Find each agent's unbroken runs of bad ratings."""
     ratings = distinct_ratings(spark, data_dir, "agent_name", "mscw_dttm")
-    order = ["mscw_dttm", "id", "survey"]
     runs = collapse_runs(
-        checkpoint(ratings.select("agent_name", *order, "is_bad")),
+        checkpoint(_streak_marks(ratings)),
         ["agent_name"],
-        order,
+        ["mscw_dttm", "id", "sorts_after_bad", "is_bad"],
         ["is_bad"],
         F.min_by("id", F.struct("mscw_dttm", "id")).alias("first_id"),
         F.min("mscw_dttm").alias("started_at"),

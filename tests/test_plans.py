@@ -13,6 +13,7 @@ from feedloom.loading.mappings import AnswerMapping, RatingMapping, ReportMappin
 from feedloom.operators import ordered
 from feedloom.operators.frames import empty_frame
 from feedloom.operators.joins import KeySet, join_on
+from feedloom.plans import ratings
 from feedloom.plans.choices import option_shares
 from feedloom.plans.loads import load_into_copy
 from feedloom.plans.maintenance import answer_store_repair
@@ -37,6 +38,18 @@ def executed_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def checkpoint_plans(module, monkeypatch) -> list[str]:
+    """A list that receives the plan of everything that a module checkpoints from now on."""
+    plans = []
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(executed_plan(rows))
+        return workspace.checkpoint(rows)
+
+    monkeypatch.setattr(module, "checkpoint", recorded)
+    return plans
+
+
 def skewed(spark) -> DataFrame:
     """Rows of which a third share one key."""
     return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
@@ -99,6 +112,13 @@ def test_a_repair_shuffles_its_rows_once_by_id_however_many_responses_were_revis
     assert plan.count("Exchange") == 1 and re.search(r"Exchange hashpartitioning\(id#\d+L, \d+\)", plan)
 
 
+def test_streaks_shuffle_the_texts_of_bad_ratings_only(spark, sample, monkeypatch):
+    plans = checkpoint_plans(ratings, monkeypatch)
+    ratings.bad_rating_streaks(spark, sample)
+    (shuffle,) = re.findall("Exchange .*", plans[0])
+    assert not re.search(r"[( ](status|country|city|ticket_id|survey)#", shuffle)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(worst_agents(spark, sample)))
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
+from random import Random
 
 import pytest
 
 from feedloom.catalog import all_queries
 from feedloom.operators.joins import HOT_KEY_ROWS
 from tests.awkward import Awkward
-from tests.builders import write_tables
+from tests.builders import BAD, GOOD, NOON, write_tables
 from tests.compare import assert_same_result, run_sql, statement_for
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
@@ -79,3 +81,22 @@ def test_ordinary_and_very_large_responses_are_repaired_alike(spark, tmp_path):
     ]
     query, data_dir = STATED["answer_store_repair"], write_tables(tmp_path, answer_store=stored[::2] + stored[1::2])
     assert_same_result(query(spark, data_dir), run_sql(statement_for(query), data_dir))
+
+
+def test_streaks_among_copies_ties_and_nulls_match_sql(spark, tmp_path):
+    random = Random(6)
+    stored = [
+        {
+            "agent_name": random.choice(["busy", "busy", "busy", "", None]),
+            "mscw_dttm": random.choice([None, *[NOON + timedelta(days=n // 20)] * 9]),
+            "id": random.choice([None, 1, 1, 2]),
+            "survey": random.choice([None, "", GOOD, "Отлично", f"{BAD} ", *[BAD] * 9]),
+            random.choice(["status", "country", "city", "ticket_id"]): random.choice([None, "", "a"]),
+        }
+        for n in range(2000)
+    ]
+    query, data_dir = STATED["bad_rating_streaks"], write_tables(tmp_path, rating_store=stored + stored[::3])
+    # Spark puts null ids first, and DuckDB last unless told otherwise.
+    expected = run_sql(f"SET default_null_order = 'nulls_first'; {statement_for(query)}", data_dir)
+    assert expected.num_rows > 50
+    assert_same_result(query(spark, data_dir), expected)
