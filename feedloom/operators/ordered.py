bad_rating_streaks: put the ratings in order once

Symptom: Finding streaks shuffled and sorted all ratings by agent and time twice.
Evidence: On 12 MB of input, two shuffles of 16 and 17 MB carried the same 574,801 rows. One served only to count each block's runs so that run numbers have no gaps, yet streaks are numbered afresh after the short ones are dropped.
Fix: collapse_runs takes allow_gaps, with which it links neighbouring blocks through summaries that are aggregated before the shuffle. A busy agent is still cut into blocks, and other callers keep their gapless numbers.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 341 -> 295 s, shuffle 0.79 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 908 -> 635 s, shuffle 5.05 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 378 -> 378 MB; with hot keys, at 1 GB of input CPU 284 -> 313 s, shuffle 0.78 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -85,32 +85,46 @@ def collapse_runs(
     order: Sequence[Column | str],
     values: Sequence[str],
     *aggregates: Column,
+    allow_gaps: bool = False,
 ) -> DataFrame:
     """One row per unbroken run of equal ``values`` within a key, null equalling null.
 
     The result holds the keys, ``run`` (the run's number within its key, from 1), the values and the
     ``aggregates`` over the run's rows. Rows that tie in ``order`` must have equal values.
+
+    With ``allow_gaps`` the numbers still rise in order but may skip some. The runs of a block then need not be
+    counted ahead, so the rows are shuffled once instead of twice.
     """
     block = [*keys, "_block"]
     within_block = Window.partitionBy(*block).orderBy(*order)
     so_far = within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_block = within_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     across_blocks = Window.partitionBy(*keys).orderBy("_block")
 
     value = F.struct(*values)
-    blocks = (
-        _in_blocks(rows, keys, order)
-        .withColumn("_changed", F.lag(value).over(within_block) != value)
-        .withColumn("_changes", F.count_if("_changed").over(so_far))
-    )
+    unsorted = _in_blocks(rows, keys, order)
+    changes = F.count_if("_changed").over(so_far)
+    marked = unsorted.withColumn("_changed", F.lag(value).over(within_block) != value)
+    if allow_gaps:
+        # A block's last change jumps to its number of rows, which later blocks can know without sorting it.
+        after_last = (changes > 0) & (changes == F.count_if("_changed").over(whole_block))
+        blocks = marked.withColumn("_changes", F.when(after_last, F.count("*").over(whole_block)).otherwise(changes))
+        summarised, place = unsorted, F.struct(*order)
+        all_changes = F.when(F.min(value) != F.max(value), F.count("*")).otherwise(0)
+    else:
+        blocks = marked.withColumn("_changes", changes)
+        summarised, place = blocks, F.col("_changes")
+        all_changes = F.max("_changes")
+
     opens_run = ~F.col("first_value").eqNullSafe(F.lag("last_value").over(across_blocks))
     runs_so_far = F.sum(F.expr("changes + INT(opens_run)")).over(across_blocks)
     first_runs = (
-        blocks.where("_may_span")
+        summarised.where("_may_span")
         .groupBy(*block)
         .agg(
-            F.min_by(value, "_changes").alias("first_value"),
-            F.max_by(value, "_changes").alias("last_value"),
-            F.max("_changes").alias("changes"),
+            F.min_by(value, place).alias("first_value"),
+            F.max_by(value, place).alias("last_value"),
+            all_changes.alias("changes"),
         )
         .withColumn("opens_run", opens_run)
         .select(*block, (runs_so_far - F.col("changes")).alias("_first_run"))

@@ -143,6 +143,7 @@ def bad_rating_streaks(spark: SparkSession, data_dir: str, min_length: int = 3)
         F.min("mscw_dttm").alias("started_at"),
         F.max("mscw_dttm").alias("ended_at"),
         F.count("*").alias("n_bad"),
+        allow_gaps=True,
     )
     streaks = checkpoint(runs.where(f"is_bad AND n_bad >= {min_length:d}"))
     return number_rows(streaks, ["agent_name"], ["run"], "place").selectExpr(

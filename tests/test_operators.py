@@ -63,6 +63,18 @@ def test_runs_of_equal_values(spark, pairs):
     assert set(rows_of(collapse_runs(sequence(spark, pairs), ["key"], ["n"], ["value"], F.count("*")))) == expected
 
 
+@pytest.mark.parametrize("longest", [1, 4, 300])
+def test_runs_numbered_with_gaps_are_the_same_runs_in_the_same_order(spark, longest):
+    random, pairs = Random(longest), []
+    while len(pairs) < 3000:
+        pair = random.choice(["hot", "hot", "hot", "", None]), random.choice([1, 1, 2, None])
+        pairs += [pair] * random.randint(1, longest)
+    runs = rows_of(collapse_runs(sequence(spark, pairs), ["key"], ["n"], ["value"], F.count("*"), allow_gaps=True))
+    for key in ("hot", "", None):
+        expected = itertools.groupby(value for other, value in pairs if other == key)
+        assert [run[2:] for run in runs if run[0] == key] == [(value, len(list(run))) for value, run in expected]
+
+
 @few_examples
 @given(pairs=keyed_values)
 def test_as_of_join(spark, pairs):

@@ -119,6 +119,12 @@ def test_streaks_shuffle_the_texts_of_bad_ratings_only(spark, sample, monkeypatc
     assert not re.search(r"[( ](status|country|city|ticket_id|survey)#", shuffle)
 
 
+def test_streaks_sort_the_ratings_into_blocks_once(spark, sample, monkeypatch):
+    plans = checkpoint_plans(ratings, monkeypatch)
+    ratings.bad_rating_streaks(spark, sample)
+    assert len(re.findall(r"Sort \[agent_name.*mscw_dttm", plans[1])) == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(worst_agents(spark, sample)))
 
