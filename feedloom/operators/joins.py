owner_option_shares: shuffle each ordinary question once

Symptom: Comparing owners shuffled nearly three times the bytes of the long table.
Evidence: On 24 MB of input, 67 MB were shuffled. Counting per owner hardly reduces the rows, so over 750,000 of them crossed each of four shuffles: by respondent, by option, by owner and for the join with the totals.
Fix: A question's rows are shuffled once, and windows give its counts and totals. Questions that would fill over a quarter of a task keep the aggregations and the join; only the bounded list of their keys is broadcast by request.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 357 s, shuffle 0.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 118 -> 117 MB; at 6 GB of input CPU 859 -> 632 s, shuffle 5.21 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.40 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 474 -> 268 MB; with hot keys, at 1 GB of input CPU 294 -> 340 s, shuffle 0.84 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.26 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 118 -> 117 MB.

@@ -29,14 +29,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, each of which one task can take whole, and the rows of hot keys.
 
-    A key is hot if it has more than ``HOT_KEY_ROWS`` rows and is among the ``MAX_HOT_KEYS`` largest, so their list
-    can be broadcast however large the input is. A key that finds no room in it has at most ``1 / MAX_HOT_KEYS``
-    of all rows. ``rows`` is read several times, so it should be stored.
+    A key is hot if it has more than ``HOT_KEY_ROWS`` rows or, given a ``share``, more than that part of all rows.
+    Only the ``MAX_HOT_KEYS`` largest are listed, so the list can be broadcast however large the input is; a key
+    that finds no room in it has at most ``1 / MAX_HOT_KEYS`` of all rows. ``rows`` is read several times, so it
+    should be stored.
     """
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > HOT_KEY_ROWS)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    most_rows = HOT_KEY_ROWS if share is None else sizes.agg(F.sum("_n_rows") * share).scalar()
+    large = sizes.where(F.col("_n_rows") > most_rows)
     hot = F.broadcast(checkpoint(large.orderBy(F.desc("_n_rows")).limit(MAX_HOT_KEYS).select(*keys)))
     return join_on(rows, hot, keys, "left_anti"), join_on(rows, hot, keys, "left_semi")
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.itemsets import frequent_sets
-from feedloom.operators.joins import join_on
+from feedloom.operators.joins import join_on, split_hot_keys
 from feedloom.sources.tables import read_table
 from feedloom.workspace import checkpoint
 
 _QUESTION = ("survey_id", "question_id")
 _QUESTION_PAIR = ("survey_id", "question_a", "question_b")
 _CHOICES_PER_PIECE = 20
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def chosen_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +31,18 @@ def respondent_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen_options(spark, data_dir).groupBy("survey_id", "id").agg(labels)
 
 
-def _count_options(chosen: DataFrame, *group: str) -> DataFrame:
+def _count_options(chosen: DataFrame, *group: str, gathered: bool = False) -> DataFrame:
     """Per group and option: ``n_chosen``, and ``n_first``, which sums to the group's respondents.
 
     Every respondent has exactly one first option, so one pass yields both counts. The options are sorted so that
-    a repeated task picks the same one.
+    a repeated task picks the same one. ``gathered`` says that the rows are partitioned by question already.
     """
+    counts = _count_by_sorting(chosen, *group) if gathered else _count_by_aggregating(chosen, *group)
+    return counts.withColumn("share", F.expr("n_chosen / n_answered"))
+
+
+def _count_by_aggregating(chosen: DataFrame, *group: str) -> DataFrame:
+    """Count in steps that reduce large groups and repeated rows before each shuffle."""
     return (
         chosen.groupBy(*group, "id")
         .agg(F.sort_array(F.collect_set("option_name")).alias("options"))
@@ -43,10 +50,34 @@ def _count_options(chosen: DataFrame, *group: str) -> DataFrame:
         .groupBy(*group, "option_name")
         .agg(F.count("*").alias("n_chosen"), F.expr("count_if(pos = 0) AS n_first"))
         .withColumn("n_answered", F.sum("n_first").over(Window.partitionBy(*group)))
-        .withColumn("share", F.expr("n_chosen / n_answered"))
     )
 
 
+def _count_by_sorting(chosen: DataFrame, *group: str) -> DataFrame:
+    """Count in two sorts, which need less memory than all the aggregates would in one task.
+
+    The counts come out in order of question and option, so windows over those need no further sort.
+    """
+    cell = [*_QUESTION, "option_name", *[name for name in group if name not in _QUESTION]]
+    in_group = Window.partitionBy(*group).orderBy("id", "option_name")
+    in_cell = Window.partitionBy(*cell).orderBy("is_first")
+    distinct_choices = (
+        chosen.withColumn("previous", F.lag(F.struct("id", "option_name")).over(in_group))
+        .where("NOT previous <=> struct(id, option_name)")
+        .withColumn("is_first", F.expr("previous IS NULL OR NOT previous.id <=> id"))
+        .withColumn("n_answered", F.count_if("is_first").over(in_group.rowsBetween(*_ALL_ROWS)))
+    )
+    counted = distinct_choices.select(
+        *group,
+        "option_name",
+        F.count("*").over(in_cell.rowsBetween(*_ALL_ROWS)).alias("n_chosen"),
+        F.count_if("is_first").over(in_cell.rowsBetween(*_ALL_ROWS)).alias("n_first"),
+        "n_answered",
+        F.row_number().over(in_cell).alias("place"),
+    )
+    return counted.where("place = 1").drop("place")
+
+
 def option_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each survey's top-line results: how many of a question's respondents chose each option."""
     by_popularity = Window.partitionBy(*_QUESTION).orderBy(F.desc("n_chosen"))
@@ -55,14 +86,30 @@ def option_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_option_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the options chosen about each ticket owner with those chosen about all other owners."""
+    """Compare the options chosen about each ticket owner with those chosen about all other owners.
+
+    Counting per owner hardly shrinks an ordinary question, so its rows are shuffled once and one task does the
+    rest. A question that would fill over a quarter of a task is aggregated across all of them instead.
+    """
     owned = chosen_options(spark, data_dir).where("ownerid_value IS NOT NULL")
-    counts = checkpoint(_count_options(owned, *_QUESTION, "ownerid_value"))
-    all_owners = counts.groupBy(*_QUESTION, "option_name").agg(
+    # A task holds two sorts at once, and whole questions fill tasks unevenly, so the tasks are kept smaller than usual.
+    n_tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordinary, hot = split_hot_keys(owned, _QUESTION, share=0.25 / n_tasks)
+
+    by_option = Window.partitionBy(*_QUESTION).orderBy("option_name")
+    counts = _count_options(ordinary.repartition(n_tasks, *_QUESTION), *_QUESTION, "ownerid_value", gathered=True)
+    with_totals = counts.select(
+        "*",
+        F.sum("n_chosen").over(by_option.rangeBetween(Window.currentRow, Window.currentRow)).alias("all_chosen"),
+        F.sum("n_first").over(by_option.rowsBetween(*_ALL_ROWS)).alias("all_answered"),
+    )
+
+    hot_counts = checkpoint(_count_options(hot, *_QUESTION, "ownerid_value"))
+    all_owners = hot_counts.groupBy(*_QUESTION, "option_name").agg(
         F.sum("n_chosen").alias("all_chosen"),
         F.sum(F.sum("n_first")).over(Window.partitionBy(*_QUESTION)).alias("all_answered"),
     )
-    return join_on(counts, all_owners, [*_QUESTION, "option_name"]).selectExpr(
+    return with_totals.unionByName(join_on(hot_counts, all_owners, [*_QUESTION, "option_name"])).selectExpr(
         "* EXCEPT (n_first, all_chosen, all_answered)",
         "try_divide(all_chosen - n_chosen, all_answered - n_answered) AS peer_share",
     )

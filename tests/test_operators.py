@@ -189,6 +189,13 @@ def test_only_the_largest_keys_are_set_apart_and_no_row_is_lost(spark, monkeypat
     assert rows_of(ordinary) == [(key,) for key in stored if key not in hot_keys]
 
 
+@pytest.mark.parametrize("n_rows", [0, 100, 100_000])
+def test_a_share_sets_the_same_keys_apart_at_any_size(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("greatest(id % 10, 2) AS key")
+    ordinary, hot = joins.split_hot_keys(rows, ["key"], share=0.2)
+    assert rows_of(hot) == [(2,)] * (n_rows * 3 // 10) and ordinary.count() == n_rows * 7 // 10
+
+
 def test_flattening_opens_structs_and_listed_map_keys_but_not_lists(spark):
     nested = spark.sql("SELECT map('22', named_struct('answer', 'x')) AS data, named_struct('a.b', array(1)) AS s")
     flat = flatten_columns(nested, {"data": ["22", "28"]})

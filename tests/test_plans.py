@@ -14,7 +14,7 @@ from feedloom.operators import ordered
 from feedloom.operators.frames import empty_frame
 from feedloom.operators.joins import KeySet, join_on
 from feedloom.plans import ratings
-from feedloom.plans.choices import option_shares
+from feedloom.plans.choices import option_shares, owner_option_shares
 from feedloom.plans.loads import load_into_copy
 from feedloom.plans.maintenance import answer_store_repair
 from feedloom.plans.ratings import worst_agents
@@ -22,6 +22,7 @@ from feedloom.schemas import LONG, struct
 from feedloom.sinks.table import ParquetTable
 from feedloom.sources.pages import decode_pages, explode_records
 from feedloom.sources.tables import read_table
+from tests.builders import write_tables
 from tests.compare import session_settings
 
 
@@ -125,6 +126,12 @@ def test_streaks_sort_the_ratings_into_blocks_once(spark, sample, monkeypatch):
     assert len(re.findall(r"Sort \[agent_name.*mscw_dttm", plans[1])) == 1
 
 
+def test_owners_are_compared_in_one_shuffle_and_two_sorts_if_no_question_is_hot(spark, tmp_path):
+    stored = [{"id": 1, "survey_id": 1, "question_id": n, "ownerid_value": 1, "option_name": "A"} for n in range(500)]
+    plan = executed_plan(owner_option_shares(spark, write_tables(tmp_path, answer_store=stored)))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 2
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(worst_agents(spark, sample)))
 

@@ -100,3 +100,23 @@ def test_streaks_among_copies_ties_and_nulls_match_sql(spark, tmp_path):
     expected = run_sql(f"SET default_null_order = 'nulls_first'; {statement_for(query)}", data_dir)
     assert expected.num_rows > 50
     assert_same_result(query(spark, data_dir), expected)
+
+
+def test_owner_shares_of_ordinary_and_hot_questions_match_sql(spark, tmp_path):
+    random = Random(7)
+    stored = [
+        {
+            "id": random.choice([None, 0, 1, 2]),
+            "survey_id": random.choice([None, 0]),
+            "question_id": random.choice([None, 0, *[random.randrange(100)] * 4]),
+            "ownerid_value": random.choice([None, 0, 0, 0, 0, 1]),
+            "option_name": random.choice([None, "", "a", "A", "a "]),
+        }
+        for _ in range(5000)
+    ]
+    # The statement's joins would lose the rows without a survey, which count as a survey of their own.
+    named = [{**row, "survey_id": -1} if row["survey_id"] is None else row for row in stored]
+    query = STATED["owner_option_shares"]
+    expected = run_sql(statement_for(query), write_tables(tmp_path / "named", answer_store=named))
+    shares = query(spark, write_tables(tmp_path / "stored", answer_store=stored + stored[::3]))
+    assert_same_result(shares.fillna(-1, "survey_id"), expected)
